@@ -21,6 +21,9 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Above 2,000 partitions Spark reports only average block sizes, which would hide a hot key from skew joins.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Batches of a stream and passes of an iteration repeat their plans, and so can reuse compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
