@@ -122,7 +122,7 @@ def last_click_attribution(shop: Clickstream, within_seconds: int = 7 * DAY) ->
     """Each user's purchases, with their last recent ad click on any cookie and the campaign then running."""
     events = named_events(shop, PURCHASE, AD_CLICK).where(not_null("cookie_id", "event_time"))
     moments = events.select("cookie_id", "event_time", is_named(AD_CLICK).alias("is_click")).distinct()
-    timeline = materialize(for_each_user(moments, shop).select("user_id", "event_time", "is_click").distinct())
+    timeline = materialize(for_each_user(moments, shop).select("user_id", "event_time", "is_click"))
     matched = as_of_join(
         timeline,
         ["user_id"],

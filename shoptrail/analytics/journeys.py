@@ -29,6 +29,7 @@ from shoptrail.operators.mining import frequent_subsequences
 from shoptrail.operators.ordering import with_neighbours
 from shoptrail.operators.quantiles import exact_quantiles
 from shoptrail.operators.relational import top_places
+from shoptrail.operators.skew import distinct_by_key
 
 _PATH_SEPARATOR = " > "
 _ORDINALS = ("first", "second", "third", "fourth", "fifth", "sixth")
@@ -50,7 +51,7 @@ def event_sequences(shop: Clickstream, length: int = 3, k: int = 20) -> DataFram
 
 def navigation_paths(shop: Clickstream, depth: int = 4, k: int = 50) -> DataFrame:
     """The `k` most common ways to begin a visit, as the names of its first `depth` pages, and how many buy."""
-    views = view_rows(shop, known_pages_only=True).distinct()
+    views = distinct_by_key(view_rows(shop, known_pages_only=True), "visit_id", "event_time")
     # Spark applies this rank limit before the shuffle too, so a long visit sends on only a few rows per task.
     position = F.row_number().over(Window.partitionBy("visit_id").orderBy(*VIEW_ORDER))
     opening = views.withColumn("position", position).where(F.col("position") <= depth)

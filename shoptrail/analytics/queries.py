@@ -27,6 +27,11 @@ def monthly_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.monthly_visits(open_clickstream(spark, data_dir))
 
 
+def calendar_month_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct visits in each calendar month, keeping the years apart."""
+    return traffic.monthly_visits(open_clickstream(spark, data_dir), by_year=True)
+
+
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of events of each known type."""
     return traffic.event_type_counts(open_clickstream(spark, data_dir))
@@ -70,6 +75,11 @@ def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 # Funnel and carts
 
 
+def product_summary_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product funnel in which a product added several times in a visit is still bought or abandoned."""
+    return funnel.product_summary(open_clickstream(spark, data_dir), any_add=True)
+
+
 def funnel_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most viewed, added, bought and abandoned product and category."""
     return funnel.funnel_leaders(funnel.funnel_levels(open_clickstream(spark, data_dir)))

@@ -18,6 +18,7 @@ from shoptrail.functions.times import MINUTE, month_index, month_start
 from shoptrail.model import ADD_TO_CART, EVENT_COLUMNS, PAGE_VIEW, PURCHASE, Clickstream
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.intervals import every_date
+from shoptrail.operators.skew import distinct_by_key
 from shoptrail.operators.temporal import with_trailing_count
 from shoptrail.sources.folders import materialize
 
@@ -55,7 +56,8 @@ def segment_engagement(
 
 def user_engagement_profile(shop: Clickstream) -> DataFrame:
     """One row per user, active or not: first and last event, days, visits, purchases, adds, favourite category."""
-    events = with_event_name(shop.events.where(not_null("event_time")).select(*EVENT_COLUMNS).distinct(), shop)
+    events = shop.events.where(not_null("cookie_id", "event_time")).select(*EVENT_COLUMNS)
+    events = with_event_name(distinct_by_key(events, "cookie_id", "event_time"), shop)
     events = events.join(shop.pages, "page_id", "left").withColumns(
         {"day": F.to_date("event_time"), "category": F.when(is_named(PAGE_VIEW), F.col("product_category"))}
     )
@@ -136,13 +138,14 @@ def rolling_active_users(shop: Clickstream, spans: Sequence[int] = (1, 7, 28)) -
 def robot_cookies(shop: Clickstream, min_peak: int = 30, window_seconds: int = MINUTE) -> DataFrame:
     """Cookies with `min_peak` or more page views within one window, and their share of all page views."""
     columns = ("cookie_id", "page_id", "event_time")
-    views = named_events(shop, PAGE_VIEW).where(not_null(*columns)).select(*columns).distinct()
+    views = named_events(shop, PAGE_VIEW).where(not_null(*columns)).select(*columns)
     paced = with_trailing_count(views, "cookie_id", "event_time", window_seconds, "pace")
     paces = paced.groupBy("cookie_id", "pace").agg(F.min("event_time").alias("first_time"), F.count("*").alias("views"))
     cookies = paces.groupBy("cookie_id").agg(
         F.max("pace").alias("peak_views"), F.max_by("first_time", "pace").alias("peak_time"), *sums("views")
     )
-    all_views = views.agg(F.count("*")).scalar()
+    cookies = materialize(cookies)
+    all_views = cookies.agg(F.sum("views")).scalar()
     return cookies.where(F.col("peak_views") >= min_peak).withColumn("view_share", F.col("views") / all_views)
 
 

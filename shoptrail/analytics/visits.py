@@ -24,6 +24,7 @@ from shoptrail.model import (
     schema_of,
 )
 from shoptrail.operators.intervals import label_with_period
+from shoptrail.operators.skew import distinct_by_key
 from shoptrail.operators.temporal import activity_spans, with_session_start
 
 VISIT_KEY = ("user_id", "visit_id")
@@ -145,7 +146,8 @@ def visit_summary_corrected(shop: Clickstream) -> DataFrame:
 
     Unknown cookies, pages and types lose no visit, and shared cookies change no count.
     """
-    events = with_event_name(shop.events.where(not_null("visit_id")).select(*EVENT_COLUMNS).distinct(), shop)
+    events = shop.events.where(not_null("visit_id")).select(*EVENT_COLUMNS)
+    events = with_event_name(distinct_by_key(events, "visit_id", "event_time"), shop)
     tallies = events.groupBy("visit_id", "cookie_id").agg(
         *_tally(views_only=True), F.max("event_time").alias("visit_end_time")
     )

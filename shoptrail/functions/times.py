@@ -6,7 +6,7 @@ times around a daylight-saving change. Nothing here depends on the session's zon
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def duration(seconds: int) -> Column:
     return F.expr(f"INTERVAL {int(seconds)} SECONDS")
 
 
+def instant(moment: datetime) -> Column:
+    """A Python time as it is written. `lit` would read it in the machine's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def midnight(day: Column | str | date) -> Column:
     """The first instant of a date, given as a column or a Python date."""
     return (F.lit(day.isoformat()) if isinstance(day, date) else _column(day)).cast("timestamp_ntz")

@@ -50,16 +50,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def hop_counts(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """(`node`, `hops`): the fewest directed edges (`a` to `b`) from any source `node`, for all that are reachable."""
+    """(`node`, `hops`): the fewest directed edges (`a` to `b`) from any source `node`, for all that are reachable.
+
+    In each pass a task follows its own edges as far as they lead, so a pass gains at least one hop
+    and usually many. The search ends with the first pass that improves nothing.
+    """
     edges = materialize(edges.select("a", "b"))
     reached = materialize(sources.select("node", F.lit(0).alias("hops")).distinct())
-    for hops in count():
-        frontier = reached.where(F.col("hops") == hops)
-        if frontier.isEmpty():
+    while True:
+        known = edges.join(reached.withColumnRenamed("node", "a"), "a", "left")
+        found = known.mapInArrow(kernels.follow_edges, "node bigint, found int")
+        nodes = reached.unionByName(found, allowMissingColumns=True).groupBy("node")
+        nodes = materialize(nodes.agg(F.min("hops").alias("before"), F.min(F.least("hops", "found")).alias("hops")))
+        reached = nodes.drop("before")
+        if nodes.where(~F.col("hops").eqNullSafe(F.col("before"))).isEmpty():
             return reached
-        onward = edges.join(frontier, F.col("a") == F.col("node"), "left_semi")
-        candidates = reached.unionByName(onward.select(F.col("b").alias("node"), F.lit(hops + 1).alias("hops")))
-        reached = materialize(candidates.groupBy("node").agg(F.min("hops").alias("hops")))
 
 
 def solve_fixed_point(

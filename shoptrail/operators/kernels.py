@@ -64,6 +64,19 @@ def find_local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
 
+def follow_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The fewest hops to each node along the edges at hand, given the `hops` known for some of their starts."""
+    for edges in _gathered(batches, _EDGES_AT_ONCE):
+        nodes, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
+        a, b = np.split(ends, 2)
+        hops = np.full(len(nodes), np.inf)
+        hops[a] = edges["hops"].cast(pa.float64()).fill_null(np.inf).to_numpy()
+        while (hops[a] + 1 < hops[b]).any():
+            np.minimum.at(hops, b, hops[a] + 1)
+        reached = np.isfinite(hops)
+        yield pa.record_batch({"node": nodes[reached], "found": hops[reached].astype(np.int32)})
+
+
 def solve_block(block: pa.Table) -> pa.Table:
     """Solve `x = values + W x` from a block's rows of values and of weights. A node that reaches no value gets 0."""
     weights = block.filter(block["weight"].is_valid())

@@ -63,7 +63,7 @@ def bounded_sequences(rows: DataFrame, key: str, order: Sequence[str], item: str
     A heavy key is shortened slice by slice, and again as the slices are joined. What remains is
     bounded by the number of different items, however many rows the key has.
     """
-    light, heavy = split_heavy_keys(rows.select(key, *order, item), key, order[0])
+    light, heavy = split_heavy_keys(rows.select(key, *order, item), [key], order[0])
     sequences = light.groupBy(key).agg(_in_order(order, item).alias("items"))
     if heavy is None:
         return sequences

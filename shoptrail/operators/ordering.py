@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import SLICE, split_heavy_keys
+from shoptrail.operators.skew import SLICE, split_distinct, split_heavy_keys
 
 
 def with_neighbours(
@@ -26,8 +26,8 @@ def with_neighbours(
         return {name: F.lead(source, offset).over(window) for name, (source, offset) in neighbours.items()}
 
     whole_key = Window.partitionBy(key).orderBy(*order)
-    light, heavy = split_heavy_keys(rows, key, order[0])
-    result = light.repartition(key).distinct().withColumns(look_around(whole_key))
+    light, heavy = split_distinct(rows, [key], order[0])
+    result = light.withColumns(look_around(whole_key))
     if heavy is None:
         return result
 
@@ -40,7 +40,7 @@ def with_neighbours(
 
     # An unsure row has a neighbour in another slice. A bordering row may be the neighbour of an unsure one.
     marks = {"unsure": near_an_end(behind, ahead), "bordering": near_an_end(behind + ahead, behind + ahead)}
-    sliced = heavy.distinct().withColumns(look_around(one_slice) | marks)
+    sliced = heavy.withColumns(look_around(one_slice) | marks)
     settled = sliced.where("bordering").withColumns(look_around(whole_key)).where("unsure")
     return result.unionByName(sliced.where(~F.col("unsure")).unionByName(settled).select(*result.columns))
 
@@ -72,7 +72,7 @@ def steps_in_order(rows: DataFrame, key: str, time: str, step: str, step_count:
     `step` numbers each row from 1. A key reaches step 1 at its earliest such row, and each later
     step at its earliest such row at or after the previous step. Steps never reached are null.
     """
-    light, heavy = split_heavy_keys(rows.select(key, time, step), key, time)
+    light, heavy = split_heavy_keys(rows.select(key, time, step), [key], time)
     bounded = light if heavy is None else light.unionByName(_rows_on_any_walk(heavy, key, time, step, step_count))
     # Only the earliest row of step 1 matters, so that step shrinks to one row per key before the shuffle.
     later_time = F.when(F.col(step) > 1, F.col(time)).alias("later_time")
@@ -84,10 +84,10 @@ def steps_in_order(rows: DataFrame, key: str, time: str, step: str, step_count:
 
 def with_key_minimum(rows: DataFrame, key: str, time: str, value: Column, name: str) -> DataFrame:
     """The distinct rows, each with the least `value` of its key as the column `name`."""
-    light, heavy = split_heavy_keys(rows, key, time)
+    light, heavy = split_distinct(rows, [key], time)
     whole_key = Window.partitionBy(key)
-    result = light.repartition(key).distinct().withColumn(name, F.min(value).over(whole_key))
+    result = light.withColumn(name, F.min(value).over(whole_key))
     if heavy is None:
         return result
     slices = heavy.groupBy(key, SLICE).agg(F.min(value).alias(name)).withColumn(name, F.min(name).over(whole_key))
-    return result.unionByName(heavy.distinct().join(slices, [key, SLICE]).drop(SLICE))
+    return result.unionByName(heavy.join(slices, [key, SLICE]).select(*result.columns))

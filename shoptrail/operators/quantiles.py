@@ -9,6 +9,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.sources.folders import materialize
+
 
 def exact_quantiles(
     rows: DataFrame, key: str, value: str, quantiles: Mapping[str, float], bucket_bits: int = 20
@@ -31,12 +33,11 @@ def exact_quantiles(
         return below + (above - below) * (position - F.floor(position))
 
     positions = {name: (F.col("size") - 1) * share for name, share in quantiles.items()}
-    values = rows.groupBy(key, value).agg(F.count("*").alias("copies"))
-    values = values.withColumn("bucket", F.shiftright(value, bucket_bits))
+    values = materialize(rows.select(key, value)).withColumn("bucket", F.shiftright(value, bucket_bits))
 
     whole_key = Window.partitionBy(key)
     histogram = values.groupBy(key, "bucket").agg(
-        F.sum("copies").alias("bucket_size"), F.sum(F.col(value).cast("double") * F.col("copies")).alias("total")
+        F.count("*").alias("bucket_size"), F.sum(F.col(value).cast("double")).alias("total")
     )
     histogram = histogram.withColumns(
         {
@@ -49,7 +50,8 @@ def exact_quantiles(
     wanted = histogram.where(reduce(or_, (holds(rank, "bucket_start", "bucket_size") for rank in ranks)))
 
     passed = F.sum("copies").over(Window.partitionBy(key, "bucket").orderBy(value)) - F.col("copies")
-    ranked = values.join(wanted, [key, "bucket"]).withColumn("value_start", F.col("bucket_start") + passed)
+    chosen = values.join(materialize(wanted), [key, "bucket"]).groupBy(*wanted.columns, value)
+    ranked = chosen.agg(F.count("*").alias("copies")).withColumn("value_start", F.col("bucket_start") + passed)
     return ranked.groupBy(key, "size").agg(
         (F.max("total") / F.col("size")).alias("mean"),
         *(interpolated(position).alias(name) for name, position in positions.items()),

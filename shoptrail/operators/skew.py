@@ -7,15 +7,17 @@ therefore run the plain window on ordinary keys and a slice-by-slice form on the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import HOUR, micros_between, midnight
 
 SLICE = "time_slice"
+SLICE_WIDTH = "slice_width"
 HEAVY_ROWS_SETTING = "spark.shoptrail.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 50_000
 # The list of heavy keys is broadcast as two longs per key, so it holds 1.6 MB at most.
@@ -24,38 +26,57 @@ _WIDEST_SLICE_MICROS = HOUR * 1_000_000
 
 
 class KeySplit(NamedTuple):
-    """Every input row, on one of two sides. `heavy` has the extra column `SLICE`, and is None if empty."""
+    """Every input row, on one of two sides. `heavy` also has `SLICE_WIDTH` and `SLICE`, and is None if empty."""
 
     light: DataFrame
     heavy: DataFrame | None
 
 
-def split_heavy_keys(rows: DataFrame, key: str, time: str) -> KeySplit:
+def slice_of(time: Column | str) -> Column:
+    """The slice of a heavy row's key that holds a time. Slice numbers rise with time."""
+    return F.call_function("div", micros_between(midnight(date.min), time), F.col(SLICE_WIDTH))
+
+
+def split_heavy_keys(rows: DataFrame, keys: Sequence[str], time: str) -> KeySplit:
     """Separate the keys that have more than `spark.shoptrail.heavyKeyRows` rows. Runs one counting job.
 
     A heavy key with n rows is cut into √n slices of equal length, or into hours if those are
-    shorter, which keeps both the slices and their number small. Slice numbers rise with time, and
-    equal times share a slice. `time` must not be null.
+    shorter, which keeps both the slices and their number small.
     """
     spark = rows.sparkSession
     most_rows = int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-    hashed = rows.withColumn("key_hash", F.xxhash64(key))
+    hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
     sizes = hashed.groupBy("key_hash").agg(
         F.count("*").alias("size"), F.min(time).alias("first"), F.max(time).alias("last")
     )
     width = F.least(F.floor(micros_between("first", "last") / F.sqrt("size")) + 1, F.lit(_WIDEST_SLICE_MICROS))
     largest = sizes.where(F.col("size") > most_rows).orderBy(F.desc("size")).limit(MAX_LISTED_KEYS)
-    widths = largest.select("key_hash", width.alias("slice_width")).toArrow()
+    widths = largest.select("key_hash", width.alias(SLICE_WIDTH)).toArrow()
     if widths.num_rows == 0:
         return KeySplit(rows, None)
 
     marked = hashed.join(F.broadcast(spark.createDataFrame(widths)), "key_hash", "left")
     if widths.num_rows == MAX_LISTED_KEYS:
         # The list may have missed some heavy keys, so no key counts as light.
-        marked = marked.fillna({"slice_width": _WIDEST_SLICE_MICROS})
-    is_heavy = F.col("slice_width").isNotNull()
-    slice_number = F.call_function("div", micros_between(midnight(date.min), time), F.col("slice_width"))
+        marked = marked.fillna({SLICE_WIDTH: _WIDEST_SLICE_MICROS})
+    is_heavy = F.col(SLICE_WIDTH).isNotNull()
     return KeySplit(
         marked.where(~is_heavy).select(*rows.columns),
-        marked.where(is_heavy).select(*rows.columns, slice_number.alias(SLICE)),
+        marked.where(is_heavy).select(*rows.columns, SLICE_WIDTH, slice_of(time).alias(SLICE)),
     )
+
+
+def split_distinct(rows: DataFrame, keys: Sequence[str], time: str) -> KeySplit:
+    """`split_heavy_keys` without repeated rows. The light side comes partitioned by key, ready for a window.
+
+    A plain `distinct` scatters a key's rows, and whatever follows must shuffle them all again. Only
+    heavy keys take that way, since it merges their copies before the shuffle.
+    """
+    light, heavy = split_heavy_keys(rows, keys, time)
+    return KeySplit(light.repartition(*keys).distinct(), None if heavy is None else heavy.distinct())
+
+
+def distinct_by_key(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """The distinct rows, with each ordinary key's rows kept together for an aggregate that follows."""
+    light, heavy = split_distinct(rows, [key], time)
+    return light if heavy is None else light.unionByName(heavy.select(*rows.columns))

@@ -1,7 +1,7 @@
-"""Joins and counts by nearness in time.
+"""Joins, sessions and counts by nearness in time.
 
-Each operator partitions by key and time slot, never by key alone. Where slots must know about each
-other, one row per slot does the telling, so a key's share of any task is bounded by the calendar.
+None of them forms pairs of rows or orders a hot key in one task. Such a key is worked on in
+stretches of time, and one row per stretch carries over what the next ones need to know.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import HOUR, duration, time_slot
+from shoptrail.functions.times import duration, time_slot
+from shoptrail.operators.skew import SLICE, slice_of, split_distinct
 
 SLOT = "slot"
 
@@ -27,28 +28,31 @@ def as_of_join(
     within_seconds: int,
     allow_equal: bool,
 ) -> DataFrame:
-    """The rows that aren't marks, each with `mark_time`: its key's nearest mark in one direction, else null.
+    """The distinct rows that aren't marks, each with `mark_time`: its key's nearest mark in one direction, or null.
 
     Both sides come in one DataFrame, told apart by the boolean column `is_mark`, since they usually
-    stem from one scan. No pair of rows is ever formed. Keys and times must not be null.
+    stem from one scan. It is read more than once. Keys and times must not be null.
     """
     nearest, sweep = (F.max, F.asc) if direction == "backward" else (F.min, F.desc)
-    slotted = timeline.withColumn(SLOT, time_slot(time, HOUR))
     mark_time = F.when(F.col(is_mark), F.col(time))
+    order = [sweep(time), F.desc(is_mark) if allow_equal else F.asc(is_mark)]
 
-    marks_first = F.desc(is_mark) if allow_equal else F.asc(is_mark)
-    in_slot = Window.partitionBy(*keys, SLOT).orderBy(sweep(time), marks_first)
-    probes = slotted.withColumn("own_mark", nearest(mark_time).over(in_slot)).where(~F.col(is_mark))
+    def with_match(rows: DataFrame, *group: str) -> DataFrame:
+        match = nearest(mark_time).over(Window.partitionBy(*group).orderBy(*order))
+        return rows.withColumn("match", match).where(~F.col(is_mark))
 
-    passed_slots = Window.partitionBy(*keys).orderBy(sweep(SLOT)).rowsBetween(Window.unboundedPreceding, -1)
-    slots = slotted.groupBy(*keys, SLOT).agg(nearest(mark_time).alias("slot_mark"))
-    carried = slots.select(*keys, SLOT, nearest("slot_mark").over(passed_slots).alias("carried_mark"))
+    light, heavy = split_distinct(timeline, keys, time)
+    matched = with_match(light, *keys)
+    if heavy is not None:
+        passed_slices = Window.partitionBy(*keys).orderBy(sweep(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+        slices = heavy.groupBy(*keys, SLICE).agg(nearest(mark_time).alias("carried"))
+        slices = slices.withColumn("carried", nearest("carried").over(passed_slices))
+        sliced = with_match(heavy, *keys, SLICE).join(slices, [*keys, SLICE])
+        sliced = sliced.withColumn("match", F.coalesce("match", "carried"))
+        matched = matched.unionByName(sliced.select(*matched.columns))
 
-    match = F.coalesce("own_mark", "carried_mark")
-    return probes.join(carried.where(F.col("carried_mark").isNotNull()), [*keys, SLOT], "left").select(
-        *(column for column in timeline.columns if column != is_mark),
-        F.when(F.abs(match - F.col(time)) <= duration(within_seconds), match).alias("mark_time"),
-    )
+    in_time = F.abs(F.col("match") - F.col(time)) <= duration(within_seconds)
+    return matched.withColumn("mark_time", F.when(in_time, F.col("match"))).drop(is_mark, "match")
 
 
 def activity_spans(
@@ -74,19 +78,28 @@ def with_session_start(spans: DataFrame, key: str, gap_seconds: int) -> DataFram
 
 
 def with_trailing_count(rows: DataFrame, key: str, time: str, seconds: int, name: str) -> DataFrame:
-    """Add the number of the key's rows later than `seconds` before this row and not later than it.
+    """The distinct rows, each with the number of its key's rows in the `seconds` that end with it.
 
-    Rows near the end of a slot are lent to the next one. The count is the difference of two running
-    counts, which unlike a sliding frame costs the same however many rows the period holds.
+    The period includes its end but not its start. Counts come from running totals, which unlike a
+    sliding frame cost the same however many rows the period holds.
     """
-    slot_seconds = 10 * seconds
-    own_slot = time_slot(time, slot_seconds)
-    last_slot = time_slot(F.col(time) + duration(seconds), slot_seconds)
-    spread = rows.select("*", F.posexplode(F.sequence(own_slot, last_slot)).alias("lent", SLOT))
-
-    def running_count(until: str) -> Column:
-        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {until}"
-        return F.expr(f"count(*) OVER (PARTITION BY `{key}`, {SLOT} ORDER BY `{time}` {frame})")
 
-    count = running_count("CURRENT ROW") - running_count(f"INTERVAL {int(seconds)} SECONDS PRECEDING")
-    return spread.withColumn(name, count).where(F.col("lent") == 0).select(*rows.columns, name)
+    def rows_until(bound: str) -> Column:
+        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {bound}"
+        return F.expr(f"count(*) OVER (PARTITION BY `{key}` ORDER BY `{time}` {frame})")
+
+    light, heavy = split_distinct(rows, [key], time)
+    expired = rows_until(f"INTERVAL {int(seconds)} SECONDS PRECEDING")
+    result = light.withColumn(name, rows_until("CURRENT ROW") - expired)
+    if heavy is None:
+        return result
+
+    # Each row raises its key's count when it happens, and lowers it again when it expires.
+    steps = heavy.withColumn("step", F.explode(F.lit([1, -1])))
+    moment = F.when(F.col("step") == 1, F.col(time)).otherwise(F.col(time) + duration(seconds))
+    steps = steps.withColumns({time: moment, SLICE: slice_of(moment)})
+    slices = steps.groupBy(key, SLICE).agg(F.sum("step").alias("net"))
+    opening = F.sum("net").over(Window.partitionBy(key).orderBy(SLICE)) - F.col("net")
+    count = F.col("opening") + F.sum("step").over(Window.partitionBy(key, SLICE).orderBy(time))
+    counted = steps.join(slices.withColumn("opening", opening), [key, SLICE]).withColumn(name, count)
+    return result.unionByName(counted.where(F.col("step") == 1).select(*result.columns))

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.analytics import visits
-from shoptrail.functions.times import midnight
+from shoptrail.functions.times import instant, micros_between
 from shoptrail.model import INTEGER, Clickstream, schema_of
 from shoptrail.operators.relational import filter_by_keys
+from shoptrail.sources.folders import materialize
 from shoptrail.sources.tables import BATCH, BatchLog, Store
 
 VISIT_TABLE_SCHEMA = StructType([*visits.VISIT_SUMMARY_SCHEMA, *schema_of(batches=INTEGER)])
@@ -29,41 +30,52 @@ def touched_history(
     """
     state.append(batch_id, parts)
     touched = state.read_batch(batch_id)
-    history = state.read().where(F.col(BATCH) <= batch_id)
+    if state.batches()[0] == batch_id:
+        return touched
+    earlier = state.read().where(F.col(BATCH) < batch_id)
     if time_key:
-        history = history.where(F.col(time_key) >= touched.agg(F.min(time_key)).scalar())
-    return filter_by_keys(history, touched, key)
+        earlier = earlier.where(F.col(time_key) >= touched.agg(F.min(time_key)).scalar())
+    return touched.unionByName(materialize(filter_by_keys(earlier, touched, key)))
 
 
 class IncrementalVisits:
-    """The visit table, with the number of `batches` that contributed to each row."""
+    """The visit table, kept current from a log that only grows. `batches` counts the quarters behind each row.
+
+    A batch is numbered by its last `received_at`, so the numbers of the finished batches record how
+    far the log has been read. A quarter that was still open is continued by the next run.
+    """
 
     def __init__(self, shop: Clickstream, store: Store):
         self._shop = shop
         self._parts = store.log("visit_parts")
         self.table = store.keyed("visit_summary_incremental", VISIT_TABLE_SCHEMA, visits.VISIT_KEY)
 
-    def apply(self, events: DataFrame, batch_id: int) -> None:
-        """Merge a batch in, recomputing only the visits that it touches. A batch that is done is skipped."""
-        done = self.table.batches()
-        if batch_id in done:
-            return
-        if done and batch_id < done[-1]:
-            raise ValueError(f"batch {batch_id} comes after batch {done[-1]}; batches must be applied in order")
-        parts = visits.visit_parts(self._shop.replace(events=events))
+    def _pending_batches(self) -> list[int]:
+        """Those that were begun but not finished, then one per quarter of the arrivals after them."""
+        begun, received = self._parts.batches(), F.col("received_at")
+        quarters = self._arrivals_after(begun).groupBy(F.year(received), F.quarter(received))
+        ends = quarters.agg(micros_between(instant(datetime.min), F.max(received)).alias("end")).collect()
+        return sorted({*begun, *(quarter.end for quarter in ends)} - {*self.table.batches()})
+
+    def _arrivals_after(self, batches: list[int]) -> DataFrame:
+        events = self._shop.events
+        return events.where(F.col("received_at") > _last_arrival(batches[-1])) if batches else events
+
+    def _merge(self, batch_id: int) -> None:
+        end = _last_arrival(batch_id)
+        events = self._arrivals_after(self.table.batches()).where(F.col("received_at") <= end)
+        parts = visits.visit_parts(self._shop.replace(events=events)).withColumn("quarter", F.trunc(end, "quarter"))
         history = touched_history(self._parts, batch_id, parts, visits.VISIT_KEY)
-        appearances = history.select(*visits.VISIT_KEY, BATCH).distinct().withColumn("batches", F.lit(1))
-        merged = visits.merge_visit_parts(history.unionByName(appearances, allowMissingColumns=True), ["batches"])
+        quarters = history.select(*visits.VISIT_KEY, "quarter").distinct().withColumn("batches", F.lit(1))
+        merged = visits.merge_visit_parts(history.unionByName(quarters, allowMissingColumns=True), ["batches"])
         self.table.upsert(batch_id, visits.with_campaign(merged, self._shop.campaigns))
 
     def catch_up(self) -> DataFrame:
-        """Apply the shop's log, one batch per quarter of arrival, from the first unfinished one; return the table.
-
-        A quarter is applied once, so it should be over. Use `apply` for batches of any other kind.
-        """
-        events, received = self._shop.events, F.col("received_at")
-        for year, quarter in sorted(events.select(F.year(received), F.quarter(received)).distinct().collect()):
-            start = midnight(date(year, 3 * quarter - 2, 1))
-            in_quarter = (received >= start) & (received < start + F.expr("INTERVAL 3 MONTHS"))
-            self.apply(events.where(in_quarter), batch_id=10 * year + quarter)
+        """Merge in each unfinished batch, oldest first, recomputing only the visits that it touches."""
+        for batch_id in self._pending_batches():
+            self._merge(batch_id)
         return self.table.read()
+
+
+def _last_arrival(batch_id: int) -> Column:
+    return instant(datetime.min + timedelta(microseconds=batch_id))

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_short_lived_copies: ContextVar[list[str] | None] = ContextVar("short_lived_copies", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -50,11 +55,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and return them as read back.
 
     This cuts the lineage, outlives any executor and tells the planner the true size of the result.
-    The copy is removed when the application ends.
+    The copy is removed when the application ends, or with the enclosing `short_lived_scratch`.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
     rows.write.parquet(path)
-    storage, scratch = _locate(spark, path)
-    storage.deleteOnExit(scratch)
+    copies = _short_lived_copies.get()
+    if copies is None:
+        storage, scratch = _locate(spark, path)
+        storage.deleteOnExit(scratch)
+    else:
+        copies.append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the copies that `materialize` made inside, so that an endless stream doesn't pile them up."""
+    copies: list[str] = []
+    outer = _short_lived_copies.set(copies)
+    try:
+        yield
+    finally:
+        _short_lived_copies.reset(outer)
+        for path in copies:
+            storage, scratch = _locate(spark, path)
+            storage.delete(scratch, True)

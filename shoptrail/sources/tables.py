@@ -37,11 +37,16 @@ class _NumberedWrites:
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self._known_complete: set[str] = set()
 
     def _finished(self) -> dict[int, str]:
-        numbered = filter(None, map(_WRITE_FOLDER.fullmatch, folders.list_names(self.spark, self.path)))
-        attempts = ((int(name[1]), f"{self.path}/{name[0]}") for name in numbered)
-        return {number: folder for number, folder in attempts if folders.is_complete(self.spark, folder)}
+        finished = {}
+        for name in filter(None, map(_WRITE_FOLDER.fullmatch, folders.list_names(self.spark, self.path))):
+            folder = f"{self.path}/{name[0]}"
+            if folder in self._known_complete or folders.is_complete(self.spark, folder):
+                finished[int(name[1])] = folder
+        self._known_complete.update(finished.values())
+        return finished
 
     def _write(self, number: int, rows: DataFrame) -> str:
         folder = f"{self.path}/write={number:06d}-{uuid4().hex[:8]}"

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from shoptrail.analytics import campaigns, carts, funnel, visits
 from shoptrail.analytics.facts import not_null, with_event_name
 from shoptrail.functions.events import counts_named, sums
-from shoptrail.functions.times import duration, hour_start
+from shoptrail.functions.times import duration, hour_start, instant
 from shoptrail.model import (
     AD_CLICK,
     AD_IMPRESSION,
@@ -37,6 +37,7 @@ from shoptrail.session import run_together
 from shoptrail.sources.csv_files import check_file_lines
 from shoptrail.sources.csv_lines import QUARANTINE_SCHEMA
 from shoptrail.sources.event_log import EventLog
+from shoptrail.sources.folders import short_lived_scratch
 from shoptrail.sources.tables import BATCH, Store
 
 
@@ -75,7 +76,11 @@ class BatchwiseJob(StreamJob):
         """Merge one batch in. Applying the latest batch again completes it and doubles nothing."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply)
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch(self.store.spark):
+                self.apply(batch, batch_id)
+
+        return stream.writeStream.foreachBatch(apply_and_tidy)
 
 
 class WideEvents(StreamJob):
@@ -237,7 +242,7 @@ class AbandonedCarts(BatchwiseJob):
 
     def due(self, now: datetime) -> DataFrame:
         """The carts whose silence has run out by `now`, in the events' own clock. These are due for a reminder."""
-        silent_since = F.lit(now.isoformat()).cast(TIME) - duration(carts.CART_SILENCE_SECONDS)
+        silent_since = instant(now) - duration(carts.CART_SILENCE_SECONDS)
         return self.result().where(F.col("burst_end") < silent_since)
 
 

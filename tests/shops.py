@@ -28,7 +28,8 @@ def _arrow(rows: list[tuple], schema: StructType) -> pa.Table:
 
 def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """Rows as a DataFrame; `schema` is a table's name or a DDL string."""
-    return spark.createDataFrame(_arrow(rows, SCHEMAS.get(schema) or StructType.fromDDL(schema)))
+    declared = SCHEMAS.get(schema) or StructType.fromDDL(schema)
+    return spark.createDataFrame(_arrow(rows, declared), declared)
 
 
 def write_table(path: Path | str, table: str, rows: list[tuple]) -> None:
