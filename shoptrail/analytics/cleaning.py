@@ -77,9 +77,9 @@ def clean_events(staged: DataFrame, event_types: DataFrame) -> Sifted:
     """
     typed = {name: convert(F.trim(name), kind) for name, kind in _STAGED_TYPES.items()}
     reason = _first_missing({name: typed[name] for name in ("visit_id", "event_name", "event_time")})
-    judged = staged.withColumn("reason", reason)
+    checked = staged.withColumn("reason", reason)
 
-    usable = judged.where(F.col("reason").isNull()).withColumns(typed).fillna(DEFAULTS)
+    usable = checked.where(F.col("reason").isNull()).withColumns(typed).fillna(DEFAULTS)
     named = with_standard_name(usable, "event_name", event_types).withColumn("event_name", F.col("standard_name"))
     events = named.groupBy("visit_id", "cookie_id", "page_id", "event_type", "event_name", "event_time")
-    return Sifted(events.agg(F.count("*").alias("copies")), judged.where(not_null("reason")))
+    return Sifted(events.agg(F.count("*").alias("copies")), checked.where(not_null("reason")))

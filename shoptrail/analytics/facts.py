@@ -48,7 +48,8 @@ def user_cookie_pairs(shop: Clickstream) -> DataFrame:
 
 def cookie_owners(shop: Clickstream) -> DataFrame:
     """Each known `cookie_id` with the lowest of its `user_id`s."""
-    return shop.users.where(not_null("user_id", "cookie_id")).groupBy("cookie_id").agg(F.min("user_id").alias("user_id"))
+    pairs = shop.users.where(not_null("user_id", "cookie_id"))
+    return pairs.groupBy("cookie_id").agg(F.min("user_id").alias("user_id"))
 
 
 def for_each_user(rows: DataFrame, shop: Clickstream) -> DataFrame:

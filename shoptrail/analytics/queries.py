@@ -68,7 +68,7 @@ def peak_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each date's visits, judged as spike, dip or normal for its weekday."""
+    """Each date's visits, marked as spike, dip or normal for its weekday."""
     return traffic.traffic_anomalies(open_clickstream(spark, data_dir))
 
 

@@ -91,7 +91,7 @@ def peak_activity(shop: Clickstream) -> DataFrame:
 
 
 def traffic_anomalies(shop: Clickstream, *, weeks: int = 4, spike: float = 1.5, dip: float = 0.5) -> DataFrame:
-    """Judge each date's visits against the median of the same weekday in the `weeks` before.
+    """Compare each date's visits with the median of the same weekday in the `weeks` before.
 
     Dates without events count as 0 visits. The first weeks only serve as history.
     """

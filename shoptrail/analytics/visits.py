@@ -26,6 +26,7 @@ from shoptrail.model import (
 from shoptrail.operators.intervals import label_with_period
 from shoptrail.operators.skew import distinct_by_key
 from shoptrail.operators.temporal import activity_spans, with_session_start
+from shoptrail.sources.folders import materialize
 
 VISIT_KEY = ("user_id", "visit_id")
 _ACTIONS = {"cart_adds": ADD_TO_CART, "purchase": PURCHASE, "impressions": AD_IMPRESSION, "click": AD_CLICK}
@@ -107,10 +108,13 @@ def campaign_visits(shop: Clickstream) -> DataFrame:
     return with_campaign(visit_counts(shop), shop.campaigns)
 
 
-def visit_parts(shop: Clickstream, *, views_only: bool = False) -> DataFrame:
-    """Counts and cart adds per user, visit and hour. Parts of different batches may simply be put together."""
+def visit_parts(shop: Clickstream, *, views_only: bool = False, apart: Sequence[str] = ()) -> DataFrame:
+    """Counts and cart adds per user, visit, hour and the event columns in `apart`.
+
+    Parts of different batches of events may simply be put together.
+    """
     add = F.when(is_named(ADD_TO_CART) & not_null("product_id", "page_name"), F.struct("event_time", "page_name"))
-    hours = _known_events(shop).groupBy("visit_id", "cookie_id", time_slot("event_time", HOUR).alias("hour"))
+    hours = _known_events(shop).groupBy("visit_id", "cookie_id", time_slot("event_time", HOUR).alias("hour"), *apart)
     return _for_each_user_row(hours.agg(*_tally(views_only), F.collect_list(add).alias("adds")), shop)
 
 
@@ -169,7 +173,7 @@ def sessionize_cookies(shop: Clickstream, gap_seconds: int = 30 * MINUTE) -> Dat
         events, "cookie_id", "event_time", gap_seconds, by=["visit_id"], measures=[F.count("*").alias("event_count")]
     )
     return (
-        with_session_start(spans, "cookie_id", gap_seconds)
+        with_session_start(materialize(spans), "cookie_id", gap_seconds)
         .withColumn("unlabelled", F.when(F.col("visit_id").isNull(), F.col("event_count")))
         .groupBy("cookie_id", "session_start")
         .agg(

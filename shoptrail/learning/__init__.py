@@ -1 +1 @@
-"""Predictive models, each judged on a period that it never saw."""
+"""Predictive models, each measured on a period that it never saw."""

@@ -1,4 +1,4 @@
-"""Will a visit purchase? Judged at its first cart add, so that likely abandoners can still be helped."""
+"""Will a visit purchase? Scored at its first cart add, so that likely abandoners can still be helped."""
 
 from __future__ import annotations
 

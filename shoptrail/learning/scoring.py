@@ -58,7 +58,9 @@ class ChanceModel(NamedTuple):
         return cls(PipelineModel.load(path), path)
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str], label: Column, weight: Column, folder: str) -> ChanceModel:
+    def fit(
+        cls, examples: DataFrame, features: Sequence[str], label: Column, weight: Column, folder: str
+    ) -> ChanceModel:
         """Learn a boolean label from numeric and text features, save the model under `folder`, and load it again."""
         examples = examples.select(*features, label.cast("double").alias("label"), weight.alias("weight"))
         # One blank example of each outcome keeps the fit defined where the data has one outcome, or none.

@@ -87,7 +87,8 @@ def frequent_subsequences(
     total = max(sequences.count(), 1)
     # PrefixSpan takes a share and raises it to a whole count; half a key less keeps that step exact.
     least_support = (ceil(min_share * total) - 0.5) / total
-    miner = PrefixSpan(minSupport=least_support, maxPatternLength=max_length)
+    # By default PrefixSpan finishes a prefix in one task, which then holds every sequence with that prefix.
+    miner = PrefixSpan(minSupport=least_support, maxPatternLength=max_length, maxLocalProjDBSize=1)
     return miner.findFrequentSequentialPatterns(sequences).select(
         F.flatten("sequence").alias("pattern"), F.col("freq").alias("keys"), (F.col("freq") / total).alias("support")
     )

@@ -68,7 +68,7 @@ def activity_spans(
 
 
 def with_session_start(spans: DataFrame, key: str, gap_seconds: int) -> DataFrame:
-    """Add `session_start` to `activity_spans`. A pause longer than the gap begins a new session."""
+    """Add `session_start` to `activity_spans`, which are read twice. A pause longer than the gap begins a session."""
     slots = spans.groupBy(key, SLOT).agg(F.min("first_time").alias("opened"), F.max("last_time").alias("closed"))
     in_order = Window.partitionBy(key).orderBy(SLOT)
     pause = F.col("opened") - F.lag("closed").over(in_order)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,30 +19,27 @@ from shoptrail.sources.tables import BATCH, BatchLog, Store
 VISIT_TABLE_SCHEMA = StructType([*visits.VISIT_SUMMARY_SCHEMA, *schema_of(batches=INTEGER)])
 
 
-def touched_history(
-    state: BatchLog, batch_id: int, parts: DataFrame, key: Sequence[str], time_key: str | None = None
-) -> DataFrame:
-    """Store a batch's partial aggregates, and return all parts so far of the keys that it touches.
+def touched_history(state: BatchLog, batch_id: int, key: Sequence[str], slot: str | None = None) -> DataFrame:
+    """From a log of partial aggregates: a batch's own parts, and all earlier parts of the keys that it touches.
 
     The state is a table rather than memory, so it needs no watermark and no event is ever too late.
-    If a column of the key rises with time, name it as `time_key`: Parquet's statistics then skip all
-    state from before the batch's oldest part.
+    If the key holds the number of a time slot, name it as `slot`: Parquet's statistics then skip the
+    state from before the batch's oldest slot. (Spark doesn't do that for timestamps without a zone.)
     """
-    state.append(batch_id, parts)
     touched = state.read_batch(batch_id)
     if state.batches()[0] == batch_id:
         return touched
     earlier = state.read().where(F.col(BATCH) < batch_id)
-    if time_key:
-        earlier = earlier.where(F.col(time_key) >= touched.agg(F.min(time_key)).scalar())
+    if slot:
+        earlier = earlier.where(F.col(slot) >= F.lit(touched.agg(F.min(slot)).first()[0]))
     return touched.unionByName(materialize(filter_by_keys(earlier, touched, key)))
 
 
 class IncrementalVisits:
     """The visit table, kept current from a log that only grows. `batches` counts the quarters behind each row.
 
-    A batch is numbered by its last `received_at`, so the numbers of the finished batches record how
-    far the log has been read. A quarter that was still open is continued by the next run.
+    A batch is numbered by its last `received_at`, so the stored batches record how far the log has
+    been read. A quarter that was still open is continued by the next run.
     """
 
     def __init__(self, shop: Clickstream, store: Store):
@@ -50,32 +47,30 @@ class IncrementalVisits:
         self._parts = store.log("visit_parts")
         self.table = store.keyed("visit_summary_incremental", VISIT_TABLE_SCHEMA, visits.VISIT_KEY)
 
-    def _pending_batches(self) -> list[int]:
-        """Those that were begun but not finished, then one per quarter of the arrivals after them."""
-        begun, received = self._parts.batches(), F.col("received_at")
-        quarters = self._arrivals_after(begun).groupBy(F.year(received), F.quarter(received))
-        ends = quarters.agg(micros_between(instant(datetime.min), F.max(received)).alias("end")).collect()
-        return sorted({*begun, *(quarter.end for quarter in ends)} - {*self.table.batches()})
-
-    def _arrivals_after(self, batches: list[int]) -> DataFrame:
-        events = self._shop.events
-        return events.where(F.col("received_at") > _last_arrival(batches[-1])) if batches else events
+    def _new_batches(self) -> list[tuple[int, DataFrame]]:
+        """The visit parts of the events not yet read, one batch per quarter of arrival, from one scan of the log."""
+        events = self._shop.events.withColumn("quarter", F.trunc("received_at", "quarter"))
+        if stored := self._parts.batches():
+            events = events.where(F.col("received_at") > instant(datetime.min + timedelta(microseconds=stored[-1])))
+        batch_id = micros_between(instant(datetime.min), F.max("received_at"))
+        quarters = sorted(events.groupBy("quarter").agg(batch_id).collect())
+        parts = materialize(visits.visit_parts(self._shop.replace(events=events), apart=["quarter"]))
+        return [(batch_id, parts.where(F.col("quarter") == quarter)) for quarter, batch_id in quarters]
 
     def _merge(self, batch_id: int) -> None:
-        end = _last_arrival(batch_id)
-        events = self._arrivals_after(self.table.batches()).where(F.col("received_at") <= end)
-        parts = visits.visit_parts(self._shop.replace(events=events)).withColumn("quarter", F.trunc(end, "quarter"))
-        history = touched_history(self._parts, batch_id, parts, visits.VISIT_KEY)
+        history = touched_history(self._parts, batch_id, visits.VISIT_KEY)
         quarters = history.select(*visits.VISIT_KEY, "quarter").distinct().withColumn("batches", F.lit(1))
         merged = visits.merge_visit_parts(history.unionByName(quarters, allowMissingColumns=True), ["batches"])
         self.table.upsert(batch_id, visits.with_campaign(merged, self._shop.campaigns))
 
     def catch_up(self) -> DataFrame:
-        """Merge in each unfinished batch, oldest first, recomputing only the visits that it touches."""
-        for batch_id in self._pending_batches():
+        """Finish any batch that a stop interrupted, merge in the new ones oldest first, and return the table.
+
+        A batch recomputes only the visits that it touches.
+        """
+        for batch_id in sorted({*self._parts.batches()} - {*self.table.batches()}):
+            self._merge(batch_id)
+        for batch_id, parts in self._new_batches():
+            self._parts.append(batch_id, parts)
             self._merge(batch_id)
         return self.table.read()
-
-
-def _last_arrival(batch_id: int) -> Column:
-    return instant(datetime.min + timedelta(microseconds=batch_id))

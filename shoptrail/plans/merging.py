@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.facts import not_null
-from shoptrail.model import SCHEMAS
 from shoptrail.plans.loading import store_rejected
 from shoptrail.sources.csv_lines import FEED_SCHEMAS, check_lines
 from shoptrail.sources.event_log import EventLog
@@ -75,7 +74,7 @@ def merge_page_hierarchy(pages: DataFrame, lines: DataFrame, store: Store) -> Da
     table = store.table("page_hierarchy")
     stored = table.read() if table.exists() else table.replace(pages)
 
-    before = stored.select("page_id", F.struct(*SCHEMAS["pages"].names[1:]).alias("stored"))
+    before = stored.select("page_id", F.struct(*FEED_SCHEMAS["pages"].names[1:]).alias("stored"))
     both = before.join(_last_changes(lines, "pages", ["page_id"], store), "page_id", "full")
     outcome = (
         F.when(F.col("stored").isNull(), "inserted")

@@ -27,7 +27,7 @@ typed AS (
                try_strptime(f, ['%d-%m-%Y %H:%M:%S', '%d-%m-%Y %H:%M:%S.%g']), NULL) FOR f IN texts] AS times
     FROM unquoted
 ),
-judged AS (
+checked AS (
     SELECT *, well_quoted AND len(texts) = len(kinds) AS well_shaped,
            [i FOR i IN range(1, len(kinds) + 1) IF texts[i] IS NOT NULL AND CASE kinds[i]
                WHEN 'number' THEN numbers[i] IS NULL WHEN 'date' THEN dates[i] IS NULL
@@ -37,4 +37,4 @@ judged AS (
 SELECT file_name, line_no, feed, line_text, texts, numbers, dates, times,
        CASE WHEN NOT well_shaped THEN 'shape' WHEN misfit IS NOT NULL THEN 'value' END AS reason,
        if(well_shaped, misfit, NULL)::INTEGER AS bad_field
-FROM judged
+FROM checked

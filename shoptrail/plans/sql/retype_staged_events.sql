@@ -3,7 +3,8 @@ WITH trimmed AS (
            nullif(nullif(trim(event_time, ' '), ''), 'NULL') AS time_text
     FROM staged_events
 )
-SELECT visit_id, cookie_id, if(regexp_full_match(page_text, '\d{1,18}'), try_cast(page_text AS BIGINT), NULL) AS page_id,
+SELECT visit_id, cookie_id,
+       if(regexp_full_match(page_text, '\d{1,18}'), try_cast(page_text AS BIGINT), NULL) AS page_id,
        event_name,
        if(regexp_full_match(time_text, '\d\d-\d\d-\d{4} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{3})?')
               AND time_text[7:10] <> '0000',

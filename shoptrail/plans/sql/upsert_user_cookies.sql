@@ -1,4 +1,6 @@
-WITH starting AS (SELECT user_id, cookie_id, min(start_date) AS old_date, true AS was_there FROM user_cookies GROUP BY 1, 2),
+WITH starting AS (
+    SELECT user_id, cookie_id, min(start_date) AS old_date, true AS was_there FROM user_cookies GROUP BY 1, 2
+),
 changes AS (
     SELECT numbers[1] AS user_id, texts[2] AS cookie_id, dates[3] AS new_date
     FROM {{delivered_fields}}

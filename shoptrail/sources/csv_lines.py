@@ -53,14 +53,16 @@ def parse_lines(lines: DataFrame, feed: str, key: Sequence[str] = ()) -> DataFra
     typed = split.withColumns({field.name: convert(F.get(fields, i), field.dataType) for i, field in enumerate(schema)})
 
     well_shaped = fields.isNotNull() & (F.size(fields) == len(schema))
-    misfits = [F.when(F.col(name).isNull() & is_present(F.get(fields, i)), i + 1) for i, name in enumerate(schema.names)]
-    judged = typed.withColumn("bad_field", F.when(well_shaped, F.coalesce(*misfits)))
+    misfits = [
+        F.when(F.col(name).isNull() & is_present(F.get(fields, i)), i + 1) for i, name in enumerate(schema.names)
+    ]
+    checked = typed.withColumn("bad_field", F.when(well_shaped, F.coalesce(*misfits)))
     reason = F.when(~well_shaped, "shape").when(F.col("bad_field").isNotNull(), "value")
     for column in key:
         reason = reason.when(F.col(column).isNull(), "key")
-    judged = judged.withColumn("reason", reason)
+    checked = checked.withColumn("reason", reason)
     header = ",".join(f'(?:{name}|"{name}")' for name in schema.names)
-    return judged.withColumns(
+    return checked.withColumns(
         {
             "is_empty": F.col("line") == "",
             "names_columns": F.col("line").rlike(rf"\A{_BYTE_ORDER_MARK}?{header}\z"),

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from shoptrail.analytics import campaigns, carts, funnel, visits
 from shoptrail.analytics.facts import not_null, with_event_name
 from shoptrail.functions.events import counts_named, sums
-from shoptrail.functions.times import duration, hour_start, instant
+from shoptrail.functions.times import HOUR, duration, hour_start, instant, time_slot
 from shoptrail.model import (
     AD_CLICK,
     AD_IMPRESSION,
@@ -176,18 +176,21 @@ class HourlyTraffic(BatchwiseJob):
         self.hours = self.store.keyed("hours", schema, ["hour_start"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        key, event_counts = ["hour_start", "visit_id"], ["event_count", *self._KINDS]
         events = with_event_name(batch.where(not_null("event_time")), self._shop)
-        events = events.withColumn("hour_start", hour_start("event_time"))
-        parts = events.groupBy(*key).agg(F.count("*").alias("event_count"), *counts_named(**self._KINDS))
-        history = touched_history(self._visit_hours, batch_id, parts, key, time_key="hour_start")
+        parts = events.groupBy(hour_start("event_time").alias("hour_start"), "visit_id").agg(
+            F.count("*").alias("event_count"), *counts_named(**self._KINDS)
+        )
+        self._visit_hours.append(batch_id, parts.withColumn(SLOT, time_slot("hour_start", HOUR)))
+        history = touched_history(self._visit_hours, batch_id, [SLOT, "visit_id"], slot=SLOT)
 
         # Earlier batches' events are in the table already. Their parts only tell whether a visit is new to its hour.
+        event_counts = ["event_count", *self._KINDS]
         history = history.withColumns({c: F.when(F.col(BATCH) == batch_id, F.col(c)) for c in event_counts})
-        is_new = not_null("visit_id") & (F.min(BATCH) == batch_id)
-        gains = history.groupBy(*key).agg(*sums(*event_counts), is_new.cast(INTEGER).alias("visits")).drop("visit_id")
-        stored = filter_by_keys(self.hours.read(), self._visit_hours.read_batch(batch_id), key[:1])
-        self.hours.upsert(batch_id, stored.unionByName(gains).groupBy("hour_start").agg(*sums(*self._COUNTS)))
+        new_visit = (not_null("visit_id") & (F.min(BATCH) == batch_id)).cast(INTEGER)
+        gains = history.groupBy("hour_start", "visit_id").agg(*sums(*event_counts), new_visit.alias("visits"))
+        stored = filter_by_keys(self.hours.read(), history, ["hour_start"])
+        totals = stored.unionByName(gains.drop("visit_id")).groupBy("hour_start").agg(*sums(*self._COUNTS))
+        self.hours.upsert(batch_id, totals)
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -205,8 +208,8 @@ class ProductFunnel(BatchwiseJob):
         self.products = self.store.keyed("products", funnel.PRODUCT_SUMMARY_SCHEMA, ["page_name"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lines = funnel.funnel_lines(self._shop.replace(events=batch))
-        history = touched_history(self._lines, batch_id, lines, ["visit_id"])
+        self._lines.append(batch_id, funnel.funnel_lines(self._shop.replace(events=batch)))
+        history = touched_history(self._lines, batch_id, ["visit_id"])
         signs = F.when(F.col(BATCH) < batch_id, F.lit([1, -1])).otherwise(F.lit([1]))
         before_and_after = funnel.summarize_lines(
             history.withColumn("sign", F.explode(signs)), "page_name", apart=["sign"]
@@ -231,8 +234,8 @@ class AbandonedCarts(BatchwiseJob):
         self.carts = self.store.keyed("carts", carts.ABANDONED_CART_SCHEMA, ["visit_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        activity = carts.cart_activity(self._shop.replace(events=batch))
-        history = touched_history(self._activity, batch_id, activity, ["visit_id"])
+        self._activity.append(batch_id, carts.cart_activity(self._shop.replace(events=batch)))
+        history = touched_history(self._activity, batch_id, ["visit_id"])
         had_cart = history.where((F.col(BATCH) < batch_id) & not_null("added_product"))
         self.carts.upsert(batch_id, carts.abandoned_carts(history), withdraw=had_cart)
 
@@ -259,8 +262,8 @@ class ImpressionClicks(BatchwiseJob):
         self.matches = self.store.keyed("matches", schema, campaigns.AD_MATCH_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        ads = campaigns.ad_events(self._shop.replace(events=batch))
-        history = touched_history(self._ads, batch_id, ads, campaigns.AD_MATCH_KEY, time_key=SLOT)
+        self._ads.append(batch_id, campaigns.ad_events(self._shop.replace(events=batch)))
+        history = touched_history(self._ads, batch_id, campaigns.AD_MATCH_KEY, slot=SLOT)
         self.matches.upsert(batch_id, campaigns.impression_clicks(history))
 
     def result(self) -> DataFrame:

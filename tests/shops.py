@@ -16,7 +16,7 @@ from shoptrail.model import SCHEMAS
 from shoptrail.sources.inputs import table_path
 
 VIEW, ADD, BUY, SHOW, CLICK = 1, 2, 3, 4, 5
-EVENT_TYPES = [(VIEW, "Page View"), (ADD, "Add to Cart"), (BUY, "Purchase"), (SHOW, "Ad Impression"), (CLICK, "Ad Click")]
+EVENT_TYPES = list(enumerate(["Page View", "Add to Cart", "Purchase", "Ad Impression", "Ad Click"], start=VIEW))
 EVENTS_HEADER = "visit_id,cookie_id,page_id,event_type,event_time"
 
 Tables = dict[str, list[tuple]]
@@ -59,7 +59,11 @@ def csv_file(name: str, feed: str, *lines: str) -> list[tuple]:
 def small_shop() -> Tables:
     """38 events whose results were worked out by hand."""
     home, shelf, rye, spelt, bagel, saffron, vanilla, fig, plum, quince, pear, checkout, thanks = range(1, 14)
-    shelves = {"Bread": ["Rye", "Spelt", "Bagel"], "Spice": ["Saffron", "Vanilla"], "Fruit": ["Fig", "Plum", "Quince", "Pear"]}
+    shelves = {
+        "Bread": ["Rye", "Spelt", "Bagel"],
+        "Spice": ["Saffron", "Vanilla"],
+        "Fruit": ["Fig", "Plum", "Quince", "Pear"],
+    }
     products = [(name, category) for category, names in shelves.items() for name in names]
     general = {home: "Start", shelf: "Shelf", checkout: "Till", thanks: "Receipt"}
     campaigns = [
@@ -71,6 +75,8 @@ def small_shop() -> Tables:
     def take(page: int) -> list[tuple[int, int]]:
         return [(page, VIEW), (page, ADD)]
 
+    from_ad = [(home, VIEW), (home, SHOW), (home, CLICK)]
+    three_saffrons = [*take(saffron), (saffron, ADD), (saffron, ADD)]
     pay = [(checkout, VIEW), (thanks, BUY)]
     return {
         "event_types": EVENT_TYPES,
@@ -79,9 +85,9 @@ def small_shop() -> Tables:
         "campaigns": [(number, product, *rest) for number, promoted, *rest in campaigns for product in promoted],
         "users": [(user, f"c{cookie}", date(2020, 1, 1)) for cookie, user in enumerate([1, 1, 2, 3, 4], start=1)],
         "events": [
-            *visit("v1", "c1", "2020-01-05 10:00", (home, VIEW), (home, SHOW), (home, CLICK), *take(bagel), *take(rye), *pay),
+            *visit("v1", "c1", "2020-01-05 10:00", *from_ad, *take(bagel), *take(rye), *pay),
             *visit("v2", "c2", "2020-01-14 09:00", *take(rye), *take(quince), (checkout, VIEW)),
-            *visit("v3", "c3", "2020-01-15 00:00", *take(saffron), (saffron, ADD), (saffron, ADD), (checkout, VIEW), *pay),
+            *visit("v3", "c3", "2020-01-15 00:00", *three_saffrons, (checkout, VIEW), *pay),
             *visit("v4", "c3", "2020-01-20 12:00", (home, SHOW), (vanilla, ADD), *pay),
             *visit("v5", "c4", "2020-02-10 08:00", (home, SHOW), (shelf, SHOW), (shelf, CLICK), *take(plum), *pay),
             *visit("v6", "c4", "2020-03-01 08:00", (pear, VIEW)),
@@ -154,7 +160,8 @@ def _awkward_delivery(events: list[tuple]) -> Tables:
             *csv_file("users_b.csv", "users", "user_id,cookie_id,start_date", "1,c1,05-05-2024", "2,c2,", "900,c1,NULL",
                       "900,new,01-02-2025", "900,new,02-02-2025", ",c3,01-01-2024", "3,,01-01-2024", "guest,c3,",
                       "4,c4,31-04-2024", "4,c4,1-4-2024"),
-            *csv_file("users_B.csv", "users", "user,cookie,since", "1,c1,06-06-2024", "2,c2,07-07-2024", "5,c5,08-08-2024"),
+            *csv_file("users_B.csv", "users", "user,cookie,since", "1,c1,06-06-2024", "2,c2,07-07-2024",
+                      "5,c5,08-08-2024"),
         ],
         "lookup_csv_lines": [
             *csv_file("types.csv", "event_types", "event_type,event_name", "1,Page View", "2,Add to Cart",
@@ -175,7 +182,8 @@ def _awkward_import(rng: random.Random) -> list[tuple]:
     names += ["Purchased", " purchased", "Ad Clic\N{KELVIN SIGN}", "null"]
     times = ["01-02-2024 10:00:00", " 01-02-2024 10:00:00.000 ", "10-03-2024 02:30:00.125"] * 4
     times += ["01-02-2024", "30-02-2024 10:00:00", "01-02-2024 10:00:00\n", "########"]
-    columns = [["a", " a", "A", "b\t"] * 3, ["c1", "c1 ", "unknown"], ["3", " 003", "-1", "1.0", "9" * 19], names, times]
+    pages = ["3", " 003", "-1", "1.0", "9" * 19]
+    columns = [["a", " a", "A", "b\t"] * 3, ["c1", "c1 ", "unknown"], pages, names, times]
     return [tuple(rng.choice(values + missing) for values in columns) for _ in range(500)]
 
 

@@ -32,7 +32,7 @@ def test_fields_survive_pythons_csv_writer(spark):
 def test_files_as_they_are_delivered(store, tmp_path, caplog):
     folder = tmp_path / "users"
     folder.mkdir()
-    (folder / "week 1+2.csv").write_bytes(f"\N{BYTE ORDER MARK}{USERS_HEADER}\r\n1,a,02-01-2024\r\n\r\nx,b,NULL\r\n".encode())
+    (folder / "week 1+2.csv").write_bytes(f"{USERS_HEADER}\r\n1,a,02-01-2024\r\n\r\nx,b,NULL\r\n".encode("utf-8-sig"))
     (folder / "packed.csv.gz").write_bytes(gzip.compress(b'"user_id","cookie_id","start_date"\n2,"b,c",NULL\n3'))
     (folder / "renamed.csv").write_text("id,cookie,since\n4,,\n")
 

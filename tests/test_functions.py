@@ -20,7 +20,8 @@ def test_percentages_equal_exact_arithmetic(spark):
     rng = random.Random(0)
     pairs = [(201, 20_000), (1, 800), (0, 3), (2**62, 2**63 - 1)]
     pairs += [(rng.randrange(5_000), rng.choice([8, 160, 4_000, 20_000, 777])) for _ in range(500)]
-    rows = frame(spark, pairs, "a long, b long").select("*", ratios.percent("a", "b"), ratios.truncated_ratio("a", "b", 100))
+    percentages = [ratios.percent("a", "b"), ratios.truncated_ratio("a", "b", 100)]
+    rows = frame(spark, pairs, "a long, b long").select("*", *percentages)
     for part, whole, rounded, truncated in rows.collect():
         assert (rounded, truncated) == (half_up(Fraction(100 * part, whole)), 100 * part // whole)
 

@@ -95,7 +95,8 @@ def test_exact_quantiles(spark, bucket_bits):
     groups = {size: [rng.choice([0, rng.randrange(-50, 500)]) for _ in range(size)] for size in (1, 2, 11, 500)}
     rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key int, value long")
     shares = {"low": 0.0, "median": 0.5, "p90": 0.9, "high": 1.0}
-    result = {key: figures for key, *figures in quantiles.exact_quantiles(rows, "key", "value", shares, bucket_bits).collect()}
+    found = quantiles.exact_quantiles(rows, "key", "value", shares, bucket_bits)
+    result = {key: figures for key, *figures in found.collect()}
     for key, values in groups.items():
         assert result[key] == pytest.approx([len(values), np.mean(values), *np.quantile(values, list(shares.values()))])
 

@@ -106,7 +106,8 @@ def test_the_warehouse_switches_to_a_new_delivery_only_when_all_of_it_is_written
 
 def test_a_late_event_rewrites_only_its_own_visit_even_in_an_open_quarter_and_after_a_stop(spark, small_dir, store):
     def job(events):
-        return IncrementalVisits(open_clickstream(spark, small_dir).replace(events=shops.frame(spark, events, "events")), store)
+        shop = open_clickstream(spark, small_dir).replace(events=shops.frame(spark, events, "events"))
+        return IncrementalVisits(shop, store)
 
     on_time = shops.visit("a", "c1", "2020-01-16 10:00", (3, shops.ADD))
     on_time += shops.visit("b", "c3", "2020-01-16 11:00", (3, shops.VIEW))

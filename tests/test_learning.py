@@ -139,7 +139,8 @@ def test_next_page_prediction(spark, given_dir, store):
 def test_daily_visits_forecast(spark, request, folder, allowed_error):
     data_dir = request.getfixturevalue(folder)
     result = queries.daily_visits_forecast(spark, data_dir)
-    sql = f"""SELECT DATE '{FORECAST_START}' + range::INTEGER AS forecast_date, count(DISTINCT visit_id) AS actual_visits
+    sql = f"""SELECT DATE '{FORECAST_START}' + range::INTEGER AS forecast_date,
+                     count(DISTINCT visit_id) AS actual_visits
               FROM range(31) LEFT JOIN site_events ON event_time::DATE - DATE '{FORECAST_START}' = range GROUP BY ALL"""
     assert_matches_sql(result.drop("forecast_visits"), sql, data_dir)
     days = result.toPandas().set_index("forecast_date")
@@ -157,10 +158,11 @@ def test_uplift_finds_the_users_whom_ads_move(spark, small_dir, store):
         buys = rng.random() < (0.6 if exposed and user % 2 == 0 else 0.2)
         steps = [(1, VIEW), *[(1, SHOW)] * exposed, *[(13, BUY)] * buys]
         events += visit(f"v{number}", f"c{user}", f"2024-{number // 500 + 1:02d}-{number % 28 + 1:02d}", *steps)
+    profiles = [(user, None, None, None, ["Social", "search"][user % 2]) for user in range(310)]
     shop = open_clickstream(spark, small_dir).replace(
         events=frame(spark, events, "events"),
         users=frame(spark, [(user, f"c{user}", None) for user in range(310)], "users"),
-        profiles=frame(spark, [(user, None, None, None, ["Social", "search"][user % 2]) for user in range(310)], "profiles"),
+        profiles=frame(spark, profiles, "profiles"),
     )
     users = uplift.ad_uplift_targeting(shop, store, LEARNING_CUTOFF).toPandas()
 

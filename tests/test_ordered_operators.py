@@ -108,9 +108,8 @@ def test_frequent_subsequences(rows):
 
     patterns = [pattern for length in (1, 2, 3) for pattern in product((1, 2, 3, 4), repeat=length)]
     counts = {pattern: sum(contains(own, pattern) for own in BY_KEY.values()) for pattern in patterns}
-    found = mining.frequent_subsequences(
-        rows.withColumn("item", F.col("value")), "key", ["time", "value"], "item", min_share=Fraction(1, 4), max_length=3
-    )
+    items, order = rows.withColumn("item", F.col("value")), ["time", "value"]
+    found = mining.frequent_subsequences(items, "key", order, "item", min_share=Fraction(1, 4), max_length=3)
     assert {tuple(row.pattern): row["keys"] for row in found.collect()} == {
         pattern: count for pattern, count in counts.items() if 4 * count >= len(BY_KEY)
     }

@@ -98,10 +98,8 @@ def test_purchases_name_no_product_but_carts_do(shop):
 
 def test_campaigns(shop):
     table = visits.campaign_visits(shop)
-    assert_rows(
-        campaigns.campaign_user_exposure(table),
-        [("Bread Weeks", 1, 1, 0), ("Spice Days", 2, 1, 0), ("Fruit Season", 3, 1, 1), (None, 1, 0, 2), (None, 2, 0, 1)],
-    )
+    in_campaigns = [("Bread Weeks", 1, 1, 0), ("Spice Days", 2, 1, 0), ("Fruit Season", 3, 1, 1)]
+    assert_rows(campaigns.campaign_user_exposure(table), [*in_campaigns, (None, 1, 0, 2), (None, 2, 0, 1)])
     assert_rows(campaigns.purchase_ad_mix(table), [(25, 25, 0, 50)])
     assert_rows(
         campaigns.campaign_visit_share(table, shop.campaigns),
