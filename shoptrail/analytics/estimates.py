@@ -10,13 +10,15 @@ from shoptrail.functions.events import is_named, sums
 from shoptrail.functions.times import month_start, seconds_between
 from shoptrail.model import AD_IMPRESSION, PURCHASE, Clickstream
 from shoptrail.operators.intervals import join_periods
-from shoptrail.operators.mining import frequent_items
+from shoptrail.operators.mining import frequent_items, with_shard
 from shoptrail.operators.ordering import with_neighbours
+from shoptrail.sources.folders import materialize
 
 # 2 ** 14 registers or entries per sketch give a standard error of about 0.8 percent.
 _SKETCH_BITS = 14
 _DURATION_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
-_QUANTILE_ACCURACY = 10_000
+# A quantile's rank is off by one in this many visits at most.
+_QUANTILE_ACCURACY = 2_000
 
 
 def _fingerprint(column: str) -> Column:
@@ -26,15 +28,14 @@ def _fingerprint(column: str) -> Column:
 
 def daily_reach_sketches(events: DataFrame) -> DataFrame:
     """One row of bounded size per date: its number of events and HyperLogLog sketches of its visits and cookies."""
-    return (
-        events.where(not_null("event_time"))
-        .groupBy(F.to_date("event_time").alias("event_date"))
-        .agg(
-            F.count("*").alias("event_count"),
-            F.hll_sketch_agg(_fingerprint("visit_id"), _SKETCH_BITS).alias("visits"),
-            F.hll_sketch_agg(_fingerprint("cookie_id"), _SKETCH_BITS).alias("cookies"),
-        )
+    timed = with_shard(events.where(not_null("event_time")))
+    shards = timed.groupBy(F.to_date("event_time").alias("event_date"), "shard").agg(
+        F.count("*").alias("event_count"),
+        F.hll_sketch_agg(_fingerprint("visit_id"), _SKETCH_BITS).alias("visits"),
+        F.hll_sketch_agg(_fingerprint("cookie_id"), _SKETCH_BITS).alias("cookies"),
     )
+    merged = [F.hll_union_agg(ids).alias(ids) for ids in ("visits", "cookies")]
+    return shards.groupBy("event_date").agg(*sums("event_count"), *merged)
 
 
 def monthly_reach(daily_sketches: DataFrame) -> DataFrame:
@@ -55,13 +56,14 @@ def campaign_overlap(shop: Clickstream) -> DataFrame:
 
     The log shrinks to one theta sketch per day and then per campaign. Only those sketches are paired.
     """
-    impressions = named_events(shop, AD_IMPRESSION).where(not_null("cookie_id", "event_time"))
-    days = impressions.groupBy(F.to_date("event_time").alias("day")).agg(
+    impressions = with_shard(named_events(shop, AD_IMPRESSION).where(not_null("cookie_id", "event_time")))
+    shards = impressions.groupBy(F.to_date("event_time").alias("day"), "shard").agg(
         F.theta_sketch_agg(_fingerprint("cookie_id"), _SKETCH_BITS).alias("cookies")
     )
+    merged = F.theta_union_agg("cookies", _SKETCH_BITS).alias("cookies")
     periods = shop.campaigns.select("campaign_id", "start_date", "end_date").distinct()
-    audiences = join_periods(days, "day", periods).groupBy("campaign_id")
-    audiences = audiences.agg(F.theta_union_agg("cookies", _SKETCH_BITS).alias("cookies"))
+    days = join_periods(shards.groupBy("day").agg(merged), "day", periods)
+    audiences = materialize(days.groupBy("campaign_id").agg(merged))
 
     lower_ids = Window.orderBy("campaign_id").rowsBetween(Window.unboundedPreceding, -1)
     partners = audiences.withColumn("partners", F.collect_list("campaign_id").over(lower_ids))

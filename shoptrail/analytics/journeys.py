@@ -29,7 +29,7 @@ from shoptrail.operators.mining import frequent_subsequences
 from shoptrail.operators.ordering import with_neighbours
 from shoptrail.operators.quantiles import exact_quantiles
 from shoptrail.operators.relational import top_places
-from shoptrail.operators.skew import distinct_by_key
+from shoptrail.operators.skew import split_heavy_keys
 
 _PATH_SEPARATOR = " > "
 _ORDINALS = ("first", "second", "third", "fourth", "fifth", "sixth")
@@ -51,9 +51,10 @@ def event_sequences(shop: Clickstream, length: int = 3, k: int = 20) -> DataFram
 
 def navigation_paths(shop: Clickstream, depth: int = 4, k: int = 50) -> DataFrame:
     """The `k` most common ways to begin a visit, as the names of its first `depth` pages, and how many buy."""
-    views = distinct_by_key(view_rows(shop, known_pages_only=True), "visit_id", "event_time")
-    # Spark applies this rank limit before the shuffle too, so a long visit sends on only a few rows per task.
-    position = F.row_number().over(Window.partitionBy("visit_id").orderBy(*VIEW_ORDER))
+    light, heavy = split_heavy_keys(view_rows(shop, known_pages_only=True), ["visit_id"], "event_time")
+    # Spark applies the rank limit before the shuffle too. It lets all copies through, so heavy visits shed those first.
+    views = light if heavy is None else light.unionByName(heavy.select(*light.columns).distinct())
+    position = F.dense_rank().over(Window.partitionBy("visit_id").orderBy(*VIEW_ORDER))
     opening = views.withColumn("position", position).where(F.col("position") <= depth)
     steps = [F.max(F.when(F.col("position") == n, F.col("page_id"))).alias(f"page_{n}") for n in range(1, depth + 1)]
     visits = with_purchased(opening.groupBy("visit_id").agg(*steps), shop)

@@ -21,9 +21,7 @@ def table_row_counts(shop: Clickstream) -> DataFrame:
 
 def _unknown_values(events: DataFrame, lookup: DataFrame, key: str, check: str) -> DataFrame:
     counts = events.where(not_null(key)).groupBy(key).agg(F.count("*").alias(check))
-    # Spark would push an anti join below the count and shuffle every event; an outer join stays above it.
-    listed = lookup.select(key, F.lit(True).alias("listed")).distinct()
-    return counts.join(listed, key, "left").where(F.col("listed").isNull()).agg(*sums(check))
+    return counts.join(lookup.select(key).distinct(), key, "left_anti").agg(*sums(check))
 
 
 def _keys_with_several(rows: DataFrame, key: str, value: str, check: str) -> DataFrame:

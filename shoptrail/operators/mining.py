@@ -18,6 +18,14 @@ from shoptrail.sources.folders import materialize
 _MERGE_FAN_IN = 1_000
 
 
+def with_shard(rows: DataFrame) -> DataFrame:
+    """Add a `shard` that all rows of a task share, so that sketches can merge in two levels.
+
+    Every task builds a sketch per group. Merged in one step, a million of them would meet in one task.
+    """
+    return rows.withColumn("shard", F.spark_partition_id() % _MERGE_FAN_IN)
+
+
 def frequent_items(rows: DataFrame, item: str, share: float) -> DataFrame:
     """(`item`, `estimate`, `total`) for the values of a text column that fill much of it, in one pass.
 
@@ -27,9 +35,8 @@ def frequent_items(rows: DataFrame, item: str, share: float) -> DataFrame:
     """
     # The sketch errs by 3.5 / capacity of all rows at most.
     capacity = ceil(3.5 / (share / 4))
-    present = rows.where(F.col(item).isNotNull()).select(F.col(item).alias("item"))
-    partial_sketches = present.withColumn("shard", F.spark_partition_id() % _MERGE_FAN_IN).groupBy("shard")
-    partial_sketches = partial_sketches.agg(
+    present = with_shard(rows.where(F.col(item).isNotNull()).select(F.col(item).alias("item")))
+    partial_sketches = present.groupBy("shard").agg(
         F.expr(f"approx_top_k_accumulate(item, {capacity})").alias("sketch"), F.count("*").alias("total")
     )
     # Spark can't combine zero sketches, so a constant group makes empty input give no row.

@@ -18,16 +18,17 @@ def with_neighbours(
     `neighbours` maps each new column to a (source column, offset) pair: 1 is the next row and -1 the
     previous one. `order` starts with the time column and must tell a key's distinct rows apart.
 
-    Ordinary keys are deduplicated and ordered in one shuffle. A heavy key is ordered slice by slice,
-    and only the few rows at the ends of its slices meet in one task.
+    Ordinary keys are deduplicated and ordered by one shuffle and one sort. A heavy key is ordered
+    slice by slice, and only the few rows at the ends of its slices meet in one task.
     """
 
     def look_around(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lead(source, offset).over(window) for name, (source, offset) in neighbours.items()}
 
     whole_key = Window.partitionBy(key).orderBy(*order)
-    light, heavy = split_distinct(rows, [key], order[0])
-    result = light.withColumns(look_around(whole_key))
+    light, heavy = split_heavy_keys(rows, [key], order[0])
+    first_copies = light.withColumn("first", F.row_number().over(whole_key) == F.rank().over(whole_key)).where("first")
+    result = first_copies.drop("first").withColumns(look_around(whole_key))
     if heavy is None:
         return result
 
@@ -40,7 +41,7 @@ def with_neighbours(
 
     # An unsure row has a neighbour in another slice. A bordering row may be the neighbour of an unsure one.
     marks = {"unsure": near_an_end(behind, ahead), "bordering": near_an_end(behind + ahead, behind + ahead)}
-    sliced = heavy.withColumns(look_around(one_slice) | marks)
+    sliced = heavy.distinct().withColumns(look_around(one_slice) | marks)
     settled = sliced.where("bordering").withColumns(look_around(whole_key)).where("unsure")
     return result.unionByName(sliced.where(~F.col("unsure")).unionByName(settled).select(*result.columns))
 

@@ -39,7 +39,8 @@ class IncrementalVisits:
     """The visit table, kept current from a log that only grows. `batches` counts the quarters behind each row.
 
     A batch is numbered by its last `received_at`, so the stored batches record how far the log has
-    been read. A quarter that was still open is continued by the next run.
+    been read. A quarter that was still open is continued by the next run. Events that were read
+    already are skipped, so a run needs to be given only the log's recent files.
     """
 
     def __init__(self, shop: Clickstream, store: Store):

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from shoptrail.session import run_together
 from shoptrail.sources.csv_lines import CheckedLines, parse_lines
-from shoptrail.sources.folders import materialize, new_folder
+from shoptrail.sources.folders import materialize, new_scratch
 
 LINES_PER_PIECE = 500_000
 # The end of the path of a piece written by `unpack_feed`.
@@ -75,8 +75,7 @@ def unpack_feed(lines: DataFrame, feed: str, folder: str, lines_per_piece: int =
 
 
 def unpack_delivery(lines: DataFrame, feeds: Iterable[str]) -> str:
-    """Unpack some feeds into a new input folder on shared storage, and return that folder."""
-    spark = lines.sparkSession
-    input_dir = new_folder(spark, "delivery")
-    run_together(spark, (partial(unpack_feed, lines, feed, f"{input_dir}/{feed}") for feed in feeds))
+    """Unpack some feeds into scratch on shared storage, and return that as an input folder."""
+    with new_scratch(lines.sparkSession) as input_dir:
+        run_together(lines.sparkSession, (partial(unpack_feed, lines, feed, f"{input_dir}/{feed}") for feed in feeds))
     return input_dir

@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-_short_lived_copies: ContextVar[list[str] | None] = ContextVar("short_lived_copies", default=None)
+_short_lived_paths: ContextVar[list[str] | None] = ContextVar("short_lived_paths", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -51,33 +51,41 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
+@contextmanager
+def new_scratch(spark: SparkSession) -> Iterator[str]:
+    """An unused path to write to, which is removed with the enclosing `short_lived_scratch` or the application."""
+    path = new_folder(spark, "scratch")
+    try:
+        yield path
+    finally:
+        short_lived = _short_lived_paths.get()
+        if short_lived is None:
+            storage, scratch = _locate(spark, path)
+            storage.deleteOnExit(scratch)
+        else:
+            short_lived.append(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and return them as read back.
+    """Compute `rows` once into scratch in the shared folder, and return them as read back.
 
-    This cuts the lineage, outlives any executor and tells the planner the true size of the result.
-    The copy is removed when the application ends, or with the enclosing `short_lived_scratch`.
+    This cuts the lineage and outlives any executor. Unlike a checkpoint it also tells the planner the
+    true size of the result, and lets later steps read only some columns.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
-    copies = _short_lived_copies.get()
-    if copies is None:
-        storage, scratch = _locate(spark, path)
-        storage.deleteOnExit(scratch)
-    else:
-        copies.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with new_scratch(rows.sparkSession) as path:
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the copies that `materialize` made inside, so that an endless stream doesn't pile them up."""
-    copies: list[str] = []
-    outer = _short_lived_copies.set(copies)
+    """On leaving, remove the scratch that was made inside, so that an endless stream doesn't pile it up."""
+    made_inside: list[str] = []
+    outer = _short_lived_paths.set(made_inside)
     try:
         yield
     finally:
-        _short_lived_copies.reset(outer)
-        for path in copies:
+        _short_lived_paths.reset(outer)
+        for path in made_inside:
             storage, scratch = _locate(spark, path)
             storage.delete(scratch, True)

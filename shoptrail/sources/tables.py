@@ -76,13 +76,9 @@ class Table(_NumberedWrites):
     With a declared schema, rows are matched to it by column name.
     """
 
-    def version(self) -> int | None:
-        """The number of the current version, or None if none was written completely."""
-        return max(self._finished(), default=None)
-
     def exists(self) -> bool:
-        """Whether there is a version to read."""
-        return self.version() is not None
+        """Whether any version was written completely."""
+        return bool(self._finished())
 
     def location(self) -> str:
         """The plain Parquet folder that holds the current version."""
@@ -91,14 +87,17 @@ class Table(_NumberedWrites):
             raise FileNotFoundError(f"nothing was written completely to {self.path}")
         return versions[max(versions)]
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions, oldest first, which a retention job may remove once nobody reads them."""
+        return [folder for _, folder in sorted(self._finished().items())[:-1]]
+
     def read(self) -> DataFrame:
         """The current version."""
         return self._read([self.location()], self.schema)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Store `rows` as the next version, or as the one given, and return them as read back."""
-        if version is None:
-            version = max(self._finished(), default=0) + 1
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store `rows` as the next version, and return them as read back."""
+        version = max(self._finished(), default=0) + 1
         return self._read([self._write(version, rows)], self.schema or rows.schema)
 
     def publish(self, name: str) -> None:

@@ -15,14 +15,19 @@ from shoptrail.sources.tables import Store
 REPLAY_BATCHES = 3
 
 
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default Spark ignores a new file whose modification time is a week older than the others'.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def event_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The events in the Parquet files that land in a folder, with their declared schema."""
-    return spark.readStream.schema(SCHEMAS["events"]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return _reader(spark, files_per_batch).schema(SCHEMAS["events"]).parquet(folder)
 
 
 def csv_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The lines of the CSV files that land in a folder."""
-    return read_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+    return read_lines(_reader(spark, files_per_batch), folder)
 
 
 def _files_per_batch(stored: DataFrame, batches: int) -> int:

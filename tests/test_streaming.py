@@ -1,5 +1,6 @@
 """Streams under shuffled arrival, stops and late corrections."""
 
+import os
 import random
 from datetime import datetime
 
@@ -97,6 +98,22 @@ def test_a_late_click_replaces_the_unmatched_row(store, shop, arrive):
     assert_rows(arrive(job, "10:08", 1, CLICK), [("v", 1, at(10, 3), at(10, 8))])
 
 
+def test_a_running_job_takes_a_file_however_old_its_modification_time(spark, store, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = jobs.CsvIngest(store)
+    query = job.start(arrivals.csv_stream(spark, str(landing), files_per_batch=10), every="200 milliseconds")
+    try:
+        for name, modified in (("new.csv", None), ("restored.csv", (1e9, 1e9))):
+            (tmp_path / name).write_text(f"{shops.EVENTS_HEADER}\nv,c,1,1,\ncut off\n")
+            os.utime(tmp_path / name, modified)
+            (landing / name).hardlink_to(tmp_path / name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.result(), [("new.csv", 1, 1, None, None), ("restored.csv", 1, 1, None, None)])
+
+
 def test_a_finished_batch_that_is_replayed_counts_once(store, shop, small_dir):
     for _ in range(2):
         jobs.HourlyTraffic(store, shop).apply(shop.events, 0)

@@ -25,6 +25,7 @@ def test_a_replacement_that_stops_leaves_the_old_version(store, amounts):
     assert_rows(store.table("t").read(), [("old", 1)])
     store.table("t").replace(amounts(("new", 3)))
     assert_rows(store.table("t").read(), [("new", 3)])
+    assert_rows(store.spark.read.parquet(*store.table("t").superseded()), [("old", 1)])
 
 
 def test_a_table_that_was_never_finished_cannot_be_read(store, amounts):
