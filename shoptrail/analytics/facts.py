@@ -36,6 +36,18 @@ def with_event_name(rows: DataFrame, shop: Clickstream) -> DataFrame:
     return rows.join(shop.event_types.select("event_type", "event_name"), "event_type", "left")
 
 
+def event_counts(shop: Clickstream) -> DataFrame:
+    """The log shrunk to one row per page and event type, which answers every question that needs no visit.
+
+    `events` counts all rows and `events_with_visit` those that have a visit. The columns of the type
+    and the page are null where these are unknown.
+    """
+    counts = shop.events.groupBy("page_id", "event_type").agg(
+        F.count("*").alias("events"), F.count("visit_id").alias("events_with_visit")
+    )
+    return with_event_name(counts, shop).join(shop.pages.withColumn("known_page", F.lit(True)), "page_id", "left")
+
+
 def product_pages(shop: Clickstream) -> DataFrame:
     """The pages that show a product."""
     return shop.pages.where(not_null("product_id"))

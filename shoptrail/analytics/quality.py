@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.facts import not_null, with_event_name
-from shoptrail.functions.events import sums
+from shoptrail.functions.events import sum_if, sums
 from shoptrail.functions.times import DAY, HOUR, MINUTE, duration
 from shoptrail.model import CORE_TABLES, EVENT_COLUMNS, Clickstream, stored_name
 from shoptrail.operators.intervals import join_periods
@@ -19,9 +19,22 @@ def table_row_counts(shop: Clickstream) -> DataFrame:
     return stack("table_name", counts)
 
 
-def _unknown_values(events: DataFrame, lookup: DataFrame, key: str, check: str) -> DataFrame:
-    counts = events.where(not_null(key)).groupBy(key).agg(F.count("*").alias(check))
-    return counts.join(lookup.select(key).distinct(), key, "left_anti").agg(*sums(check))
+def _row_findings(shop: Clickstream) -> DataFrame:
+    """The checks that look at one event at a time, from one scan of the log."""
+    events = with_event_name(shop.events.groupBy(*EVENT_COLUMNS).agg(F.count("*").alias("copies")), shop)
+    events = events.join(shop.pages.select("page_id", F.lit(True).alias("known_page")), "page_id", "left")
+    return events.agg(
+        *(sum_if(F.col(column).isNull(), "copies").alias(f"null_{column}") for column in EVENT_COLUMNS),
+        sum_if(not_null("page_id") & F.col("known_page").isNull(), "copies").alias("unknown_page"),
+        sum_if(not_null("event_type") & F.col("event_name").isNull(), "copies").alias("unknown_type"),
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated_event"),
+    )
+
+
+def _unknown_cookies(shop: Clickstream) -> DataFrame:
+    cookies = shop.events.where(not_null("cookie_id")).groupBy("cookie_id").agg(F.count("*").alias("unknown_cookie"))
+    known = shop.users.select("cookie_id").distinct()
+    return cookies.join(known, "cookie_id", "left_anti").agg(*sums("unknown_cookie"))
 
 
 def _keys_with_several(rows: DataFrame, key: str, value: str, check: str) -> DataFrame:
@@ -41,16 +54,11 @@ def _overlapping_campaigns(campaigns: DataFrame) -> DataFrame:
 
 def source_quality_audit(shop: Clickstream) -> DataFrame:
     """One row per check with its violations: missing values, unknown keys, repeats and broken assumptions."""
-    events = shop.events
-    copies = events.groupBy(*EVENT_COLUMNS).agg((F.count("*") - 1).alias("repeated_event"))
     pageless = shop.campaigns.join(shop.pages, F.col("products") == F.col("product_id"), "left_anti")
     findings = [
-        events.agg(*(F.count_if(F.col(column).isNull()).alias(f"null_{column}") for column in EVENT_COLUMNS)),
-        _unknown_values(events, shop.users, "cookie_id", "unknown_cookie"),
-        _unknown_values(events, shop.pages, "page_id", "unknown_page"),
-        _unknown_values(events, shop.event_types, "event_type", "unknown_type"),
-        copies.agg(*sums("repeated_event")),
-        _keys_with_several(events, "visit_id", "cookie_id", "visit_many_cookies"),
+        _row_findings(shop),
+        _unknown_cookies(shop),
+        _keys_with_several(shop.events, "visit_id", "cookie_id", "visit_many_cookies"),
         _keys_with_several(shop.users, "cookie_id", "user_id", "cookie_many_users"),
         pageless.agg(F.count("*").alias("campaign_unknown_product")),
         _overlapping_campaigns(shop.campaigns).agg(F.count("*").alias("campaign_overlap")),

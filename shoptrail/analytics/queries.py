@@ -9,6 +9,7 @@ from shoptrail.analytics import (
     carts,
     cleaning,
     estimates,
+    facts,
     funnel,
     journeys,
     quality,
@@ -34,7 +35,7 @@ def calendar_month_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of events of each known type."""
-    return traffic.event_type_counts(open_clickstream(spark, data_dir))
+    return traffic.event_type_counts(facts.event_counts(open_clickstream(spark, data_dir)))
 
 
 def purchase_visit_pct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def purchase_visit_pct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkout_no_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of checkout events that no purchase event matches."""
-    return traffic.checkout_no_purchase(open_clickstream(spark, data_dir))
+    return traffic.checkout_no_purchase(facts.event_counts(open_clickstream(spark, data_dir)))
 
 
 def checkout_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +55,12 @@ def checkout_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three busiest pages, by all events and by page views."""
-    return traffic.top_pages(open_clickstream(spark, data_dir))
+    return traffic.top_pages(facts.event_counts(open_clickstream(spark, data_dir)))
 
 
 def category_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and cart adds per product category."""
-    return traffic.category_activity(open_clickstream(spark, data_dir))
+    return traffic.category_activity(facts.event_counts(open_clickstream(spark, data_dir)))
 
 
 def peak_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,7 @@ def monthly_funnel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_events_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three products, or no product, with most purchase events on their own pages."""
-    return carts.purchase_events_by_product(open_clickstream(spark, data_dir))
+    return carts.purchase_events_by_product(facts.event_counts(open_clickstream(spark, data_dir)))
 
 
 def top_products_by_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""How much traffic the shop has, when it comes and how much of it buys."""
+"""How much traffic the shop has, when it comes and how much of it buys.
+
+Functions that take `counts` work on `facts.event_counts`, so one scan of the log serves them all.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.facts import daily_visits, named_events, not_null, with_event_name
-from shoptrail.functions.events import counts_named, is_named
+from shoptrail.functions.events import is_named, sum_if
 from shoptrail.functions.ratios import percent, percent_missing
 from shoptrail.model import ADD_TO_CART, CHECKOUT_PAGE, PAGE_VIEW, PURCHASE, Clickstream
 from shoptrail.operators.intervals import every_date
@@ -25,11 +28,10 @@ def monthly_visits(shop: Clickstream, *, by_year: bool = False) -> DataFrame:
     return visits.select(*months, name.alias("months"), "visits").orderBy(*months)
 
 
-def event_type_counts(shop: Clickstream) -> DataFrame:
+def event_type_counts(counts: DataFrame) -> DataFrame:
     """The number of events of each known type, in type order."""
-    counts = shop.events.groupBy("event_type").agg(F.count("*").alias("counts"))
-    named = counts.join(shop.event_types, "event_type")
-    return named.select("event_type", "event_name", "counts").orderBy("event_type")
+    types = counts.where(not_null("event_name")).groupBy("event_type", "event_name")
+    return types.agg(F.sum("events").alias("counts")).orderBy("event_type")
 
 
 def purchase_visit_pct(shop: Clickstream) -> DataFrame:
@@ -40,14 +42,15 @@ def purchase_visit_pct(shop: Clickstream) -> DataFrame:
     return totals.withColumn("purchase_prcnt", percent("purchasing_visits", "visits"))
 
 
-def checkout_no_purchase(shop: Clickstream, checkout_page: int = CHECKOUT_PAGE) -> DataFrame:
+def checkout_no_purchase(counts: DataFrame, checkout_page: int = CHECKOUT_PAGE) -> DataFrame:
     """One row: events on the checkout page, purchases, and the percentage by which purchases fall short.
 
     It compares events rather than visits and can be negative; see `checkout_abandonment` for visits.
     """
-    totals = named_events(shop).agg(
-        F.count_if((F.col("page_id") == checkout_page) & (F.col("event_name") != PURCHASE)).alias("total_checkout"),
-        *counts_named(total_purchases=PURCHASE),
+    at_checkout = (F.col("page_id") == checkout_page) & (F.col("event_name") != PURCHASE)
+    totals = counts.agg(
+        sum_if(at_checkout, "events").alias("total_checkout"),
+        sum_if(is_named(PURCHASE), "events").alias("total_purchases"),
     )
     return totals.withColumn("prcnt", percent_missing("total_purchases", "total_checkout"))
 
@@ -65,20 +68,22 @@ def checkout_abandonment(shop: Clickstream, checkout_page: int = CHECKOUT_PAGE)
     return totals.withColumn("prcnt", percent("abandoned_visits", "checkout_visits"))
 
 
-def top_pages(shop: Clickstream, k: int = 3) -> DataFrame:
+def top_pages(counts: DataFrame, k: int = 3) -> DataFrame:
     """The `k` busiest page names in two rankings: by all events that have a visit, and by page views."""
-    events = with_event_name(shop.events, shop).join(shop.pages, "page_id")
-    pages = events.groupBy("page_name").agg(F.count("visit_id").alias("events"), *counts_named(views=PAGE_VIEW))
+    pages = counts.where("known_page").groupBy("page_name")
+    pages = pages.agg(F.sum("events_with_visit").alias("events"), sum_if(is_named(PAGE_VIEW), "events").alias("views"))
     entries = pages.unpivot("page_name", ["events", "views"], "ranking", "hits")
     entries = entries.where((F.col("ranking") == "events") | (F.col("hits") > 0))
     place = F.row_number().over(Window.partitionBy("ranking").orderBy(F.desc("hits"), "page_name"))
     return entries.select("ranking", place.alias("place"), "page_name", "hits").where(F.col("place") <= k)
 
 
-def category_activity(shop: Clickstream) -> DataFrame:
+def category_activity(counts: DataFrame) -> DataFrame:
     """Views and cart adds per category, on product and aisle pages alike."""
-    events = named_events(shop).join(shop.pages.where(not_null("product_category")), "page_id")
-    return events.groupBy("product_category").agg(*counts_named(views=PAGE_VIEW, cart_adds=ADD_TO_CART))
+    categories = counts.where(not_null("event_name", "product_category")).groupBy("product_category")
+    return categories.agg(
+        sum_if(is_named(PAGE_VIEW), "events").alias("views"), sum_if(is_named(ADD_TO_CART), "events").alias("cart_adds")
+    )
 
 
 def peak_activity(shop: Clickstream) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Tests and counts on the `event_name` column."""
+"""Tests on the `event_name` column, and aggregates for counting events."""
 
 from __future__ import annotations
 
@@ -19,3 +19,8 @@ def counts_named(**event_names: str) -> list[Column]:
 def sums(*columns: str) -> list[Column]:
     """Aggregates: add up partial counts under their own names, giving 0 for no rows."""
     return [F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in columns]
+
+
+def sum_if(condition: Column, column: str) -> Column:
+    """Aggregate: add up a partial count over the rows that meet a condition, giving 0 for none."""
+    return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))

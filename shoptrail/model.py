@@ -87,18 +87,22 @@ class Clickstream:
         """The same shop with some tables swapped, such as one batch of events for the whole log."""
         return Clickstream(lambda name: tables[name] if name in tables else self.table(name))
 
-    def validate(self, tables: Iterable[str] = CORE_TABLES) -> None:
-        """Raise one `SchemaError` that lists every missing or mistyped column. Further columns are fine."""
+    def validated(self, tables: Iterable[str] = CORE_TABLES) -> Clickstream:
+        """The shop with these tables cut to the columns that they must have.
+
+        Raises one `SchemaError` that lists every missing or mistyped column.
+        """
+        schemas = {name: EVENT_SCHEMA if name == "events" else SCHEMAS[name] for name in tables}
         problems = []
-        for name in tables:
+        for name, schema in schemas.items():
             found = dict(self.table(name).dtypes)
-            for field in EVENT_SCHEMA if name == "events" else SCHEMAS[name]:
-                expected = field.dataType.simpleString()
-                if found.get(field.name) != expected:
-                    actual = found.get(field.name, "missing")
+            for field in schema:
+                expected, actual = field.dataType.simpleString(), found.get(field.name, "missing")
+                if actual != expected:
                     problems.append(f"{stored_name(name)}.{field.name} should be {expected} but is {actual}")
         if problems:
             raise SchemaError("; ".join(problems))
+        return self.replace(**{name: self.table(name).select(*schema.names) for name, schema in schemas.items()})
 
     @property
     def events(self) -> DataFrame:

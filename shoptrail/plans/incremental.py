@@ -53,8 +53,8 @@ class IncrementalVisits:
         events = self._shop.events.withColumn("quarter", F.trunc("received_at", "quarter"))
         if stored := self._parts.batches():
             events = events.where(F.col("received_at") > instant(datetime.min + timedelta(microseconds=stored[-1])))
-        batch_id = micros_between(instant(datetime.min), F.max("received_at"))
-        quarters = sorted(events.groupBy("quarter").agg(batch_id).collect())
+        last_arrival = micros_between(instant(datetime.min), F.max("received_at"))
+        quarters = sorted(events.groupBy("quarter").agg(last_arrival).collect())
         parts = materialize(visits.visit_parts(self._shop.replace(events=events), apart=["quarter"]))
         return [(batch_id, parts.where(F.col("quarter") == quarter)) for quarter, batch_id in quarters]
 

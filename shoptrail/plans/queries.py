@@ -9,7 +9,7 @@ from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.analytics import quality
+from shoptrail.analytics import funnel, quality
 from shoptrail.model import CORE_TABLES
 from shoptrail.plans import derived, loading, merging, preparing
 from shoptrail.plans.incremental import IncrementalVisits
@@ -46,22 +46,24 @@ def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 def final_raw_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every event, with any further columns, beside its type, page, user and campaign."""
     shop = open_clickstream(spark, data_dir).replace(events=open_clickstream(spark, data_dir, as_stored=True).events)
-    return derived.WIDE_EVENTS.rebuild(shop, Store(spark, output_dir))
+    return derived.store_wide_events(shop, Store(spark, output_dir))
 
 
 def product_level_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store how often each product was viewed, added, abandoned and bought."""
-    return derived.PRODUCT_SUMMARY.rebuild(open_clickstream(spark, data_dir), Store(spark, output_dir))
+    lines = funnel.funnel_lines(open_clickstream(spark, data_dir))
+    return derived.store_product_summary(lines, Store(spark, output_dir))
 
 
 def product_category_level_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store how often each category's products were viewed, added, abandoned and bought."""
-    return derived.CATEGORY_SUMMARY.rebuild(open_clickstream(spark, data_dir), Store(spark, output_dir))
+    lines = funnel.funnel_lines(open_clickstream(spark, data_dir))
+    return derived.store_category_summary(lines, Store(spark, output_dir))
 
 
 def visit_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each visit's start, counts, campaign and cart."""
-    return derived.VISIT_SUMMARY.rebuild(open_clickstream(spark, data_dir), Store(spark, output_dir))
+    return derived.store_visit_summary(open_clickstream(spark, data_dir), Store(spark, output_dir))
 
 
 def visit_summary_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

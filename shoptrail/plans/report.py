@@ -7,26 +7,30 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.analytics import campaigns, carts, funnel, traffic, users
+from shoptrail.analytics import campaigns, carts, facts, funnel, traffic, users
 from shoptrail.model import Clickstream
 from shoptrail.operators.relational import stack
-from shoptrail.plans.derived import SUMMARIES
+from shoptrail.plans.derived import CATEGORY_SUMMARY, PRODUCT_SUMMARY, VISIT_SUMMARY, store_summaries
 from shoptrail.session import run_together
+from shoptrail.sources.folders import materialize
 from shoptrail.sources.tables import Store
 
 SINGLE_ROW_ANSWERS = ("users_and_cookies", "purchase_visit_pct", "checkout_no_purchase", "purchase_ad_mix")
 
 
-def _answers(shop: Clickstream, levels: DataFrame, visits: DataFrame) -> dict[str, DataFrame]:
+def _answers(shop: Clickstream, summaries: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    counts = materialize(facts.event_counts(shop))
+    levels = funnel.both_levels(summaries[PRODUCT_SUMMARY], summaries[CATEGORY_SUMMARY])
+    visits = summaries[VISIT_SUMMARY]
     return {
         "users_and_cookies": users.users_and_cookies(shop),
         "monthly_visits": traffic.monthly_visits(shop),
-        "event_type_counts": traffic.event_type_counts(shop),
+        "event_type_counts": traffic.event_type_counts(counts),
         "purchase_visit_pct": traffic.purchase_visit_pct(shop),
-        "checkout_no_purchase": traffic.checkout_no_purchase(shop),
-        "top_pages": traffic.top_pages(shop),
-        "category_activity": traffic.category_activity(shop),
-        "purchase_events_by_product": carts.purchase_events_by_product(shop),
+        "checkout_no_purchase": traffic.checkout_no_purchase(counts),
+        "top_pages": traffic.top_pages(counts),
+        "category_activity": traffic.category_activity(counts),
+        "purchase_events_by_product": carts.purchase_events_by_product(counts),
         "funnel_leaders": funnel.funnel_leaders(levels),
         "view_to_purchase_ranking": funnel.view_to_purchase_ranking(levels),
         "average_conversion_rates": funnel.average_conversion_rates(levels),
@@ -51,11 +55,9 @@ def build_report(shop: Clickstream, store: Store) -> DataFrame:
     a whole, so a run after a stop completes the report. Returns each stored result's row count, and
     the values of those that are a single row.
     """
-    shop.validate()
-    summaries = run_together(store.spark, (partial(table.rebuild, shop, store) for table in SUMMARIES))
-    products, categories, visits = summaries
-
-    answers = _answers(shop, funnel.both_levels(products, categories), visits)
+    shop = shop.validated()
+    summaries = store_summaries(shop, store)
+    answers = _answers(shop, summaries)
     stored = run_together(store.spark, (partial(store.table(name).replace, rows) for name, rows in answers.items()))
-    results = zip([*(table.name for table in SUMMARIES), *answers], [*summaries, *stored])
-    return stack("result_name", {name: _figures(name, result) for name, result in results})
+    results = summaries | dict(zip(answers, stored))
+    return stack("result_name", {name: _figures(name, result) for name, result in results.items()})

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import sums
 from shoptrail.model import CORE_TABLES, INTEGER, Clickstream
 from shoptrail.operators.relational import stack
-from shoptrail.plans.derived import SUMMARIES, WIDE_EVENTS
+from shoptrail.plans.derived import WIDE_EVENTS, store_summaries, store_wide_events
 from shoptrail.plans.loading import load_feed
 from shoptrail.session import run_together
+from shoptrail.sources.folders import absolute
 from shoptrail.sources.tables import Store
 
 _CONTROL_TOTALS = ("page_views", "cart_adds")
@@ -20,7 +21,8 @@ _CONTROL_TOTALS = ("page_views", "cart_adds")
 
 def _open_database(spark: SparkSession, database: str, location: str | None) -> Store:
     if location:
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, location])
+        # The catalog would put a relative location under Spark's own warehouse folder.
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, absolute(spark, location)])
     else:
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
     return Store(spark, spark.catalog.getDatabase(database).locationUri)
@@ -42,9 +44,9 @@ def build_warehouse(spark: SparkSession, input_dir: str, database: str, location
     store = _open_database(spark, database, location)
     typed = dict(zip(CORE_TABLES, run_together(spark, (partial(load_feed, input_dir, f, store) for f in CORE_TABLES))))
 
-    shop, derived = Clickstream.of(**typed), (WIDE_EVENTS, *SUMMARIES)
-    built = run_together(spark, (partial(table.rebuild, shop, store) for table in derived))
-    tables = typed | {table.name: rows for table, rows in zip(derived, built)}
+    shop = Clickstream.of(**typed)
+    wide, summaries = run_together(spark, (partial(step, shop, store) for step in (store_wide_events, store_summaries)))
+    tables = {**typed, WIDE_EVENTS: wide, **summaries}
 
     for name, rows in tables.items():
         store.table(name, rows.schema).publish(f"{database}.{name}")

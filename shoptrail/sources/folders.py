@@ -18,6 +18,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The full location at which Spark's readers and writers would look for a path."""
+    storage, location = _locate(spark, path)
+    return storage.makeQualified(location).toString()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether Spark finished writing a folder."""
     storage, marker = _locate(spark, f"{folder}/_SUCCESS")

@@ -16,7 +16,7 @@ def open_clickstream(spark: SparkSession, data_dir: str, *, as_stored: bool = Fa
     """The shop whose tables lie in `data_dir`.
 
     Tables are read with their declared schemas, which costs no job. With `as_stored` the files decide
-    instead: further columns come through, and `Clickstream.validate` sees what is really there.
+    instead: further columns come through, and `Clickstream.validated` sees what is really there.
     """
 
     def open_table(table: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the batch jobs store, and how they behave when run again or after a stop."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -80,6 +81,12 @@ def test_the_report_writes_nothing_if_an_input_is_mistyped(spark, small_dir, sto
     assert not Path(store.folder).exists()
 
 
+def test_validation_drops_further_columns_that_would_collide_in_a_join(spark, small_dir):
+    shop = open_clickstream(spark, small_dir)
+    shop = shop.replace(events=shop.events.withColumn("page_name", F.lit("Start")))
+    assert "page_name" not in shop.validated().events.columns
+
+
 def test_a_table_that_was_not_given_is_named():
     with pytest.raises(LookupError, match="pages"):
         Clickstream.of().table("pages")
@@ -91,7 +98,7 @@ def test_the_warehouse_switches_to_a_new_delivery_only_when_all_of_it_is_written
         for feed, schema in FEED_SCHEMAS.items():
             (tmp_path / "in" / feed).mkdir(parents=True, exist_ok=True)
             (tmp_path / "in" / feed / "a.csv").write_text("\n".join([",".join(schema.names), *feeds.get(feed, [])]))
-        return build_warehouse(spark, str(tmp_path / "in"), "rebuilt_shop", str(tmp_path / "it's here"))
+        return build_warehouse(spark, str(tmp_path / "in"), "rebuilt_shop", os.path.relpath(tmp_path / "it's here"))
 
     deliver("v,c,3,1,")
     with stopped_while_writing("/visit_summary/"):
@@ -102,6 +109,7 @@ def test_the_warehouse_switches_to_a_new_delivery_only_when_all_of_it_is_written
     figures = rows_of(deliver("v,c,3,1,", "w,c,3,1,", "x,c,3,1,"))
     assert {("events", 3, None, None), ("visit_summary", 3, 3, 0), ("campaigns", 0, None, None)} <= set(figures)
     assert len(spark.catalog.listTables("rebuilt_shop")) == 9
+    assert (tmp_path / "it's here" / "visit_summary").is_dir()
 
 
 def test_a_late_event_rewrites_only_its_own_visit_even_in_an_open_quarter_and_after_a_stop(spark, small_dir, store):

@@ -6,6 +6,7 @@ import pytest
 
 from shoptrail import open_clickstream
 from shoptrail.analytics import campaigns, carts, funnel, journeys, traffic, users, visits
+from shoptrail.analytics.facts import event_counts
 from tests.comparing import assert_rows, rows_of
 
 
@@ -76,23 +77,23 @@ def test_wide_table_loses_no_event(shop):
 def test_traffic(shop):
     assert_rows(users.users_and_cookies(shop), [(4, 1.0, 1.25)])
     assert traffic.monthly_visits(shop).collect() == [(1, "January", 6), (2, "February", 1), (3, "March", 1)]
-    assert [row.counts for row in traffic.event_type_counts(shop).collect()] == [17, 10, 4, 4, 2]
+    assert [row.counts for row in traffic.event_type_counts(event_counts(shop)).collect()] == [17, 10, 4, 4, 2]
     assert_rows(traffic.purchase_visit_pct(shop), [(8, 4, 50.0)])
-    assert_rows(traffic.category_activity(shop), [("Bread", 4, 3), ("Spice", 1, 4), ("Fruit", 4, 3)])
+    assert_rows(traffic.category_activity(event_counts(shop)), [("Bread", 4, 3), ("Spice", 1, 4), ("Fruit", 4, 3)])
     assert_rows(
-        traffic.top_pages(shop, k=2),
+        traffic.top_pages(event_counts(shop), k=2),
         [("events", 1, "Till", 6), ("events", 2, "Start", 5), ("views", 1, "Till", 6), ("views", 2, "Quince", 2)],
     )
 
 
 def test_checkout_by_events_and_by_visits(shop):
-    assert_rows(traffic.checkout_no_purchase(shop), [(6, 4, 33.33)])
+    assert_rows(traffic.checkout_no_purchase(event_counts(shop)), [(6, 4, 33.33)])
     assert_rows(traffic.checkout_abandonment(shop), [(5, 1, 20.0)])
     assert_rows(traffic.checkout_abandonment(shop, checkout_page=404), [(0, 0, None)])
 
 
 def test_purchases_name_no_product_but_carts_do(shop):
-    assert_rows(carts.purchase_events_by_product(shop), [(None, 4)])
+    assert_rows(carts.purchase_events_by_product(event_counts(shop)), [(None, 4)])
     assert carts.top_products_by_purchases(shop).collect() == [(1, 1), (3, 1), (4, 1)]
 
 
