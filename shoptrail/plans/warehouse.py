@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ def _open_database(spark: SparkSession, database: str, location: str | None) ->
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, absolute(spark, location)])
     else:
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
-    return Store(spark, spark.catalog.getDatabase(database).locationUri)
+    return Store(spark, unquote(spark.catalog.getDatabase(database).locationUri))
 
 
 def _control_figures(table: DataFrame) -> DataFrame:

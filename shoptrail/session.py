@@ -30,6 +30,10 @@ _SETTINGS = {
 
 _ONE_MACHINE_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    # Small inputs should still use every core, and needn't claim memory in 64 MB pages.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.ui.explainMode": "simple",
     # A local disk lists a few hundred date folders faster than Spark starts a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }

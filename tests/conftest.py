@@ -17,9 +17,7 @@ def spark(tmp_path_factory) -> SparkSession:
     """A session in a zone with daylight saving, on which no result may depend."""
     settings = {
         "spark.driver.memory": "4g",
-        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.buffer.pageSize": "2m",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
