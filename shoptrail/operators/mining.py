@@ -8,7 +8,7 @@ from functools import partial
 from math import ceil
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators import kernels
@@ -80,7 +80,9 @@ def bounded_sequences(rows: DataFrame, key: str, order: Sequence[str], item: str
 
     joined = F.flatten(_in_order([SLICE], "items")).alias("items")
     slices = shortened(heavy.groupBy(key, SLICE).agg(_in_order(order, item).alias("items")))
-    stretches = slices.groupBy(key, F.expr(f"{SLICE} div {_MERGE_FAN_IN}").alias("stretch")).agg(joined)
+    stretch = F.floor(F.row_number().over(Window.partitionBy(key).orderBy(SLICE)) / _MERGE_FAN_IN)
+    numbered = heavy.select(key, SLICE).distinct().withColumn("stretch", stretch)
+    stretches = slices.join(numbered, [key, SLICE]).groupBy(key, "stretch").agg(joined)
     stretches = shortened(stretches.withColumnRenamed("stretch", SLICE))
     return sequences.unionByName(shortened(stretches.groupBy(key).agg(joined)))
 

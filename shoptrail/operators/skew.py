@@ -2,81 +2,120 @@
 
 Aggregates combine a hot key's rows before the shuffle, and adaptive execution splits it in a join.
 Neither helps a window, which needs all of a key's rows in order. Operators that depend on order
-therefore run the plain window on ordinary keys and a slice-by-slice form on the heavy ones.
+therefore run the plain window on ordinary keys and a slice-by-slice form on the heavy ones. How the
+rows are cut decides only how evenly the work is spread, never the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from math import isqrt
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import HOUR, micros_between, midnight
 
+# A slice is named by its first microsecond, so slices sort by time and equal times share one.
 SLICE = "time_slice"
-SLICE_WIDTH = "slice_width"
 HEAVY_ROWS_SETTING = "spark.shoptrail.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 50_000
-# The list of heavy keys is broadcast as two longs per key, so it holds 1.6 MB at most.
+# A list of cuts is broadcast as two longs per entry, so it holds 1.6 MB at most.
 MAX_LISTED_KEYS = 100_000
 _WIDEST_SLICE_MICROS = HOUR * 1_000_000
+# A slice may be this many times fuller than an even cut of the largest key would make it.
+_CROWDING = 16
 
 
 class KeySplit(NamedTuple):
-    """Every input row, on one of two sides. `heavy` also has `SLICE_WIDTH` and `SLICE`, and is None if empty."""
+    """Every input row, on one of two sides. `heavy` has the further column `SLICE`, and is None if empty."""
 
     light: DataFrame
     heavy: DataFrame | None
 
 
-def slice_of(time: Column | str) -> Column:
-    """The slice of a heavy row's key that holds a time. Slice numbers rise with time."""
-    return F.call_function("div", micros_between(midnight(date.min), time), F.col(SLICE_WIDTH))
-
-
-def split_heavy_keys(rows: DataFrame, keys: Sequence[str], time: str) -> KeySplit:
-    """Separate the keys that have more than `spark.shoptrail.heavyKeyRows` rows. Runs one counting job.
+class Slicing:
+    """Where to cut the keys that have more than `spark.shoptrail.heavyKeyRows` rows, as found by counting them.
 
     A heavy key with n rows is cut into √n slices of equal length, or into hours if those are
-    shorter, which keeps both the slices and their number small.
+    shorter, which keeps both the slices and their number small. A slice that a burst still crowds is
+    cut again in the same way, so only rows of one and the same instant can't be parted.
     """
-    spark = rows.sparkSession
-    most_rows = int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-    hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
-    sizes = hashed.groupBy("key_hash").agg(
-        F.count("*").alias("size"), F.min(time).alias("first"), F.max(time).alias("last")
-    )
-    width = F.least(F.floor(micros_between("first", "last") / F.sqrt("size")) + 1, F.lit(_WIDEST_SLICE_MICROS))
-    largest = sizes.where(F.col("size") > most_rows).orderBy(F.desc("size")).limit(MAX_LISTED_KEYS)
-    widths = largest.select("key_hash", width.alias(SLICE_WIDTH)).toArrow()
-    if widths.num_rows == 0:
-        return KeySplit(rows, None)
-
-    marked = hashed.join(F.broadcast(spark.createDataFrame(widths)), "key_hash", "left")
-    if widths.num_rows == MAX_LISTED_KEYS:
-        # The list may have missed some heavy keys, so no key counts as light.
-        marked = marked.fillna({SLICE_WIDTH: _WIDEST_SLICE_MICROS})
-    is_heavy = F.col(SLICE_WIDTH).isNotNull()
-    return KeySplit(
-        marked.where(~is_heavy).select(*rows.columns),
-        marked.where(is_heavy).select(*rows.columns, SLICE_WIDTH, slice_of(time).alias(SLICE)),
-    )
 
+    def __init__(self, rows: DataFrame, keys: Sequence[str], time: str):
+        self._keys, self._time = keys, time
+        self._cuts: list[pa.Table] = []
+        most_rows = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+        crowded = self._crowded(rows.withColumn(SLICE, F.lit(0)), F.count("*"), most_rows)
+        largest_key = crowded["size"][0].as_py() if crowded.num_rows else 0
+        most_instants = max(most_rows, _CROWDING * isqrt(largest_key))
+        while crowded.num_rows:
+            self._cuts.append(crowded.drop_columns("size"))
+            if largest_key <= 2 * most_instants:
+                break
+            crowded = self._crowded(self.split(rows).heavy, F.approx_count_distinct(time, 0.2), most_instants)
+
+    def _slice_hash(self) -> Column:
+        return F.xxhash64(*self._keys, SLICE)
+
+    def _crowded(self, sliced: DataFrame, size: Column, limit: int) -> pa.Table:
+        """The slices above the limit, largest first, with the `width` of the pieces to cut each into."""
+        span = micros_between(F.min(self._time), F.max(self._time))
+        sizes = sliced.groupBy(self._slice_hash().alias("slice_hash")).agg(size.alias("size"), span.alias("span"))
+        width = F.least(F.floor(F.col("span") / F.sqrt("size")) + 1, F.lit(_WIDEST_SLICE_MICROS))
+        largest = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).limit(MAX_LISTED_KEYS)
+        return largest.select("slice_hash", "size", width.alias("slice_width")).toArrow()
+
+    def split(self, rows: DataFrame) -> KeySplit:
+        """Part rows that have the key and time columns into those of ordinary keys and sliced ones."""
+        if not self._cuts:
+            return KeySplit(rows, None)
+
+        def with_width(sliced: DataFrame, cuts: pa.Table) -> DataFrame:
+            widths = F.broadcast(rows.sparkSession.createDataFrame(cuts))
+            return sliced.withColumn("slice_hash", self._slice_hash()).join(widths, "slice_hash", "left")
+
+        def cut(sliced: DataFrame) -> DataFrame:
+            micros = micros_between(midnight(date.min), self._time)
+            whole_pieces = F.call_function("div", micros - F.col(SLICE), F.col("slice_width"))
+            start = F.col(SLICE) + F.coalesce(whole_pieces * F.col("slice_width"), F.lit(0))
+            return sliced.select(*rows.columns, start.alias(SLICE))
+
+        of_keys, *of_slices = self._cuts
+        marked = with_width(rows.withColumn(SLICE, F.lit(0)), of_keys)
+        if of_keys.num_rows == MAX_LISTED_KEYS:
+            # The list may have missed some heavy keys, so no key counts as light.
+            marked = marked.fillna({"slice_width": _WIDEST_SLICE_MICROS})
+        is_heavy = F.col("slice_width").isNotNull()
+        heavy = cut(marked.where(is_heavy))
+        for cuts in of_slices:
+            heavy = cut(with_width(heavy, cuts))
+        return KeySplit(marked.where(~is_heavy).select(*rows.columns), heavy)
+
+    def split_distinct(self, rows: DataFrame) -> KeySplit:
+        """`split` without repeated rows. The light side comes partitioned by key, ready for a window.
+
+        A plain `distinct` scatters a key's rows, and whatever follows must shuffle them all again.
+        Only heavy keys take that way, since it merges their copies before the shuffle.
+        """
+        light, heavy = self.split(rows)
+        return KeySplit(light.repartition(*self._keys).distinct(), None if heavy is None else heavy.distinct())
 
-def split_distinct(rows: DataFrame, keys: Sequence[str], time: str) -> KeySplit:
-    """`split_heavy_keys` without repeated rows. The light side comes partitioned by key, ready for a window.
 
-    A plain `distinct` scatters a key's rows, and whatever follows must shuffle them all again. Only
-    heavy keys take that way, since it merges their copies before the shuffle.
-    """
-    light, heavy = split_heavy_keys(rows, keys, time)
-    return KeySplit(light.repartition(*keys).distinct(), None if heavy is None else heavy.distinct())
+def split_heavy_keys(rows: DataFrame, keys: Sequence[str], time: str) -> KeySplit:
+    """Find the heavy keys of `rows`, and part the rows accordingly."""
+    return Slicing(rows, keys, time).split(rows)
+
+
+def split_distinct(rows: DataFrame, keys: Sequence[str], time: str) -> KeySplit:
+    """Find the heavy keys of `rows`, and part the distinct rows accordingly."""
+    return Slicing(rows, keys, time).split_distinct(rows)
 
 
 def distinct_by_key(rows: DataFrame, key: str, time: str) -> DataFrame:
     """The distinct rows, with each ordinary key's rows kept together for an aggregate that follows."""
     light, heavy = split_distinct(rows, [key], time)
-    return light if heavy is None else light.unionByName(heavy.select(*rows.columns))
+    return light if heavy is None else light.unionByName(heavy.drop(SLICE))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import duration, time_slot
-from shoptrail.operators.skew import SLICE, slice_of, split_distinct
+from shoptrail.operators.skew import SLICE, Slicing, split_distinct
 
 SLOT = "slot"
 
@@ -88,16 +88,17 @@ def with_trailing_count(rows: DataFrame, key: str, time: str, seconds: int, name
         frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {bound}"
         return F.expr(f"count(*) OVER (PARTITION BY `{key}` ORDER BY `{time}` {frame})")
 
-    light, heavy = split_distinct(rows, [key], time)
+    slicing = Slicing(rows, [key], time)
+    light, heavy = slicing.split_distinct(rows)
     expired = rows_until(f"INTERVAL {int(seconds)} SECONDS PRECEDING")
     result = light.withColumn(name, rows_until("CURRENT ROW") - expired)
     if heavy is None:
         return result
 
     # Each row raises its key's count when it happens, and lowers it again when it expires.
-    steps = heavy.withColumn("step", F.explode(F.lit([1, -1])))
+    steps = heavy.drop(SLICE).withColumn("step", F.explode(F.lit([1, -1])))
     moment = F.when(F.col("step") == 1, F.col(time)).otherwise(F.col(time) + duration(seconds))
-    steps = steps.withColumns({time: moment, SLICE: slice_of(moment)})
+    steps = slicing.split(steps.withColumn(time, moment)).heavy
     slices = steps.groupBy(key, SLICE).agg(F.sum("step").alias("net"))
     opening = F.sum("net").over(Window.partitionBy(key).orderBy(SLICE)) - F.col("net")
     count = F.col("opening") + F.sum("step").over(Window.partitionBy(key, SLICE).orderBy(time))

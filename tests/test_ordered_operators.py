@@ -32,7 +32,9 @@ BY_KEY = {key: sorted({row[1:] for row in ROWS if row[0] == key}) for key, _, _
 def rows(request, spark, configure, monkeypatch):
     configure({skew.HEAVY_ROWS_SETTING: {"none": 10_000, "hot": 100, "all": 0}[request.param]})
     if request.param == "all":
+        # The list of heavy keys overflows, and crowded slices are cut again.
         monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 20)
+        monkeypatch.setattr(skew, "_CROWDING", 0.5)
     return frame(spark, ROWS, SCHEMA)
 
 
@@ -41,12 +43,21 @@ def test_a_split_keeps_every_row(rows):
     assert rows_of(light) + (Counter() if heavy is None else rows_of(heavy, *rows.columns)) == Counter(ROWS)
 
 
-@pytest.mark.parametrize("seconds_apart", [0.001, 60])
-def test_slices_are_few_and_small_for_a_burst_and_for_a_long_run(spark, configure, seconds_apart):
+@pytest.mark.parametrize(
+    "seconds",
+    [
+        [number / 1_000 for number in range(10_000)],
+        [number * 60 for number in range(10_000)],
+        [-3e7, 1_000, 3e7, *(number / 10_000 for number in range(10_000))],
+    ],
+    ids=["burst", "long run", "burst amid stray times"],
+)
+def test_slices_are_few_small_and_in_time_order(spark, configure, seconds):
     configure({skew.HEAVY_ROWS_SETTING: 1_000})
-    hot = [("hot", START + timedelta(seconds=number * seconds_apart), 1) for number in range(10_000)]
-    sizes = rows_of(skew.split_heavy_keys(frame(spark, hot, SCHEMA), ["key"], "time").heavy, skew.SLICE)
-    assert len(sizes) <= 200 and max(sizes.values()) <= 200
+    hot = frame(spark, [("hot", START + timedelta(seconds=second), 1) for second in seconds], SCHEMA)
+    slices = [row[skew.SLICE] for row in sorted(skew.split_heavy_keys(hot, ["key"], "time").heavy.collect())]
+    assert slices == sorted(slices)
+    assert len(set(slices)) <= 200 and max(Counter(slices).values()) <= 200
 
 
 def test_neighbours(rows):
