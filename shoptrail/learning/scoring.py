@@ -69,7 +69,7 @@ class ChanceModel(NamedTuple):
         penalty = _PRIOR_EXAMPLES / examples.agg(F.sum("weight")).first()[0]
         stages = [
             FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES),
-            LogisticRegression(weightCol="weight", regParam=penalty),
+            LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4),
         ]
         path = f"{folder}/{uuid4().hex}"
         Pipeline(stages=stages).fit(examples).save(path)

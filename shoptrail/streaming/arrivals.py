@@ -6,6 +6,8 @@ from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shoptrail.model import SCHEMAS
 from shoptrail.sources import folders
@@ -45,7 +47,10 @@ def replay_events(path: str, store: Store, batches: int = REPLAY_BATCHES) -> Dat
     if len(events.inputFiles()) < batches:
         copy = store.table("replayed_events", SCHEMAS["events"])
         if not copy.exists():
-            copy.replace(events.repartitionByRange(batches * spark.sparkContext.defaultParallelism, "received_at"))
+            # The place in the file breaks ties, so that a bulk of rows with one arrival time is cut too.
+            placed = events.withColumn("place", F.col("_metadata.row_index"))
+            files = batches * spark.sparkContext.defaultParallelism
+            copy.replace(placed.repartitionByRange(files, "received_at", "place"))
         path, events = copy.location(), copy.read()
     return event_stream(spark, path, _files_per_batch(events, batches))
 

@@ -120,6 +120,12 @@ def test_a_finished_batch_that_is_replayed_counts_once(store, shop, small_dir):
     assert_matches_sql(jobs.HourlyTraffic(store, shop).result(), definition("stream_hourly_traffic"), small_dir)
 
 
+def test_a_replay_cuts_even_copies_that_arrived_together(store, tmp_path):
+    shops.write_table(tmp_path / "log.parquet", "events", shops.visit("v", "c1", "2020-01-05", (1, VIEW)) * 3_000)
+    arrivals.replay_events(str(tmp_path / "log.parquet"), store)
+    assert len(store.table("replayed_events").read().inputFiles()) >= arrivals.REPLAY_BATCHES
+
+
 def test_a_log_of_one_file_is_replayed_in_several_batches_with_untimed_rows_set_aside(spark, awkward_dir, store):
     queries.stream_dedupe_events(spark, awkward_dir, store.folder)
     quarantine = jobs.DistinctEvents(store).quarantine
