@@ -2,39 +2,53 @@
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 from array import array
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from shoptrail.llm.kernels.words import cut_bytes, raw_bytes
 
-_REMEMBERED_FRAGMENTS = 500_000
-_LONGEST_REMEMBERED = 40
+_REMEMBERED_BYTES = 48 << 20
 _FRAGMENTS_PER_CALL = 10_000
-_IS_LETTER = bytes(byte < 128 and chr(byte).isalpha() for byte in range(256))
+# The letters that get the short way: ASCII, further Latin and Cyrillic. Other scripts take the long one.
+_PLAIN_WORD = " ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u027f\u0400-\u047f]*"
+_IS_ASCII_LETTER = bytes(byte < 128 and chr(byte).isalpha() for byte in range(256))
+_IS_PLAIN_LETTER = np.array([code > 127 and bool(re.fullmatch(_PLAIN_WORD, chr(code))) for code in range(0x800)])
+
+# The byte-level alphabet: a visible byte is its own character, and the others follow from U+0100.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_ALPHABET = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 def _cuts_are_safe(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer itself, by the byte-level pattern, parts a text wherever `_fragments` does."""
+    """Whether the tokenizer itself parts a text wherever `_fragments` does, and hands plain words on unchanged."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(t.lstrip or t.rstrip or t.single_word or re.fullmatch(_PLAIN_WORD, t.content) for t in added)
     )
 
 
 def _fragments(data: bytes, text_bounds: np.ndarray, added_tokens: list[bytes]) -> np.ndarray:
-    """Byte bounds: after an ASCII letter that another kind of ASCII character follows, outside added tokens."""
-    letter = np.frombuffer(data.translate(_IS_LETTER), bool)
+    """Byte bounds: before the space that opens a plain word, and after its last letter, outside added tokens."""
+    values, letter = np.frombuffer(data, np.uint8), np.frombuffer(data.translate(_IS_ASCII_LETTER), bool).copy()
+    leads = np.flatnonzero(values >> 5 == 0b110)
+    code_points = (values[leads].astype(int) & 0x1F) << 6 | values[leads + 1] & 0x3F
+    letter[leads] = letter[leads + 1] = _IS_PLAIN_LETTER[code_points]
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = letter[:-1] & ~letter[1:] & (np.frombuffer(data, np.uint8)[1:] < 128)
+    cut[1:-1] = letter[:-1] & ~letter[1:] & (values[1:] < 128)
+    cut[:-2] |= (values[:-1] == ord(" ")) & letter[1:]
     for token in added_tokens:
         for found in re.finditer(b"(?=%b)" % re.escape(token), data) if token in data else ():
             cut[found.start() + 1 : found.start() + len(token)] = False
@@ -42,6 +56,14 @@ def _fragments(data: bytes, text_bounds: np.ndarray, added_tokens: list[bytes])
     return np.flatnonzero(cut)
 
 
+def _packed(id_lists: Iterable[list[int]]) -> pa.Array:
+    ids, bounds = array("I"), [0]
+    for own in id_lists:
+        ids.fromlist(own)
+        bounds.append(len(ids))
+    return cut_bytes(ids, np.array(bounds) * ids.itemsize)
+
+
 class Encoder:
     """Gives exactly the ids of `encode(text, add_special_tokens=False)`, never truncated or padded."""
 
@@ -53,27 +75,40 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_fragment = _cuts_are_safe(self._tokenizer)
         self._added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
-
-    def _packed_ids(self, fragments: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_FRAGMENTS:
-            self._known.clear()
-        packed = list(map(self._known.get, fragments))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(missing), _FRAGMENTS_PER_CALL):
-            places = missing[start : start + _FRAGMENTS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast([fragments[i] for i in places], add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                packed[place] = array("I", encoding.ids).tobytes()
-                if len(fragments[place]) <= _LONGEST_REMEMBERED:
-                    self._known[fragments[place]] = packed[place]
-        return packed
+        self._known = self._known_ids = _packed([])
+
+    def _through_tokenizer(self, fragments: pa.Array) -> Iterator[list[int]]:
+        for start in range(0, len(fragments), _FRAGMENTS_PER_CALL):
+            texts = fragments[start : start + _FRAGMENTS_PER_CALL].cast(pa.large_string()).to_pylist()
+            yield from (encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def _through_model(self, words: pa.Array) -> Iterator[list[int]]:
+        """Plain words need no splitting or alignment, which is most of the tokenizer's time."""
+        data, bounds = raw_bytes(words)
+        spelled, tokenize = codecs.charmap_decode(data, "strict", _BYTE_ALPHABET)[0], self._tokenizer.model.tokenize
+        return ([token.id for token in tokenize(spelled[start:stop])] for start, stop in pairwise(bounds.tolist()))
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of distinct fragments, encoding those that aren't remembered."""
+        if self._known.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            self._known = self._known_ids = _packed([])
+        places = np.full(len(distinct) + 1, -1)
+        places[pc.index_in(self._known, distinct).fill_null(len(distinct)).to_numpy()] = np.arange(len(self._known))
+        missing = np.flatnonzero(places[:-1] < 0)
+        plain = pc.match_substring_regex(distinct.take(missing), f"^{_PLAIN_WORD}$").to_numpy(zero_copy_only=False)
+        words, others = missing[plain & self._by_fragment], missing[~(plain & self._by_fragment)]
+
+        places[np.append(words, others)] = len(self._known) + np.arange(len(missing))
+        words, others = distinct.take(words), distinct.take(others)
+        learned = _packed(self._through_model(words)), _packed(self._through_tokenizer(others))
+        self._known = pa.concat_arrays([self._known, words, others])
+        self._known_ids = pa.concat_arrays([self._known_ids, *learned])
+        return self._known_ids.take(places[:-1])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between texts."""
         data, text_bounds = raw_bytes(texts)
         cuts = _fragments(data, text_bounds, self._added) if self._by_fragment else np.unique(text_bounds)
         fragments = cut_bytes(data, cuts).dictionary_encode()
-        distinct = fragments.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        packed, byte_bounds = raw_bytes(pa.array(self._packed_ids(distinct), pa.large_binary()).take(fragments.indices))
+        packed, byte_bounds = raw_bytes(self._look_up(fragments.dictionary).take(fragments.indices))
         return np.frombuffer(packed, np.uint32), byte_bounds[np.searchsorted(cuts, text_bounds)] // 4

@@ -19,6 +19,7 @@ from tests.llm.corpora import DOCUMENTS, TEXTS, odd_documents, stored_rows
 from tests.shops import frame
 
 AWKWARD_PARTS = [*"as'  \n\t.1é", "'re", "'ll", "the", "<|endoftext|>", "<|", "\xa0", "\u2003", "\u0301", "\x00", "語"]
+AWKWARD_PARTS += [*"×÷ßíàřɿЀяѿλ"]
 
 
 @pytest.fixture(scope="module")
