@@ -54,7 +54,9 @@ def emissions(weights: Weights, symbols: np.ndarray, tape: list | None = None) -
     return scores
 
 
-def _crf_gradients(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _crf_gradients(
+    scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The negative log-likelihood of the tags and its gradients, by the scaled forward-backward algorithm."""
     scores = scores.astype(float) - scores.max(axis=1, keepdims=True)
     local, moves = np.exp(scores), np.exp(transitions.astype(float))
@@ -83,7 +85,8 @@ def gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray) -> tuple[
     inputs, admit, keep, show, proposal, cell_before, squashed = map(np.stack, zip(*tape))
     d_states = weights["output"].swapaxes(1, 2) @ d_outputs
     state_by_cell = show * (1 - squashed**2)
-    slopes = [2 * gate * (1 - gate) * value for gate, value in ((admit, proposal), (keep, cell_before), (show, squashed))]
+    gated = (admit, proposal), (keep, cell_before), (show, squashed)
+    slopes = [2 * gate * (1 - gate) * value for gate, value in gated]
     d_gates = np.concatenate([*slopes, admit * (1 - proposal**2)], axis=2)
 
     d_inputs, d_state, d_cell = np.empty_like(inputs), 0, 0
@@ -120,6 +123,14 @@ def fit(weights: Weights, symbols: np.ndarray, tags: np.ndarray, batch: int, rat
     return weights
 
 
+def best_leads(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """By how much each sequence's Viterbi path beats the path that stays outside, from the `emissions`."""
+    moves, best = (transitions - transitions[0, 0])[:, :, None], scores[0] - scores[0, 0]
+    for step in scores[1:]:
+        best = (best[:, None] + moves).max(axis=0) + (step - step[0])
+    return best.max(axis=0)
+
+
 def best_paths(scores: np.ndarray, bounds: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Viterbi decoding of sequences of any lengths, given end to end with one row of `scores` per position."""
     lengths = np.diff(bounds)

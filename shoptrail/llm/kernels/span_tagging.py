@@ -47,7 +47,10 @@ def train(examples: Sequence[tuple[str, Sequence[tuple[int, int, int]]]], steps:
     symbols, tags = np.empty((size, count), np.uint8), np.zeros((size, count), np.int8)
     for column, drawn in enumerate(random.permutation(count) % len(examples)):
         text, spans = examples[drawn]
-        middle = sum(spans[random.integers(len(spans))][:2]) // 2 if spans else random.triangular(-1, len(text) / 2, len(text))
+        if spans:
+            middle = sum(spans[random.integers(len(spans))][:2]) // 2
+        else:
+            middle = random.triangular(-1, len(text) / 2, len(text))
         first = int(middle) - size // 2 + random.integers(-size // 4, size // 4)
         symbols[:, column] = _symbols((" " * -first + text[max(0, first) : first + size]).ljust(size).encode())
         for start, end, tag in spans:
@@ -58,15 +61,10 @@ def train(examples: Sequence[tuple[str, Sequence[tuple[int, int, int]]]], steps:
 
 
 def _tagged_windows(weights: lstm_crf.Weights, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Decode each window by itself. Returns those that hold a span, and their scores by (window, position, tag)."""
-    scores, transitions = lstm_crf.emissions(weights, np.ascontiguousarray(symbols.T)), weights["transitions"]
-    # Where no tag comes within two transitions of "outside", the best path is known without a search.
-    lead = (scores[:, 1:].max(axis=1) - scores[:, 0]).max(axis=0)
-    doubtful = np.flatnonzero(lead + 2 * (transitions.max() - transitions[0, 0]) > 0)
-    scores = scores[:, :, doubtful].transpose(2, 0, 1)
-    tags = lstm_crf.best_paths(scores.reshape(-1, len(transitions)), np.arange(len(scores) + 1) * WINDOW, transitions)
-    tagged = tags.reshape(-1, WINDOW).any(axis=1)
-    return doubtful[tagged], scores[tagged]
+    """The windows whose own best path holds a span, and their scores by (window, position, tag)."""
+    scores = lstm_crf.emissions(weights, np.ascontiguousarray(symbols.T))
+    tagged = np.flatnonzero(lstm_crf.best_leads(scores, weights["transitions"]) > 0)
+    return tagged, scores[:, :, tagged].transpose(2, 0, 1)
 
 
 def tag_spans(weights: lstm_crf.Weights, texts: pa.Array) -> np.ndarray:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from random import Random
 from string import ascii_letters, ascii_lowercase, digits, punctuation
 from typing import NamedTuple
@@ -16,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.frames import map_texts, whole_text
@@ -33,18 +34,23 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TELLTALE = "[0-9@]"
-_SHORTEST_LEARNED_SPAN = 7
+# What a learned span must hold: seven characters, and a digit or some way of writing "at".
+_PLAUSIBLE = re.compile(r"(?is)\A(?=.{7}).*?(?:[0-9@]|\bat\b)")
 _EXCERPT_CHARACTERS = 160
 
 # Shapes of made-up values that teach the tagger: # is a digit, N a number up to 255, X a hexadecimal
 # digit and W a word. Those under None are look-alikes that aren't personal data.
 _SHAPES = {
-    "email": ["W@W.com", "W.W@W.W.org", "W_##@W-W.net", "W [at] W [dot] com", "W.W(at)W.org", "W[at]W.net", "W @ W.com"],
+    "email": [
+        "W@W.com", "W.W@W.W.org", "W_##@W-W.net", "W [at] W [dot] com", "W.W(at)W.org", "W[at]W.net", "W @ W.com",
+    ],
     "ip": ["N.N.N.N", "N[.]N[.]N[.]N", "XXXX:XXX:XXXX:X:XXXX:XXXX:XXX:XXXX"],
     "card": ["################", "#### #### #### ####", "####-####-####-####", "####.####.####.####"],
     "phone": ["+# (###) ###-####", "+## ## #### ####", "(###) ###-####", "###-###-####", "###.###.####"],
-    None: ["#", "##", "N", "####", "#.#", "#.##.#", "####-##-##", "##/##/####", "##:##", "$#,###.##", "##%", "####-####"]
-    + ["@W", "W.com", "W #####", "(N)", "[W]", "W(W)", "W#", "X" * 32],
+    None: [
+        "#", "##", "N", "####", "#.#", "#.##.#", "####-##-##", "##/##/####", "##:##", "$#,###.##", "##%", "####-####",
+        "@W", "W.com", "W #####", "(N)", "[W]", "W(W)", "W#", "X" * 32,
+    ],
 }
 
 
@@ -88,7 +94,7 @@ def _is_phone(value: str) -> bool:
 def pattern_spans(text: str) -> list[Span]:
     """Each kind's leftmost matches that don't overlap and pass its check. A match that fails isn't retried."""
     checked = [("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)]
-    numbers = (Span(*m.span(), kind) for kind, pattern, passes in checked for m in pattern.finditer(text) if passes(m[0]))
+    numbers = (Span(*m.span(), kind) for kind, shape, passes in checked for m in shape.finditer(text) if passes(m[0]))
     return [*_emails(text), *numbers]
 
 
@@ -105,7 +111,8 @@ def _with_made_up_value(context: str, random: Random) -> tuple[str, list[Span]]:
     kind = random.choice([*KINDS, None, None])
     value = re.sub("[#NXW]", lambda sign: fillers[sign[0]](), random.choice(_SHAPES[kind]))
     before, after = context[: len(context) // 2], context[len(context) // 2 :]
-    before += random.choice([" ", " ", " ", "\n", " (", f"{random.choice(punctuation)} ", f"{random.choice(punctuation)}{word()} "])
+    marks = [f"{random.choice(punctuation)} ", f"{random.choice(punctuation)}{word()} "]
+    before += random.choice([" ", " ", " ", "\n", " (", *marks])
     after = random.choice([" ", " ", " ", "\n", ". ", ", ", f"{random.choice(punctuation)} "]) + after
     return before + value + after, [Span(len(before), len(before + value), kind)] if kind else []
 
@@ -120,9 +127,10 @@ def label_examples(
     harmless look-alikes, into the plain excerpts.
     """
     texts = documents.select(whole_text().alias("text"))
-    texts = texts.withColumns({"sign": F.regexp_instr("text", F.lit(_TELLTALE)), "lot": F.xxhash64(F.lit(seed), "text")})
+    sign, lot = F.regexp_instr("text", F.lit(_TELLTALE)), F.xxhash64(F.lit(seed), "text")
+    texts = texts.withColumns({"sign": sign, "lot": lot})
 
-    def excerpts(rows: DataFrame, middle) -> list[str]:
+    def excerpts(rows: DataFrame, middle: Column) -> list[str]:
         start = F.greatest(F.lit(1), middle - _EXCERPT_CHARACTERS // 2).cast("int")
         cut = rows.select("lot", F.substr("text", start, F.lit(_EXCERPT_CHARACTERS)).alias("text")).distinct()
         return [row.text for row in cut.orderBy("lot").limit(max_excerpts // 2).collect()]
@@ -142,16 +150,20 @@ def train_tagger(examples: Sequence[tuple[str, Sequence[Span]]], *, steps: int =
 
 
 def _find(texts: pa.Array, tagger: Weights) -> pa.Array:
+    text_of = lru_cache(1)(lambda number: texts[number].as_py())
     possible = pc.indices_nonzero(pc.match_substring_regex(texts, _TELLTALE)).to_pylist()
-    base = [(i, start, end, KINDS.index(kind) + 1) for i in possible for start, end, kind in pattern_spans(texts[i].as_py())]
-    base, learned = np.array(base, np.int64).reshape(-1, 4), span_tagging.tag_spans(tagger, texts)
+    base = [(i, start, end, KINDS.index(kind) + 1) for i in possible for start, end, kind in pattern_spans(text_of(i))]
+    tagged = span_tagging.tag_spans(tagger, texts).tolist()
+    learned = [(i, start, end, tag) for i, start, end, tag in tagged if _PLAUSIBLE.match(text_of(i)[start:end])]
+    base, learned = (np.array(spans, np.int64).reshape(-1, 4) for spans in (base, learned))
 
     def on_one_line(spans: np.ndarray, column: int) -> np.ndarray:
         return spans[:, 0] << 32 | spans[:, column]
 
+    # A learned span overlaps no base span if all that begin before its end have ended by its start.
     begun = np.searchsorted(np.sort(on_one_line(base, 1)), on_one_line(learned, 2))
     ended = np.searchsorted(np.sort(on_one_line(base, 2)), on_one_line(learned, 1), "right")
-    spans = np.vstack([base, learned[(begun == ended) & (learned[:, 2] - learned[:, 1] >= _SHORTEST_LEARNED_SPAN)]])
+    spans = np.vstack([base, learned[begun == ended]])
     order = np.lexsort(spans.T[[3, 1, 0]])
     owners, starts, ends, tags = spans[order].T
     found = structs(start=starts, end=ends, kind=pa.array(KINDS).take(tags - 1), learned=order >= len(base))
@@ -162,8 +174,8 @@ def find_personal_data(documents: DataFrame, tagger: Weights) -> DataFrame:
     """(`doc_id`, `spans`) for every row of `documents`.
 
     Spans (`start`, `end`, `kind`, `learned`) count code points, and are sorted by start and then as in
-    `KINDS`. All `pattern_spans` are there. The tagger adds, as `learned`, those of its spans that have
-    seven characters or more and overlap none of them.
+    `KINDS`. All `pattern_spans` are there. The tagger adds, as `learned`, those of its spans that overlap
+    none of them, and have seven characters or more with a digit, an `@` or an "at".
 
     Null and empty texts have no spans. Texts of any length are read whole. Repeated rows each get a
     result, other columns are ignored, and no rows give no rows.

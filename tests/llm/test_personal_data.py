@@ -2,7 +2,6 @@
 
 import random
 import re
-from collections import Counter
 from hashlib import sha256
 from itertools import pairwise, product
 
@@ -17,6 +16,8 @@ from shoptrail.llm.personal_data import KINDS, find_personal_data, label_example
 from tests.llm.corpora import DOCUMENTS, SYLLABLES, TEXTS, odd_documents, prose, stored_rows
 from tests.shops import frame
 
+PATTERN_PARTS = [*"a@@...+- (é1", "b.c", "0", "0255", "256", "1.1", "4111 1111 ", "11111111", "\u0663"]
+
 
 def digits_of(value):
     return [int(digit) for digit in re.findall("[0-9]", value)]
@@ -64,7 +65,7 @@ def test_pattern_spans_all_stay_and_clean_documents_get_none(spark, corpus):
 
 
 @settings(database=None, deadline=None, derandomize=True, max_examples=1_500)
-@given(st.lists(st.sampled_from([*"a@@...+- (é1", "b.c", "0", "0255", "256", "1.1", "4111 1111 ", "11111111", "\u0663"])))
+@given(st.lists(st.sampled_from(PATTERN_PARTS)))
 def test_the_linear_search_equals_the_plain_patterns(parts):
     assert sorted(pattern_spans("".join(parts))) == sorted(plain_spans("".join(parts)))
 
@@ -111,7 +112,7 @@ def test_best_paths_equal_the_best_of_all_paths():
 
     def best(own):
         paths = product(range(3), repeat=len(own))
-        return max(paths, key=lambda path: own[range(len(own)), path].sum() + sum(transitions[m] for m in pairwise(path)))
+        return max(paths, key=lambda p: own[range(len(own)), p].sum() + sum(transitions[move] for move in pairwise(p)))
 
     expected = [tag for start, stop in pairwise(bounds) for tag in best(scores[start:stop])]
     assert lstm_crf.best_paths(scores, bounds, transitions).tolist() == expected
