@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shoptrail.llm.kernels.arrays import bounds_of, expand_ranges, opens_run
+from shoptrail.llm.kernels.arrays import expand_ranges, opens_run
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:

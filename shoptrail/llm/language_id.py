@@ -139,7 +139,8 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles, *, pena
     A text that is null or has no letter is `und` with score 0, as is every text if no language was
     learned. Repeated rows each get a result. Other columns are ignored, and no rows give no rows.
     """
-    return documents.select("doc_id", _prediction(documents, profiles, penalty).alias("found")).select("doc_id", "found.*")
+    judged = documents.select("doc_id", _prediction(documents, profiles, penalty).alias("found"))
+    return judged.select("doc_id", "found.*")
 
 
 def keep_identified(

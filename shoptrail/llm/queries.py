@@ -49,7 +49,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, as learned from the labelled two thirds that aren't held out."""
     documents, held_out = read_table(spark, data_dir, "documents"), _held_out(3, 1)
     found = identify_languages(documents, learn_languages(documents.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("mixture").alias("n_languages"))
+    n_languages = F.size("mixture").alias("n_languages")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_languages)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +89,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_language_model(documents.where(~held_out))
     scores = score_documents(documents, model)
     scores = scores.withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-def store_and_verify(documents: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def store_and_verify(
+    documents: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write documents as a token store, and return each one's place, length and checksum as read back from it.
 
     By default the store goes to a new shared folder, and the tokenizer comes from `$TOKENIZER_DIR`.

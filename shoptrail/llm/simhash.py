@@ -137,7 +137,8 @@ def _row_key() -> Column:
 
 def _rows_and_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
     """The `key` and `fingerprint` of each row, and the smallest key that each `fingerprint` reaches."""
-    rows = materialize(documents.select(_row_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint")))
+    bits = fingerprint("text", shingle_words).alias("fingerprint")
+    rows = materialize(documents.select(_row_key().alias("key"), bits))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("key")))
     roots = connected_components(close_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     smallest = distinct.join(roots, "fingerprint").groupBy("root").agg(F.min("key").alias("leader"))

@@ -204,7 +204,8 @@ def _write_index(entries: DataFrame, files: _Folder, part_count: int) -> None:
         for name in _LOCATION:
             table[name][slots] = rows[name].to_numpy()
         with files.create(_index_name(part)) as file:
-            file.write(np.array((seed, len(blocks), len(table)), _HEADER).tobytes() + blocks.tobytes() + table.tobytes())
+            for section in (np.array((seed, len(blocks), len(table)), _HEADER), blocks, table):
+                file.write(section.tobytes())
         return pa.table({"part": [part]})
 
     every_part = entries.sparkSession.range(part_count).toDF("part")
@@ -248,7 +249,8 @@ def write_tokens(
     placed = written.join(F.broadcast(spark.createDataFrame(before)), "shard").withColumns(
         {"start": F.col("ids_before") + F.col("offset"), "number": F.col("rows_before") + F.col("number")}
     )
-    repeated = placed.groupBy(F.col("doc_id").alias("same_id")).agg(F.min("number").alias("first"), F.count("*").alias("n"))
+    by_id = placed.groupBy(F.col("doc_id").alias("same_id"))
+    repeated = by_id.agg(F.min("number").alias("first"), F.count("*").alias("n"))
     entries = placed.join(materialize(repeated.where(F.col("n") > 1)), F.expr("doc_id <=> same_id"), "left")
     entries = entries.withColumn("copy", F.col("number") - F.coalesce("first", "number"))
 

@@ -110,13 +110,16 @@ def search_block(query_rows: pa.Table, block: pa.Table, directions: np.ndarray,
         start, stop = stop, stop + min(stop, _CANDIDATES_AT_ONCE)
     asking, found, scores = best
     query_ids, found_ids = query_rows["vec_id"].take(asking), block["vec_id"].take(found)
-    return pa.table({"query_place": queries.places[asking], "query_id": query_ids, "vec_id": found_ids, "score": scores})
+    columns = [queries.places[asking], query_ids, found_ids, scores]
+    return pa.table(columns, names=["query_place", "query_id", "vec_id", "score"])
 
 
 def _quantised(embeddings: DataFrame, is_query: Column, scale: float) -> DataFrame:
     scaled = F.transform("embedding", lambda x: x.cast("double") * float(scale))
     rows = embeddings.where(F.forall(scaled, lambda x: F.abs(x) < _MAX_LENGTH)).select(
-        F.col("vec_id").cast("long"), is_query.alias("is_query"), F.transform(scaled, lambda x: F.floor(x)).alias("vector")
+        F.col("vec_id").cast("long"),
+        is_query.alias("is_query"),
+        F.transform(scaled, lambda x: F.floor(x)).alias("vector"),
     )
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     return rows.withColumn("length", length).where(F.col("length") < _MAX_LENGTH)
@@ -161,7 +164,8 @@ def top_inner_products(
         longest = wave.agg(F.max("length")).first()[0]
         floors = best.where(F.col("rank") == k).select(F.col("query_place").alias("place"), "score")
         queries = rows.where("is_query").join(floors, "place", "left")
-        queries = queries.select(*vector_columns, F.coalesce(F.col("score").cast("double"), F.lit(-np.inf)).alias("floor"))
+        floor = F.coalesce(F.col("score").cast("double"), F.lit(-np.inf))
+        queries = queries.select(*vector_columns, floor.alias("floor"))
         queries = materialize(queries.where(F.col("length") * longest * (1 + _SLACK) >= F.col("floor")))
         groups = ceil(queries.count() / query_rows)
         if not groups:
@@ -172,7 +176,8 @@ def top_inner_products(
         wave = wave.select(*vector_columns, F.floor(F.col("place") / block_rows).cast("int").alias("block"))
         wave = wave.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
         hits = queries.groupBy("group", "block").cogroup(wave.groupBy("group", "block")).applyInArrow(search, _HITS)
-        rank = F.row_number().over(Window.partitionBy("query_place").orderBy(F.desc("score"), F.asc_nulls_last("vec_id")))
+        best_first = Window.partitionBy("query_place").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"))
+        rank = F.row_number().over(best_first)
         best = materialize(best.drop("rank").unionByName(hits).withColumn("rank", rank).where(F.col("rank") <= k))
         first_block = next_block
     return best.select("query_id", "rank", "vec_id", "score")

@@ -65,7 +65,8 @@ def _best_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
 def host_links(pages: DataFrame) -> DataFrame:
     """The distinct (`source`, `target`) pairs of different hosts for which a page's `html` has an `<a href>`."""
     targets = F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST))))
-    links = pages.select(host_of().alias("source"), targets.alias("target")).withColumn("target", _lower(F.col("target")))
+    links = pages.select(host_of().alias("source"), targets.alias("target"))
+    links = links.withColumn("target", _lower(F.col("target")))
     return links.where((F.col("source") != "") & (F.col("source") != F.col("target"))).distinct()
 
 

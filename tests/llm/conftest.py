@@ -18,7 +18,8 @@ _SCHEMAS = {
 def odd_corpus(spark, tmp_path_factory) -> str:
     rng, documents = random.Random(1), odd_documents()
     quoted = documents[3][1].split()
-    benchmark = [(9, " ".join(quoted[:14])), (10, ", ".join(quoted[2:18]).upper()), (11, "ka ka"), (12, None), (13, "?!")]
+    benchmark = [(9, " ".join(quoted[:14])), (10, ", ".join(quoted[2:18]).upper())]
+    benchmark += [(11, "ka ka"), (12, None), (13, "?!")]
     benchmark += [(None, documents[30][1]), benchmark[0], (14, documents[96][1][-2_000:])]
     urls = [None, "", "no scheme/es/", "HTTP://WWW.Example.ORG/es/1?q=/#f", "x://example.org/en/19", "x://org"]
     urls += ["x://notexample.org/es/", "x://a.com/de/", "x://a.com/DE/", "x://a.com:80/de/", "x://É.com/fr/\n/?a://b"]
@@ -29,7 +30,8 @@ def odd_corpus(spark, tmp_path_factory) -> str:
     vectors += [(140, [0.0] * 4), (160, []), (161, [0.5]), (None, [1.0] * 4), vectors[20], vectors[21]]
     rows = {"documents": documents, "benchmark": benchmark, "embeddings": vectors}
     rows["pages"] = [*pages, pages[3], (None, None, None)]
-    return write_tables(spark, tmp_path_factory.mktemp("odd"), **{t: (rows[t], schema) for t, schema in _SCHEMAS.items()})
+    tables = {table: (rows[table], schema) for table, schema in _SCHEMAS.items()}
+    return write_tables(spark, tmp_path_factory.mktemp("odd"), **tables)
 
 
 @pytest.fixture(scope="session")

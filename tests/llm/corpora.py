@@ -24,7 +24,8 @@ SYLLABLES = {
 }
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = """row rows place size copies target weight carried lot shard bucket key leader turn found matches
-fingerprint score spans start offset length copy part host path rule verdict vector rank group block origin a.b""".split()
+fingerprint score spans start offset length copy part host path rule verdict vector rank group block origin
+a.b""".split()
 
 
 def lower(text: str | None) -> str:
@@ -46,7 +47,8 @@ def odd_documents() -> list[tuple]:
     """Ordinary documents, and nulls in every column, empty and very long texts, copies, repeated rows and ids."""
     rng = random.Random(0)
     languages, sources = [*SYLLABLES], ["web", "web", "Web", "books", "é", "\N{GRINNING FACE}", "\uff21", None]
-    rows = [(i, prose(rng, rng.randint(20, 160), languages[i % 3]), languages[i % 3], sources[i % 8]) for i in range(90)]
+    labels = [(languages[i % 3], sources[i % 8]) for i in range(90)]
+    rows = [(i, prose(rng, rng.randint(20, 160), lang), lang, source) for i, (lang, source) in enumerate(labels)]
     passage, long_text = prose(rng, 70), prose(rng, 90_000)
     return rows + [
         (100, None, "ka", "web"),
@@ -83,4 +85,5 @@ def write_tables(spark: SparkSession, folder: Path, **tables: tuple[list[tuple],
 
 def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:
     """Some columns of a data folder's table."""
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    stored = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in stored.to_pylist()]

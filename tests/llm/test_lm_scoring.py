@@ -66,7 +66,8 @@ def test_word_order_is_learned_over_several_phases_whatever_is_broadcast(spark):
 
 def test_the_next_symbol_has_chances_that_add_up_to_one(weights):
     state = np.random.default_rng(1).normal(size=(1, 4))
-    losses = [gru.gradients(weights, CLASS_BOUNDS, np.array([[2]]), np.array([[target]]), state)[0] for target in range(6)]
+    targets = np.arange(6).reshape(6, 1, 1)
+    losses = [gru.gradients(weights, CLASS_BOUNDS, np.array([[2]]), target, state)[0] for target in targets]
     assert np.exp(-np.array(losses)).sum() == pytest.approx(1)
 
 

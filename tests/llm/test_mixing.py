@@ -28,7 +28,8 @@ def plain_targets(sizes):
 
 
 def test_sizes_targets_and_words_taken(spark, corpus):
-    documents = [(i, source, len(words(text))) for i, source, text in stored_rows(corpus, "documents", "doc_id", "source", "text")]
+    stored = stored_rows(corpus, "documents", "doc_id", "source", "text")
+    documents = [(doc_id, source, len(words(text))) for doc_id, source, text in stored]
     sizes = Counter()
     for _, source, size in documents:
         sizes[source] += size
@@ -56,7 +57,8 @@ def test_the_mix_repeats_whole_rows_as_planned_however_they_are_partitioned(spar
 def test_the_seed_moves_the_choice_and_sources_without_weight_get_nothing(spark):
     documents = frame(spark, [(i, "a b", None, "abcd"[i % 4]) for i in range(400)], DOCUMENTS)
     weights = frame(spark, [("a", 1.0), ("b", 0.0), ("c", None), ("absent", 5.0)], WEIGHTS)
-    first, second = (rows_of(mix_sources(documents, weights, share=0.1, seed=seed), "doc_id", "source") for seed in (1, 2))
+    mixes = (mix_sources(documents, weights, share=0.1, seed=seed) for seed in (1, 2))
+    first, second = (rows_of(mix, "doc_id", "source") for mix in mixes)
     assert first != second
     assert Counter(source for _, source in first.elements()) == {"a": 40}
 

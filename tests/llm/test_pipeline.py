@@ -13,9 +13,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     rng = random.Random(0)
     clean = [(doc_id, prose(rng, 100), "ka", "ab"[doc_id % 2]) for doc_id in range(30)]
     question = prose(rng, 15)
-    planted = [(30, "1 + 1", "ka", "a"), (31, clean[4][1].upper(), "ka", "a"), (32, f"{prose(rng, 50)} {question}", "ka", "a")]
+    letterless, copy, leak = "1 + 1", clean[4][1].upper(), f"{prose(rng, 50)} {question}"
+    planted = [(doc_id, text, "ka", "a") for doc_id, text in enumerate([letterless, copy, leak], 30)]
     folder = write_tables(
-        spark, tmp_path, documents=(clean + planted, DOCUMENTS), benchmark=([(1, question)], "item_id long, text string")
+        spark,
+        tmp_path,
+        documents=(clean + planted, DOCUMENTS),
+        benchmark=([(1, question)], "item_id long, text string"),
     )
     documents = docs = read_table(spark, folder, "documents")
     kept = []

@@ -26,8 +26,8 @@ def plain_groups(documents):
         if (a ^ b).bit_count() <= 2:
             groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
     return [
-        (doc_id, f"{value:016x}", min((i for i, other in rows if other in groups[value] and i is not None), default=None))
-        for doc_id, value in rows
+        (doc_id, f"{own:016x}", min((i for i, other in rows if other in groups[own] and i is not None), default=None))
+        for doc_id, own in rows
     ]
 
 
@@ -49,7 +49,7 @@ def test_a_chain_of_small_edits_is_one_group(spark, tmp_path):
 def test_no_close_pair_is_lost_even_where_signatures_are_crowded(spark, distance, bucket_rows):
     rng = random.Random(distance)
     centres = [0, 2**64 - 1, *[rng.getrandbits(64)] * 6]
-    values = {rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(4))) for _ in range(400)}
+    values = {rng.choice(centres) ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(4))) for _ in range(400)}
     signed = sorted(np.array(list(values), np.uint64).view(np.int64).tolist())
     expected = [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
     fingerprints = frame(spark, [(value,) for value in signed], "fingerprint long")
@@ -57,7 +57,7 @@ def test_no_close_pair_is_lost_even_where_signatures_are_crowded(spark, distance
 
 
 def test_exactly_one_whole_row_of_each_group_stays(spark):
-    rows = [(5, "a b c d"), (3, "A  b c d"), (3, "A  b c d"), (None, "a b c d"), (5, "e f g"), (None, "h i"), (None, "h i")]
+    rows = [(5, "a b c d"), *[(3, "A  b c d")] * 2, (None, "a b c d"), (5, "e f g"), *[(None, "h i")] * 2]
     documents = with_clashing_columns(frame(spark, [*rows, (8, None), (9, "")], TEXTS))
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes and set(rows_of(kept)) <= set(rows_of(documents))

@@ -44,7 +44,8 @@ def test_every_level_over_many_shards_of_texts_with_two_words(spark, window):
 def test_what_is_left_keeps_its_spacing_and_a_document_may_repeat_itself(spark):
     documents = [(1, "a b c a b c"), (2, " x\n\na b\tc  y a b c\n"), (3, "A b c")]
     trimmed = remove_repeated_passages(frame(spark, documents, TEXTS), window=3).orderBy("doc_id").collect()
-    assert [(row.removed, row.text) for row in trimmed] == [([], "a b c a b c"), ([(1, 4), (5, 8)], " x\n\ny "), ([], "A b c")]
+    assert [row.removed for row in trimmed] == [[], [(1, 4), (5, 8)], []]
+    assert [row.text for row in trimmed] == ["a b c a b c", " x\n\ny ", "A b c"]
 
 
 def test_lengths_double_and_all_levels_share_one_scan(spark, given_dir):

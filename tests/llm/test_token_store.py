@@ -55,7 +55,8 @@ def test_keyed_access_across_shards_and_index_parts(spark, tmp_path, tokenizer_f
     shards = sorted(folder.glob("shard-*.bin"))
     in_order = sorted(rows, key=lambda row: (row[0] is None, row[0]))
     assert len(shards) > 1
-    assert b"".join(map(Path.read_bytes, shards)) == np.array(sum((plain_ids(r[1], end_id) for r in in_order), []), "<u4").tobytes()
+    all_ids = np.concatenate([plain_ids(text, end_id) for _, text, *_ in in_order])
+    assert b"".join(map(Path.read_bytes, shards)) == all_ids.astype("<u4").tobytes()
     asked = frame(spark, [(7, 0), (5, 1), (999, 0), (0, None)], "doc_id long, copy long")
     assert sorted(row[:2] for row in store.read(spark, asked).collect()) == [(5, 1), (7, 0)]
 

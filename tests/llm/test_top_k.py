@@ -13,7 +13,8 @@ EMBEDDINGS = "vec_id long, embedding array<double>"
 
 
 def plain_top(rows, k=20, every=20):
-    usable = [(i, [floor(64 * x) for x in v]) for i, v in rows if v is not None and all(x is not None and isfinite(x) for x in v)]
+    usable = [(i, v) for i, v in rows if v is not None and all(x is not None and isfinite(x) for x in v)]
+    usable = [(i, [floor(64 * x) for x in v]) for i, v in usable]
     found = []
     for place, (query_id, query) in enumerate(usable):
         if query_id is not None and query_id % every == 0:
@@ -24,7 +25,8 @@ def plain_top(rows, k=20, every=20):
 
 
 def test_results_equal_all_products(spark, corpus):
-    assert_rows(queries.nearest_vectors(spark, corpus), plain_top(stored_rows(corpus, "embeddings", "vec_id", "embedding")))
+    expected = plain_top(stored_rows(corpus, "embeddings", "vec_id", "embedding"))
+    assert_rows(queries.nearest_vectors(spark, corpus), expected)
 
 
 def test_many_waves_with_ties_copies_and_very_different_lengths(spark):
@@ -32,7 +34,8 @@ def test_many_waves_with_ties_copies_and_very_different_lengths(spark):
     vectors = rng.integers(-3, 4, (400, 5)) * rng.choice([1 / 64, 1 / 8, 1, 1e6], (400, 1), p=[0.5, 0.3, 0.19, 0.01])
     vectors[::3] = vectors[1]
     rows = list(enumerate(vectors.tolist()))
-    found = top_k.top_inner_products(frame(spark, rows, EMBEDDINGS), F.col("vec_id") % 7 == 0, k=9, block_rows=6, query_rows=25)
+    embeddings = frame(spark, rows, EMBEDDINGS)
+    found = top_k.top_inner_products(embeddings, F.col("vec_id") % 7 == 0, k=9, block_rows=6, query_rows=25)
     assert_rows(found, plain_top(rows, 9, 7))
 
 

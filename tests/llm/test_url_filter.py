@@ -31,7 +31,7 @@ def plain_ruling(url):
 
 def test_rules_decide_where_they_fit_without_any_python_step(spark, corpus, monkeypatch):
     write, plans = DataFrameWriter.parquet, []
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: (plans.append(writer._df), write(writer, path)))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, to: plans.append(writer._df) or write(writer, to))
     verdicts = queries.url_verdicts(spark, corpus)
     found = verdicts.collect()
     expected = [(page_id, *plain_ruling(url)) for page_id, url in stored_rows(corpus, "pages", "page_id", "url")]
@@ -43,7 +43,8 @@ def test_rules_decide_where_they_fit_without_any_python_step(spark, corpus, monk
 
 def test_links_between_hosts(spark):
     html = """<A class=x HREF = "HTTPS://B.test/p"> <a href='//c.test?q'> <a href=http://d.test> <a href="/local">
-              <a href="http://a.test/self"> <link href="http://style.test"> <a data-href="http://no.test"> <a href=//d.test>"""
+              <a href="http://a.test/self"> <link href="http://style.test"> <a data-href="http://no.test">
+              <a href=//d.test>"""
     pages = frame(spark, [(1, "http://a.test/", html), (2, None, html), (3, "http://e.test", None)], PAGES)
     assert_rows(host_links(pages), [("a.test", "b.test"), ("a.test", "c.test"), ("a.test", "d.test")])
 
@@ -85,6 +86,7 @@ def test_distrust_reaches_those_that_link_to_a_bad_host_unless_trust_or_a_rule_o
 
 def test_tied_incomplete_and_absent_rules(spark):
     pages = frame(spark, [(1, "x://a.test/p", None), (2, "x://b.test", None)], PAGES)
-    rules = [(ALLOW, "a.test", "/"), (BLOCK, "A.test", "/"), (BLOCK, "b.test", None), (None, "a.test", "/p"), (ALLOW, None, "")]
-    assert_rows(judge_urls(pages, rule_table(spark, rules)).select("rule", "verdict"), [("a.test/", BLOCK), ("b.test", BLOCK)])
+    tied = [(ALLOW, "a.test", "/"), (BLOCK, "A.test", "/")]
+    rules = rule_table(spark, [*tied, (BLOCK, "b.test", None), (None, "a.test", "/p"), (ALLOW, None, "")])
+    assert_rows(judge_urls(pages, rules).select("rule", "verdict"), [("a.test/", BLOCK), ("b.test", BLOCK)])
     assert_rows(judge_urls(pages, rule_table(spark, [])).select("rule", "verdict"), [(None, ALLOW)] * 2)
