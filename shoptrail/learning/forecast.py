@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,22 +14,25 @@ from shoptrail.model import Clickstream
 from shoptrail.operators.intervals import label_with_period
 from shoptrail.sources.folders import materialize
 
-# With fewer dates than this, weekday and trend can't be told apart, and the forecast is their mean.
-_LEAST_HISTORY_DAYS = 28
-# Older dates say little about today's level, and a stray ancient timestamp would tilt the trend.
-_MOST_HISTORY_DAYS = 2 * 366
+# The age at which a date weighs a quarter of yesterday, and at which the trend has run half its course.
+_MEMORY_DAYS = 730
+# Trend, weekday and campaign effects are drawn to zero as by this many dates that show none.
+_PRIOR_DAYS = 2
 # Dates that miss the first fit by more than this many median errors are outages or one-off spikes.
 _OUTLIER_ERRORS = 5
+# The median error that chance alone gives the square root of a count.
+_LEAST_MEDIAN_ERROR = 0.34
 
 
 def _predict(past: DataFrame, future: DataFrame) -> DataFrame:
-    """Add `prediction`, on the scale of `label`, by least squares that are fitted again without outliers."""
-    days, mean = past.agg(F.count("*"), F.avg("label")).first()
-    if days < _LEAST_HISTORY_DAYS:
-        return future.withColumn("prediction", F.lit(mean or 0.0))
-    regression = LinearRegression(solver="normal", regParam=1e-4)
+    """Add `prediction`, on the scale of `label`, by weighted ridge regression that is fitted again without outliers."""
+    # One all but weightless date without visits keeps the fit defined where there is no history at all.
+    blank = future.orderBy("activity_date").limit(1).withColumns({"label": F.lit(0.0), "weight": F.lit(1e-12)})
+    past = materialize(past.unionByName(blank))
+    penalty = _PRIOR_DAYS / past.agg(F.sum("weight")).first()[0]
+    regression = GeneralizedLinearRegression(family="gaussian", weightCol="weight", regParam=penalty)
     fitted = regression.fit(past).transform(past).withColumn("error", F.abs(F.col("label") - F.col("prediction")))
-    median_error = fitted.agg(F.median("error")).first()[0]
+    median_error = max(fitted.agg(F.median("error")).first()[0], _LEAST_MEDIAN_ERROR)
     ordinary = fitted.where(F.col("error") <= _OUTLIER_ERRORS * median_error).drop("prediction")
     return regression.fit(ordinary).transform(future)
 
@@ -38,7 +41,8 @@ def daily_visits_forecast(shop: Clickstream, start: date, days: int) -> DataFram
     """For `days` dates from `start`: the forecast visits, learned from earlier events only, and the actual ones.
 
     The regression works on square roots, on which the noise of counts is the same at every level.
-    Earlier dates without any event are taken for gaps in the log.
+    Every earlier date counts, the less the older it is. The trend levels off with age, so a stray
+    ancient timestamp can't tilt it. Earlier dates without any event are taken for gaps in the log.
     """
     ahead = F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1))))
     ahead = shop.events.sparkSession.range(1).select(ahead.alias("activity_date"), F.lit(True).alias("ahead"))
@@ -46,10 +50,13 @@ def daily_visits_forecast(shop: Clickstream, start: date, days: int) -> DataFram
     calendar = label_with_period(calendar, "activity_date", shop.campaigns, ["campaign_id"], whole_days=True)
 
     age = F.date_diff(F.lit(start), "activity_date")
-    weekdays = [F.weekday("activity_date") == weekday for weekday in range(1, 7)]
-    features = F.array(*(term.cast("double") for term in (age, not_null("campaign_id"), *weekdays)))
-    calendar = materialize(calendar).withColumns({"features": array_to_vector(features), "label": F.sqrt("visits")})
-    predicted = _predict(calendar.where(age.between(1, _MOST_HISTORY_DAYS)), calendar.where("ahead"))
+    trend = age / (F.abs(age) + _MEMORY_DAYS)
+    weekdays = [F.weekday("activity_date") == weekday for weekday in range(7)]
+    features = F.array(*(term.cast("double") for term in (trend, not_null("campaign_id"), *weekdays)))
+    calendar = materialize(calendar).withColumns(
+        {"features": array_to_vector(features), "label": F.sqrt("visits"), "weight": (1 - trend) ** 2}
+    )
+    predicted = _predict(calendar.where(age > 0), calendar.where("ahead"))
     return predicted.select(
         F.col("activity_date").alias("forecast_date"),
         F.col("visits").alias("actual_visits"),

@@ -41,12 +41,14 @@ def _with_shopper(rows: DataFrame, owners: DataFrame) -> DataFrame:
     return rows.join(owners, "cookie_id", "left").withColumn("shopper", F.coalesce(*identities))
 
 
-def _shopper_history(shop: Clickstream, owners: DataFrame) -> DataFrame:
+def _shopper_history(shop: Clickstream, owners: DataFrame, asked: DataFrame) -> DataFrame:
+    """The totals before each `asked` (`shopper`, `day`), whether or not the shopper does anything on that day."""
     events = named_events(shop, ADD_TO_CART, PURCHASE).where(not_null("visit_id", "event_time"))
     visit_days = events.groupBy("cookie_id", "visit_id", F.to_date("event_time").alias("day")).agg(
         F.max(is_named(ADD_TO_CART).cast("long")).alias("carts"), F.max(is_named(PURCHASE).cast("long")).alias("orders")
     )
-    return earlier_totals(_with_shopper(visit_days, owners), "shopper", ["carts", "orders"])
+    days = _with_shopper(visit_days, owners).unionByName(asked.select("shopper", "day"), allowMissingColumns=True)
+    return earlier_totals(days, "shopper", ["carts", "orders"])
 
 
 def purchase_propensity(shop: Clickstream, store: Store, cutoff: date) -> DataFrame:
@@ -56,9 +58,9 @@ def purchase_propensity(shop: Clickstream, store: Store, cutoff: date) -> DataFr
     and their profile. Stores the model, the scores and their quality.
     """
     owners = materialize(cookie_owners(shop))
-    visits = _with_shopper(_visits_at_first_add(shop), owners).withColumn("day", F.to_date("first_add_time"))
-    visits = visits.join(_shopper_history(shop, owners), ["shopper", "day"], "left")
-    visits = visits.fillna({"earlier_carts": 0, "earlier_orders": 0}).join(shop.pages, "page_id", "left")
+    visits = materialize(_with_shopper(_visits_at_first_add(shop), owners))
+    visits = visits.withColumn("day", F.to_date("first_add_time"))
+    visits = visits.join(_shopper_history(shop, owners, visits), ["shopper", "day"]).join(shop.pages, "page_id", "left")
     seconds_per_view = seconds_between("start_time", "first_add_time") / F.greatest("views", F.lit(1))
     derived = {
         "landing": F.when(not_null("product_id"), "product page").otherwise(F.col("page_name")),

@@ -1,5 +1,7 @@
 """The models' accuracy on the period that they never saw, and their blindness to that period."""
 
+from datetime import date, timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from shoptrail.learning import forecast, next_page, propensity, queries, recomme
 from shoptrail.learning.queries import FORECAST_START, LEARNING_CUTOFF, RETURN_CUTOFF
 from shoptrail.learning.scoring import ChanceModel
 from tests.comparing import assert_matches_sql, connect, rows_of
-from tests.shops import BUY, SHOW, VIEW, frame, visit
+from tests.shops import ADD, BUY, SHOW, VIEW, frame, visit
 
 USER_EVENTS = f"({definition('user_events')})"
 
@@ -48,6 +50,25 @@ def test_purchase_propensity(spark, given_dir, store):
     assert dict(blind.select("visit_id", "score").collect()) == pytest.approx(expected, abs=1e-9)
 
 
+def test_a_later_purchase_under_the_shopper_s_own_cookie_changes_no_score(spark, given_dir, store):
+    # Made-up shoppers with three orders each. Their first add after the cutoff has no cookie, or a second one.
+    known, later = [], []
+    for cookie, add_cookie in (("returning", None), ("a returning", "b returning")):
+        known += [row for day in "123" for row in visit(cookie + day, cookie, f"2024-05-0{day}", (3, ADD), (13, BUY))]
+        known += visit(cookie, cookie, "2024-12-01 10:00", (3, VIEW))
+        known += visit(cookie, add_cookie, "2024-12-01 10:01", (3, ADD))
+        later += visit(cookie, cookie, "2024-12-01 10:09", (13, BUY))
+
+    def scores(events):
+        shop = open_clickstream(spark, given_dir)
+        shop = shop.replace(events=shop.events.unionByName(frame(spark, events, "events")))
+        scored = propensity.purchase_propensity(shop, store, LEARNING_CUTOFF)
+        return dict(scored.where(F.col("visit_id").endswith("returning")).select("visit_id", "score").collect())
+
+    blind = scores(known)
+    assert len(blind) == 2 and scores(known + later) == pytest.approx(blind, abs=1e-9)
+
+
 def test_user_return_prediction(spark, given_dir, store):
     scored = queries.user_return_prediction(spark, given_dir, store.folder)
     sql = f"""SELECT user_id, max(event_time) FILTER (event_time < '{RETURN_CUTOFF}') AS last_seen,
@@ -150,6 +171,34 @@ def test_daily_visits_forecast(spark, request, folder, allowed_error):
     assert dict(blind.drop("actual_visits").collect()) == pytest.approx(days.forecast_visits.to_dict())
 
 
+@pytest.fixture
+def forecast_week(spark, small_dir):
+    """The forecast for Wednesday to Tuesday, from made-up numbers of visits by days of age."""
+
+    def run(visits_by_age):
+        days = {str(date(2025, 1, 1) - timedelta(age)): visits for age, visits in visits_by_age.items()}
+        events = [visit(f"v{n}", "c", day, (1, VIEW))[0] for day, visits in days.items() for n in range(visits)]
+        shop = open_clickstream(spark, small_dir).replace(events=frame(spark, events, "events"))
+        return [row[2] for row in sorted(forecast.daily_visits_forecast(shop, date(2025, 1, 1), 7).collect())]
+
+    return run
+
+
+def busy_saturdays(ages):
+    return {age: 36 if age % 7 == 4 else 16 for age in ages}
+
+
+def test_ten_days_already_shape_the_week(forecast_week):
+    week = forecast_week(busy_saturdays(range(1, 11)))
+    assert week == pytest.approx([16, 16, 16, 36, 16, 16, 16], rel=0.15)
+
+
+def test_four_years_all_count_and_a_stray_ancient_timestamp_does_no_harm(forecast_week):
+    history = busy_saturdays(range(1, 1_462))
+    assert forecast_week(history | {100_000: 1}) == pytest.approx([16, 16, 16, 36, 16, 16, 16], rel=0.01)
+    assert forecast_week(busy_saturdays(range(1_100, 1_462))) == pytest.approx([16, 16, 16, 36, 16, 16, 16], rel=0.05)
+
+
 def test_uplift_finds_the_users_whom_ads_move(spark, small_dir, store):
     # Made-up visits: an ad triples the purchases of even users and does nothing for odd ones.
     rng, events = np.random.default_rng(0), []
