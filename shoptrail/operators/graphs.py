@@ -1,20 +1,25 @@
 """Iterative graph algorithms on edge tables with integer nodes.
 
-Every pass ends in a table in the shared folder, so plans stay short and a lost executor costs one
-pass at most.
+Every pass, or every few, ends in a table in the shared folder, so plans stay short and a lost
+executor costs no more than that.
 """
 
 from __future__ import annotations
 
-from itertools import count
-from math import ceil
+import logging
+from itertools import count, pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators import kernels
 from shoptrail.sources.folders import materialize
 
+logger = logging.getLogger(__name__)
+
+_PASSES_PER_CYCLE = 8
+
 
 class NotConverged(RuntimeError):
     """An iteration used up its passes before its values settled."""
@@ -67,46 +72,65 @@ def hop_counts(edges: DataFrame, sources: DataFrame) -> DataFrame:
             return reached
 
 
+def _run_cycle(terms: DataFrame, values: DataFrame, names: list[str]) -> DataFrame:
+    """Each node's values before and after each pass of a cycle, as the columns `<name>_<pass>`."""
+    history = values.select("node", *(F.col(name).alias(f"{name}_0") for name in names))
+    for done in range(_PASSES_PER_CYCLE):
+        # A node's constant is the term without a weight, which comes from the node itself and carries its history.
+        carried = [F.max(F.when(F.col("weight").isNull(), F.col(c))).alias(c) for c in history.columns[1:]]
+        added = [F.sum(F.coalesce(n, F.col("weight") * F.col(f"{n}_{done}"))).alias(f"{n}_{done + 1}") for n in names]
+        history = terms.join(history.withColumnRenamed("node", "other"), "other").groupBy("node").agg(*carried, *added)
+    return materialize(history)
+
+
+def _changes(name: str) -> list[Column]:
+    return [after - before for before, after in pairwise(F.col(f"{name}_{n}") for n in range(_PASSES_PER_CYCLE + 1))]
+
+
+def _steadiest_blend(products: list[float]) -> tuple[np.ndarray, float]:
+    """From the changes' inner products: the shares, adding up to 1, of their shortest blend, and its squared length."""
+    gram = np.zeros((_PASSES_PER_CYCLE, _PASSES_PER_CYCLE))
+    gram[np.triu_indices_from(gram)] = gram.T[np.triu_indices_from(gram)] = products
+    lengths = np.sqrt(np.maximum(gram.diagonal(), 1e-200))
+    shares = np.linalg.solve(gram / np.outer(lengths, lengths) + 1e-14 * np.eye(len(gram)), 1 / lengths) / lengths
+    return shares / shares.sum(), 1 / abs(shares.sum())
+
+
 def solve_fixed_point(
-    constants: DataFrame,
-    weights: DataFrame,
-    *,
-    block_nodes: int = 2_000,
-    tolerance: float = 1e-12,
-    max_passes: int = 2_000,
+    constants: DataFrame, weights: DataFrame, *, tolerance: float = 1e-12, max_passes: int = 20_000
 ) -> DataFrame:
     """Solve `x[node] = constant[node] + Σ weight · x[other]`, once for each value column of `constants`.
 
-    `constants` has one row per `node`. `weights` has (`node`, `other`, `weight`) between those nodes,
-    not negative and leaking like the chances of a walk that ends. Both are read repeatedly.
+    `constants` has one row per `node`. `weights` has (`node`, `other`, `weight`) between those nodes, and
+    leaks like the chances of a walk that ends. Nothing is negative.
 
-    Block Jacobi iteration: nodes are hashed into blocks of about `block_nodes`. A task solves one
-    block exactly, given the last pass's values outside it. A graph of one block takes one pass.
+    A pass is one sparse product: a join and an aggregate. After each cycle of eight, the passes are
+    blended so that their changes cancel (reduced rank extrapolation), which needs only 36 sums. A
+    blend that doesn't beat the last one is skipped, so convergence is as sure as without it. A node
+    that reaches no constant stays exactly 0.
     """
     names = [name for name in constants.columns if name != "node"]
-    block_count = max(1, ceil(constants.count() / block_nodes))
-
-    def block(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(block_count))
-
-    inside = weights.where(block("node") == block("other")).withColumn("block", block("node"))
-    across = weights.where(block("node") != block("other"))
-
-    def solve_blocks(known: DataFrame) -> DataFrame:
-        packed = known.select("node", F.array(*names).alias("values"), block("node").alias("block"))
-        blocks = packed.unionByName(inside, allowMissingColumns=True).groupBy("block")
-        solved = blocks.applyInArrow(kernels.solve_block, "node bigint, values array<double>")
-        return materialize(solved.select("node", *(F.col("values")[i].alias(name) for i, name in enumerate(names))))
-
-    current = solve_blocks(constants)
-    if block_count == 1:
-        return current
-    for _ in range(max_passes):
-        inflow = across.join(current.withColumnRenamed("node", "other"), "other")
-        terms = constants.unionByName(inflow.select("node", *((F.col("weight") * F.col(n)).alias(n) for n in names)))
-        previous = current.select("node", *(F.col(name).alias(f"last_{name}") for name in names))
-        current = solve_blocks(terms.groupBy("node").agg(*(F.sum(name).alias(name) for name in names)))
-        moved = [F.abs(F.col(name) - F.col(f"last_{name}")) > tolerance * F.abs(name) for name in names]
-        if current.join(previous, "node").where(F.array_contains(F.array(*moved), True)).isEmpty():
-            return current
+    terms = materialize(constants.withColumn("other", F.col("node")).unionByName(weights, allowMissingColumns=True))
+    values, shortest = terms.where(F.col("weight").isNull()), dict.fromkeys(names, np.inf)
+    changes, last = {name: _changes(name) for name in names}, {n: F.col(f"{n}_{_PASSES_PER_CYCLE}") for n in names}
+
+    def summary(name: str) -> Column:
+        products = [F.sum(a * b) for place, a in enumerate(changes[name]) for b in changes[name][place:]]
+        return F.struct(F.count_if(F.abs(changes[name][-1]) > tolerance * last[name]), F.array(*products))
+
+    summaries = list(map(summary, names))
+    for passes in range(_PASSES_PER_CYCLE, max_passes + 1, _PASSES_PER_CYCLE):
+        history = _run_cycle(terms, values, names)
+        found = dict(zip(names, history.agg(*summaries).first()))
+        unsettled = {name: products for name, (moving, products) in found.items() if moving}
+        best = dict(last)
+        for name, products in unsettled.items():
+            shares, length = _steadiest_blend(products)
+            if length < 0.9 * shortest[name]:
+                overshoot = sum(change * float(share) for change, share in zip(changes[name][1:], np.cumsum(shares)))
+                best[name], shortest[name] = F.greatest(last[name] - overshoot, F.lit(0.0)), length
+        values = history.select("node", *(value.alias(name) for name, value in best.items()))
+        if not unsettled:
+            logger.info("The values settled after %d passes", passes)
+            return values
     raise NotConverged(f"values still moved by more than {tolerance} after {max_passes} passes")

@@ -75,46 +75,3 @@ def follow_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.minimum.at(hops, b, hops[a] + 1)
         reached = np.isfinite(hops)
         yield pa.record_batch({"node": nodes[reached], "found": hops[reached].astype(np.int32)})
-
-
-def solve_block(block: pa.Table) -> pa.Table:
-    """Solve `x = values + W x` from a block's rows of values and of weights. A node that reaches no value gets 0."""
-    weights = block.filter(block["weight"].is_valid())
-    unknowns = block.filter(block["values"].is_valid()).sort_by("node")
-    nodes = unknowns["node"].to_numpy()
-    constants = np.array(unknowns["values"].to_pylist(), dtype=float)
-    matrix = np.zeros((len(nodes), len(nodes)))
-    cells = tuple(np.searchsorted(nodes, weights[end].to_numpy()) for end in ("node", "other"))
-    np.add.at(matrix, cells, weights["weight"].to_numpy())
-
-    solution = np.zeros_like(constants)
-    for column, constant in enumerate(constants.T):
-        live = frontier = constant != 0
-        while frontier.any():
-            frontier = matrix[:, frontier].any(axis=1) & ~live
-            live = live | frontier
-        solution[live, column] = np.linalg.solve(np.eye(live.sum()) - matrix[np.ix_(live, live)], constant[live])
-    return pa.table({"node": nodes, "values": pa.array(solution.tolist(), pa.list_(pa.float64()))})
-
-
-def shorten_sequences(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Drop from each row's `items` the elements that complete no new subsequence of up to `length` items.
-
-    `needs[item]` is the length of the shortest new subsequence that the item would complete next
-    (Fleischer and Kufleitner, "Testing Simon's congruence", 2018).
-    """
-
-    def shorten(items: list) -> list:
-        needs, kept = {}, []
-        for item in items:
-            need = needs.get(item, 1)
-            if need <= length:
-                kept.append(item)
-                needs = {other: min(other_need, need + 1) for other, other_need in needs.items()}
-                needs[item] = need + 1
-        return kept
-
-    for batch in batches:
-        place = batch.schema.get_field_index("items")
-        shortened = pa.array([shorten(items.as_py()) for items in batch.column(place)], batch.column(place).type)
-        yield batch.set_column(place, batch.schema.field(place), shortened)

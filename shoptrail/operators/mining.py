@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
-from functools import partial
 from math import ceil
 
 from pyspark.ml.fpm import PrefixSpan
@@ -64,6 +63,27 @@ def _in_order(order: Sequence[str], value: str) -> Column:
     return F.sort_array(F.collect_set(F.struct(*order, value)))[value]
 
 
+def shorten_sequence(items: Column, length: int) -> Column:
+    """An array without the elements that complete no new subsequence of up to `length` items.
+
+    `needs` maps each item seen to the length of the shortest new subsequence that it would complete
+    next (Fleischer and Kufleitner, "Testing Simon's congruence", 2018).
+    """
+
+    def state(kept: Column, needs: Column) -> Column:
+        return F.struct(kept.alias("kept"), needs.alias("needs"))
+
+    def take(so_far: Column, item: Column) -> Column:
+        need = F.coalesce(F.try_element_at(so_far["needs"], item), F.lit(1))
+        others = F.map_filter(so_far["needs"], lambda other, _: other != item)
+        others = F.transform_values(others, lambda _, other_need: F.least(other_need, need + 1))
+        needs = F.map_concat(others, F.create_map(item, need + 1))
+        return F.when(need <= length, state(F.array_append(so_far["kept"], item), needs)).otherwise(so_far)
+
+    none = F.slice(items, 1, 0)
+    return F.aggregate(items, state(none, F.map_from_arrays(none, F.array().cast("array<int>"))), take)["kept"]
+
+
 def bounded_sequences(rows: DataFrame, key: str, order: Sequence[str], item: str, length: int) -> DataFrame:
     """(`key`, `items`): a sequence with the same subsequences, up to `length` items, as the key's distinct rows.
 
@@ -76,7 +96,7 @@ def bounded_sequences(rows: DataFrame, key: str, order: Sequence[str], item: str
         return sequences
 
     def shortened(pieces: DataFrame) -> DataFrame:
-        return pieces.mapInArrow(partial(kernels.shorten_sequences, length=length), pieces.schema)
+        return pieces.withColumn("items", shorten_sequence(F.col("items"), length))
 
     joined = F.flatten(_in_order([SLICE], "items")).alias("items")
     slices = shortened(heavy.groupBy(key, SLICE).agg(_in_order(order, item).alias("items")))

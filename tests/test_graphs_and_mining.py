@@ -2,17 +2,15 @@
 
 import random
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shoptrail.analytics import queries
 from shoptrail.definitions import definition
-from shoptrail.operators import graphs, kernels, mining, quantiles
+from shoptrail.operators import graphs, mining, quantiles
 from tests.comparing import assert_rows, connect
 from tests.shops import frame
 
@@ -37,30 +35,51 @@ def test_hops_take_the_shortcut_and_follow_direction(spark):
     assert_rows(hops, [(node, node if node < 30 else node - 29) for node in range(40)])
 
 
-@pytest.fixture
-def linear_system(spark):
-    matrix = np.random.default_rng(0).random((9, 9)) / 100
-    matrix[8, :8] = 0
-    constants = np.array([*range(8), 0], dtype=float)
+def as_tables(spark, constants, matrix):
     weights = [(int(a), int(b), matrix[a, b]) for a, b in zip(*matrix.nonzero())]
     return (
         frame(spark, list(enumerate(constants)), "node long, x double"),
         frame(spark, weights, "node long, other long, weight double"),
-        np.linalg.solve(np.eye(9) - matrix, constants),
     )
 
 
-@pytest.mark.parametrize("block_nodes", [100, 3])
-def test_fixed_point_in_one_block_and_in_several(linear_system, block_nodes):
+@pytest.fixture
+def linear_system(spark):
+    matrix = np.random.default_rng(0).random((9, 9)) / 100
+    matrix[8, :8] = 0
+    constants = np.array([*range(8), 0], dtype=float)
+    return *as_tables(spark, constants, matrix), np.linalg.solve(np.eye(9) - matrix, constants)
+
+
+def test_fixed_point_of_a_small_system(linear_system):
     constants, weights, expected = linear_system
-    solved = dict(graphs.solve_fixed_point(constants, weights, block_nodes=block_nodes).collect())
+    solved = dict(graphs.solve_fixed_point(constants, weights).collect())
     assert [solved[node] for node in range(9)] == pytest.approx(expected, rel=1e-11)
     assert solved[8] == 0
 
 
-def test_an_unsettled_fixed_point_is_an_error(linear_system):
+def test_fixed_point_of_a_large_site_with_long_visits_without_any_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, **SEVERAL_TASKS})
+    rng, size, dead_ends = np.random.default_rng(0), 2_500, 100
+    popularity = 1 / np.arange(1, size + 1)
+    targets = rng.choice(size, (size, 8), p=popularity / popularity.sum())
+    targets[-dead_ends:] = rng.integers(size - dead_ends, size, (dead_ends, 8))
+    matrix, going_on = np.zeros((size, size)), rng.uniform(0.8, 0.97, size)
+    np.add.at(matrix, (np.arange(size)[:, None], targets), going_on[:, None] / 8)
+    constants = np.where(np.isin(np.arange(size), [3, 40]), 1 - going_on, 0)
+
+    solved = dict(graphs.solve_fixed_point(*as_tables(spark, constants, matrix)).collect())
+    values = [solved[node] for node in range(size)]
+    assert values == pytest.approx(np.linalg.solve(np.eye(size) - matrix, constants), rel=1e-9, abs=1e-18)
+    assert values[-dead_ends:] == [0] * dead_ends
+
+
+def test_an_unsettled_fixed_point_is_an_error(spark):
+    constants = frame(spark, [(node, 1.0) for node in range(30)], "node long, x double")
+    chain = frame(spark, [(a, b, 1.0) for a, b in pairwise(range(30))], "node long, other long, weight double")
     with pytest.raises(graphs.NotConverged):
-        graphs.solve_fixed_point(*linear_system[:2], block_nodes=3, max_passes=1)
+        graphs.solve_fixed_point(constants, chain, max_passes=8)
+    assert dict(graphs.solve_fixed_point(constants, chain).collect()) == pytest.approx({n: 30 - n for n in range(30)})
 
 
 def test_pair_counts_over_several_batches(spark, configure):
@@ -72,21 +91,23 @@ def test_pair_counts_over_several_batches(spark, configure):
     assert_rows(counted, [(*pair, count) for pair, count in expected.items()])
 
 
-@settings(database=None, deadline=None, derandomize=True)
-@given(st.lists(st.lists(st.integers(0, 2), max_size=7), max_size=3), st.integers(1, 4))
-def test_shortened_pieces_keep_all_short_subsequences_when_joined(pieces, length):
+@pytest.mark.parametrize("length", [1, 2, 3, 4])
+def test_shortened_pieces_keep_all_short_subsequences_when_joined(spark, length):
     def subsequences(parts):
         items = [item for part in parts for item in part]
         return {found for size in range(1, length + 1) for found in combinations(items, size)}
 
-    batch = pa.record_batch({"items": pa.array(pieces, pa.list_(pa.int64()))})
-    (shortened,) = kernels.shorten_sequences(iter([batch]), length)
-    assert subsequences(shortened.column("items").to_pylist()) == subsequences(pieces)
+    all_short_lists = [(items,) for size in range(8) for items in product(range(3), repeat=size)]
+    pieces = frame(spark, all_short_lists, "items array<long>")
+    pairs, rng = pieces.select("items", mining.shorten_sequence(F.col("items"), length)).collect(), random.Random(0)
+    for joined in [[pair] for pair in pairs] + [rng.sample(pairs, 3) for _ in range(100)]:
+        whole, shortened = zip(*joined)
+        assert subsequences(shortened) == subsequences(whole)
 
 
-def test_a_long_sequence_shrinks_to_a_short_one():
-    batch = pa.record_batch({"items": [random.Random(0).choices(range(20), k=100_000)]})
-    assert len(next(kernels.shorten_sequences(iter([batch]), 4)).column("items")[0]) < 400
+def test_a_long_sequence_shrinks_to_a_short_one(spark):
+    rows = frame(spark, [(random.Random(0).choices(range(20), k=100_000),)], "items array<long>")
+    assert len(rows.select(mining.shorten_sequence(F.col("items"), 4)).first()[0]) < 400
 
 
 @pytest.mark.parametrize("bucket_bits", [2, 20])
