@@ -1,13 +1,15 @@
-"""Run the library from a shell: `python -m shoptrail list | run | warehouse`."""
+"""Run the library from a shell: `python -m shoptrail list | run | warehouse | report | leftovers`."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 from collections.abc import Sequence
 
 from shoptrail.catalog import QUERIES
-from shoptrail.plans.warehouse import build_warehouse
+from shoptrail.plans.report import report_on_warehouse
+from shoptrail.plans.warehouse import build_warehouse, load_and_report
 from shoptrail.session import build_session
 from shoptrail.sources.tables import Store
 
@@ -30,6 +32,13 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("input_dir", help="the folder that holds one subfolder of CSV files per feed")
     warehouse.add_argument("database")
     warehouse.add_argument("--location", metavar="FOLDER", help="where to create the database if it is absent")
+    warehouse.add_argument("--report", action="store_true", help="also store the answer to every question")
+
+    report = commands.add_parser("report", parents=[session], help="answer every question from a loaded warehouse")
+    report.add_argument("folder", help="the database's location")
+
+    leftovers = commands.add_parser("leftovers", parents=[session], help="list old copies that can be purged")
+    leftovers.add_argument("folder", help="a job's output folder")
     return parser
 
 
@@ -42,9 +51,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     spark = build_session(options.master)
+    if options.command == "leftovers":
+        for folder in Store(spark, options.folder).leftovers():
+            print(folder)
+        return
+
     if options.command == "warehouse":
-        result = build_warehouse(spark, options.input_dir, options.database, options.location)
+        job = load_and_report if options.report else build_warehouse
+        result = job(spark, options.input_dir, options.database, options.location)
+    elif options.command == "report":
+        result = report_on_warehouse(Store(spark, options.folder))
     elif "output_dir" in inspect.signature(QUERIES[options.query]).parameters:
+        if not options.output:
+            print("Without --output, the tables go to a scratch folder that may end with this run.", file=sys.stderr)
         result = QUERIES[options.query](spark, options.data_dir, options.output)
     else:
         result = QUERIES[options.query](spark, options.data_dir)

@@ -136,13 +136,17 @@ def last_click_attribution(shop: Clickstream, within_seconds: int = 7 * DAY) ->
     return label_with_period(purchases, "click_time", shop.campaigns, ["campaign_id"], whole_days=False)
 
 
+def slotted_ads(shop: Clickstream, window_seconds: int = CLICK_WINDOW_SECONDS) -> DataFrame:
+    """Impressions and clicks in time slots of one window. A click is also listed in the slot before."""
+    events = named_events(shop, AD_IMPRESSION, AD_CLICK).where(not_null("visit_id", "page_id", "event_time"))
+    slot, is_click = time_slot("event_time", window_seconds), is_named(AD_CLICK)
+    slots = F.explode(F.sequence(slot - is_click.cast("int"), slot))
+    return events.select("*", is_click.alias("is_click"), slots.alias(SLOT))
+
+
 def ad_events(shop: Clickstream, window_seconds: int = CLICK_WINDOW_SECONDS) -> DataFrame:
-    """Distinct impressions and clicks in time slots of one window. A click is also listed in the slot before."""
-    columns = ("visit_id", "page_id", "event_time")
-    events = named_events(shop, AD_IMPRESSION, AD_CLICK).where(not_null(*columns))
-    events = events.select(*columns, is_named(AD_CLICK).alias("is_click")).distinct()
-    slot = time_slot("event_time", window_seconds)
-    return events.withColumn(SLOT, F.explode(F.sequence(slot - F.col("is_click").cast("int"), slot)))
+    """The distinct `slotted_ads`, with only the columns that matching needs."""
+    return slotted_ads(shop, window_seconds).select(*AD_MATCH_KEY, "event_time", "is_click").distinct()
 
 
 def impression_clicks(ads: DataFrame, window_seconds: int = CLICK_WINDOW_SECONDS) -> DataFrame:

@@ -32,12 +32,12 @@ def _bought_products(shop: Clickstream) -> DataFrame:
     return added.join(purchasing_visits(shop), "visit_id")
 
 
-def purchase_events_by_product(counts: DataFrame, k: int = 3, purchase_type: int = PURCHASE_TYPE) -> DataFrame:
+def purchase_events_by_product(counted: Clickstream, k: int = 3, purchase_type: int = PURCHASE_TYPE) -> DataFrame:
     """The `k` products with most purchase events on their own pages, from `facts.event_counts`.
 
     Pages without a product form one group. It normally leads by far, as purchases name no product.
     """
-    purchases = counts.where(F.col("known_page") & (F.col("event_type") == purchase_type))
+    purchases = counted.events.where(F.col("event_type") == purchase_type).join(counted.pages, "page_id")
     products = purchases.groupBy("product_id").agg(F.sum("events_with_visit").alias("purchase_count"))
     return products.orderBy(F.desc("purchase_count"), F.asc_nulls_last("product_id")).limit(k)
 

@@ -70,16 +70,21 @@ def standardize_event_names(staged: DataFrame, event_types: DataFrame) -> DataFr
     return matched.select("raw_name", "standard_name", "event_type", "row_count")
 
 
-def clean_events(staged: DataFrame, event_types: DataFrame) -> Sifted:
+def clean_events(staged: DataFrame, event_types: DataFrame, *, known_types_only: bool = False) -> Sifted:
     """Turn an all-text import into distinct typed events with standard names and their number of `copies`.
 
-    Rows without a usable visit, name or time are left out; a missing cookie or page gets its default.
+    Rows without a usable visit, name or time are left out, and with `known_types_only` those whose
+    name the lookup lacks. A missing cookie or page gets its default.
     """
     typed = {name: convert(F.trim(name), kind) for name, kind in _STAGED_TYPES.items()}
-    reason = _first_missing({name: typed[name] for name in ("visit_id", "event_name", "event_time")})
-    checked = staged.withColumn("reason", reason)
-
-    usable = checked.where(F.col("reason").isNull()).withColumns(typed).fillna(DEFAULTS)
-    named = with_standard_name(usable, "event_name", event_types).withColumn("event_name", F.col("standard_name"))
-    events = named.groupBy("visit_id", "cookie_id", "page_id", "event_type", "event_name", "event_time")
-    return Sifted(events.agg(F.count("*").alias("copies")), checked.where(not_null("reason")))
+    required = {name: typed[name] for name in ("visit_id", "event_name", "event_time")}
+    if known_types_only:
+        required["event_type"] = F.col("event_type")
+    named = with_standard_name(staged.withColumn("given_name", typed["event_name"]), "given_name", event_types)
+    checked = named.withColumn("reason", _first_missing(required))
+
+    usable = checked.where(F.col("reason").isNull()).withColumns(typed | {"event_name": F.col("standard_name")})
+    filled = usable.fillna(DEFAULTS)
+    events = filled.groupBy("visit_id", "cookie_id", "page_id", "event_type", "event_name", "event_time")
+    left_out = checked.where(not_null("reason")).select(*staged.columns, "reason")
+    return Sifted(events.agg(F.count("*").alias("copies")), left_out)

@@ -36,16 +36,15 @@ def with_event_name(rows: DataFrame, shop: Clickstream) -> DataFrame:
     return rows.join(shop.event_types.select("event_type", "event_name"), "event_type", "left")
 
 
-def event_counts(shop: Clickstream) -> DataFrame:
-    """The log shrunk to one row per page and event type, which answers every question that needs no visit.
+def event_counts(shop: Clickstream) -> Clickstream:
+    """The shop with its log shrunk to one row per page and event type, for the questions that need no visit.
 
-    `events` counts all rows and `events_with_visit` those that have a visit. The columns of the type
-    and the page are null where these are unknown.
+    The column `events` counts all rows, and `events_with_visit` those that have a visit.
     """
     counts = shop.events.groupBy("page_id", "event_type").agg(
         F.count("*").alias("events"), F.count("visit_id").alias("events_with_visit")
     )
-    return with_event_name(counts, shop).join(shop.pages.withColumn("known_page", F.lit(True)), "page_id", "left")
+    return shop.replace(events=counts)
 
 
 def product_pages(shop: Clickstream) -> DataFrame:
@@ -106,20 +105,25 @@ def page_moves(shop: Clickstream, *, known_pages_only: bool) -> DataFrame:
     return with_neighbours(view_rows(shop, known_pages_only=known_pages_only), "visit_id", VIEW_ORDER, following)
 
 
-def visit_ends(shop: Clickstream, *, known_pages_only: bool) -> DataFrame:
-    """One row per visit that has a view: its `first_view` and `last_view` (time and page) and `purchased`."""
+def views_and_purchases(shop: Clickstream, *, known_pages_only: bool) -> DataFrame:
+    """`view_rows`, and in the same scan a row without page and time for each purchase of a visit."""
     events = named_events(shop, PAGE_VIEW, PURCHASE).where(not_null("visit_id"))
-    counts = is_named(PAGE_VIEW) & not_null(*VIEW_ORDER)
+    is_view = is_named(PAGE_VIEW) & not_null(*VIEW_ORDER)
     if known_pages_only:
         events = events.join(shop.pages.select("page_id", F.lit(True).alias("known")), "page_id", "left")
-        counts &= not_null("known")
-    view = F.when(counts, F.struct(*VIEW_ORDER))
-    visits = events.groupBy("visit_id").agg(
-        F.min(view).alias("first_view"),
-        F.max(view).alias("last_view"),
-        F.bool_or(is_named(PURCHASE)).alias("purchased"),
+        is_view &= not_null("known")
+    wanted = events.where(is_view | is_named(PURCHASE))
+    return wanted.select("visit_id", *(F.when(is_view, F.col(column)).alias(column) for column in VIEW_ORDER))
+
+
+def visit_ends(shop: Clickstream, *, known_pages_only: bool) -> DataFrame:
+    """One row per visit that has a view: its `first_view` and `last_view` (time and page) and `purchased`."""
+    view = F.when(not_null("page_id"), F.struct(*VIEW_ORDER))
+    visits = views_and_purchases(shop, known_pages_only=known_pages_only).groupBy("visit_id")
+    ends = visits.agg(
+        F.min(view).alias("first_view"), F.max(view).alias("last_view"), F.bool_or(view.isNull()).alias("purchased")
     )
-    return visits.where(not_null("first_view"))
+    return ends.where(not_null("first_view"))
 
 
 def page_sections(shop: Clickstream) -> DataFrame:

@@ -18,8 +18,8 @@ from shoptrail.analytics.facts import (
     page_moves,
     page_sections,
     view_rows,
+    views_and_purchases,
     visit_ends,
-    with_purchased,
 )
 from shoptrail.functions.events import sums
 from shoptrail.functions.ratios import percent
@@ -51,13 +51,16 @@ def event_sequences(shop: Clickstream, length: int = 3, k: int = 20) -> DataFram
 
 def navigation_paths(shop: Clickstream, depth: int = 4, k: int = 50) -> DataFrame:
     """The `k` most common ways to begin a visit, as the names of its first `depth` pages, and how many buy."""
-    light, heavy = split_heavy_keys(view_rows(shop, known_pages_only=True), ["visit_id"], "event_time")
+    light, heavy = split_heavy_keys(views_and_purchases(shop, known_pages_only=True), ["visit_id"], "event_time")
     # Spark applies the rank limit before the shuffle too. It lets all copies through, so heavy visits shed those first.
-    views = light if heavy is None else light.unionByName(heavy.select(*light.columns).distinct())
+    rows = light if heavy is None else light.unionByName(heavy.select(*light.columns).distinct())
     position = F.dense_rank().over(Window.partitionBy("visit_id").orderBy(*VIEW_ORDER))
-    opening = views.withColumn("position", position).where(F.col("position") <= depth)
-    steps = [F.max(F.when(F.col("position") == n, F.col("page_id"))).alias(f"page_{n}") for n in range(1, depth + 1)]
-    visits = with_purchased(opening.groupBy("visit_id").agg(*steps), shop)
+    opening = rows.withColumn("position", position).where(F.col("position") <= depth + 1)
+    # A visit's purchases share the first position, and move its views back by one.
+    purchased = F.bool_or(F.col("page_id").isNull())
+    at = {n: F.max(F.when(F.col("position") == n, F.col("page_id"))) for n in range(1, depth + 2)}
+    steps = [F.when(purchased, at[n + 1]).otherwise(at[n]).alias(f"page_{n}") for n in range(1, depth + 1)]
+    visits = opening.groupBy("visit_id").agg(purchased.alias("purchased"), *steps).where(not_null("page_1"))
 
     for n in range(1, depth + 1):
         names = shop.pages.select("page_id", "page_name").toDF(f"page_{n}", f"name_{n}")
@@ -71,10 +74,12 @@ def navigation_paths(shop: Clickstream, depth: int = 4, k: int = 50) -> DataFram
 
 def drop_off_points(shop: Clickstream) -> DataFrame:
     """Per known page: its views, and how many were the last view of a visit that never purchased."""
-    views = view_rows(shop, known_pages_only=True).distinct().groupBy("page_id").agg(F.count("*").alias("views"))
-    leavers = visit_ends(shop, known_pages_only=True).where(~F.col("purchased"))
-    exits = leavers.groupBy(F.col("last_view.page_id").alias("page_id")).agg(F.count("*").alias("drop_offs"))
-    pages = views.join(exits, "page_id", "left").fillna({"drop_offs": 0}).join(shop.pages, "page_id")
+    seen = views_and_purchases(shop, known_pages_only=True).groupBy("visit_id", "page_id")
+    seen = seen.agg(F.count_distinct("event_time").alias("views"), F.max("event_time").alias("event_time"))
+    # A purchase counts as later than any view, so a purchasing visit ends on no page.
+    from_end = F.row_number().over(Window.partitionBy("visit_id").orderBy(*map(F.desc_nulls_first, VIEW_ORDER)))
+    pages = seen.withColumn("is_last", from_end == 1).groupBy("page_id")
+    pages = pages.agg(*sums("views"), F.count_if("is_last").alias("drop_offs")).join(shop.pages, "page_id")
     return pages.select(
         "page_id", "page_name", "views", "drop_offs", percent("drop_offs", "views").alias("drop_off_pct")
     )

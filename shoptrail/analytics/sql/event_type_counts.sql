@@ -1,5 +1,4 @@
 SELECT event_type, event_name, count(*) AS counts
-FROM {{named_events}}
-WHERE event_name IS NOT NULL
+FROM site_events JOIN event_identifier USING (event_type)
 GROUP BY ALL
 ORDER BY event_type

@@ -1,6 +1,6 @@
 """How much traffic the shop has, when it comes and how much of it buys.
 
-Functions that take `counts` work on `facts.event_counts`, so one scan of the log serves them all.
+Functions that take `counted` work on `facts.event_counts`, so one scan of the log serves them all.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from shoptrail.functions.events import is_named, sum_if
 from shoptrail.functions.ratios import percent, percent_missing
 from shoptrail.model import ADD_TO_CART, CHECKOUT_PAGE, PAGE_VIEW, PURCHASE, Clickstream
 from shoptrail.operators.intervals import every_date
+from shoptrail.sources.folders import materialize
 
 
 def monthly_visits(shop: Clickstream, *, by_year: bool = False) -> DataFrame:
@@ -28,9 +29,9 @@ def monthly_visits(shop: Clickstream, *, by_year: bool = False) -> DataFrame:
     return visits.select(*months, name.alias("months"), "visits").orderBy(*months)
 
 
-def event_type_counts(counts: DataFrame) -> DataFrame:
+def event_type_counts(counted: Clickstream) -> DataFrame:
     """The number of events of each known type, in type order."""
-    types = counts.where(not_null("event_name")).groupBy("event_type", "event_name")
+    types = named_events(counted).groupBy("event_type", "event_name")
     return types.agg(F.sum("events").alias("counts")).orderBy("event_type")
 
 
@@ -42,13 +43,13 @@ def purchase_visit_pct(shop: Clickstream) -> DataFrame:
     return totals.withColumn("purchase_prcnt", percent("purchasing_visits", "visits"))
 
 
-def checkout_no_purchase(counts: DataFrame, checkout_page: int = CHECKOUT_PAGE) -> DataFrame:
+def checkout_no_purchase(counted: Clickstream, checkout_page: int = CHECKOUT_PAGE) -> DataFrame:
     """One row: events on the checkout page, purchases, and the percentage by which purchases fall short.
 
     It compares events rather than visits and can be negative; see `checkout_abandonment` for visits.
     """
     at_checkout = (F.col("page_id") == checkout_page) & (F.col("event_name") != PURCHASE)
-    totals = counts.agg(
+    totals = named_events(counted).agg(
         sum_if(at_checkout, "events").alias("total_checkout"),
         sum_if(is_named(PURCHASE), "events").alias("total_purchases"),
     )
@@ -68,20 +69,23 @@ def checkout_abandonment(shop: Clickstream, checkout_page: int = CHECKOUT_PAGE)
     return totals.withColumn("prcnt", percent("abandoned_visits", "checkout_visits"))
 
 
-def top_pages(counts: DataFrame, k: int = 3) -> DataFrame:
+def top_pages(counted: Clickstream, k: int = 3) -> DataFrame:
     """The `k` busiest page names in two rankings: by all events that have a visit, and by page views."""
-    pages = counts.where("known_page").groupBy("page_name")
-    pages = pages.agg(F.sum("events_with_visit").alias("events"), sum_if(is_named(PAGE_VIEW), "events").alias("views"))
-    entries = pages.unpivot("page_name", ["events", "views"], "ranking", "hits")
-    entries = entries.where((F.col("ranking") == "events") | (F.col("hits") > 0))
-    place = F.row_number().over(Window.partitionBy("ranking").orderBy(F.desc("hits"), "page_name"))
+    # A code that the lookup lists twice as a view counts twice as a view, but once as an event.
+    listings = counted.event_types.where(is_named(PAGE_VIEW)).groupBy("event_type").agg(F.count("*").alias("listings"))
+    counts = counted.events.join(counted.pages, "page_id").join(listings, "event_type", "left")
+    pages = counts.groupBy("page_name").agg(
+        F.sum("events_with_visit").alias("events"), F.sum(F.col("events") * F.col("listings")).alias("views")
+    )
+    entries = pages.unpivot("page_name", ["events", "views"], "ranking", "hits").where(not_null("hits"))
+    place = F.row_number().over(Window.partitionBy("ranking").orderBy(F.desc("hits"), F.asc_nulls_last("page_name")))
     return entries.select("ranking", place.alias("place"), "page_name", "hits").where(F.col("place") <= k)
 
 
-def category_activity(counts: DataFrame) -> DataFrame:
+def category_activity(counted: Clickstream) -> DataFrame:
     """Views and cart adds per category, on product and aisle pages alike."""
-    categories = counts.where(not_null("event_name", "product_category")).groupBy("product_category")
-    return categories.agg(
+    events = named_events(counted).join(counted.pages.where(not_null("product_category")), "page_id")
+    return events.groupBy("product_category").agg(
         sum_if(is_named(PAGE_VIEW), "events").alias("views"), sum_if(is_named(ADD_TO_CART), "events").alias("cart_adds")
     )
 
@@ -100,7 +104,7 @@ def traffic_anomalies(shop: Clickstream, *, weeks: int = 4, spike: float = 1.5,
 
     Dates without events count as 0 visits. The first weeks only serve as history.
     """
-    counted = daily_visits(shop.events)
+    counted = materialize(daily_visits(shop.events))
     days = every_date(counted, "activity_date").join(counted, "activity_date", "left").fillna({"visits": 0})
     same_weekday = Window.partitionBy(F.weekday("activity_date")).orderBy("activity_date").rowsBetween(-weeks, -1)
     days = days.withColumn("history", F.sort_array(F.collect_list("visits").over(same_weekday)))

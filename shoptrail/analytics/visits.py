@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics.facts import cookie_owners, named_events, not_null, with_event_name
 from shoptrail.functions.events import counts_named, is_named, sums
-from shoptrail.functions.times import HOUR, MINUTE, time_slot
+from shoptrail.functions.times import MINUTE
 from shoptrail.model import (
     AD_CLICK,
     AD_IMPRESSION,
@@ -24,7 +24,7 @@ from shoptrail.model import (
     schema_of,
 )
 from shoptrail.operators.intervals import label_with_period
-from shoptrail.operators.skew import distinct_by_key
+from shoptrail.operators.skew import SLICE, Slicing, distinct_by_key
 from shoptrail.operators.temporal import activity_spans, with_session_start
 from shoptrail.sources.folders import materialize
 
@@ -108,30 +108,45 @@ def campaign_visits(shop: Clickstream) -> DataFrame:
     return with_campaign(visit_counts(shop), shop.campaigns)
 
 
-def visit_parts(shop: Clickstream, *, views_only: bool = False, apart: Sequence[str] = ()) -> DataFrame:
-    """Counts and cart adds per user, visit, hour and the event columns in `apart`.
+def _with_adds(shop: Clickstream) -> DataFrame:
+    """The known events, with the product `added` and its `add_time` on those that go into the cart's text."""
+    is_add = is_named(ADD_TO_CART) & not_null("product_id", "page_name")
+    adds = {"added": F.when(is_add, F.col("page_name")), "add_time": F.when(is_add, F.col("event_time"))}
+    return _known_events(shop).withColumns(adds)
+
+
+def visit_parts(shop: Clickstream, *, views_only: bool = False) -> DataFrame:
+    """Counts per user and visit, with a row of its own for each product `added` at one `add_time`.
 
     Parts of different batches of events may simply be put together.
     """
-    add = F.when(is_named(ADD_TO_CART) & not_null("product_id", "page_name"), F.struct("event_time", "page_name"))
-    hours = _known_events(shop).groupBy("visit_id", "cookie_id", time_slot("event_time", HOUR).alias("hour"), *apart)
-    return _for_each_user_row(hours.agg(*_tally(views_only), F.collect_list(add).alias("adds")), shop)
+    parts = _with_adds(shop).groupBy("visit_id", "cookie_id", "add_time", "added").agg(*_tally(views_only))
+    return _for_each_user_row(parts, shop)
+
 
+def long_carts(rows: DataFrame) -> Slicing:
+    """Where to cut the visits that have too many adds to sort in one task, from rows with `added` and `add_time`."""
+    return Slicing(rows.where(not_null("added")), ["visit_id"], "add_time")
 
-def merge_visit_parts(parts: DataFrame, further_counts: Sequence[str] = ()) -> DataFrame:
+
+def merge_visit_parts(parts: DataFrame, slicing: Slicing, further_counts: Sequence[str] = ()) -> DataFrame:
     """One row per user and visit of `visit_parts`, with `cart_products`. Any `further_counts` are added up too.
 
-    The cart is sorted and spelled out hour by hour, so a very long visit is spread over many tasks
-    and only its finished text meets in one. Adds without a time come last.
+    An ordinary visit takes one aggregate. The cart of one of the `long_carts` is first spelled out slice
+    by slice, in many tasks, and only the finished pieces meet in one. Adds without a time come last.
     """
     totals = [*_merged_tallies(), *sums(*further_counts)]
-    adds = F.sort_array(F.flatten(F.collect_list("adds")))
-    hours = parts.groupBy(*VISIT_KEY, "hour").agg(*totals, adds.alias("adds"))
-    text = F.array_join("adds.page_name", _CART_SEPARATOR)
-    piece = F.when(F.size("adds") > 0, F.struct(F.col("hour").isNull().alias("untimed"), "hour", text.alias("text")))
-    visits = hours.groupBy(*VISIT_KEY).agg(*totals, F.sort_array(F.collect_list(piece)).alias("pieces"))
-    cart = F.when(F.size("pieces") > 0, F.array_join("pieces.text", _CART_SEPARATOR))
-    return visits.withColumn("cart_products", cart).drop("pieces")
+    piece = F.struct(F.col("add_time").isNull(), "add_time", "added", "text")
+    text = F.array_join(F.sort_array(F.collect_list(F.when(F.col("text") != "", piece)))["text"], "").alias("text")
+
+    spelled = F.repeat(F.concat(F.lit(_CART_SEPARATOR), "added"), F.col("cart_adds").cast("int"))
+    pieces, heavy = slicing.split(parts.withColumn("text", spelled))
+    if heavy is not None:
+        slices = heavy.groupBy(*VISIT_KEY, SLICE, F.col("add_time").isNull().alias("untimed"))
+        slices = slices.agg(*totals, F.min("add_time").alias("add_time"), text)
+        pieces = pieces.unionByName(slices, allowMissingColumns=True)
+    cart = F.when(F.col("text") != "", F.substr("text", F.lit(len(_CART_SEPARATOR) + 1)))
+    return pieces.groupBy(*VISIT_KEY).agg(*totals, text).withColumn("cart_products", cart).drop("text")
 
 
 def visit_summary(shop: Clickstream, *, views_only: bool = False, whole_days: bool = False) -> DataFrame:
@@ -141,7 +156,7 @@ def visit_summary(shop: Clickstream, *, views_only: bool = False, whole_days: bo
     unless `views_only` is set. A campaign's opening instant and last day lie outside it unless
     `whole_days` is set.
     """
-    visits = merge_visit_parts(visit_parts(shop, views_only=views_only))
+    visits = merge_visit_parts(visit_parts(shop, views_only=views_only), long_carts(_with_adds(shop)))
     return with_campaign(visits, shop.campaigns, whole_days=whole_days).select(*VISIT_SUMMARY_SCHEMA.names)
 
 

@@ -1,77 +1,47 @@
-"""Keep results current batch by batch, however late an event arrives."""
+"""Keep the visit table current batch by batch, however late an event arrives."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import datetime, timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.analytics import visits
-from shoptrail.functions.times import instant, micros_between
 from shoptrail.model import INTEGER, Clickstream, schema_of
-from shoptrail.operators.relational import filter_by_keys
-from shoptrail.sources.folders import materialize
-from shoptrail.sources.tables import BATCH, BatchLog, Store
+from shoptrail.sources.tables import Store
+from shoptrail.streaming.jobs import KeyedJob
+from shoptrail.streaming.state import MAX_STEPS, KeyedBatch
 
 VISIT_TABLE_SCHEMA = StructType([*visits.VISIT_SUMMARY_SCHEMA, *schema_of(batches=INTEGER)])
 
 
-def touched_history(state: BatchLog, batch_id: int, key: Sequence[str], slot: str | None = None) -> DataFrame:
-    """From a log of partial aggregates: a batch's own parts, and all earlier parts of the keys that it touches.
+class IncrementalVisits(KeyedJob):
+    """The visit table, kept current from event files. `batches` counts the quarters of arrival behind each row.
 
-    The state is a table rather than memory, so it needs no watermark and no event is ever too late.
-    If the key holds the number of a time slot, name it as `slot`: Parquet's statistics then skip the
-    state from before the batch's oldest slot. (Spark doesn't do that for timestamps without a zone.)
+    Progress is the set of files consumed, so a new file counts whatever its `received_at`. Its events
+    are merged in by quarter of arrival, oldest first, and each quarter recomputes only its own visits.
     """
-    touched = state.read_batch(batch_id)
-    if state.batches()[0] == batch_id:
-        return touched
-    earlier = state.read().where(F.col(BATCH) < batch_id)
-    if slot:
-        earlier = earlier.where(F.col(slot) >= F.lit(touched.agg(F.min(slot)).first()[0]))
-    return touched.unionByName(materialize(filter_by_keys(earlier, touched, key)))
-
 
-class IncrementalVisits:
-    """The visit table, kept current from a log that only grows. `batches` counts the quarters behind each row.
-
-    A batch is numbered by its last `received_at`, so the stored batches record how far the log has
-    been read. A quarter that was still open is continued by the next run. Events that were read
-    already are skipped, so a run needs to be given only the log's recent files.
-    """
+    name = "visit_summary_incremental"
+    key = ("visit_id",)
 
-    def __init__(self, shop: Clickstream, store: Store):
+    def __init__(self, store: Store, shop: Clickstream):
+        super().__init__(store)
         self._shop = shop
-        self._parts = store.log("visit_parts")
-        self.table = store.keyed("visit_summary_incremental", VISIT_TABLE_SCHEMA, visits.VISIT_KEY)
-
-    def _new_batches(self) -> list[tuple[int, DataFrame]]:
-        """The visit parts of the events not yet read, one batch per quarter of arrival, from one scan of the log."""
-        events = self._shop.events.withColumn("quarter", F.trunc("received_at", "quarter"))
-        if stored := self._parts.batches():
-            events = events.where(F.col("received_at") > instant(datetime.min + timedelta(microseconds=stored[-1])))
-        last_arrival = micros_between(instant(datetime.min), F.max("received_at"))
-        quarters = sorted(events.groupBy("quarter").agg(last_arrival).collect())
-        parts = materialize(visits.visit_parts(self._shop.replace(events=events), apart=["quarter"]))
-        return [(batch_id, parts.where(F.col("quarter") == quarter)) for quarter, batch_id in quarters]
-
-    def _merge(self, batch_id: int) -> None:
-        history = touched_history(self._parts, batch_id, visits.VISIT_KEY)
-        quarters = history.select(*visits.VISIT_KEY, "quarter").distinct().withColumn("batches", F.lit(1))
-        merged = visits.merge_visit_parts(history.unionByName(quarters, allowMissingColumns=True), ["batches"])
-        self.table.upsert(batch_id, visits.with_campaign(merged, self._shop.campaigns))
-
-    def catch_up(self) -> DataFrame:
-        """Finish any batch that a stop interrupted, merge in the new ones oldest first, and return the table.
-
-        A batch recomputes only the visits that it touches.
-        """
-        for batch_id in sorted({*self._parts.batches()} - {*self.table.batches()}):
-            self._merge(batch_id)
-        for batch_id, parts in self._new_batches():
-            self._parts.append(batch_id, parts)
-            self._merge(batch_id)
+        self._parts = self.store.log("visit_parts")
+        self.table = self.store.keyed("visit", VISIT_TABLE_SCHEMA, visits.VISIT_KEY)
+
+    def _step(self) -> Column:
+        return F.coalesce(4 * F.year("received_at") + F.quarter("received_at"), F.lit(0))
+
+    def apply(self, batch: KeyedBatch) -> None:
+        new = visits.visit_parts(self._shop.replace(events=batch.events))
+        new = new.withColumn("quarter", F.lit(batch.number % MAX_STEPS))
+        parts = batch.store_state(self._parts, new.unionByName(batch.earlier_state(self._parts, new)))
+        quarters = parts.select(*visits.VISIT_KEY, "quarter").distinct().withColumn("batches", F.lit(1))
+        counted = parts.unionByName(quarters, allowMissingColumns=True)
+        merged = visits.merge_visit_parts(counted, visits.long_carts(parts), ["batches"])
+        self.table.upsert(batch.number, visits.with_campaign(merged, self._shop.campaigns))
+
+    def result(self) -> DataFrame:
         return self.table.read()

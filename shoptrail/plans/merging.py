@@ -16,15 +16,27 @@ from shoptrail.sources.tables import Store
 _USER_KEY = ["user_id", "cookie_id"]
 
 
-def _last_changes(lines: DataFrame, feed: str, key: Sequence[str], store: Store) -> DataFrame:
-    """Per key, the other fields of its last line as the struct `change`. Bad and keyless lines are quarantined."""
-    checked = check_lines(lines, feed, key)
+def _last_changes(
+    lines: DataFrame, feed: str, key: Sequence[str], store: Store, whole_lines_only: bool = False
+) -> DataFrame:
+    """Per key, the other fields of its last line as the struct `change`.
+
+    Bad and keyless lines are quarantined, and with `whole_lines_only` those with any null too.
+    """
+    checked = check_lines(lines, feed, FEED_SCHEMAS[feed].names if whole_lines_only else key)
     store_rejected(checked, store)
     fields = F.struct(*(name for name in FEED_SCHEMAS[feed].names if name not in key))
     changes = checked.accepted("file_name", "line_no")
     return changes.groupBy(*key).agg(F.max_by(fields, F.struct("file_name", "line_no")).alias("change"))
 
 
+def append_delivered_events(log: EventLog, lines: DataFrame, store: Store, delivery: str) -> None:
+    """Append the delivered events that the log lacks, and quarantine the lines that don't load."""
+    checked = check_lines(lines, "events")
+    store_rejected(checked, store)
+    log.append_new(checked.accepted(), delivery)
+
+
 def append_event_delivery(events: DataFrame, lines: DataFrame, store: Store, delivery: str) -> DataFrame:
     """Append a delivery's new events to the stored log, which starts as `events` if it is absent.
 
@@ -32,28 +44,20 @@ def append_event_delivery(events: DataFrame, lines: DataFrame, store: Store, del
     """
     log = EventLog(store)
     log.start_from(events)
-    checked = check_lines(lines, "events")
-    store_rejected(checked, store)
-    log.append_new(checked.accepted(), delivery)
+    append_delivered_events(log, lines, store, delivery)
 
     delivered = F.col("delivery").eqNullSafe(delivery)
     counts = {"rows_before": F.count_if(~delivered), "rows_appended": F.count_if(delivered), "rows_after": F.count("*")}
     return log.read().groupBy("event_date").agg(*(count.alias(name) for name, count in counts.items()))
 
 
-def upsert_user_cookies(users: DataFrame, lines: DataFrame, store: Store) -> DataFrame:
-    """Add a delivery's new user and cookie pairs to the stored table, and correct its start dates.
+def user_pairs(users: DataFrame) -> DataFrame:
+    """Each complete pair of user and cookie once, with its earliest date."""
+    return users.where(not_null(*_USER_KEY)).groupBy(*_USER_KEY).agg(F.min("start_date").alias("start_date"))
 
-    An absent table starts as the pairs of `users` with their earliest dates. A pair's last line wins,
-    but a null never erases a date. Each stored row carries the `outcome` of the latest merge.
-    """
-    table = store.table("user_cookies")
-    if table.exists():
-        stored = table.read()
-    else:
-        pairs = users.where(not_null(*_USER_KEY)).groupBy(*_USER_KEY)
-        stored = table.replace(pairs.agg(F.min("start_date").alias("start_date")))
 
+def merged_users(stored: DataFrame, lines: DataFrame, store: Store) -> DataFrame:
+    """The stored pairs and a delivery's, each with its `outcome`. The last line wins, but a null erases no date."""
     before = stored.select(*_USER_KEY, F.struct("start_date").alias("stored"))
     both = before.join(_last_changes(lines, "users", _USER_KEY, store), _USER_KEY, "full")
     start_date = F.coalesce("change.start_date", "stored.start_date")
@@ -62,28 +66,39 @@ def upsert_user_cookies(users: DataFrame, lines: DataFrame, store: Store) -> Dat
         .when(start_date.eqNullSafe(F.col("stored.start_date")), "unchanged")
         .otherwise("updated")
     )
-    return table.replace(both.select(*_USER_KEY, start_date.alias("start_date"), outcome.alias("outcome")))
+    return both.select(*_USER_KEY, start_date.alias("start_date"), outcome.alias("outcome"))
 
 
-def merge_page_hierarchy(pages: DataFrame, lines: DataFrame, store: Store) -> DataFrame:
-    """Merge a new edition of the page list into the stored one, which starts as `pages` if it is absent.
+def merged_lookup(
+    feed: str, key: list[str], stored: DataFrame, lines: DataFrame, store: Store, *, whole_lines_only: bool = False
+) -> DataFrame:
+    """A stored lookup and its new edition, each row with its `outcome`.
 
-    A page's last line wins, nulls included. Pages that the edition lacks stay, as old events name
-    them. Each stored row carries the `outcome` of the latest merge.
+    A key's last line wins, nulls included. Rows that the edition lacks stay, as old events name them.
     """
-    table = store.table("page_hierarchy")
-    stored = table.read() if table.exists() else table.replace(pages)
-
-    before = stored.select("page_id", F.struct(*FEED_SCHEMAS["pages"].names[1:]).alias("stored"))
-    both = before.join(_last_changes(lines, "pages", ["page_id"], store), "page_id", "full")
+    fields = [name for name in FEED_SCHEMAS[feed].names if name not in key]
+    before = stored.select(*key, F.struct(*fields).alias("stored"))
+    both = before.join(_last_changes(lines, feed, key, store, whole_lines_only), key, "full")
     outcome = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("change").isNull(), "retired")
         .when(F.col("change") == F.col("stored"), "unchanged")
         .otherwise("updated")
     )
-    merged = both.select("page_id", F.coalesce("change", "stored").alias("page"), outcome.alias("outcome"))
-    return table.replace(merged.select("page_id", "page.*", "outcome"))
+    merged = both.select(*key, F.coalesce("change", "stored").alias("row"), outcome.alias("outcome"))
+    return merged.select(*key, "row.*", "outcome")
+
+
+def upsert_user_cookies(users: DataFrame, lines: DataFrame, store: Store) -> DataFrame:
+    """Replace the stored pairs, which start as those of `users` if they are absent, with the `merged_users`."""
+    table = store.table("user_cookies")
+    return table.replace(merged_users(table.read_or_start(user_pairs(users)), lines, store))
+
+
+def merge_page_hierarchy(pages: DataFrame, lines: DataFrame, store: Store) -> DataFrame:
+    """Replace the stored page list, which starts as `pages` if it is absent, with the `merged_lookup`."""
+    table = store.table("page_hierarchy")
+    return table.replace(merged_lookup("pages", ["page_id"], table.read_or_start(pages), lines, store))
 
 
 def with_logged_events(pages: DataFrame, events: DataFrame) -> DataFrame:

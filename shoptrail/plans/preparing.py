@@ -15,7 +15,8 @@ from shoptrail.session import run_together
 from shoptrail.sources.tables import Store
 
 
-def _store_sifted(sifted: cleaning.Sifted, store: Store, name: str) -> cleaning.Sifted:
+def store_sifted(sifted: cleaning.Sifted, store: Store, name: str) -> cleaning.Sifted:
+    """Replace a table and `<name>_quarantine`, and return both as read back."""
     tables = (store.table(name), store.table(f"{name}_quarantine"))
     writes = (partial(table.replace, rows) for table, rows in zip(tables, sifted))
     return cleaning.Sifted(*run_together(store.spark, writes))
@@ -26,7 +27,7 @@ def store_clean_events(staged: DataFrame, event_types: DataFrame, store: Store)
 
     Raises `RowsUnaccountedFor` unless the stored rows, their repeats and the quarantine add up to the import.
     """
-    clean, quarantine = _store_sifted(cleaning.clean_events(staged, event_types), store, "clean_events")
+    clean, quarantine = store_sifted(cleaning.clean_events(staged, event_types), store, "clean_events")
     entries = ((staged, F.lit(1)), (clean, -F.col("copies")), (quarantine, F.lit(-1)))
     balance = union_all(table.select(count.alias("rows")) for table, count in entries).agg(*sums("rows")).first().rows
     if balance:
@@ -36,7 +37,7 @@ def store_clean_events(staged: DataFrame, event_types: DataFrame, store: Store)
 
 def store_complete_events(events: DataFrame, store: Store) -> DataFrame:
     """Replace `complete_events` with the events that have all required values; quarantine the others."""
-    return _store_sifted(cleaning.handle_missing_values(events), store, "complete_events").kept
+    return store_sifted(cleaning.handle_missing_values(events), store, "complete_events").kept
 
 
 def store_typed_import(staged: DataFrame, store: Store) -> DataFrame:

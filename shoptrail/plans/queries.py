@@ -5,19 +5,28 @@ Tables go to `output_dir`, or to a new folder under `spark.checkpoint.dir` if no
 
 from __future__ import annotations
 
+from datetime import date
 from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.analytics import funnel, quality
+from shoptrail.functions.times import midnight
 from shoptrail.model import CORE_TABLES
-from shoptrail.plans import derived, loading, merging, preparing
+from shoptrail.plans import derived, erasure, loading, merging, preparing
 from shoptrail.plans.incremental import IncrementalVisits
+from shoptrail.plans.refresh import refresh_from_delivery
 from shoptrail.plans.report import build_report
-from shoptrail.plans.warehouse import build_warehouse
+from shoptrail.plans.study import run_study
+from shoptrail.plans.warehouse import build_warehouse, load_and_report
 from shoptrail.sources.csv_files import unpack_delivery
-from shoptrail.sources.inputs import open_clickstream
+from shoptrail.sources.inputs import find_table, open_clickstream
 from shoptrail.sources.tables import Store
+from shoptrail.streaming.arrivals import event_stream, land_events
+
+FIRST_EDITION_END = date(2025, 1, 1)
+ERASURE_CUTOFF = date(2024, 2, 1)
 
 
 def _load(spark: SparkSession, data_dir: str, output_dir: str | None, feed: str) -> DataFrame:
@@ -25,14 +34,35 @@ def _load(spark: SparkSession, data_dir: str, output_dir: str | None, feed: str)
     return loading.load_feed(input_dir, feed, Store(spark, output_dir), by_date=feed == "events")
 
 
+def _warehouse_places(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[str, str, str]:
+    """The delivery as a folder of CSV files, and the name and location of its database."""
+    location = Store(spark, output_dir).folder
+    input_dir = unpack_delivery(loading.delivered_lines(open_clickstream(spark, data_dir)), CORE_TABLES)
+    return input_dir, f"shop_{uuid5(NAMESPACE_URL, location).hex}", location
+
+
 # End to end
 
 
 def warehouse_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the five CSV feeds into a database and build the four derived tables."""
-    location = Store(spark, output_dir).folder
-    input_dir = unpack_delivery(loading.delivered_lines(open_clickstream(spark, data_dir)), CORE_TABLES)
-    return build_warehouse(spark, input_dir, f"shop_{uuid5(NAMESPACE_URL, location).hex}", location)
+    return build_warehouse(spark, *_warehouse_places(spark, data_dir, output_dir))
+
+
+def warehouse_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the five CSV feeds into a database, and answer every question from its stored tables."""
+    return load_and_report(spark, *_warehouse_places(spark, data_dir, output_dir))
+
+
+def delivery_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the whole delivery to the five stored tables, refresh the report, and show which visits changed."""
+    shop = open_clickstream(spark, data_dir)
+    return refresh_from_delivery(shop, loading.delivered_lines(shop), Store(spark, output_dir), data_dir)
+
+
+def engagement_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the log and the import into one clean table, and store its segment, campaign and journey analyses."""
+    return run_study(open_clickstream(spark, data_dir), Store(spark, output_dir))
 
 
 def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,7 +98,15 @@ def visit_summary(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def visit_summary_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the visit table current quarter by quarter, correcting visits that get late events."""
-    return IncrementalVisits(open_clickstream(spark, data_dir), Store(spark, output_dir)).catch_up()
+    job = IncrementalVisits(Store(spark, output_dir), open_clickstream(spark, data_dir))
+    return job.catch_up(event_stream(spark, land_events(find_table(spark, data_dir, "events"), job.store).path))
+
+
+def republish_derived_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the four derived tables from what arrived before 2025, and then again in place from all events."""
+    shop = open_clickstream(spark, data_dir)
+    earlier = shop.replace(events=shop.events.where(F.col("received_at") < midnight(FIRST_EDITION_END)))
+    return derived.publish_editions([earlier, shop], Store(spark, output_dir))
 
 
 # Deliveries
@@ -150,6 +188,11 @@ def handle_missing_values(spark: SparkSession, data_dir: str, output_dir: str |
     return preparing.store_complete_events(open_clickstream(spark, data_dir).events, Store(spark, output_dir))
 
 
+def erase_inactive_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Erase the users inactive since February 2024 from the stored tables, with a receipt for each."""
+    return erasure.erase_inactive_users(open_clickstream(spark, data_dir), Store(spark, output_dir), ERASURE_CUTOFF)
+
+
 def sample_whole_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a repeatable tenth of the visits, each with all its events."""
     return preparing.store_visit_sample(open_clickstream(spark, data_dir).events, Store(spark, output_dir))

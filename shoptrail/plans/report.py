@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from shoptrail.analytics import campaigns, carts, facts, funnel, traffic, users
 from shoptrail.model import Clickstream
@@ -13,13 +14,14 @@ from shoptrail.operators.relational import stack
 from shoptrail.plans.derived import CATEGORY_SUMMARY, PRODUCT_SUMMARY, VISIT_SUMMARY, store_summaries
 from shoptrail.session import run_together
 from shoptrail.sources.folders import materialize
+from shoptrail.sources.inputs import open_clickstream
 from shoptrail.sources.tables import Store
 
 SINGLE_ROW_ANSWERS = ("users_and_cookies", "purchase_visit_pct", "checkout_no_purchase", "purchase_ad_mix")
 
 
 def _answers(shop: Clickstream, summaries: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    counts = materialize(facts.event_counts(shop))
+    counts = shop.replace(events=materialize(facts.event_counts(shop).events))
     levels = funnel.both_levels(summaries[PRODUCT_SUMMARY], summaries[CATEGORY_SUMMARY])
     visits = summaries[VISIT_SUMMARY]
     return {
@@ -40,12 +42,34 @@ def _answers(shop: Clickstream, summaries: dict[str, DataFrame]) -> dict[str, Da
     }
 
 
-def _figures(name: str, result: DataFrame) -> DataFrame:
-    figures = {"row_count": F.count("*")}
-    if name in SINGLE_ROW_ANSWERS:
-        figures |= {column: F.max(column) for column in result.columns}
-    row = result.agg(*(figure.cast("double").alias(measure) for measure, figure in figures.items()))
-    return row.unpivot([], list(figures), "measure", "figure")
+def figures(result: DataFrame, **aggregates: Column) -> DataFrame:
+    """One row of `measure` and `figure` per named aggregate."""
+    row = result.agg(*(figure.cast("double").alias(measure) for measure, figure in aggregates.items()))
+    return row.unpivot([], list(aggregates), "measure", "figure")
+
+
+def control_totals(result: DataFrame) -> DataFrame:
+    """The `figures` by which to check a stored result: its rows, and the sum of each number that is no id or code."""
+    numbers = [field.name for field in result.schema if isinstance(field.dataType, NumericType)]
+    return figures(result, row_count=F.count("*"), **{n: F.sum(n) for n in numbers if not n.endswith(("_id", "_type"))})
+
+
+def _key_figures(name: str, result: DataFrame) -> DataFrame:
+    return control_totals(result if name in SINGLE_ROW_ANSWERS else result.select())
+
+
+def store_answers(shop: Clickstream, summaries: dict[str, DataFrame], store: Store) -> dict[str, DataFrame]:
+    """Replace each of the fourteen answers as a table of its own, and return them as read back."""
+    answers = _answers(shop, summaries)
+    stored = run_together(store.spark, (partial(store.table(name).replace, rows) for name, rows in answers.items()))
+    return dict(zip(answers, stored))
+
+
+def report_on_warehouse(warehouse: Store) -> DataFrame:
+    """Store all answers beside a warehouse's tables, from those alone, and return every result's control totals."""
+    summaries = {name: warehouse.table(name).read() for name in (PRODUCT_SUMMARY, CATEGORY_SUMMARY, VISIT_SUMMARY)}
+    results = summaries | store_answers(open_clickstream(warehouse.spark, warehouse.folder), summaries, warehouse)
+    return stack("result_name", {name: control_totals(result) for name, result in results.items()})
 
 
 def build_report(shop: Clickstream, store: Store) -> DataFrame:
@@ -57,7 +81,5 @@ def build_report(shop: Clickstream, store: Store) -> DataFrame:
     """
     shop = shop.validated()
     summaries = store_summaries(shop, store)
-    answers = _answers(shop, summaries)
-    stored = run_together(store.spark, (partial(store.table(name).replace, rows) for name, rows in answers.items()))
-    results = summaries | dict(zip(answers, stored))
-    return stack("result_name", {name: _figures(name, result) for name, result in results.items()})
+    results = summaries | store_answers(shop, summaries, store)
+    return stack("result_name", {name: _key_figures(name, result) for name, result in results.items()})

@@ -13,5 +13,6 @@ WITH visits AS (
 SELECT * EXCLUDE (cart_products), (
     SELECT first(campaign_name ORDER BY campaign_id, campaign_name) FROM campaign_identifier
     WHERE visit_start_time > start_date AND visit_start_time < end_date
+      AND campaign_id IS NOT NULL AND campaign_name IS NOT NULL
 ) AS campaign, cart_products
 FROM visits

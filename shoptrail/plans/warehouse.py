@@ -6,21 +6,19 @@ from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoptrail.functions.events import sums
-from shoptrail.model import CORE_TABLES, INTEGER, Clickstream
+from shoptrail.model import CORE_TABLES, Clickstream
 from shoptrail.operators.relational import stack
-from shoptrail.plans.derived import WIDE_EVENTS, store_summaries, store_wide_events
+from shoptrail.plans.derived import WIDE_EVENTS, control_figures, store_summaries, store_wide_events
 from shoptrail.plans.loading import load_feed
+from shoptrail.plans.report import report_on_warehouse
 from shoptrail.session import run_together
 from shoptrail.sources.folders import absolute
 from shoptrail.sources.tables import Store
 
-_CONTROL_TOTALS = ("page_views", "cart_adds")
 
-
-def _open_database(spark: SparkSession, database: str, location: str | None) -> Store:
+def open_database(spark: SparkSession, database: str, location: str | None = None) -> Store:
+    """The folder of a database, which is created, at `location` if one is given, if it is absent."""
     if location:
         # The catalog would put a relative location under Spark's own warehouse folder.
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, absolute(spark, location)])
@@ -29,26 +27,28 @@ def _open_database(spark: SparkSession, database: str, location: str | None) ->
     return Store(spark, unquote(spark.catalog.getDatabase(database).locationUri))
 
 
-def _control_figures(table: DataFrame) -> DataFrame:
-    totals = [sums(c)[0] if c in table.columns else F.lit(None).cast(INTEGER).alias(c) for c in _CONTROL_TOTALS]
-    return table.agg(F.count("*").alias("row_count"), *totals)
-
-
 def build_warehouse(spark: SparkSession, input_dir: str, database: str, location: str | None = None) -> DataFrame:
     """Load the five feeds under `input_dir` into a database, and build the four derived tables from them.
 
-    The database is created if it is absent, at `location` if one is given. The catalog is pointed at
-    the new tables only when all nine are written, so a stop leaves none half-written and a rerun
-    replaces them. Quarantines and file reports lie beside them. Returns each table's row count, and
-    the summaries' total views and adds, as read from the database.
+    The database is created if it is absent, at `location` if one is given. The new tables move into
+    place only when all nine are written, so a stop leaves none half-written and a rerun replaces them.
+    Quarantines and file reports lie beside them, and every analysis can open the database's folder as
+    its input. Returns each table's row count, and the summaries' total views and adds.
     """
-    store = _open_database(spark, database, location)
-    typed = dict(zip(CORE_TABLES, run_together(spark, (partial(load_feed, input_dir, f, store) for f in CORE_TABLES))))
+    store = open_database(spark, database, location)
+    with store.together() as staging:
+        loads = (partial(load_feed, input_dir, feed, staging) for feed in CORE_TABLES)
+        typed = dict(zip(CORE_TABLES, run_together(spark, loads)))
+        builds = (partial(step, Clickstream.of(**typed), staging) for step in (store_wide_events, store_summaries))
+        wide, summaries = run_together(spark, builds)
 
-    shop = Clickstream.of(**typed)
-    wide, summaries = run_together(spark, (partial(step, shop, store) for step in (store_wide_events, store_summaries)))
     tables = {**typed, WIDE_EVENTS: wide, **summaries}
-
     for name, rows in tables.items():
         store.table(name, rows.schema).publish(f"{database}.{name}")
-    return stack("table_name", {name: _control_figures(spark.table(f"{database}.{name}")) for name in tables})
+    return stack("table_name", {name: control_figures(spark.table(f"{database}.{name}")) for name in tables})
+
+
+def load_and_report(spark: SparkSession, input_dir: str, database: str, location: str | None = None) -> DataFrame:
+    """From a folder of CSV files to the stored answers: `build_warehouse`, and then `report_on_warehouse`."""
+    build_warehouse(spark, input_dir, database, location)
+    return report_on_warehouse(open_database(spark, database))

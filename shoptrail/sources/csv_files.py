@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shoptrail.session import run_together
 from shoptrail.sources.csv_lines import CheckedLines, parse_lines
-from shoptrail.sources.folders import materialize, new_scratch
+from shoptrail.sources.folders import exists, materialize, new_scratch
 
 LINES_PER_PIECE = 500_000
-# The end of the path of a piece written by `unpack_feed`.
-_PIECE_PATH = "/file=([^/]+)/lines_before=([0-9]+)/[^/]+$"
+# The path of a piece written by `unpack_feed`: the feed's folder, and the piece's name.
+_PIECE_PATH = "^(.*)/pieces/piece=([^/]+)/[^/]+$"
+# Beside the pieces, and hidden from readers of text: which part of which file each one is.
+_PIECE_TABLE = "_index/pieces"
+_PIECE_SCHEMA = "piece string, file_name string, lines_before long"
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -24,54 +28,63 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     return text.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF("path", "block", "line_text")
 
 
-def _file_name(path: Column) -> Column:
-    # A piece's name was encoded by `unpack_feed`, again as a folder name, and once more as a URI.
-    piece_of = F.url_decode(F.url_decode(F.url_decode(F.regexp_extract(path, _PIECE_PATH, 1))))
-    own_name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    return F.when(path.rlike(_PIECE_PATH), piece_of).otherwise(own_name)
+def _with_places(parsed: DataFrame, unpacked_folders: Sequence[str]) -> DataFrame:
+    """Add `file_name` and `line_no`, which is a line's position in its block plus the lines of the blocks before."""
+    pieces = parsed.sparkSession.read.schema(_PIECE_SCHEMA).parquet(*(f"{f}/{_PIECE_TABLE}" for f in unpacked_folders))
+    blocks = parsed.groupBy("path", "block").agg(F.min("position").alias("first"), F.count("*").alias("lines"))
+    earlier_lines = F.sum("lines").over(Window.partitionBy("path").orderBy("block")) - F.col("lines")
+    blocks = blocks.withColumns(
+        {"shift": earlier_lines - F.col("first") + 1, "piece": F.regexp_extract("path", _PIECE_PATH, 2)}
+    )
+    own_name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+    blocks = blocks.join(pieces, "piece", "left").withColumn("file_name", F.coalesce("file_name", own_name))
+    in_file = F.col("position") + F.col("shift")
+    line_no = F.when(in_file == 1, in_file).otherwise(in_file + F.coalesce("lines_before", F.lit(0)))
+    return parsed.join(blocks, ["path", "block"]).withColumn("line_no", line_no)
 
 
-def check_file_lines(lines: DataFrame, feed: str) -> CheckedLines:
-    """Check `read_lines` against a feed's declared schema, and number them within their files.
+def check_file_lines(lines: DataFrame, feed: str, unpacked_folders: Sequence[str] | None = None) -> CheckedLines:
+    """Check `read_lines` against a feed's declared schema.
 
-    Blocks of a large file are parsed in parallel. A line's number is its position in its block plus
-    the lines of the blocks before, so no file is ever sorted or gathered.
+    Blocks of a large file are parsed in parallel, and no file is ever sorted or gathered. Lines get
+    their numbers only where a result shows them. `unpacked_folders` are those of `unpack_feed` that
+    the lines come from; by default the paths tell.
     """
     parsed = materialize(parse_lines(lines.withColumn("position", F.monotonically_increasing_id()), feed))
-    blocks = parsed.groupBy("path", "block").agg(F.min("position").alias("first"), F.count("*").alias("lines"))
-    earlier_lines = F.sum("lines").over(Window.partitionBy("path").orderBy("block")) - F.col("lines")
-    blocks = blocks.select(
-        "path",
-        "block",
-        _file_name(F.col("path")).alias("file_name"),
-        (earlier_lines - F.col("first") + 1).alias("shift"),
-        F.coalesce(F.regexp_extract("path", _PIECE_PATH, 2).try_cast("long"), F.lit(0)).alias("lines_before"),
-    )
-    in_file = F.col("position") + F.col("shift")
-    line_no = F.when(in_file == 1, in_file).otherwise(in_file + F.col("lines_before"))
-    return CheckedLines(feed, parsed.join(materialize(blocks), ["path", "block"]).withColumn("line_no", line_no))
+    if unpacked_folders is None:
+        found = parsed.select("path").distinct().select(F.regexp_extract("path", _PIECE_PATH, 1)).distinct()
+        unpacked_folders = [unquote(row[0]) for row in found.collect() if row[0]]
+    headers = parsed.where(F.col("block") == 0).groupBy("path").agg(F.min("position").alias("position"))
+    data_lines = parsed.join(headers.select("position"), "position", "left_anti")
+    return CheckedLines(feed, _with_places(parsed, unpacked_folders), data_lines)
 
 
 def check_files(spark: SparkSession, input_dir: str, feed: str) -> CheckedLines:
     """Read and check the CSV files of one feed of an input folder."""
-    return check_file_lines(read_lines(spark.read, f"{input_dir}/{feed}"), feed)
+    folder = f"{input_dir}/{feed}"
+    unpacked_folders = [folder] if exists(spark, f"{folder}/{_PIECE_TABLE}") else []
+    return check_file_lines(read_lines(spark.read, folder), feed, unpacked_folders)
 
 
 def unpack_feed(lines: DataFrame, feed: str, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write one feed of a table of delivered lines to a new folder, as the CSV files that it stands for.
 
     A long file becomes several pieces, each under a copy of the header, so that no task writes a
-    whole large file. The folders' names record the file and the piece's place in it.
+    whole large file. Pieces are named by a hash, as a file's own name may be too long for a folder's.
     """
-    own = lines.where(F.col("feed") == feed)
-    piece = F.floor(F.greatest(F.col("line_no") - 2, F.lit(0)) / lines_per_piece) * lines_per_piece
-    own = own.select(F.url_encode("file_name").alias("file"), piece.alias("lines_before"), "line_no", "line_text")
-    first_lines = own.where(F.col("line_no") == 1).select("file", "line_text")
-    headers = own.select("file", "lines_before").distinct().join(first_lines, "file", "left").fillna({"line_text": ""})
+    part = F.floor(F.greatest(F.col("line_no") - 2, F.lit(0)) / lines_per_piece)
+    piece = F.md5(F.concat_ws("/", F.lit(folder), part, "file_name"))
+    own = lines.where(F.col("feed") == feed).withColumn("piece", piece)
+    is_header = F.col("line_no") == 1
+    lines_before = F.min(F.when(~is_header, F.col("line_no") - 2)).alias("lines_before")
+    pieces = own.groupBy("piece", "file_name").agg(lines_before)
+    headers = pieces.join(own.where(is_header).select("file_name", "line_text"), "file_name", "left")
     # A header has no line number here, which sorts it first.
-    pieces = own.where(F.col("line_no") != 1).unionByName(headers, allowMissingColumns=True)
-    ordered = pieces.repartition("file", "lines_before").sortWithinPartitions("file", "lines_before", "line_no")
-    ordered.drop("line_no").write.option("maxRecordsPerFile", 0).partitionBy("file", "lines_before").text(folder)
+    headers = headers.select("piece", F.lit(None).alias("line_no"), F.coalesce("line_text", F.lit("")))
+    text = own.where(~is_header).select("piece", "line_no", "line_text").union(headers)
+    text = text.repartition("piece").sortWithinPartitions("piece", "line_no").drop("line_no")
+    write_text = partial(text.write.option("maxRecordsPerFile", 0).partitionBy("piece").text, f"{folder}/pieces")
+    run_together(lines.sparkSession, [write_text, partial(pieces.write.parquet, f"{folder}/{_PIECE_TABLE}")])
 
 
 def unpack_delivery(lines: DataFrame, feeds: Iterable[str]) -> str:

@@ -73,10 +73,15 @@ def parse_lines(lines: DataFrame, feed: str, key: Sequence[str] = ()) -> DataFra
 
 @dataclass(frozen=True)
 class CheckedLines:
-    """One feed's `parse_lines` with their `file_name` and `line_no`. Each is accepted, rejected or ignored."""
+    """One feed's `parse_lines`, each of which is accepted, rejected or ignored.
+
+    `lines` has them all, with their `file_name` and `line_no`. `data_lines` has all but the headers, and
+    may lack those two columns where they cost a join.
+    """
 
     feed: str
     lines: DataFrame
+    data_lines: DataFrame
 
     @staticmethod
     def _ignored() -> Column:
@@ -84,8 +89,9 @@ class CheckedLines:
 
     def accepted(self, *further_columns: str) -> DataFrame:
         """The typed rows, repeats and nulls included."""
-        loads = ~self._ignored() & F.col("reason").isNull()
-        return self.lines.where(loads).select(*FEED_SCHEMAS[self.feed].names, *further_columns)
+        lines = self.lines.where(F.col("line_no") != 1) if further_columns else self.data_lines
+        loads = ~F.col("is_empty") & F.col("reason").isNull()
+        return lines.where(loads).select(*FEED_SCHEMAS[self.feed].names, *further_columns)
 
     def rejected(self) -> DataFrame:
         """The lines that don't load, unchanged, with the `reason` and for a bad value its field's place."""
@@ -107,4 +113,5 @@ class CheckedLines:
 def check_lines(lines: DataFrame, feed: str, key: Sequence[str] = ()) -> CheckedLines:
     """Check one feed of a table of delivered lines, parsing each line once."""
     own = lines.where(F.col("feed") == feed).select("file_name", "line_no", "line_text")
-    return CheckedLines(feed, materialize(parse_lines(own, feed, key)))
+    parsed = materialize(parse_lines(own, feed, key))
+    return CheckedLines(feed, parsed, parsed.where(F.col("line_no") != 1))

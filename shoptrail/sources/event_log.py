@@ -10,25 +10,27 @@ from shoptrail.model import DATE, EVENT_COLUMNS, EVENT_SCHEMA, TEXT, schema_of
 from shoptrail.operators.relational import filter_by_keys
 from shoptrail.sources.tables import Store
 
+EVENT_LOG = "event_log"
 LOG_SCHEMA = StructType([*EVENT_SCHEMA, *schema_of(delivery=TEXT, event_date=DATE)])
 
 
 class EventLog:
     """Events with their `event_date` and the name of the `delivery` that brought them. Stored rows never change."""
 
-    def __init__(self, store: Store, name: str = "event_log"):
+    def __init__(self, store: Store, name: str = EVENT_LOG):
         self._batches = store.log(name, LOG_SCHEMA, partition_by="event_date")
 
-    def _store(self, batch_id: int, events: DataFrame, delivery: str | None) -> None:
+    def append(self, batch_id: int, events: DataFrame, delivery: str | None = None) -> None:
+        """Store events that are known to be new as a numbered batch, unless that batch is there already."""
         labels = {"delivery": F.lit(delivery).cast(TEXT), "event_date": F.to_date("event_time")}
         self._batches.append(batch_id, events.withColumns(labels))
 
     def start_from(self, events: DataFrame) -> None:
         """Fill a log that has no batch yet with existing events, repeats included."""
         if not self._batches.batches():
-            self._store(0, events, None)
+            self.append(0, events)
 
-    def append_new(self, events: DataFrame, delivery: str | None = None, batch_id: int | None = None) -> None:
+    def append_new(self, events: DataFrame, delivery: str | None = None) -> None:
         """Append each distinct event that the log doesn't hold yet. Nulls equal nulls.
 
         Equal events share their date, so only the folders of the events' own dates are read.
@@ -39,9 +41,7 @@ class EventLog:
         held = filter_by_keys(self._batches.read_dates(dates), offered, EVENT_COLUMNS)
         sides = offered.unionByName(held.select(*EVENT_COLUMNS, F.lit(True).alias("held")), allowMissingColumns=True)
         new = sides.groupBy(*EVENT_COLUMNS).agg(F.count("held").alias("copies")).where(F.col("copies") == 0)
-        if batch_id is None:
-            batch_id = max(self._batches.batches(), default=-1) + 1
-        self._store(batch_id, new, delivery)
+        self.append(max(self._batches.batches(), default=-1) + 1, new, delivery)
 
     def read(self) -> DataFrame:
         """All stored events."""

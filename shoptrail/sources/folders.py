@@ -24,10 +24,24 @@ def absolute(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(location).toString()
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether Spark finished writing a folder."""
-    storage, marker = _locate(spark, f"{folder}/_SUCCESS")
-    return storage.exists(marker)
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    storage, location = _locate(spark, path)
+    return storage.exists(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path at which there is nothing yet."""
+    (storage, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    storage.mkdirs(new.getParent())
+    if storage.exists(new) or not storage.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has named and filled in this run."""
+    storage, location = _locate(spark, folder)
+    storage.delete(location, True)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -72,15 +86,17 @@ def new_scratch(spark: SparkSession) -> Iterator[str]:
             short_lived.append(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into scratch in the shared folder, and return them as read back.
 
     This cuts the lineage and outlives any executor. Unlike a checkpoint it also tells the planner the
-    true size of the result, and lets later steps read only some columns.
+    true size of the result, and lets later steps read only some columns. `spark` is the session to
+    read them in, if not their own.
     """
-    with new_scratch(rows.sparkSession) as path:
+    spark = spark or rows.sparkSession
+    with new_scratch(spark) as path:
         rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -93,5 +109,4 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     finally:
         _short_lived_paths.reset(outer)
         for path in made_inside:
-            storage, scratch = _locate(spark, path)
-            storage.delete(scratch, True)
+            remove_own(spark, path)

@@ -1,10 +1,12 @@
-"""Open the input tables of a data folder, which keeps each as `<name>.parquet`."""
+"""Open the input tables of a data folder, or of a folder that the loading jobs have filled."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.model import SCHEMAS, Clickstream, stored_name
+from shoptrail.sources.event_log import EVENT_LOG
+from shoptrail.sources.folders import exists
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -12,15 +14,24 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{stored_name(table)}.parquet"
 
 
+def find_table(spark: SparkSession, folder: str, table: str) -> str:
+    """Where a folder has a table: as in a data folder, as the merging jobs keep it, or as the warehouse does."""
+    names = [stored_name(table), table, *([EVENT_LOG] if table == "events" else [])]
+    places = [table_path(folder, table), *(f"{folder}/{name}" for name in names)]
+    return next((place for place in places if exists(spark, place)), places[0])
+
+
 def open_clickstream(spark: SparkSession, data_dir: str, *, as_stored: bool = False) -> Clickstream:
-    """The shop whose tables lie in `data_dir`.
+    """The shop whose tables lie in `data_dir`, wherever `find_table` finds them.
 
     Tables are read with their declared schemas, which costs no job. With `as_stored` the files decide
     instead: further columns come through, and `Clickstream.validated` sees what is really there.
     """
 
     def open_table(table: str) -> DataFrame:
-        reader = spark.read if as_stored else spark.read.schema(SCHEMAS[table])
-        return reader.parquet(table_path(data_dir, table))
+        path = find_table(spark, data_dir, table)
+        if as_stored:
+            return spark.read.parquet(path)
+        return spark.read.schema(SCHEMAS[table]).parquet(path).select(*SCHEMAS[table].names)
 
     return Clickstream(open_table)

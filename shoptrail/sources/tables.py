@@ -1,15 +1,17 @@
-"""Parquet tables whose writes happen completely or not at all.
+"""Parquet tables that any client can read at a fixed path, and whose writes happen completely or not at all.
 
-Every write goes to a new numbered folder, and counts once Spark has put its `_SUCCESS` marker
-there. Nothing is overwritten or deleted, so a job that stops halfway leaves the table as it was, on
-object stores too. Each table expects one writer at a time.
+Rows are first written under the store's `_versions` folder, and moved into place when they are
+complete. So a table's own folder never shows unfinished rows, or two versions at once. What an
+earlier run stored is never deleted: a version that it leaves behind stays under `_versions`, for the
+storage's retention rules. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +22,9 @@ from shoptrail.sources import folders
 
 BATCH = "batch_id"
 _WITHDRAWN = "withdrawn"
-_WRITE_FOLDER = re.compile(r"write=(\d+)-[0-9a-f]{8}")
+_VERSIONS = "_versions"
+# Added to the name of a write's folder, this names the folder for what that write replaces.
+_REPLACED = "-replaced"
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -29,137 +33,192 @@ def _extended(schema: StructType, name: str, kind: str) -> StructType:
     return StructType(list(schema)).add(name, kind)
 
 
-class _NumberedWrites:
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, partition_by: str | None = None
-    ):
-        self.spark = spark
-        self.path = path
+class _StagedWrites:
+    def __init__(self, store: Store, name: str, schema: StructType | None, partition_by: str | None):
+        self.spark = store.spark
+        self.path = store.path(name)
         self.schema = schema
         self.partition_by = partition_by
-        self._known_complete: set[str] = set()
-
-    def _finished(self) -> dict[int, str]:
-        finished = {}
-        for name in filter(None, map(_WRITE_FOLDER.fullmatch, folders.list_names(self.spark, self.path))):
-            folder = f"{self.path}/{name[0]}"
-            if folder in self._known_complete or folders.is_complete(self.spark, folder):
-                finished[int(name[1])] = folder
-        self._known_complete.update(finished.values())
-        return finished
-
-    def _write(self, number: int, rows: DataFrame) -> str:
-        folder = f"{self.path}/write={number:06d}-{uuid4().hex[:8]}"
+        self._versions = store.path(f"{_VERSIONS}/{name}")
+
+    def _stage(self, number: int, rows: DataFrame, *, rebalance: bool = True, rows_per_file: int | None = None) -> str:
+        folder = f"{self._versions}/write={number:06d}-{uuid4().hex[:8]}"
         if self.schema is not None:
             rows = rows.select(*self.schema.names).to(self.schema)
-        writer = rows.write
-        if self.partition_by:
-            # Rebalancing gives a small partition one file, and spreads a large one over several tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        if self.partition_by and rebalance:
+            # This gives a small partition one file, and spreads a large one over several tasks.
+            rows = rows.hint("rebalance", self.partition_by)
+        writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
+        (writer.option("maxRecordsPerFile", rows_per_file) if rows_per_file else writer).parquet(folder)
         return folder
 
-    def _read(self, locations: Collection[str], schema: StructType | None) -> DataFrame:
-        if schema is None:
-            if not locations:
-                raise FileNotFoundError(f"nothing was written completely to {self.path}")
-            return self.spark.read.option("basePath", self.path).parquet(*locations).drop("write")
-        reader = self.spark.read.schema(schema)
-        if self.partition_by and locations:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*locations).to(schema.toNullable())
-
 
-class Table(_NumberedWrites):
-    """A table that is replaced as a whole. Readers see the old version until the new one is complete.
+class Table(_StagedWrites):
+    """A table that is replaced as a whole. With a declared schema, rows are matched to it by column name.
 
-    With a declared schema, rows are matched to it by column name.
+    A version that this very object wrote is dropped once the next is in place. A client that is
+    reading just then fails, and has to read again.
     """
 
+    def __init__(self, store: Store, name: str, schema: StructType | None = None, partition_by: str | None = None):
+        super().__init__(store, name, schema, partition_by)
+        self._postponed = store.postponed
+        self._wrote_current = False
+
+    def _set_aside(self) -> list[str]:
+        return [f"{self._versions}/{name}" for name in folders.list_names(self.spark, self._versions)]
+
+    def _interrupted(self) -> list[str]:
+        """Complete writes that a stop caught after they had begun to move in, oldest first."""
+        aside = self._set_aside()
+        return [folder for folder in aside if folder + _REPLACED in aside]
+
     def exists(self) -> bool:
         """Whether any version was written completely."""
-        return bool(self._finished())
+        return folders.exists(self.spark, self.path) or bool(self._interrupted())
 
     def location(self) -> str:
-        """The plain Parquet folder that holds the current version."""
-        versions = self._finished()
-        if not versions:
-            raise FileNotFoundError(f"nothing was written completely to {self.path}")
-        return versions[max(versions)]
+        """The folder of the current version: the table's own, unless a stop fell between the two moves."""
+        if folders.exists(self.spark, self.path):
+            return self.path
+        if interrupted := self._interrupted():
+            return interrupted[-1]
+        raise FileNotFoundError(f"nothing was written completely to {self.path}")
+
+    def leftovers(self) -> list[str]:
+        """The folders of replaced versions and unfinished writes. Nothing reads them once the job has ended."""
+        current = self.location() if self.exists() else None
+        return [folder for folder in self._set_aside() if folder != current]
 
     def superseded(self) -> list[str]:
-        """The folders of earlier versions, oldest first, which a retention job may remove once nobody reads them."""
-        return [folder for _, folder in sorted(self._finished().items())[:-1]]
+        """Those `leftovers` that were once the table, oldest first."""
+        return [folder for folder in self._set_aside() if folder.endswith(_REPLACED)]
+
+    def _read(self, folder: str, schema: StructType | None) -> DataFrame:
+        if schema is None:
+            return self.spark.read.parquet(folder)
+        return self.spark.read.schema(schema).parquet(folder).to(schema.toNullable())
 
     def read(self) -> DataFrame:
         """The current version."""
-        return self._read([self.location()], self.schema)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store `rows` as the next version, and return them as read back."""
-        version = max(self._finished(), default=0) + 1
-        return self._read([self._write(version, rows)], self.schema or rows.schema)
+        return self._read(self.location(), self.schema)
+
+    def _swap(self, staged: str, part: str = "") -> None:
+        if folders.exists(self.spark, self.path + part):
+            folders.move(self.spark, self.path + part, staged + _REPLACED + part)
+        folders.move(self.spark, staged + part, self.path + part)
+
+    def _put_in_place(self, staged: str) -> None:
+        self._swap(staged)
+        if self._wrote_current:
+            folders.remove_own(self.spark, staged + _REPLACED)
+        self._wrote_current = True
+
+    def _next_number(self) -> int:
+        return len(self._set_aside()) + folders.exists(self.spark, self.path) + 1
+
+    def replace(self, rows: DataFrame, *, rebalance: bool = True) -> DataFrame:
+        """Store `rows` as the next version, and return them as read back.
+
+        Without `rebalance`, a partition gets one file from each task that holds rows of it.
+        """
+        staged = self._stage(self._next_number(), rows, rebalance=rebalance)
+        if self._postponed is not None:
+            self._postponed.append(partial(self._put_in_place, staged))
+            return self._read(staged, self.schema or rows.schema)
+        self._put_in_place(staged)
+        return self._read(self.path, self.schema or rows.schema)
+
+    def read_or_start(self, first_version: DataFrame) -> DataFrame:
+        """The current version; `first_version` becomes that if there is none."""
+        return self.read() if self.exists() else self.replace(first_version)
+
+    def replace_partitions(self, rows: DataFrame, check: Callable[[DataFrame], None]) -> None:
+        """Replace the partitions that `rows` has, one by one, unless `check` raises on the rows as written.
+
+        Each task writes one file per partition. After a stop, call `restore_partitions` before reading.
+        """
+        staged = self._stage(self._next_number(), rows, rebalance=False)
+        check(self._read(staged, rows.schema))
+        for name in folders.list_names(self.spark, staged):
+            if name.startswith(f"{self.partition_by}="):
+                self._swap(staged, f"/{name}")
+        folders.remove_own(self.spark, staged)
+        if self._wrote_current:
+            folders.remove_own(self.spark, staged + _REPLACED)
+
+    def restore_partitions(self) -> None:
+        """Move in a partition whose old files a stopped `replace_partitions` had just moved out."""
+        for staged in reversed(self._interrupted()):
+            waiting, moved_out, present = (
+                set(folders.list_names(self.spark, folder)) for folder in (staged, staged + _REPLACED, self.path)
+            )
+            for name in (waiting & moved_out) - present:
+                self._swap(staged, f"/{name}")
 
     def publish(self, name: str) -> None:
-        """Point a catalog table at the current version, in one catalog operation. For unpartitioned tables."""
+        """Show the table in the session's catalog, or refresh it there. For unpartitioned tables."""
         if self.partition_by:
-            raise ValueError("a catalog can't switch all folders of a partitioned table at once")
+            raise ValueError("a catalog would keep a list of its own of a partitioned table's folders")
         if self.spark.catalog.tableExists(name):
-            self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [name, self.location()])
+            self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [name, self.path])
             self.spark.catalog.refreshTable(name)
         else:
-            self.spark.catalog.createTable(name, self.location(), "parquet", self.schema)
+            self.spark.catalog.createTable(name, self.path, "parquet", self.schema)
+
 
+class BatchLog(_StagedWrites):
+    """A table that grows by numbered batches, a folder each. A batch that is appended twice is stored once."""
 
-class BatchLog(_NumberedWrites):
-    """A table that grows by numbered batches. A batch that is appended twice is stored once."""
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/{BATCH}={batch_id}"
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, partition_by: str | None = None
-    ):
-        super().__init__(spark, path, schema and _extended(schema, BATCH, "long"), partition_by)
+    def _read(self, locations: Collection[str]) -> DataFrame:
+        reader = self.spark.read.option("basePath", self.path) if locations else self.spark.read
+        if self.schema is not None:
+            schema = _extended(self.schema, BATCH, "long")
+            return reader.schema(schema).parquet(*locations).to(schema.toNullable())
+        if not locations:
+            raise FileNotFoundError(f"nothing was written completely to {self.path}")
+        return reader.parquet(*locations).withColumn(BATCH, F.col(BATCH).cast("long"))
 
     def batches(self) -> list[int]:
         """The batches stored so far, oldest first."""
-        return sorted(self._finished())
+        names = folders.list_names(self.spark, self.path)
+        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{BATCH}="))
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Store a batch unless it is there already."""
-        rows = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    def append(self, batch_id: int, rows: DataFrame, rows_per_file: int | None = None) -> None:
+        """Store a batch unless it is there already. No other batch is even listed."""
         self.schema = self.schema or rows.schema.toNullable()
-        if batch_id not in self._finished():
-            self._write(batch_id, rows)
+        if not folders.exists(self.spark, self._folder(batch_id)):
+            folders.move(self.spark, self._stage(batch_id, rows, rows_per_file=rows_per_file), self._folder(batch_id))
 
     def read(self) -> DataFrame:
         """The rows of all stored batches, each with its `batch_id`."""
-        return self._read(self._finished().values(), self.schema)
+        return self.read_batches(*self.batches())
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one stored batch."""
-        return self._read([self._finished()[batch_id]], self.schema)
+    def read_batches(self, *batch_ids: int) -> DataFrame:
+        """The rows of some stored batches, each with its `batch_id`."""
+        return self._read([self._folder(batch_id) for batch_id in batch_ids])
 
     def read_dates(self, dates: Collection[date | None]) -> DataFrame:
         """The rows of some dates of a log that is partitioned by date. Other dates' files aren't even listed."""
         wanted = {f"{self.partition_by}={day or _NULL_PARTITION}" for day in dates}
-        batches = self._finished().values()
+        batches = map(self._folder, self.batches())
         present = [f"{batch}/{name}" for batch in batches for name in wanted & {*folders.list_names(self.spark, batch)}]
-        return self._read(sorted(present), self.schema)
+        return self._read(sorted(present))
 
 
 class UpsertTable:
-    """A keyed table in which a batch writes only the keys that it changes.
+    """A keyed table, stored as the log `<name>_changes`, in which a batch writes only the keys that it changes.
 
     A key may hold several rows. Reading returns, for each key, what the latest batch wrote for it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
+    def __init__(self, store: Store, name: str, schema: StructType, key: Sequence[str]):
         self.schema = schema
         self.key = key
-        self._changes = BatchLog(spark, path, _extended(schema, _WITHDRAWN, "boolean"))
-
-    def batches(self) -> list[int]:
-        """The batches applied so far, oldest first."""
-        return self._changes.batches()
+        self.changes = store.log(f"{name}_changes", _extended(schema, _WITHDRAWN, "boolean"))
 
     def upsert(self, batch_id: int, rows: DataFrame, withdraw: DataFrame | None = None) -> None:
         """Replace the stored rows of the keys in `rows`. Keys found only in `withdraw` lose their rows."""
@@ -167,12 +226,12 @@ class UpsertTable:
         if withdraw is not None:
             markers = withdraw.select(*self.key, F.lit(True).alias(_WITHDRAWN)).distinct()
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        self._changes.append(batch_id, changes)
+        self.changes.append(batch_id, changes)
 
     def read(self) -> DataFrame:
         """The current rows."""
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH)))
-        latest = self._changes.read().withColumn("age", age).where(F.col("age") == 1)
+        latest = self.changes.read().withColumn("age", age).where(F.col("age") == 1)
         return latest.where(~F.col(_WITHDRAWN)).select(*self.schema.names)
 
 
@@ -182,6 +241,7 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or folders.new_folder(spark, "output")
+        self.postponed: list[Callable[[], None]] | None = None
 
     def path(self, name: str) -> str:
         """The place of a table or other entry."""
@@ -189,12 +249,26 @@ class Store:
 
     def table(self, name: str, schema: StructType | None = None, partition_by: str | None = None) -> Table:
         """A table that is replaced as a whole."""
-        return Table(self.spark, self.path(name), schema, partition_by)
+        return Table(self, name, schema, partition_by)
 
     def log(self, name: str, schema: StructType | None = None, partition_by: str | None = None) -> BatchLog:
         """A table that grows by batches."""
-        return BatchLog(self.spark, self.path(name), schema, partition_by)
+        return BatchLog(self, name, schema, partition_by)
 
     def keyed(self, name: str, schema: StructType, key: Sequence[str]) -> UpsertTable:
         """A table whose rows are replaced by key."""
-        return UpsertTable(self.spark, self.path(name), schema, key)
+        return UpsertTable(self, name, schema, key)
+
+    def leftovers(self) -> list[str]:
+        """The `Table.leftovers` of all tables in this folder."""
+        names = folders.list_names(self.spark, self.path(_VERSIONS))
+        return [folder for name in names for folder in self.table(name).leftovers()]
+
+    @contextmanager
+    def together(self) -> Iterator[Store]:
+        """The same store, but tables replaced through it move into place only when all of them are written."""
+        staging = Store(self.spark, self.folder)
+        staging.postponed = []
+        yield staging
+        for put_in_place in staging.postponed:
+            put_in_place()

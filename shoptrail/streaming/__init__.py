@@ -1,6 +1,6 @@
 """Structured Streaming jobs whose results equal those of a batch run over the same events.
 
 Events arrive up to weeks late and none may be dropped, so there is no watermark after which state
-could be forgotten. The jobs therefore keep their state in Parquet tables and use `foreachBatch`.
+could be forgotten. `state` describes how the jobs keep it, and still read only what a batch touches.
 Every write carries its batch's number, so a batch that is replayed after a stop is stored once.
 """

@@ -1,4 +1,8 @@
-"""Streams of files that land in a folder, and replays of stored data as such streams for backfills."""
+"""Streams of files that land in a folder, and replays of stored data as such streams for backfills.
+
+A replay copies its input into a landing folder in the job's store, which is that job's source for
+life. Every call lands what the input has gained since the call before.
+"""
 
 from __future__ import annotations
 
@@ -12,55 +16,84 @@ from pyspark.sql.streaming import DataStreamReader
 from shoptrail.model import SCHEMAS
 from shoptrail.sources import folders
 from shoptrail.sources.csv_files import read_lines, unpack_feed
-from shoptrail.sources.tables import Store
+from shoptrail.sources.tables import BATCH, BatchLog, Store, Table
 
 REPLAY_BATCHES = 3
 
+_LINE_KEY = ["file_name", "line_no"]
+
 
-def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark ignores a new file whose modification time is a week older than the others'.
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def event_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The events in the Parquet files that land in a folder, with their declared schema."""
-    return _reader(spark, files_per_batch).schema(SCHEMAS["events"]).parquet(folder)
+def event_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The events in the Parquet files that land anywhere under a folder, with their declared schema."""
+    return _reader(spark, files_per_batch).schema(SCHEMAS["events"]).parquet(folder, recursiveFileLookup=True)
 
 
-def csv_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The lines of the CSV files that land in a folder."""
+def csv_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the CSV files that land anywhere under a folder."""
     return read_lines(_reader(spark, files_per_batch), folder)
 
 
-def _files_per_batch(stored: DataFrame, batches: int) -> int:
-    return max(1, ceil(len(stored.inputFiles()) / batches))
+def _files_per_batch(latest: DataFrame, batches: int) -> int:
+    return max(1, ceil(len(latest.inputFiles()) / batches))
 
 
-def replay_events(path: str, store: Store, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored log as a stream of about `batches` batches.
+def _unlanded_events(files: set[tuple], landed: BatchLog, record: Table) -> DataFrame | None:
+    """The events of the log's `files` that aren't in `landed`; None if the record shows that there are none.
 
-    A log of many files is streamed where it lies. One with too few files to fill the batches is
-    first cut by arrival time into a copy in the store, which a restart finds again.
+    While the recorded files are unchanged, those are the other files' rows. If the log was rewritten,
+    or a stop left the record behind, the rows themselves are compared.
     """
-    spark = store.spark
-    events = spark.read.schema(SCHEMAS["events"]).parquet(path)
-    if len(events.inputFiles()) < batches:
-        copy = store.table("replayed_events", SCHEMAS["events"])
-        if not copy.exists():
-            # The place in the file breaks ties, so that a bulk of rows with one arrival time is cut too.
-            placed = events.withColumn("place", F.col("_metadata.row_index"))
-            files = batches * spark.sparkContext.defaultParallelism
-            copy.replace(placed.repartitionByRange(files, "received_at", "place"))
-        path, events = copy.location(), copy.read()
-    return event_stream(spark, path, _files_per_batch(events, batches))
+    reader = landed.spark.read.schema(SCHEMAS["events"])
+    is_current = F.col(BATCH) == len(landed.batches()) - 1
+    recorded = record.read().where(is_current).drop(BATCH).collect() if record.exists() else []
+    if recorded and files.issuperset(recorded):
+        new_paths = sorted(path for path, *_ in files.difference(recorded))
+        return reader.parquet(*new_paths) if new_paths else None
+    events = reader.parquet(*sorted(path for path, *_ in files))
+    return events.exceptAll(landed.read().drop(BATCH)) if landed.batches() else events
+
+
+def land_events(path: str, store: Store, least_files: int = 1) -> BatchLog:
+    """Copy the events that a stored log has gained into the store's landing table, in `least_files` files or more."""
+    landed, record = store.log("landed_events", SCHEMAS["events"]), store.table("landed_files")
+    listing = store.spark.read.format("binaryFile").load(path)
+    literal_path = F.regexp_replace("path", r"([\\*?\[\]{}])", r"\\$1").alias("path")
+    listing = listing.select(literal_path, "length", F.unix_millis("modificationTime").alias("modified")).toArrow()
+    events = _unlanded_events({tuple(file.values()) for file in listing.to_pylist()}, landed, record)
+    if events is not None:
+        number = len(landed.batches())
+        landed.append(number, events, rows_per_file=ceil(events.count() / least_files))
+        record.replace(store.spark.createDataFrame(listing).withColumn(BATCH, F.lit(number)).coalesce(1))
+    return landed
+
+
+def replay_events(path: str, store: Store, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A stored log as a stream, in which what the log has last gained makes about `batches` batches."""
+    landed = land_events(path, store, batches * store.spark.sparkContext.defaultParallelism)
+    return event_stream(store.spark, landed.path, _files_per_batch(landed.read_batches(landed.batches()[-1]), batches))
 
 
 def replay_csv_files(lines: DataFrame, feed: str, store: Store, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """One feed of a table of delivered lines as a stream of CSV files, unpacked into the store once."""
-    spark, root = store.spark, store.path(f"replayed_{feed}_files")
-    attempts = (f"{root}/{name}" for name in folders.list_names(spark, root))
-    folder = next((attempt for attempt in attempts if folders.is_complete(spark, attempt)), None)
-    if folder is None:
-        folder = f"{root}/{uuid4().hex}"
-        unpack_feed(lines, feed, folder)
-    return csv_stream(spark, folder, _files_per_batch(read_lines(spark.read, folder), batches))
+    """One feed of a table of delivered lines as a stream of CSV files. Lines that a file gains follow as a piece."""
+    spark, landing = store.spark, store.path(f"landed_{feed}_files")
+    own = lines.where(F.col("feed") == feed)
+    claimed = store.log(f"landed_{feed}_lines", own.select(*_LINE_KEY).schema)
+    unclaimed = own.select(*_LINE_KEY).join(claimed.read(), _LINE_KEY, "left_anti")
+    if not claimed.batches() or not unclaimed.isEmpty():
+        claimed.append(len(claimed.batches()), unclaimed)
+
+    # Lines are claimed before they are unpacked, so a stop in between is made up for here.
+    for number in sorted({*claimed.batches()} - {*map(int, folders.list_names(spark, landing))}):
+        keys = claimed.read_batches(number).drop(BATCH)
+        with_headers = own.join(keys.union(keys.select("file_name", F.lit(1))).distinct(), _LINE_KEY, "left_semi")
+        unpacked = store.path(f"_unpacking/{uuid4().hex}")
+        unpack_feed(with_headers, feed, unpacked)
+        folders.move(spark, unpacked, f"{landing}/{number}")
+    latest = read_lines(spark.read, f"{landing}/{claimed.batches()[-1]}")
+    return csv_stream(spark, landing, _files_per_batch(latest, batches))

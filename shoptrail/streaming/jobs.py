@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from shoptrail.analytics import campaigns, carts, funnel, visits
 from shoptrail.analytics.facts import not_null, with_event_name
-from shoptrail.functions.events import counts_named, sums
-from shoptrail.functions.times import HOUR, duration, hour_start, instant, time_slot
+from shoptrail.functions.events import counts_named
+from shoptrail.functions.times import duration, hour_start, instant
 from shoptrail.model import (
     AD_CLICK,
     AD_IMPRESSION,
@@ -29,9 +30,7 @@ from shoptrail.model import (
     Clickstream,
     schema_of,
 )
-from shoptrail.operators.relational import filter_by_keys
 from shoptrail.operators.temporal import SLOT
-from shoptrail.plans.incremental import touched_history
 from shoptrail.plans.loading import warn_of_headers
 from shoptrail.session import run_together
 from shoptrail.sources.csv_files import check_file_lines
@@ -39,6 +38,7 @@ from shoptrail.sources.csv_lines import QUARANTINE_SCHEMA
 from shoptrail.sources.event_log import EventLog
 from shoptrail.sources.folders import short_lived_scratch
 from shoptrail.sources.tables import BATCH, Store
+from shoptrail.streaming.state import KeyedBatch, RunningTotals, batch_number, keyed_batches, with_key_arrivals
 
 
 class StreamJob(ABC):
@@ -57,6 +57,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say now. It can be called while the job runs, or from another application."""
 
+    def _for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch(self.store.spark):
+                apply(batch, batch_id)
+
+        return stream.writeStream.foreachBatch(apply_and_tidy)
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as '5 minutes', or without one until all that has arrived is done."""
         writer = self._writer(stream).option("checkpointLocation", self.store.path("progress"))
@@ -68,19 +75,35 @@ class StreamJob(ABC):
         return self.result()
 
 
-class BatchwiseJob(StreamJob):
-    """A job that merges each batch into its tables with batch operators."""
+class KeyedJob(StreamJob):
+    """A job that merges each batch into its tables, knowing when each `key` of the batch arrived last."""
+
+    key: Sequence[str]
+
+    def _step(self) -> Column:
+        """Parts a micro-batch's events into batches that are applied one after the other."""
+        return F.lit(0)
+
+    def _keys(self, events: DataFrame) -> DataFrame:
+        """The stream with the key columns, and one row or more for each key whose state an event may change."""
+        return events
+
+    def _needed(self, events: DataFrame) -> DataFrame:
+        """The events that `apply` needs beside the keys."""
+        return events
 
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch in. Applying the latest batch again completes it and doubles nothing."""
+    def apply(self, batch: KeyedBatch) -> None:
+        """Merge one batch in. Applying it again after a stop completes it and doubles nothing."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
-            with short_lived_scratch(self.store.spark):
-                self.apply(batch, batch_id)
+        def apply_steps(micro_batch: DataFrame, _: int) -> None:
+            for batch in keyed_batches(self.store.spark, micro_batch, self.key):
+                self.apply(batch._replace(events=batch.events.select(*stream.columns)))
 
-        return stream.writeStream.foreachBatch(apply_and_tidy)
+        events = stream.withColumn(BATCH, batch_number(self._step()))
+        tracked = with_key_arrivals(self._needed(events), self._keys(events), self.key)
+        return self._for_each_batch(tracked, apply_steps).outputMode("update")
 
 
 class WideEvents(StreamJob):
@@ -103,7 +126,7 @@ class WideEvents(StreamJob):
         return (reader.schema(self._schema) if self._schema else reader).parquet(self.store.path("events"))
 
 
-class CsvIngest(BatchwiseJob):
+class CsvIngest(StreamJob):
     """Load event files from a stream of `csv_files.read_lines`, with a quarantine for bad lines."""
 
     name = "csv_ingest"
@@ -114,12 +137,15 @@ class CsvIngest(BatchwiseJob):
         self.quarantine = self.store.log("quarantine", QUARANTINE_SCHEMA)
         self.file_report = self.store.log("file_report")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self._for_each_batch(stream, self._load)
+
+    def _load(self, batch: DataFrame, batch_id: int) -> None:
         checked = check_file_lines(batch, "events")
 
         def report_files() -> None:
             self.file_report.append(batch_id, checked.file_report())
-            warn_of_headers(self.file_report.read_batch(batch_id))
+            warn_of_headers(self.file_report.read_batches(batch_id))
 
         load = partial(self.events.append, batch_id, checked.accepted("file_name"))
         set_aside = partial(self.quarantine.append, batch_id, checked.rejected())
@@ -136,29 +162,36 @@ class CsvIngest(BatchwiseJob):
         )
 
 
-class DistinctEvents(BatchwiseJob):
+class DistinctEvents(KeyedJob):
     """Store each event once, however much later it is sent again. Events without a time are quarantined."""
 
     name = "distinct_events"
+    key = EVENT_COLUMNS
 
     def __init__(self, store: Store):
         super().__init__(store)
         self.log = EventLog(self.store)
         self.quarantine = self.store.log("quarantine")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        timed = not_null("event_time")
-        load = partial(self.log.append_new, batch.where(timed), batch_id=batch_id)
-        run_together(self.store.spark, [load, partial(self.quarantine.append, batch_id, batch.where(~timed))])
+    def _keys(self, events: DataFrame) -> DataFrame:
+        return events.where(not_null("event_time"))
+
+    def _needed(self, events: DataFrame) -> DataFrame:
+        return events.where(F.col("event_time").isNull())
+
+    def apply(self, batch: KeyedBatch) -> None:
+        load = partial(self.log.append, batch.number, batch.new_keys())
+        run_together(self.store.spark, [load, partial(self.quarantine.append, batch.number, batch.events)])
 
     def result(self) -> DataFrame:
         return self.log.read().select(*EVENT_COLUMNS)
 
 
-class HourlyTraffic(BatchwiseJob):
+class HourlyTraffic(KeyedJob):
     """Count events and exact distinct visits per hour. A late event corrects its own hour and no other."""
 
     name = "hourly_traffic"
+    key = ("hour_start", "visit_id")
     _KINDS = {
         "page_views": PAGE_VIEW,
         "cart_adds": ADD_TO_CART,
@@ -171,73 +204,70 @@ class HourlyTraffic(BatchwiseJob):
     def __init__(self, store: Store, shop: Clickstream):
         super().__init__(store)
         self._shop = shop
-        self._visit_hours = self.store.log("visit_hours")
         schema = schema_of(hour_start=TIME, **dict.fromkeys(self._COUNTS, INTEGER))
-        self.hours = self.store.keyed("hours", schema, ["hour_start"])
+        self.hours = RunningTotals(self.store, "hours", schema, "hour_start")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        events = with_event_name(batch.where(not_null("event_time")), self._shop)
-        parts = events.groupBy(hour_start("event_time").alias("hour_start"), "visit_id").agg(
-            F.count("*").alias("event_count"), *counts_named(**self._KINDS)
-        )
-        self._visit_hours.append(batch_id, parts.withColumn(SLOT, time_slot("hour_start", HOUR)))
-        history = touched_history(self._visit_hours, batch_id, [SLOT, "visit_id"], slot=SLOT)
-
-        # Earlier batches' events are in the table already. Their parts only tell whether a visit is new to its hour.
-        event_counts = ["event_count", *self._KINDS]
-        history = history.withColumns({c: F.when(F.col(BATCH) == batch_id, F.col(c)) for c in event_counts})
-        new_visit = (not_null("visit_id") & (F.min(BATCH) == batch_id)).cast(INTEGER)
-        gains = history.groupBy("hour_start", "visit_id").agg(*sums(*event_counts), new_visit.alias("visits"))
-        stored = filter_by_keys(self.hours.read(), history, ["hour_start"])
-        totals = stored.unionByName(gains.drop("visit_id")).groupBy("hour_start").agg(*sums(*self._COUNTS))
-        self.hours.upsert(batch_id, totals)
+    def _needed(self, events: DataFrame) -> DataFrame:
+        return events.where(not_null("event_time"))
+
+    def _keys(self, events: DataFrame) -> DataFrame:
+        return events.where(not_null("visit_id", "event_time")).withColumn("hour_start", hour_start("event_time"))
+
+    def apply(self, batch: KeyedBatch) -> None:
+        hours = with_event_name(batch.events, self._shop).groupBy(hour_start("event_time").alias("hour_start"))
+        events = hours.agg(F.count("*").alias("event_count"), *counts_named(**self._KINDS))
+        new_visits = batch.new_keys().select("hour_start", F.lit(1).alias("visits"))
+        self.hours.add(batch.number, events.unionByName(new_visits, allowMissingColumns=True))
 
     def result(self) -> DataFrame:
         return self.hours.read()
 
 
-class ProductFunnel(BatchwiseJob):
+class ProductFunnel(KeyedJob):
     """Keep the product funnel live. Each batch retracts what its visits counted before, and counts them anew."""
 
     name = "product_funnel"
+    key = ("visit_id",)
 
     def __init__(self, store: Store, shop: Clickstream):
         super().__init__(store)
         self._shop = shop
         self._lines = self.store.log("lines")
-        self.products = self.store.keyed("products", funnel.PRODUCT_SUMMARY_SCHEMA, ["page_name"])
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._lines.append(batch_id, funnel.funnel_lines(self._shop.replace(events=batch)))
-        history = touched_history(self._lines, batch_id, ["visit_id"])
-        signs = F.when(F.col(BATCH) < batch_id, F.lit([1, -1])).otherwise(F.lit([1]))
-        before_and_after = funnel.summarize_lines(
-            history.withColumn("sign", F.explode(signs)), "page_name", apart=["sign"]
-        )
-        changes = before_and_after.withColumns({c: F.col(c) * F.col("sign") for c in funnel.FUNNEL_COUNTS}).drop("sign")
-        totals = self.products.read().unionByName(changes).groupBy("page_name").agg(*sums(*funnel.FUNNEL_COUNTS))
-        self.products.upsert(batch_id, totals)
+        self.products = RunningTotals(self.store, "products", funnel.PRODUCT_SUMMARY_SCHEMA, "page_name")
+
+    def _keys(self, events: DataFrame) -> DataFrame:
+        # The funnel files most events under no visit.
+        return events.withColumn("visit_id", F.explode(F.array("visit_id", F.lit(None))))
+
+    def apply(self, batch: KeyedBatch) -> None:
+        new = funnel.funnel_lines(self._shop.replace(events=batch.events))
+        before = batch.earlier_state(self._lines, new)
+        after = batch.store_state(self._lines, funnel.merge_lines(new.unionByName(before)))
+        signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+        both = funnel.summarize_lines(signed, "page_name", apart=["sign"])
+        self.products.add(batch.number, both.withColumns({c: F.col(c) * F.col("sign") for c in funnel.FUNNEL_COUNTS}))
 
     def result(self) -> DataFrame:
         return self.products.read()
 
 
-class AbandonedCarts(BatchwiseJob):
+class AbandonedCarts(KeyedJob):
     """Keep the carts that were left without a purchase, and withdraw those that a later event disproves."""
 
     name = "abandoned_carts"
+    key = ("visit_id",)
 
     def __init__(self, store: Store, shop: Clickstream):
         super().__init__(store)
         self._shop = shop
         self._activity = self.store.log("activity")
-        self.carts = self.store.keyed("carts", carts.ABANDONED_CART_SCHEMA, ["visit_id"])
+        self.carts = self.store.keyed("cart", carts.ABANDONED_CART_SCHEMA, ["visit_id"])
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._activity.append(batch_id, carts.cart_activity(self._shop.replace(events=batch)))
-        history = touched_history(self._activity, batch_id, ["visit_id"])
-        had_cart = history.where((F.col(BATCH) < batch_id) & not_null("added_product"))
-        self.carts.upsert(batch_id, carts.abandoned_carts(history), withdraw=had_cart)
+    def apply(self, batch: KeyedBatch) -> None:
+        new = carts.cart_activity(self._shop.replace(events=batch.events))
+        before = batch.earlier_state(self._activity, new)
+        after = batch.store_state(self._activity, new.unionByName(before))
+        self.carts.upsert(batch.number, carts.abandoned_carts(after), withdraw=before.where(not_null("added_product")))
 
     def result(self) -> DataFrame:
         """All abandoned carts, as though the stream had ended."""
@@ -249,22 +279,26 @@ class AbandonedCarts(BatchwiseJob):
         return self.result().where(F.col("burst_end") < silent_since)
 
 
-class ImpressionClicks(BatchwiseJob):
+class ImpressionClicks(KeyedJob):
     """Match ad clicks to impressions, whichever arrives first. A late click replaces its impression's null."""
 
     name = "impression_clicks"
+    key = campaigns.AD_MATCH_KEY
 
     def __init__(self, store: Store, shop: Clickstream):
         super().__init__(store)
         self._shop = shop
         self._ads = self.store.log("ads")
         schema = schema_of(visit_id=TEXT, page_id=INTEGER, **{SLOT: INTEGER}, impression_time=TIME, click_time=TIME)
-        self.matches = self.store.keyed("matches", schema, campaigns.AD_MATCH_KEY)
+        self.matches = self.store.keyed("match", schema, self.key)
+
+    def _keys(self, events: DataFrame) -> DataFrame:
+        return campaigns.slotted_ads(self._shop.replace(events=events))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._ads.append(batch_id, campaigns.ad_events(self._shop.replace(events=batch)))
-        history = touched_history(self._ads, batch_id, campaigns.AD_MATCH_KEY, slot=SLOT)
-        self.matches.upsert(batch_id, campaigns.impression_clicks(history))
+    def apply(self, batch: KeyedBatch) -> None:
+        new = campaigns.ad_events(self._shop.replace(events=batch.events))
+        ads = batch.store_state(self._ads, new.unionByName(batch.earlier_state(self._ads, new)))
+        self.matches.upsert(batch.number, campaigns.impression_clicks(ads))
 
     def result(self) -> DataFrame:
         return self.matches.read().drop(SLOT)

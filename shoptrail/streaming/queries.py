@@ -1,21 +1,22 @@
 """Every streaming job, run over a replay of a data folder. `sql/` states their final results in plain SQL.
 
 Progress and tables go to `output_dir`, or to a new folder under `spark.checkpoint.dir` if none is
-given. Called again with the same `output_dir`, a job resumes where it stopped.
+given. Called again with the same `output_dir`, a job resumes where it stopped and takes in
+whatever the input has gained.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.sources.inputs import open_clickstream, table_path
+from shoptrail.sources.inputs import find_table, open_clickstream
 from shoptrail.sources.tables import Store
 from shoptrail.streaming import jobs
 from shoptrail.streaming.arrivals import replay_csv_files, replay_events
 
 
 def _replay_log(job: jobs.StreamJob, data_dir: str) -> DataFrame:
-    return job.catch_up(replay_events(table_path(data_dir, "events"), job.store))
+    return job.catch_up(replay_events(find_table(job.store.spark, data_dir, "events"), job.store))
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

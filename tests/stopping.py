@@ -5,23 +5,44 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from shoptrail.sources import folders
+
 
 @contextmanager
-def stopped_while_writing(folder_pattern: str) -> Iterator[None]:
-    """Expect the enclosed job to fail when its write to a matching folder leaves data files but no success marker."""
-    write = DataFrameWriter.parquet
+def stopped_while_writing(folder_pattern: str, after: int = 0) -> Iterator[None]:
+    """Expect the enclosed job to fail when its write to a matching folder leaves data files but no success marker.
+
+    The first `after` such writes succeed.
+    """
+    write, matches = DataFrameWriter.parquet, count()
 
     def interrupted(writer: DataFrameWriter, path: str) -> None:
         write(writer, path)
-        if re.search(folder_pattern, path):
+        if re.search(folder_pattern, path) and next(matches) >= after:
             Path(path.removeprefix("file:"), "_SUCCESS").unlink()
             raise RuntimeError("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(DataFrameWriter, "parquet", interrupted)
         yield
+
+
+@contextmanager
+def stopped_while_moving(after: int) -> Iterator[None]:
+    """Expect the enclosed job to fail at its next move of a folder, once `after` moves have succeeded."""
+    move, moves = folders.move, count()
+
+    def interrupted(*arguments) -> None:
+        if next(moves) >= after:
+            raise RuntimeError("stopped on purpose")
+        move(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
+        patch.setattr(folders, "move", interrupted)
+        yield

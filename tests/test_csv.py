@@ -69,6 +69,14 @@ def test_lines_survive_unpacking_into_files(spark, tmp_path, lines_per_piece):
     assert rows_of(from_files.accepted("file_name", "line_no")) == rows_of(from_table.accepted("file_name", "line_no"))
 
 
+def test_the_longest_file_names_come_through_unchanged(spark, store, tmp_path):
+    names = ["я" * 125 + "1.csv", "語" * 83 + "%2.csv"]
+    lines = [line for name in names for line in shops.csv_file(name, "users", USERS_HEADER, "1,a,", "broken")]
+    unpack_feed(shops.frame(spark, lines, "csv_lines"), "users", str(tmp_path / "users"))
+    assert_rows(loading.load_feed(str(tmp_path), "users", store), [(1, "a", None)] * 2)
+    assert_rows(store.table("users_quarantine").read().select("file_name", "line_no"), [(name, 3) for name in names])
+
+
 def test_a_reload_replaces_the_date_folders(store, tmp_path):
     (tmp_path / "events").mkdir()
     for day in ("01", "02"):

@@ -1,7 +1,7 @@
 """What the batch jobs store, and how they behave when run again or after a stop."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -11,16 +11,18 @@ from shoptrail import Clickstream, open_clickstream
 from shoptrail.__main__ import main
 from shoptrail.catalog import QUERIES
 from shoptrail.definitions import definition
-from shoptrail.model import SchemaError
+from shoptrail.model import DATE, INTEGER, SchemaError, schema_of
 from shoptrail.plans import queries
+from shoptrail.plans.compaction import compact, file_counts
 from shoptrail.plans.incremental import IncrementalVisits
 from shoptrail.plans.report import build_report
 from shoptrail.plans.warehouse import build_warehouse
 from shoptrail.sources.csv_lines import FEED_SCHEMAS
 from shoptrail.sources.inputs import table_path
+from shoptrail.streaming.arrivals import event_stream
 from tests import shops
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
-from tests.stopping import stopped_while_writing
+from tests.stopping import stopped_while_moving, stopped_while_writing
 
 
 @pytest.mark.parametrize(
@@ -31,6 +33,10 @@ from tests.stopping import stopped_while_writing
         ("upsert_user_cookies", "/user_cookies/write=000002"),
         ("merge_page_hierarchy", "/page_hierarchy/write=000002"),
         ("clean_events", "/clean_events_quarantine/"),
+        ("warehouse_report", "/monthly_visits/"),
+        ("delivery_refresh", "/event_log/write=000001"),
+        ("engagement_study", "/clean_log_quarantine/"),
+        ("erase_inactive_users", "/user_cookies/write=000002"),
     ],
 )
 def test_a_restart_after_a_stop_gives_the_same_result(spark, awkward_dir, store, name, stop_at):
@@ -112,28 +118,103 @@ def test_the_warehouse_switches_to_a_new_delivery_only_when_all_of_it_is_written
     assert (tmp_path / "it's here" / "visit_summary").is_dir()
 
 
-def test_a_late_event_rewrites_only_its_own_visit_even_in_an_open_quarter_and_after_a_stop(spark, small_dir, store):
-    def job(events):
-        shop = open_clickstream(spark, small_dir).replace(events=shops.frame(spark, events, "events"))
-        return IncrementalVisits(shop, store)
+def test_a_late_event_rewrites_only_its_own_visit_even_in_an_open_quarter_and_after_a_stop(
+    spark, small_dir, store, tmp_path
+):
+    job, landing = IncrementalVisits(store, open_clickstream(spark, small_dir)), tmp_path / "landing"
+    landing.mkdir()
+
+    def catch_up(events):
+        shops.write_table(landing / f"{len(list(landing.iterdir()))}.parquet", "events", events)
+        return job.catch_up(event_stream(spark, str(landing)))
 
     on_time = shops.visit("a", "c1", "2020-01-16 10:00", (3, shops.ADD))
     on_time += shops.visit("b", "c3", "2020-01-16 11:00", (3, shops.VIEW))
     late = [("a", "c2", 4, shops.ADD, datetime(2020, 1, 13), datetime(2020, 3, 1))]
     later = [("a", "c1", 13, shops.BUY, None, datetime(2020, month, 2)) for month in (3, 4)]
 
-    job(on_time).catch_up()
-    with stopped_while_writing("/visit_summary_incremental/"):
-        job(on_time + late).catch_up()
-    for _ in range(2):
+    catch_up(on_time)
+    with stopped_while_writing("/visit_changes/"):
+        catch_up(late)
+    for events in (later, []):
         assert_rows(
-            job(on_time + late + later).catch_up(),
+            catch_up(events),
             [
                 (1, "a", datetime(2020, 1, 13), 4, 2, 2, 0, 0, "Bread Weeks", "Spelt, Rye", 2),
                 (2, "b", datetime(2020, 1, 16, 11), 1, 0, 0, 0, 0, "Spice Days", None, 1),
             ],
         )
-    assert rows_of(store.log("visit_summary_incremental").read(), "visit_id") == {("a",): 4, ("b",): 1}
+    assert rows_of(job.table.changes.read(), "visit_id") == {("a",): 4, ("b",): 1}
+
+
+def test_from_csv_files_through_the_warehouse_to_every_analysis(spark, small_dir, tmp_path, capsys, monkeypatch):
+    def spelled(value):
+        time = " %H:%M:%S" if isinstance(value, datetime) else ""
+        return f"{value:%d-%m-%Y{time}}" if isinstance(value, date) else "NULL" if value is None else str(value)
+
+    for feed, schema in FEED_SCHEMAS.items():
+        lines = [schema.names, *(map(spelled, row[: len(schema)]) for row in shops.small_shop()[feed])]
+        (tmp_path / "in" / feed).mkdir(parents=True)
+        (tmp_path / "in" / feed / "all.csv").write_text("\n".join(map(",".join, lines)))
+    monkeypatch.setattr("shoptrail.__main__.build_session", lambda master: spark)
+    location = str(tmp_path / "shop")
+    main(["warehouse", str(tmp_path / "in"), "loaded_shop", "--location", location])
+    main(["report", location])
+    for name in ("top_pages", "campaign_visit_share"):
+        assert_matches_sql(spark.read.parquet(f"{location}/{name}"), definition(name), small_dir)
+    for name in ("analysis_report", "navigation_paths"):
+        assert_matches_sql(QUERIES[name](spark, location), definition(name), small_dir)
+
+    queries.product_level_summary(spark, location, location)
+    capsys.readouterr()
+    main(["leftovers", location])
+    (replaced,) = capsys.readouterr().out.splitlines()
+    assert_matches_sql(spark.read.parquet(replaced), definition("product_level_summary"), small_dir)
+
+
+def test_erasure_spares_shared_cookies_and_leaves_no_copy_of_what_it_deleted(spark, store, tmp_path):
+    old, new = date(2023, 5, 1), date(2024, 2, 1)
+    kept_users = [(2, "shared", new), (3, "active", old), (None, "stray", old)]
+    erased_users = [(1, "own", old), (1, "own", None), (1, "shared", old), (4, "own", None), (None, "own", new)]
+    visits = {c: shops.visit("v", c, "2024-01-31 23:58", (1, 1), (2, 1)) for c in ("own", "shared", None)}
+    visits["active"] = shops.visit("w", "active", "2024-02-01", (1, 1))
+    profiles = [(user, None, None, None, None) for user in (1, 2, 5)]
+    tables = {"users": kept_users + erased_users, "events": sum(visits.values(), []), "profiles": profiles}
+    folder = shops.write_shop(tmp_path / "in", tables)
+
+    def stored_files():
+        return {path: path.stat().st_mtime_ns for path in Path(store.folder).rglob("*.parquet")}
+
+    receipt = [(1, 3, 1, 1, 2), (4, 1, 0, 1, 2), (5, 0, 1, 0, 0)]
+    assert_rows(queries.erase_inactive_users(spark, folder, store.folder), receipt)
+    left, files = open_clickstream(spark, store.folder), stored_files()
+    assert_rows(left.users, kept_users)
+    assert_rows(left.profiles, profiles[1:2])
+    assert_rows(left.events, visits["shared"] + visits[None] + visits["active"])
+    assert store.leftovers() == []
+    assert_rows(queries.erase_inactive_users(spark, folder, store.folder), receipt)
+    assert stored_files() == files
+
+
+def test_compaction_completes_after_a_stop_between_two_moves_and_then_rewrites_nothing(spark, store):
+    def table():
+        return store.table("log", schema_of(amount=INTEGER, day=DATE), partition_by="day")
+
+    def files():
+        return set(Path(store.path("log")).rglob("*.parquet"))
+
+    large, compact_already = date(2024, 1, 1), date(2024, 1, 2)
+    rows = [(7, large)] * 90 + [(None, None)] * 20 + [(1, compact_already)]
+    table().replace(shops.frame(spark, rows, "amount long, day date").repartition(6), rebalance=False)
+    untouched = {path for path in files() if str(compact_already) in path.parent.name}
+    with stopped_while_moving(after=3):
+        compact(table(), rows_per_file=40)
+    compact(table(), rows_per_file=40)
+    assert_rows(spark.read.parquet(store.path("log")), rows)
+    counts, compacted = {row.day: row.files for row in file_counts(table()).collect()}, files()
+    assert counts[large] <= 3 and counts[None] == 1 and untouched < compacted
+    compact(table(), rows_per_file=40)
+    assert files() == compacted
 
 
 def test_command_line(spark, small_dir, store, capsys, monkeypatch):

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import open_clickstream
-from shoptrail.analytics import facts, funnel, traffic, visits
+from shoptrail.analytics import facts, funnel, journeys, traffic, visits
+from shoptrail.operators.skew import HEAVY_ROWS_SETTING, SLICE
 from shoptrail.sources.folders import materialize
 
 
@@ -38,6 +39,26 @@ def test_the_visit_table_reads_the_log_once(shop):
     assert len(log_scans(executed_plan(visits.visit_summary(shop)))) == 1
 
 
+@pytest.mark.parametrize(
+    ("analysis", "scans"),
+    [(journeys.navigation_paths, 1), (journeys.drop_off_points, 1), (traffic.traffic_anomalies, 0)],
+)
+def test_purchases_and_calendars_cost_no_further_scan_of_the_log(shop, analysis, scans):
+    plan = executed_plan(analysis(shop))
+    assert len(log_scans(plan)) == scans and "SortAggregate" not in plan
+
+
+def test_a_burst_of_adds_within_one_hour_is_spelled_out_in_many_slices(spark, small_dir, configure):
+    configure({HEAVY_ROWS_SETTING: 100})
+    time = "TIMESTAMP_NTZ '2020-01-05 10:00' + id * INTERVAL 1 SECOND AS event_time"
+    columns = ["'v' AS visit_id", "'c1' AS cookie_id", "3 + id % 2 AS page_id", "2L AS event_type", time]
+    burst = spark.range(3_000).selectExpr(*columns)
+    shop = open_clickstream(spark, small_dir).replace(events=burst)
+    parts = visits.visit_parts(shop)
+    assert visits.long_carts(parts).split(parts).heavy.groupBy(SLICE).count().agg(F.max("count")).first()[0] <= 100
+    assert visits.visit_summary(shop).first().cart_products == ", ".join(["Rye", "Spelt"] * 1_500)
+
+
 def test_filters_reach_the_scan(shop):
     (scan,) = log_scans(executed_plan(traffic.peak_activity(shop)))
     assert "PushedFilters: [IsNotNull(event_time)]" in scan

@@ -2,18 +2,25 @@
 
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from shoptrail import open_clickstream
+from shoptrail.catalog import QUERIES
 from shoptrail.definitions import definition
+from shoptrail.sources import folders
+from shoptrail.sources.tables import BatchLog
 from shoptrail.streaming import arrivals, jobs, queries
 from tests import shops
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.shops import ADD, BUY, CLICK, SHOW, VIEW
 from tests.stopping import stopped_while_writing
 
+RESUMING = [name for name in QUERIES if name.startswith("stream_") or name.endswith("_incremental")]
+
 
 @pytest.fixture(scope="module")
 def shuffled_dir(tmp_path_factory):
@@ -37,13 +44,49 @@ def shuffled_dir(tmp_path_factory):
         ("stream_hourly_traffic", "hours"),
         ("stream_product_funnel", "products"),
         ("stream_abandoned_carts", "activity"),
-        ("stream_impression_clicks", "matches"),
+        ("stream_impression_clicks", "match_changes"),
+        ("visit_summary_incremental", "visit_changes"),
     ],
 )
 def test_a_stop_in_the_second_batch_loses_and_doubles_nothing(spark, shuffled_dir, store, name, table):
-    with stopped_while_writing(f"/{table}/write=000001"):
-        getattr(queries, name)(spark, shuffled_dir, store.folder)
-    assert_matches_sql(getattr(queries, name)(spark, shuffled_dir, store.folder), definition(name), shuffled_dir)
+    with stopped_while_writing(f"/{table}/write=", after=1):
+        QUERIES[name](spark, shuffled_dir, store.folder)
+    assert_matches_sql(QUERIES[name](spark, shuffled_dir, store.folder), definition(name), shuffled_dir)
+
+
+@pytest.fixture(scope="module")
+def on_growing_input(spark, tmp_path_factory):
+    """Each job, side by side, run again on one output folder as its input grows from one file to four."""
+
+    def check(name, folder):
+        tables = shops.awkward_shop(seed=2)
+        growing = {table: tables.pop(table) for table in ("events", "csv_lines")}
+        for table, rows in tables.items():
+            shops.write_table(shops.table_path(folder, table), table, rows)
+        for number in range(4):
+            for table, rows in growing.items():
+                Path(shops.table_path(folder, table)).mkdir(exist_ok=True)
+                shops.write_table(f"{shops.table_path(folder, table)}/[{number}].parquet", table, rows[number::4])
+            assert_matches_sql(QUERIES[name](spark, folder, f"{folder}/out"), definition(name), folder)
+
+    with ThreadPoolExecutor(len(RESUMING)) as pool:
+        return {name: pool.submit(check, name, str(tmp_path_factory.mktemp("growing"))) for name in RESUMING}
+
+
+@pytest.mark.parametrize("name", RESUMING)
+def test_a_rerun_takes_in_new_files_however_early_their_rows_arrived(on_growing_input, name):
+    on_growing_input[name].result()
+
+
+def test_a_log_that_is_rewritten_in_place_lands_only_what_it_gained_even_after_a_stop(store, tmp_path):
+    log, events = str(tmp_path / "log.parquet"), shops.visit("v", "c1", "2020-01-05", (1, VIEW), (2, VIEW))
+    shops.write_table(log, "events", events[:1])
+    with stopped_while_writing("/landed_files/"):
+        arrivals.land_events(log, store)
+    assert_rows(arrivals.land_events(log, store).read().drop("batch_id"), events[:1])
+    shops.write_table(log, "events", events * 2)
+    for _ in range(2):
+        assert_rows(arrivals.land_events(log, store).read().drop("batch_id"), events * 2)
 
 
 @pytest.fixture
@@ -115,15 +158,58 @@ def test_a_running_job_takes_a_file_however_old_its_modification_time(spark, sto
 
 
 def test_a_finished_batch_that_is_replayed_counts_once(store, shop, small_dir):
-    for _ in range(2):
-        jobs.HourlyTraffic(store, shop).apply(shop.events, 0)
-    assert_matches_sql(jobs.HourlyTraffic(store, shop).result(), definition("stream_hourly_traffic"), small_dir)
+    class StoppedBeforeTheCommit(jobs.HourlyTraffic):
+        def apply(self, batch):
+            super().apply(batch)
+            raise RuntimeError("stopped on purpose")
+
+    def run(job):
+        return job.catch_up(arrivals.replay_events(shops.table_path(small_dir, "events"), job.store))
+
+    with pytest.raises(Exception, match="stopped on purpose"):
+        run(StoppedBeforeTheCommit(store, shop))
+    assert_matches_sql(run(jobs.HourlyTraffic(store, shop)), definition("stream_hourly_traffic"), small_dir)
+
+
+def test_state_read_and_folders_listed_stay_flat_over_dozens_of_batches(
+    spark, store, shop, tmp_path, configure, monkeypatch
+):
+    configure({"spark.sql.shuffle.partitions": 1})
+    (tmp_path / "landing").mkdir()
+    for number in range(24):
+        events = shops.visit(f"v{number}", "c1", "2020-01-05", (3, ADD))
+        events += shops.visit("robot", "c2", "2020-01-05", (4, ADD))
+        events += shops.visit(f"v{number - 3}", "c1", "2020-01-05", (13, BUY))
+        shops.write_table(tmp_path / "landing" / f"{number}.parquet", "events", events)
+        os.utime(tmp_path / "landing" / f"{number}.parquet", (1e9, 1e9 + number))
+
+    costs, list_names, read_batches = [], folders.list_names, BatchLog.read_batches
+
+    def counted_listing(*arguments):
+        costs[-1]["names"] += len(list_names(*arguments))
+        return list_names(*arguments)
+
+    def counted_reading(log, *batch_ids):
+        costs[-1]["rows"] += read_batches(log, *batch_ids).count()
+        return read_batches(log, *batch_ids)
+
+    class Measured(jobs.ProductFunnel):
+        def apply(self, batch):
+            costs.append({"names": 0, "rows": 0})
+            super().apply(batch)
+
+    monkeypatch.setattr(folders, "list_names", counted_listing)
+    monkeypatch.setattr(BatchLog, "read_batches", counted_reading)
+    stream = arrivals.event_stream(spark, str(tmp_path / "landing"), files_per_batch=1)
+    products = Measured(store, shop).catch_up(stream)
+    assert_rows(products, [("Rye", 0, 24, 3, 21), ("Spelt", 0, 24, 0, 0)])
+    assert costs[6:] == [costs[6]] * 18
 
 
 def test_a_replay_cuts_even_copies_that_arrived_together(store, tmp_path):
     shops.write_table(tmp_path / "log.parquet", "events", shops.visit("v", "c1", "2020-01-05", (1, VIEW)) * 3_000)
     arrivals.replay_events(str(tmp_path / "log.parquet"), store)
-    assert len(store.table("replayed_events").read().inputFiles()) >= arrivals.REPLAY_BATCHES
+    assert len(store.log("landed_events").read().inputFiles()) >= arrivals.REPLAY_BATCHES
 
 
 def test_a_log_of_one_file_is_replayed_in_several_batches_with_untimed_rows_set_aside(spark, awkward_dir, store):

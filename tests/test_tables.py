@@ -8,7 +8,7 @@ from shoptrail.model import DATE, INTEGER, TEXT, schema_of
 from shoptrail.sources import folders
 from tests.comparing import assert_rows
 from tests.shops import frame
-from tests.stopping import stopped_while_writing
+from tests.stopping import stopped_while_moving, stopped_while_writing
 
 SCHEMA = schema_of(name=TEXT, amount=INTEGER)
 
@@ -28,6 +28,28 @@ def test_a_replacement_that_stops_leaves_the_old_version(store, amounts):
     assert_rows(store.spark.read.parquet(*store.table("t").superseded()), [("old", 1)])
 
 
+def test_a_plain_read_sees_one_whole_version_and_only_a_run_s_own_copies_are_dropped(spark, store, amounts):
+    store.table("t").replace(amounts(("earlier run", 1)))
+    with stopped_while_writing("/t/"):
+        store.table("t").replace(amounts(("half", 2)))
+    assert_rows(spark.read.parquet(store.path("t")), [("earlier run", 1)])
+    table = store.table("t")
+    for version in (3, 4):
+        table.replace(amounts(("this run", version)))
+        assert_rows(spark.read.parquet(store.path("t")), [("this run", version)])
+    assert_rows(spark.read.parquet(*store.leftovers()), [("earlier run", 1), ("half", 2)])
+
+
+def test_a_stop_between_the_two_moves_loses_no_version(spark, store, amounts):
+    store.table("t").replace(amounts(("old", 1)))
+    with stopped_while_moving(after=1):
+        store.table("t").replace(amounts(("new", 2)))
+    assert_rows(store.table("t").read_or_start(amounts()), [("new", 2)])
+    assert_rows(spark.read.parquet(*store.leftovers()), [("old", 1)])
+    store.table("t").replace(store.table("t").read())
+    assert_rows(spark.read.parquet(store.path("t")), [("new", 2)])
+
+
 def test_a_table_that_was_never_finished_cannot_be_read(store, amounts):
     with stopped_while_writing("/t/"):
         store.table("t").replace(amounts(("half", 2)))
@@ -55,6 +77,7 @@ def test_a_batch_counts_once_however_often_it_is_tried(store, amounts):
     for batch_id in (0, 0, 1):
         log.append(batch_id, amounts(("a", 1)))
     assert_rows(store.log("t").read(), [("a", 1, 0), ("a", 1, 1)])
+    assert_rows(store.spark.read.parquet(log.path), [("a", 1, 0), ("a", 1, 1)])
 
 
 def test_reading_dates_opens_no_other_files(spark, store):
