@@ -44,16 +44,16 @@ def maximise_shares(likelihoods: np.ndarray, sizes: np.ndarray, start: np.ndarra
     return shares
 
 
-def select_mixtures(likelihoods: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
+def select_mixtures(likelihoods: np.ndarray, sizes: np.ndarray, penalty: float, starters: int) -> np.ndarray:
     """The shares of the components that are worth having; one column per document.
 
-    The mixture of all components ranks them. Starting from the likeliest single component, each is
-    then tried in that order, and stays if it adds more than `penalty * log(words + 1)` to the
-    log-likelihood of the refitted mixture.
+    The mixture of all components ranks them. Starting from the likeliest of the first `starters`
+    components alone, each is then tried in that order, and stays if it adds more than
+    `penalty * log(words + 1)` to the log-likelihood of the refitted mixture.
     """
     documents = np.arange(len(sizes))
     overall = maximise_shares(likelihoods, sizes, np.ones((len(likelihoods), len(sizes)), np.float32))
-    alone = _sums(np.log(likelihoods), sizes)
+    alone = _sums(np.log(likelihoods[:starters]), sizes)
     shares, best = np.zeros_like(overall), alone.max(axis=0)
     shares[alone.argmax(axis=0), documents] = 1
     for candidates in np.argsort(-overall, axis=0, kind="stable"):
@@ -70,10 +70,10 @@ def select_mixtures(likelihoods: np.ndarray, sizes: np.ndarray, penalty: float)
     return shares
 
 
-def certainty_of_largest(likelihoods: np.ndarray, sizes: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """The posterior chance that the words credited to the largest component come from it and from no other."""
-    largest = np.arange(len(shares))[:, None] == shares.argmax(axis=0)
-    credit = _mixed(likelihoods, sizes, shares * largest) / _mixed(likelihoods, sizes, shares)
+def certainty(likelihoods: np.ndarray, sizes: np.ndarray, shares: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The posterior chance that the words credited to a document's `chosen` component come from it and no other."""
+    is_chosen = np.arange(len(shares))[:, None] == chosen
+    credit = _mixed(likelihoods, sizes, shares * is_chosen) / _mixed(likelihoods, sizes, shares)
     evidence = _sums(np.log(likelihoods) * credit, sizes).astype(float)
     odds = np.exp(evidence - evidence.max(axis=0))
-    return (odds * largest).sum(axis=0) / odds.sum(axis=0)
+    return (odds * is_chosen).sum(axis=0) / odds.sum(axis=0)

@@ -3,7 +3,7 @@
 A language is a distribution over the byte n-grams of its words, counted over all labelled texts.
 A document is a mixture in which each word comes from one language. Expectation-maximisation finds
 the proportions, and penalised likelihood decides which languages are present at all (after Lui, Lau
-and Baldwin, 2014).
+and Baldwin, 2014). One further, flat distribution stands for every language that wasn't learned.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.frames import map_texts, whole_text
 from shoptrail.llm.kernels.arrays import bounds_of, lists_by_owner, structs
-from shoptrail.llm.kernels.mixtures import certainty_of_largest, select_mixtures
+from shoptrail.llm.kernels.mixtures import certainty, select_mixtures
 from shoptrail.llm.kernels.words import NOT_ALPHABETIC, PIECE_BYTES, pieces, raw_bytes, split_words
 
 UNDETERMINED = "und"
@@ -35,7 +35,7 @@ _LEAST_RATIO = 1e-4
 
 
 class LanguageProfiles(NamedTuple):
-    """The learned languages, sorted, and each one's log-probability of every hashed n-gram."""
+    """The learned languages, sorted, and the log-probability of every hashed n-gram in each and, last, in `und`."""
 
     languages: list[str]
     log_chances: np.ndarray
@@ -93,6 +93,7 @@ def learn_languages(labelled: DataFrame) -> LanguageProfiles:
     uses[pc.index_in(counts["lang"], pa.array(languages, pa.string())), counts["feature"]] = counts["uses"]
     # Smoothing is a fixed share of each language, so unseen n-grams don't favour those with little text.
     chances = 0.99 * uses / uses.sum(axis=1, keepdims=True) + 0.01 / _FEATURES
+    chances = np.vstack([chances, 0.5 * chances.sum(axis=0) / max(1, len(languages)) + 0.5 / _FEATURES])
     return LanguageProfiles(languages, np.pad(np.log(chances), [(0, 0), (0, 1)]).astype(np.float32))
 
 
@@ -105,14 +106,17 @@ def _word_likelihoods(words: pa.Array, log_chances: np.ndarray) -> np.ndarray:
 
 def _infer(texts: pa.Array, languages: list[str], log_chances: np.ndarray, penalty: float) -> pa.Array:
     words, numbers, sizes = _lettered_words(texts)
-    shares = np.zeros((len(texts), len(languages)))
+    shares = np.zeros((len(texts), len(log_chances)))
     largest, scores = np.full(len(texts), len(languages)), np.zeros(len(texts))
     if languages and len(numbers):
-        known = sizes > 0
+        lettered = sizes > 0
         likelihoods = _word_likelihoods(words, log_chances).take(numbers, axis=1)
-        found = select_mixtures(likelihoods, sizes[known], penalty)
-        shares[known], largest[known] = found.T, found.argmax(axis=0)
-        scores[known] = found.max(axis=0) * certainty_of_largest(likelihoods, sizes[known], found)
+        found = select_mixtures(likelihoods, sizes[lettered], penalty, len(languages))
+        largest[lettered] = found[:-1].argmax(axis=0)
+        # The language that a mixture started from may have lost all its words since.
+        found *= (found * sizes[lettered] >= 0.5) | (found == found.max(axis=0))
+        shares[lettered] = (found / found.sum(axis=0)).T
+        scores[lettered] = found[:-1].max(axis=0) * certainty(likelihoods, sizes[lettered], found, largest[lettered])
 
     names = pa.array([*languages, UNDETERMINED])
     owners, present = np.nonzero(shares)
@@ -131,9 +135,10 @@ def _prediction(documents: DataFrame, profiles: LanguageProfiles, penalty: float
 def identify_languages(documents: DataFrame, profiles: LanguageProfiles, *, penalty: float = 3.0) -> DataFrame:
     """(`doc_id`, `lang_pred`, `score`, `mixture`) for every row of `documents`, from its whole text alone.
 
-    `mixture` lists the languages present (`lang`, `share` of the words), largest first, and `lang_pred`
-    is the largest; ties go to the first by name. `score`, from 0 to 1, is its share times the certainty
-    that it is the right language. A further language must raise the log-likelihood by
+    `mixture` lists the languages present (`lang`, `share` of the words), largest first, with `und` for words
+    that fit no learned one. `lang_pred` is the largest learned language; ties go to the first by name.
+    `score`, from 0 to 1, is its share times the certainty that it is the right language, so a text
+    wholly in another language scores 0. A further language must raise the log-likelihood by
     `penalty * log(words + 1)`.
 
     A text that is null or has no letter is `und` with score 0, as is every text if no language was
@@ -153,8 +158,8 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, with all their columns unchanged, that score `min_score` or more in one of `languages`.
 
-    By default any learned language will do. Texts without a letter always go.
+    By default any learned language will do. Texts without a letter, or in no learned language, score 0.
     """
     judged = documents.select(F.struct("*").alias("row"), _prediction(documents, profiles, penalty).alias("found"))
     wanted = F.col("found.lang_pred").isin(list(profiles.languages if languages is None else languages))
-    return judged.where(wanted & (F.size("found.mixture") > 0) & (F.col("found.score") >= min_score)).select("row.*")
+    return judged.where(wanted & (F.col("found.score") >= min_score)).select("row.*")

@@ -58,21 +58,31 @@ def test_one_foreign_word_is_not_worth_a_second_language(spark, profiles):
     assert identify_languages(texts, profiles).first().mixture == [("ka", 1.0)]
 
 
+def test_a_language_that_was_not_learned_scores_nothing_and_is_filtered_out(spark, profiles):
+    rng = random.Random(3)
+    unlearned = " ".join("".join(rng.choices("абвгдежзик", k=6)) for _ in range(100))
+    texts = frame(spark, [(1, unlearned), (2, f"{prose(rng, 300)} {unlearned}")], TEXTS)
+    foreign, mixed = identify_languages(texts, profiles).orderBy("doc_id").collect()
+    assert (foreign.score, foreign.mixture) == (0, [("und", 1.0)]) and foreign.lang_pred in profiles.languages
+    assert (mixed.lang_pred, mixed.score) == ("ka", pytest.approx(0.75, abs=0.1))
+    assert [row.doc_id for row in keep_identified(texts, profiles).collect()] == [2]
+
+
 def test_shares_are_those_of_a_grid_search_and_ignore_other_documents():
     likelihoods = np.random.default_rng(0).choice(np.float32([0.01, 0.1, 1]), (2, 500))
     sizes, grid = np.array([200, 300]), np.linspace(0, 1, 1_001)
     shares = maximise_shares(likelihoods, sizes, np.ones((2, 2), np.float32))
     fits = np.log(np.column_stack([grid, 1 - grid]) @ likelihoods[:, :200]).sum(axis=1)
     assert shares[0, 0] == pytest.approx(grid[fits.argmax()], abs=0.01)
-    alone = select_mixtures(likelihoods[:, :200], sizes[:1], 3.0)
-    assert (select_mixtures(likelihoods, sizes, 3.0)[:, :1] == alone).all()
+    alone = select_mixtures(likelihoods[:, :200], sizes[:1], 3.0, 2)
+    assert (select_mixtures(likelihoods, sizes, 3.0, 2)[:, :1] == alone).all()
 
 
 def test_without_labels_everything_is_undetermined_and_ties_go_by_name(spark):
     texts = frame(spark, [(1, "ka ri", None, None)], DOCUMENTS)
     assert identify_languages(texts, learn_languages(texts)).collect() == [(1, "und", 0.0, [])]
     twins = learn_languages(texts.withColumn("lang", F.explode(F.lit(["b", "a"]))))
-    assert identify_languages(texts, twins).first()[1:3] == ("a", 0.5)
+    assert identify_languages(texts, twins).first()[1:3] == ("a", pytest.approx(0.5, abs=0.01))
 
 
 def test_the_filter_keeps_rows_whole(spark, profiles):
