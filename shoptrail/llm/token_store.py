@@ -136,7 +136,7 @@ class TokenStore:
         return self._ids(entry["shard"][0], entry["offset"], entry["length"]) if len(entry) else None
 
     def read(self, spark: SparkSession, keys: DataFrame | None = None) -> DataFrame:
-        """(`doc_id`, `copy`, `start`, `ids`) of those `keys` (`doc_id`, `copy`) that are stored; by default all.
+        """(`doc_id`, `copy`, `start`, `ids`) of the distinct `keys` (`doc_id`, `copy`) that are stored, or of all.
 
         Each key is looked up in the index. `ids` holds little-endian unsigned 32-bit integers, and
         `start` counts the ids of all documents before.
@@ -156,7 +156,7 @@ class TokenStore:
                     ids = cut_bytes(ids, bounds_of(lengths[rows]) * ids.itemsize).cast(pa.binary())
                     yield batch[rows].select(["doc_id", "copy", "start"]).append_column("ids", ids)
 
-        keys = spark.read.parquet(f"{self.folder}/keys") if keys is None else keys
+        keys = spark.read.parquet(f"{self.folder}/keys") if keys is None else keys.dropDuplicates(["doc_id", "copy"])
         keys = keys.select(F.col("doc_id").cast("long"), F.col("copy").cast("long")).where(F.col("copy").isNotNull())
         schema = ", ".join(f"{name} long" for name in ["doc_id", "copy", *_LOCATION])
         located = _with_part(keys, self.manifest["index_parts"]).groupBy("part").applyInArrow(locate, schema)
