@@ -6,6 +6,8 @@ consecutive ranges of symbols. Symbol 0 ends a document, and is also the input t
 
 from __future__ import annotations
 
+from itertools import pairwise, starmap
+
 import numpy as np
 
 from shoptrail.llm.kernels.arrays import bounds_of, expand_ranges
@@ -14,10 +16,12 @@ END = 0
 
 Weights = dict[str, np.ndarray]
 
-_SCORED_AT_ONCE = 16_384
+_SCORED_AT_ONCE = 8_192
 _MAX_LANES = 512
 _UPDATES_PER_PASS = 160
 _LEARNING_RATE = 0.1
+# The most that a state may add to a logit, or take from it. Single precision then holds every exponential.
+_MAX_SWING = 40.0
 
 
 def initial_weights(masses: np.ndarray, class_bounds: np.ndarray, hidden: int, seed: int) -> Weights:
@@ -45,45 +49,54 @@ def initial_weights(masses: np.ndarray, class_bounds: np.ndarray, hidden: int, s
 def _step(weights: Weights, driven: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
     """The next state of each lane from the input's share of the three gates, and what its gradient needs."""
     recalled = state @ weights["from_state"]
-    update, reset = 0.5 + 0.5 * np.tanh(0.5 * (driven[:2] + recalled[:2]))
-    proposal = np.tanh(driven[2] + reset * recalled[2])
-    return state + update * (proposal - state), (state, update, reset, recalled[2], proposal)
+    gates = recalled[:2]
+    gates += driven[:2]
+    gates *= 0.5
+    np.tanh(gates, out=gates)
+    gates *= 0.5
+    gates += 0.5
+    proposal = gates[1] * recalled[2]
+    proposal += driven[2]
+    np.tanh(proposal, out=proposal)
+    change = proposal - state
+    change *= gates[0]
+    return state + change, (state, *recalled, proposal, change)
 
 
 def _softmax(layer: np.ndarray, states: np.ndarray, targets: np.ndarray, d_layer: np.ndarray | None):
     """The targets' log-chances and, if `d_layer` is there to take the layer's gradient, that of the states."""
-    logits = layer @ states.T
-    logits -= logits.max(axis=0)
-    chosen = targets, np.arange(len(targets))
-    target_logits = logits[chosen]
-    totals = np.exp(logits, out=logits).sum(axis=0)
+    odds = layer @ states.T
+    cells, flat = targets * len(targets) + np.arange(len(targets)), odds.ravel()
+    logits = flat.take(cells)
+    totals = np.ones(len(odds), odds.dtype) @ np.exp(odds, out=odds)
     if d_layer is None:
-        return target_logits - np.log(totals), None
-    logits /= totals
-    logits[chosen] -= 1
-    np.matmul(logits, states, out=d_layer)
-    return target_logits - np.log(totals), logits.T @ layer
+        return logits - np.log(totals), None
+    odds *= 1 / totals
+    flat[cells] -= 1
+    np.matmul(odds, states, out=d_layer)
+    return logits - np.log(totals), odds.T @ layer[:, :-1]
 
 
 def _predict(weights: Weights, class_bounds: np.ndarray, states: np.ndarray, targets: np.ndarray, slopes=None):
     """The targets' log-chances and, if `slopes` is there to take the output layers' gradients, that of the states."""
     order = np.argsort(targets, kind="stable")
-    targets, biased = targets[order].astype(np.intp), np.ones((len(states), states.shape[1] + 1), states.dtype)
-    biased[:, :-1] = states.take(order, axis=0)
+    targets, biased = targets[order].astype(np.intp), np.empty((len(states), states.shape[1] + 1), states.dtype)
+    biased[:, :-1], biased[:, -1] = states.take(order, axis=0), 1
     row_bounds = np.searchsorted(targets, class_bounds)
     classes = np.repeat(np.arange(len(class_bounds) - 1), np.diff(row_bounds))
+    targets -= class_bounds[classes]
 
     log_chances, d_states = _softmax(weights["classes"], biased, classes, slopes and slopes["classes"])
-    for number in np.flatnonzero((np.diff(row_bounds) > 0) & (np.diff(class_bounds) > 1)):
-        rows, members = slice(*row_bounds[number : number + 2]), slice(*class_bounds[number : number + 2])
-        d_layer = slopes and slopes["symbols"][members]
-        within, d_within = _softmax(weights["symbols"][members], biased[rows], targets[rows] - members.start, d_layer)
-        log_chances[rows] += within
-        if slopes:
-            d_states[rows] += d_within
+    for rows, members in zip(*(starmap(slice, pairwise(bounds.tolist())) for bounds in (row_bounds, class_bounds))):
+        if rows.start < rows.stop:
+            d_layer = slopes and slopes["symbols"][members]
+            within, d_within = _softmax(weights["symbols"][members], biased[rows], targets[rows], d_layer)
+            log_chances[rows] += within
+            if slopes:
+                d_states[rows] += d_within
     restored = np.empty_like(order)
     restored[order] = np.arange(len(order))
-    return log_chances[restored], slopes and np.ascontiguousarray(d_states.take(restored, axis=0)[:, :-1])
+    return log_chances[restored], slopes and d_states.take(restored, axis=0)
 
 
 def gradients(
@@ -96,36 +109,38 @@ def gradients(
     hidden = state.shape[1]
     embedded = weights["embedding"].take(inputs, axis=0)
     driven = embedded[:, None] @ weights["from_input"] + weights["gate_biases"]
-    states, tape = np.empty_like(embedded), []
+    states, tape, starting = np.empty_like(embedded), [], [np.flatnonzero(step == END) for step in inputs]
+    state = state.copy()
     for step in range(len(inputs)):
-        state = state.copy()
-        state[inputs[step] == END] = 0
+        state[starting[step]] = 0
         state, kept = _step(weights, driven[step], state)
         states[step] = state
         tape.append(kept)
 
     slopes = {name: np.zeros_like(values) for name, values in weights.items()}
     log_chances, d_states = _predict(weights, class_bounds, states.reshape(-1, hidden), targets.ravel(), slopes)
-    d_states, d_driven, d_state = d_states.reshape(states.shape), np.empty_like(driven), 0
+    d_states, d_state = d_states.reshape(states.shape), np.zeros_like(state)
     to_state, to_input = (np.ascontiguousarray(weights[name].swapaxes(1, 2)) for name in ("from_state", "from_input"))
+    d_gates, d_embedded, over_lanes = np.empty_like(driven[0]), np.empty_like(embedded), np.ones_like(state[:, :1].T)
     for step in reversed(range(len(inputs))):
-        before, update, reset, recalled, proposal = tape[step]
-        d_state = d_state + d_states[step]
+        before, update, reset, recalled, proposal, change = tape[step]
+        d_state += d_states[step]
         taken = d_state * update
-        d_gates = d_driven[step]
-        d_gates[0] = taken * (1 - update) * (proposal - before)
-        d_gates[2] = taken * (1 - proposal * proposal)
-        d_recall = d_gates[2] * reset
-        d_gates[1] = d_recall * (1 - reset) * recalled
-        d_recalled = np.stack([d_gates[0], d_gates[1], d_recall])
-        slopes["from_state"] += before.T @ d_recalled
-        d_state = d_state - taken + (d_recalled @ to_state).sum(axis=0)
-        d_state[inputs[step] == END] = 0
-
-    slopes["from_input"] = (embedded.swapaxes(1, 2)[:, None] @ d_driven).sum(axis=0)
-    slopes["gate_biases"] = d_driven.sum(axis=0).sum(axis=1, keepdims=True)
+        d_state -= taken
+        np.multiply(d_state, change, out=d_gates[0])
+        np.multiply(taken, 1 - proposal * proposal, out=d_gates[2])
+        d_recalled = d_gates[2] * reset
+        np.multiply(d_recalled * recalled, 1 - reset, out=d_gates[1])
+        slopes["from_input"] += embedded[step].T @ d_gates
+        slopes["gate_biases"] += over_lanes @ d_gates
+        (d_gates @ to_input).sum(axis=0, out=d_embedded[step])
+        d_gates[2] = d_recalled
+        slopes["from_state"] += before.T @ d_gates
+        d_state += (d_gates @ to_state).sum(axis=0)
+        d_state[starting[step]] = 0
+
     cells = inputs.astype(np.intp)[:, :, None] * hidden + np.arange(hidden)
-    np.add.at(slopes["embedding"].ravel(), cells.ravel(), (d_driven @ to_input).sum(axis=1).ravel())
+    np.add.at(slopes["embedding"].ravel(), cells.ravel(), d_embedded.ravel())
     return -float(log_chances.sum()), slopes, state
 
 
@@ -139,12 +154,15 @@ def fit(weights: Weights, squares: Weights, class_bounds: np.ndarray, symbols: n
     folded = np.resize(symbols, -(-len(symbols) // lanes) * lanes)
     inputs, targets = (line.reshape(lanes, -1).T.copy() for line in (np.insert(folded[:-1], 0, END), folded))
     state = np.zeros((lanes, weights["embedding"].shape[1]), np.float32)
+    limits = np.float32([_MAX_SWING / state.shape[1]] * state.shape[1] + [_MAX_SWING])
     for start in range(0, len(inputs), window):
         steps = slice(start, start + window)
         _, slopes, state = gradients(weights, class_bounds, inputs[steps], targets[steps], state)
         for name, slope in slopes.items():
             squares[name] += slope * slope
             weights[name] -= _LEARNING_RATE * slope / np.sqrt(squares[name] + 1)
+        for layer in (weights["classes"], weights["symbols"]):
+            np.clip(layer, -limits, limits, out=layer)
 
 
 def log_likelihoods(weights: Weights, class_bounds: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -164,7 +182,7 @@ def log_likelihoods(weights: Weights, class_bounds: np.ndarray, symbols: np.ndar
         widths = running[first:stop]
         lanes = expand_ranges(np.zeros_like(widths), widths)
         places = starts[lanes] + np.repeat(np.arange(first, stop), widths)
-        # Before a document stands the end of another, or, going round, that of the last.
+        # Before a document stands the end of another, and before the first, by wrapping, that of the last.
         window = driven.take(symbols[places - 1], axis=1)
         states, row = np.empty_like(window[0]), 0
         for width in widths.tolist():

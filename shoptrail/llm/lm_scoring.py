@@ -74,10 +74,8 @@ def _endings(words: pa.Array) -> np.ndarray:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch["text"]
-        counts = [pc.value_counts(split_words(texts[piece], lower=True).values) for piece in pieces(texts)]
-        counts = pa.Table.from_struct_array(pa.concat_arrays(counts))
-        counts = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        words, uses = counts["values"].combine_chunks(), counts["counts_sum"].to_numpy()
+        words = pa.chunked_array([split_words(texts[piece], lower=True).values for piece in pieces(texts)])
+        words, uses = pc.value_counts(words).flatten()
         yield pa.record_batch({"word": words.cast(pa.string()), "ending": _endings(words), "uses": uses})
 
 
@@ -107,9 +105,11 @@ def _build_vocabulary(listed: pa.Table, by_ending: pa.Table, documents: int, net
 def _encode(texts: pa.Array, vocabulary: _Vocabulary) -> tuple[np.ndarray, pa.StructArray]:
     """The texts' symbols end to end, and per text its length, what the listed words add up to, and the others."""
     all_symbols, summaries, log_uses = [], [], np.append(np.log10(vocabulary.uses + 1), 0.0)
-    for piece in pieces(texts):
-        words = split_words(texts[piece], lower=True)
-        places = pc.index_in(words.values, vocabulary.words).fill_null(len(vocabulary.words)).to_numpy()
+    split = [split_words(texts[piece], lower=True)._replace(byte_starts=None) for piece in pieces(texts)]
+    # One look-up for all pieces hashes the vocabulary only once.
+    found = pc.index_in(pa.chunked_array([words.values for words in split]), vocabulary.words)
+    found = np.split(found.fill_null(len(vocabulary.words)).to_numpy(), np.cumsum([len(own.values) for own in split]))
+    for words, places in zip(split, found):
         unlisted, owners, count = np.flatnonzero(places == len(vocabulary.words)), words.owners, len(words.counts)
         rare_words = words.values.take(unlisted)
         symbols = np.append(vocabulary.symbol_of_word, np.uint16(0))[places]
@@ -138,8 +138,9 @@ def _shaped(flat: np.ndarray, shapes: dict[str, tuple]) -> gru.Weights:
 def _average(replicas: pa.Table) -> pa.Table:
     replicas = replicas.sort_by("shard")
     tokens = replicas["tokens"].to_numpy()
-    mean = sum(share * np.frombuffer(values.as_buffer(), np.float32) for share, values in zip(tokens / tokens.sum(), replicas["values"]))
-    return pa.table({"shard": replicas["group"][:1], "tokens": [tokens.sum()], "values": [mean.astype(np.float32).tobytes()]})
+    vectors = (np.frombuffer(values.as_buffer(), np.float32) for values in replicas["values"])
+    mean = sum(share * vector for share, vector in zip(tokens / tokens.sum(), vectors)).astype(np.float32)
+    return pa.table({"shard": replicas["group"][:1], "tokens": [tokens.sum()], "values": [mean.tobytes()]})
 
 
 def _train_phase(
@@ -234,10 +235,13 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         return _score(texts, _Vocabulary(*vocabulary.value), weights.value)
 
     scored = documents.select("doc_id", map_texts(score, result_type, "text", _SCORED_BYTES).alias("scored"))
-    scored = scored.select("doc_id", "scored.summary.*", "scored.per_mass", F.monotonically_increasing_id().alias("row"))
+    row = F.monotonically_increasing_id().alias("row")
+    scored = scored.select(row, "doc_id", "scored.summary.*", "scored.per_mass")
     scored = materialize(scored.withColumn("n_unlisted", F.size("unlisted")))
-    rare = scored.select("row", F.explode("unlisted").alias("word")).join(model.counts, "word").groupBy("row")
-    rare = rare.agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("uses") + 1)).alias("log_rare_uses"))
+    # The counts have each word once, so their partitions are even, and hashing them spares sorting the other side.
+    rare = scored.select("row", F.explode("unlisted").alias("word")).join(model.counts.hint("shuffle_hash"), "word")
+    log_rare_uses = F.sum(F.log10(F.col("uses") + 1)).alias("log_rare_uses")
+    rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), log_rare_uses)
 
     log_uses = F.col("log_uses") + F.coalesce("log_rare_uses", F.lit(0.0)) + log10(model.documents + 1)
     unknown = F.col("n_unlisted") - F.coalesce("n_rare", F.lit(0)) + int(not model.documents)
