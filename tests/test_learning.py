@@ -13,7 +13,7 @@ from shoptrail.learning import forecast, next_page, propensity, queries, recomme
 from shoptrail.learning.queries import FORECAST_START, LEARNING_CUTOFF, RETURN_CUTOFF
 from shoptrail.learning.scoring import ChanceModel
 from tests.comparing import assert_matches_sql, connect, rows_of
-from tests.shops import ADD, BUY, SHOW, VIEW, frame, visit
+from tests.shops import BUY, SHOW, VIEW, frame, visit
 
 USER_EVENTS = f"({definition('user_events')})"
 
@@ -52,17 +52,17 @@ def test_purchase_propensity(spark, given_dir, store):
 
 def test_a_later_purchase_under_the_shopper_s_own_cookie_changes_no_score(spark, given_dir, store):
     # Made-up shoppers with three orders each. Their first add after the cutoff has no cookie, or a second one.
-    known, later = [], []
+    shop, known, later = open_clickstream(spark, given_dir), [], []
+    codes = {name: code for code, name in shop.event_types.collect()}
+    view, add, buy = ((3, codes[name]) for name in ("Page View", "Add to Cart", "Purchase"))
     for cookie, add_cookie in (("returning", None), ("a returning", "b returning")):
-        known += [row for day in "123" for row in visit(cookie + day, cookie, f"2024-05-0{day}", (3, ADD), (13, BUY))]
-        known += visit(cookie, cookie, "2024-12-01 10:00", (3, VIEW))
-        known += visit(cookie, add_cookie, "2024-12-01 10:01", (3, ADD))
-        later += visit(cookie, cookie, "2024-12-01 10:09", (13, BUY))
+        known += [row for day in "123" for row in visit(cookie + day, cookie, f"2024-05-0{day}", add, buy)]
+        known += visit(cookie, cookie, "2024-12-01 10:00", view) + visit(cookie, add_cookie, "2024-12-01 10:01", add)
+        later += visit(cookie, cookie, "2024-12-01 10:09", buy)
 
     def scores(events):
-        shop = open_clickstream(spark, given_dir)
-        shop = shop.replace(events=shop.events.unionByName(frame(spark, events, "events")))
-        scored = propensity.purchase_propensity(shop, store, LEARNING_CUTOFF)
+        extended = shop.replace(events=shop.events.unionByName(frame(spark, events, "events")))
+        scored = propensity.purchase_propensity(extended, store, LEARNING_CUTOFF)
         return dict(scored.where(F.col("visit_id").endswith("returning")).select("visit_id", "score").collect())
 
     blind = scores(known)
