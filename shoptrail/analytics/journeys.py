@@ -72,14 +72,25 @@ def navigation_paths(shop: Clickstream, depth: int = 4, k: int = 50) -> DataFram
     return top_places(paths, [F.desc("visits"), "page_path"], k)
 
 
-def drop_off_points(shop: Clickstream) -> DataFrame:
-    """Per known page: its views, and how many were the last view of a visit that never purchased."""
-    seen = views_and_purchases(shop, known_pages_only=True).groupBy("visit_id", "page_id")
-    seen = seen.agg(F.count_distinct("event_time").alias("views"), F.max("event_time").alias("event_time"))
+def _pages_seen(rows: DataFrame) -> DataFrame:
+    """Per visit and page of `views_and_purchases`: its distinct `views`, and whether the visit `is_lost` there."""
+    seen = rows.groupBy("visit_id", "page_id").agg(
+        F.count_distinct("event_time").alias("views"), F.max("event_time").alias("event_time")
+    )
     # A purchase counts as later than any view, so a purchasing visit ends on no page.
     from_end = F.row_number().over(Window.partitionBy("visit_id").orderBy(*map(F.desc_nulls_first, VIEW_ORDER)))
-    pages = seen.withColumn("is_last", from_end == 1).groupBy("page_id")
-    pages = pages.agg(*sums("views"), F.count_if("is_last").alias("drop_offs")).join(shop.pages, "page_id")
+    return seen.withColumn("is_lost", from_end == 1)
+
+
+def drop_off_points(shop: Clickstream) -> DataFrame:
+    """Per known page: its views, and how many were the last view of a visit that never purchased."""
+    light, heavy = split_heavy_keys(views_and_purchases(shop, known_pages_only=True), ["visit_id"], "event_time")
+    # Ordinary visits take one shuffle. Heavy ones first shrink to their pages, in many tasks.
+    seen = _pages_seen(light.repartition("visit_id"))
+    if heavy is not None:
+        seen = seen.unionByName(_pages_seen(heavy))
+    pages = seen.groupBy("page_id").agg(*sums("views"), F.count_if("is_lost").alias("drop_offs"))
+    pages = pages.join(shop.pages, "page_id")
     return pages.select(
         "page_id", "page_name", "views", "drop_offs", percent("drop_offs", "views").alias("drop_off_pct")
     )

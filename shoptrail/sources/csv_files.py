@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shoptrail.session import run_together
-from shoptrail.sources.csv_lines import CheckedLines, parse_lines
+from shoptrail.sources.csv_lines import CheckedLines, parse_lines, tally_lines
 from shoptrail.sources.folders import exists, materialize, new_scratch
 
 LINES_PER_PIECE = 500_000
@@ -28,16 +28,18 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     return text.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF("path", "block", "line_text")
 
 
-def _with_places(parsed: DataFrame, unpacked_folders: Sequence[str]) -> DataFrame:
+def _with_file_name(rows: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Add the `file_name` that each `path` stands for, and for a piece the `lines_before` it."""
+    own_name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+    named = rows.withColumn("piece", F.regexp_extract("path", _PIECE_PATH, 2)).join(pieces, "piece", "left")
+    return named.withColumn("file_name", F.coalesce("file_name", own_name))
+
+
+def _with_places(parsed: DataFrame, pieces: DataFrame) -> DataFrame:
     """Add `file_name` and `line_no`, which is a line's position in its block plus the lines of the blocks before."""
-    pieces = parsed.sparkSession.read.schema(_PIECE_SCHEMA).parquet(*(f"{f}/{_PIECE_TABLE}" for f in unpacked_folders))
     blocks = parsed.groupBy("path", "block").agg(F.min("position").alias("first"), F.count("*").alias("lines"))
     earlier_lines = F.sum("lines").over(Window.partitionBy("path").orderBy("block")) - F.col("lines")
-    blocks = blocks.withColumns(
-        {"shift": earlier_lines - F.col("first") + 1, "piece": F.regexp_extract("path", _PIECE_PATH, 2)}
-    )
-    own_name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
-    blocks = blocks.join(pieces, "piece", "left").withColumn("file_name", F.coalesce("file_name", own_name))
+    blocks = _with_file_name(blocks.withColumn("shift", earlier_lines - F.col("first") + 1), pieces)
     in_file = F.col("position") + F.col("shift")
     line_no = F.when(in_file == 1, in_file).otherwise(in_file + F.coalesce("lines_before", F.lit(0)))
     return parsed.join(blocks, ["path", "block"]).withColumn("line_no", line_no)
@@ -54,9 +56,11 @@ def check_file_lines(lines: DataFrame, feed: str, unpacked_folders: Sequence[str
     if unpacked_folders is None:
         found = parsed.select("path").distinct().select(F.regexp_extract("path", _PIECE_PATH, 1)).distinct()
         unpacked_folders = [unquote(row[0]) for row in found.collect() if row[0]]
-    headers = parsed.where(F.col("block") == 0).groupBy("path").agg(F.min("position").alias("position"))
-    data_lines = parsed.join(headers.select("position"), "position", "left_anti")
-    return CheckedLines(feed, _with_places(parsed, unpacked_folders), data_lines)
+    pieces = lines.sparkSession.read.schema(_PIECE_SCHEMA).parquet(*(f"{f}/{_PIECE_TABLE}" for f in unpacked_folders))
+    header_order = F.when(F.col("block") == 0, F.col("position"))
+    headers = parsed.groupBy("path").agg(F.min(header_order).alias("position")).drop("path")
+    tallies = _with_file_name(tally_lines(parsed, "path", header_order), pieces)
+    return CheckedLines(feed, _with_places(parsed, pieces), parsed.join(headers, "position", "left_anti"), tallies)
 
 
 def check_files(spark: SparkSession, input_dir: str, feed: str) -> CheckedLines:
@@ -73,16 +77,17 @@ def unpack_feed(lines: DataFrame, feed: str, folder: str, lines_per_piece: int =
     whole large file. Pieces are named by a hash, as a file's own name may be too long for a folder's.
     """
     part = F.floor(F.greatest(F.col("line_no") - 2, F.lit(0)) / lines_per_piece)
-    piece = F.md5(F.concat_ws("/", F.lit(folder), part, "file_name"))
-    own = lines.where(F.col("feed") == feed).withColumn("piece", piece)
-    is_header = F.col("line_no") == 1
+    own, is_header = lines.where(F.col("feed") == feed).withColumn("part", part), F.col("line_no") == 1
     lines_before = F.min(F.when(~is_header, F.col("line_no") - 2)).alias("lines_before")
-    pieces = own.groupBy("piece", "file_name").agg(lines_before)
+    pieces = own.groupBy("file_name", "part").agg(lines_before)
     headers = pieces.join(own.where(is_header).select("file_name", "line_text"), "file_name", "left")
     # A header has no line number here, which sorts it first.
-    headers = headers.select("piece", F.lit(None).alias("line_no"), F.coalesce("line_text", F.lit("")))
-    text = own.where(~is_header).select("piece", "line_no", "line_text").union(headers)
-    text = text.repartition("piece").sortWithinPartitions("piece", "line_no").drop("line_no")
+    text = own.where(~is_header).unionByName(headers.fillna({"line_text": ""}), allowMissingColumns=True)
+
+    piece = F.md5(F.concat_ws("/", F.lit(folder), "part", "file_name")).alias("piece")
+    pieces = pieces.select(piece, "file_name", "lines_before")
+    text = text.select(piece, "line_no", "line_text").repartition("piece")
+    text = text.sortWithinPartitions("piece", "line_no").drop("line_no")
     write_text = partial(text.write.option("maxRecordsPerFile", 0).partitionBy("piece").text, f"{folder}/pieces")
     run_together(lines.sparkSession, [write_text, partial(pieces.write.parquet, f"{folder}/{_PIECE_TABLE}")])
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from shoptrail.functions.events import sums
 from shoptrail.functions.text import convert, is_present
 from shoptrail.model import CORE_TABLES, EVENT_SCHEMA, SCHEMAS, TEXT, schema_of
 from shoptrail.sources.folders import materialize
@@ -71,21 +72,38 @@ def parse_lines(lines: DataFrame, feed: str, key: Sequence[str] = ()) -> DataFra
     ).drop("line", "fields")
 
 
+def tally_lines(parsed: DataFrame, file: str, header_order: Column) -> DataFrame:
+    """Per `file` of `parse_lines`: `header_ok`, and its accepted, rejected and ignored lines, in one aggregate.
+
+    The header is the line that comes first by `header_order`, which is null for lines that can't be it.
+    """
+
+    def of_header(flag: Column) -> Column:
+        return F.coalesce(F.min_by(flag, header_order), F.lit(False))
+
+    loads, fails = (~F.col("is_empty") & (F.col("reason").isNull() == fits) for fits in (True, False))
+    accepted, rejected = (F.count_if(flag) - of_header(flag).cast("long") for flag in (loads, fails))
+    return parsed.groupBy(file).agg(
+        of_header(F.col("names_columns")).alias("header_ok"),
+        accepted.alias("accepted"),
+        rejected.alias("rejected"),
+        (F.count("*") - accepted - rejected).alias("ignored"),
+    )
+
+
 @dataclass(frozen=True)
 class CheckedLines:
     """One feed's `parse_lines`, each of which is accepted, rejected or ignored.
 
     `lines` has them all, with their `file_name` and `line_no`. `data_lines` has all but the headers, and
-    may lack those two columns where they cost a join.
+    may lack those two columns where they cost a join. `tallies` has the `tally_lines` of each file
+    or piece of one, with its `file_name`.
     """
 
     feed: str
     lines: DataFrame
     data_lines: DataFrame
-
-    @staticmethod
-    def _ignored() -> Column:
-        return (F.col("line_no") == 1) | F.col("is_empty")
+    tallies: DataFrame
 
     def accepted(self, *further_columns: str) -> DataFrame:
         """The typed rows, repeats and nulls included."""
@@ -95,18 +113,15 @@ class CheckedLines:
 
     def rejected(self) -> DataFrame:
         """The lines that don't load, unchanged, with the `reason` and for a bad value its field's place."""
-        fails = ~self._ignored() & F.col("reason").isNotNull()
+        fails = (F.col("line_no") != 1) & ~F.col("is_empty") & F.col("reason").isNotNull()
         return self.lines.where(fails).withColumn("feed", F.lit(self.feed)).select(*QUARANTINE_SCHEMA.names)
 
     def file_report(self) -> DataFrame:
         """Per file: whether its header names the declared columns, and what became of its lines."""
-        header_ok = F.bool_and(F.when(F.col("line_no") == 1, F.col("names_columns")))
-        return self.lines.groupBy("file_name").agg(
+        return self.tallies.groupBy("file_name").agg(
             F.lit(self.feed).alias("feed"),
-            F.coalesce(header_ok, F.lit(False)).alias("header_ok"),
-            F.count_if(~self._ignored() & F.col("reason").isNull()).alias("accepted"),
-            F.count_if(~self._ignored() & F.col("reason").isNotNull()).alias("rejected"),
-            F.count_if(self._ignored()).alias("ignored"),
+            F.bool_and("header_ok").alias("header_ok"),
+            *sums("accepted", "rejected", "ignored"),
         )
 
 
@@ -114,4 +129,5 @@ def check_lines(lines: DataFrame, feed: str, key: Sequence[str] = ()) -> Checked
     """Check one feed of a table of delivered lines, parsing each line once."""
     own = lines.where(F.col("feed") == feed).select("file_name", "line_no", "line_text")
     parsed = materialize(parse_lines(own, feed, key))
-    return CheckedLines(feed, parsed, parsed.where(F.col("line_no") != 1))
+    is_header = F.col("line_no") == 1
+    return CheckedLines(feed, parsed, parsed.where(~is_header), tally_lines(parsed, "file_name", F.when(is_header, 0)))
