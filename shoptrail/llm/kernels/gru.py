@@ -7,6 +7,7 @@ consecutive ranges of symbols. Symbol 0 ends a document, and is also the input t
 from __future__ import annotations
 
 from itertools import pairwise, starmap
+from math import log
 
 import numpy as np
 
@@ -16,7 +17,7 @@ END = 0
 
 Weights = dict[str, np.ndarray]
 
-_SCORED_AT_ONCE = 8_192
+_SCORED_AT_ONCE = 32_768
 _MAX_LANES = 512
 _UPDATES_PER_PASS = 160
 _LEARNING_RATE = 0.1
@@ -63,18 +64,37 @@ def _step(weights: Weights, driven: np.ndarray, state: np.ndarray) -> tuple[np.n
     return state + change, (state, *recalled, proposal, change)
 
 
-def _softmax(layer: np.ndarray, states: np.ndarray, targets: np.ndarray, d_layer: np.ndarray | None):
-    """The targets' log-chances and, if `d_layer` is there to take the layer's gradient, that of the states."""
-    odds = layer @ states.T
-    cells, flat = targets * len(targets) + np.arange(len(targets)), odds.ravel()
-    logits = flat.take(cells)
-    totals = np.ones(len(odds), odds.dtype) @ np.exp(odds, out=odds)
+def _softmaxes(layer: np.ndarray, unit_bounds: np.ndarray, states: np.ndarray, targets: np.ndarray, d_layer=None):
+    """Each sorted target's log-chance within its own range of the layer's units.
+
+    If `d_layer` is there to take the layer's gradient, that of the states is returned too. The logits of
+    all ranges lie in one flat array, so only the matrix products are done range by range.
+    """
+    row_bounds, widths = np.searchsorted(targets, unit_bounds), np.diff(unit_bounds)
+    row_counts = np.diff(row_bounds)
+    cell_bounds = bounds_of(np.repeat(widths, row_counts))
+    odds, totals = np.empty(cell_bounds[-1], states.dtype), np.empty(len(states), states.dtype)
+    ranges = (starmap(slice, pairwise(each.tolist())) for each in (row_bounds, unit_bounds, cell_bounds[row_bounds]))
+    blocks = [(rows, units, odds[cells].reshape(-1, units.stop - units.start)) for rows, units, cells in zip(*ranges)]
+
+    # Powers of two take half the time of powers of e.
+    to_bits, ones = np.ascontiguousarray(layer.T) / log(2), np.ones(len(layer), states.dtype)
+    for rows, units, block in blocks:
+        np.matmul(states[rows], to_bits[:, units], out=block)
+        np.matmul(np.exp2(block, out=block), ones[units], out=totals[rows])
+    chosen = cell_bounds[:-1] + targets - np.repeat(unit_bounds[:-1], row_counts)
+    own_odds = odds.take(chosen)
+    log_chances = np.log(own_odds) - np.log(totals)
     if d_layer is None:
-        return logits - np.log(totals), None
-    odds *= 1 / totals
-    flat[cells] -= 1
-    np.matmul(odds, states, out=d_layer)
-    return logits - np.log(totals), odds.T @ layer[:, :-1]
+        return log_chances, None
+
+    odds[chosen] = own_odds - totals
+    shares = np.repeat(1 / totals, states.shape[1]).reshape(states.shape)
+    weighed, d_states = states * shares, np.empty_like(states[:, :-1])
+    for rows, units, block in blocks:
+        np.matmul(block.T, weighed[rows], out=d_layer[units])
+        np.matmul(block, layer[units, :-1], out=d_states[rows])
+    return log_chances, d_states * shares[:, :-1]
 
 
 def _predict(weights: Weights, class_bounds: np.ndarray, states: np.ndarray, targets: np.ndarray, slopes=None):
@@ -82,21 +102,14 @@ def _predict(weights: Weights, class_bounds: np.ndarray, states: np.ndarray, tar
     order = np.argsort(targets, kind="stable")
     targets, biased = targets[order].astype(np.intp), np.empty((len(states), states.shape[1] + 1), states.dtype)
     biased[:, :-1], biased[:, -1] = states.take(order, axis=0), 1
-    row_bounds = np.searchsorted(targets, class_bounds)
-    classes = np.repeat(np.arange(len(class_bounds) - 1), np.diff(row_bounds))
-    targets -= class_bounds[classes]
-
-    log_chances, d_states = _softmax(weights["classes"], biased, classes, slopes and slopes["classes"])
-    for rows, members in zip(*(starmap(slice, pairwise(bounds.tolist())) for bounds in (row_bounds, class_bounds))):
-        if rows.start < rows.stop:
-            d_layer = slopes and slopes["symbols"][members]
-            within, d_within = _softmax(weights["symbols"][members], biased[rows], targets[rows], d_layer)
-            log_chances[rows] += within
-            if slopes:
-                d_states[rows] += d_within
+    all_classes = np.array([0, len(class_bounds) - 1])
+    classes = np.repeat(np.arange(*all_classes), np.diff(np.searchsorted(targets, class_bounds)))
+
+    of_class, d_of_class = _softmaxes(weights["classes"], all_classes, biased, classes, slopes and slopes["classes"])
+    within, d_within = _softmaxes(weights["symbols"], class_bounds, biased, targets, slopes and slopes["symbols"])
     restored = np.empty_like(order)
     restored[order] = np.arange(len(order))
-    return log_chances[restored], slopes and d_states.take(restored, axis=0)
+    return (of_class + within)[restored], slopes and (d_of_class + d_within).take(restored, axis=0)
 
 
 def gradients(
@@ -108,12 +121,14 @@ def gradients(
     """
     hidden = state.shape[1]
     embedded = weights["embedding"].take(inputs, axis=0)
-    driven = embedded[:, None] @ weights["from_input"] + weights["gate_biases"]
+    biases = np.repeat(weights["gate_biases"], len(state), axis=1)
     states, tape, starting = np.empty_like(embedded), [], [np.flatnonzero(step == END) for step in inputs]
     state = state.copy()
     for step in range(len(inputs)):
         state[starting[step]] = 0
-        state, kept = _step(weights, driven[step], state)
+        driven = embedded[step] @ weights["from_input"]
+        driven += biases
+        state, kept = _step(weights, driven, state)
         states[step] = state
         tape.append(kept)
 
@@ -121,7 +136,7 @@ def gradients(
     log_chances, d_states = _predict(weights, class_bounds, states.reshape(-1, hidden), targets.ravel(), slopes)
     d_states, d_state = d_states.reshape(states.shape), np.zeros_like(state)
     to_state, to_input = (np.ascontiguousarray(weights[name].swapaxes(1, 2)) for name in ("from_state", "from_input"))
-    d_gates, d_embedded, over_lanes = np.empty_like(driven[0]), np.empty_like(embedded), np.ones_like(state[:, :1].T)
+    d_gates, d_embedded, over_lanes = np.empty_like(biases), np.empty_like(embedded), np.ones_like(state[:, :1].T)
     for step in reversed(range(len(inputs))):
         before, update, reset, recalled, proposal, change = tape[step]
         d_state += d_states[step]
@@ -183,11 +198,11 @@ def log_likelihoods(weights: Weights, class_bounds: np.ndarray, symbols: np.ndar
         lanes = expand_ranges(np.zeros_like(widths), widths)
         places = starts[lanes] + np.repeat(np.arange(first, stop), widths)
         # Before a document stands the end of another, and before the first, by wrapping, that of the last.
-        window = driven.take(symbols[places - 1], axis=1)
-        states, row = np.empty_like(window[0]), 0
-        for width in widths.tolist():
-            state = states[row : row + width] = _step(weights, window[:, row : row + width], state[:width])[0]
-            row += width
+        inputs = symbols[places - 1].astype(np.intp)
+        states = np.empty((len(places), state.shape[1]), state.dtype)
+        for rows in starmap(slice, pairwise(bounds_of(widths).tolist())):
+            state = state[: rows.stop - rows.start]
+            state = states[rows] = _step(weights, driven.take(inputs[rows], axis=1), state)[0]
         totals += np.bincount(lanes, _predict(weights, class_bounds, states, symbols[places])[0], len(totals))
         first = stop
     return totals[np.argsort(longest_first)]
