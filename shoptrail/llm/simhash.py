@@ -169,7 +169,9 @@ def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, max_di
     Exactly one row stays even where ids are null or repeated; ties go by a hash of the content.
     """
     _, leaders = _rows_and_leaders(documents, shingle_words, max_distance)
-    rows = documents.select(_row_key().alias("leader"), F.struct("*").alias("row"))
-    turn = F.row_number().over(Window.partitionBy("leader").orderBy(F.xxhash64(F.col("row").cast("string"))))
+    # As plain columns, the key lets the window and the join share one shuffle of the texts.
+    staying = leaders.select("leader.*").distinct()
+    rows = documents.select(_row_key().alias("key"), F.struct("*").alias("row")).select("key.*", "row")
+    turn = F.row_number().over(Window.partitionBy(*staying.columns).orderBy(F.xxhash64(F.col("row").cast("string"))))
     distinct = rows.withColumn("turn", turn).where(F.col("turn") == 1)
-    return distinct.join(leaders.select("leader").distinct(), "leader", "semi").select("row.*")
+    return distinct.join(staying, staying.columns).select("row.*")

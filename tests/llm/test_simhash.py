@@ -62,3 +62,10 @@ def test_exactly_one_whole_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes and set(rows_of(kept)) <= set(rows_of(documents))
     assert_rows(kept.select("doc_id", "text"), [(3, "A  b c d"), (5, "e f g"), (None, "h i"), (8, None)])
+
+
+def test_dropping_rows_shuffles_the_texts_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    kept = drop_near_duplicates(frame(spark, [(1, "a"), (2, "b")], TEXTS))
+    exchanges_of_texts_and_of_keys = kept._jdf.queryExecution().executedPlan().toString().count("Exchange")
+    assert exchanges_of_texts_and_of_keys == 2
