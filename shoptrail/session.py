@@ -35,6 +35,8 @@ _SETTINGS = {
 
 _ONE_MACHINE_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    # Batch jobs want throughput from the garbage collector, not short pauses.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
     # Small inputs should still use every core, and needn't claim memory in 64 MB pages.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.buffer.pageSize": "2m",
