@@ -1,4 +1,4 @@
-"""Find e-mail addresses, IP addresses, card numbers and phone numbers in whole texts.
+"""Find and mask e-mail addresses, IP addresses, card numbers and phone numbers in whole texts.
 
 Strict patterns find the standard spellings. A character-level bidirectional LSTM with CRF
 transitions, trained on labelled spans, reads every character too and adds what the patterns miss,
@@ -8,7 +8,7 @@ such as a phone number without a country code or an address written with "[at]".
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from random import Random
 from string import ascii_letters, ascii_lowercase, digits, punctuation
@@ -182,3 +182,31 @@ def find_personal_data(documents: DataFrame, tagger: Weights) -> DataFrame:
     """
     result_type = "array<struct<start: long, end: long, kind: string, learned: boolean>>"
     return documents.select("doc_id", map_texts(lambda texts: _find(texts, tagger), result_type).alias("spans"))
+
+
+def masked(text: str, spans: Iterable[Span]) -> str:
+    """The text with a mark such as `[EMAIL]` for each span. Spans come by start; those that overlap share one mark."""
+    parts, done = [], 0
+    for start, end, kind in spans:
+        if start >= done:
+            parts += [text[done:start], f"[{kind.upper()}]"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
+def _masked_texts(texts: pa.Array, tagger: Weights) -> pa.Array:
+    """Null for a text without spans, so that it needn't travel back."""
+    found, results = _find(texts, tagger), [None] * len(texts)
+    for number in np.flatnonzero(found.value_lengths()):
+        spans = (Span(span["start"], span["end"], span["kind"]) for span in found[number].as_py())
+        results[number] = masked(texts[number].as_py(), spans)
+    return pa.array(results, pa.string())
+
+
+def mask_personal_data(documents: DataFrame, tagger: Weights) -> DataFrame:
+    """Every row of `documents`, with all its columns, and in `text` a mark for what `find_personal_data` finds.
+
+    A text without spans, also a null or empty one, stays as it is. Nothing is shuffled.
+    """
+    changed = map_texts(lambda texts: _masked_texts(texts, tagger), "string")
+    return documents.withColumn("text", F.coalesce(changed, "text"))

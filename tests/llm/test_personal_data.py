@@ -12,8 +12,18 @@ from hypothesis import strategies as st
 
 from shoptrail.llm import queries
 from shoptrail.llm.kernels import lstm_crf, span_tagging
-from shoptrail.llm.personal_data import KINDS, find_personal_data, label_examples, pattern_spans, train_tagger
-from tests.llm.corpora import DOCUMENTS, SYLLABLES, TEXTS, odd_documents, prose, stored_rows
+from shoptrail.llm.personal_data import (
+    KINDS,
+    Span,
+    find_personal_data,
+    label_examples,
+    mask_personal_data,
+    masked,
+    pattern_spans,
+    train_tagger,
+)
+from tests.comparing import rows_of
+from tests.llm.corpora import DOCUMENTS, SYLLABLES, TEXTS, odd_documents, prose, stored_rows, with_clashing_columns
 from tests.shops import frame
 
 PATTERN_PARTS = [*"a@@...+- (é1", "b.c", "0", "0255", "256", "1.1", "4111 1111 ", "11111111", "\u0663"]
@@ -94,6 +104,25 @@ def test_prose_dates_and_prices_are_left_alone_and_a_long_text_is_read_to_its_en
     assert found.collect() == [(len(texts) - 1, [(len(texts[-1]) - 12, len(texts[-1]), "phone", True)])]
 
 
+def test_spans_that_overlap_share_a_mark_and_neighbours_get_their_own():
+    spans = [Span(1, 6, "phone"), Span(2, 4, "ip"), Span(5, 7, "card"), Span(7, 9, "email")]
+    assert masked("0123456789", spans) == "0[PHONE][EMAIL]9"
+
+
+def test_masking_changes_nothing_but_the_spans(spark, tagger):
+    clean = prose(random.Random(5), 30_000, "el")
+    cases = [
+        (1, "\N{GRINNING FACE} ka mo.ri@mail.example tu 192.0.2.1", "\N{GRINNING FACE} ka [EMAIL] tu [IP]"),
+        (2, f"{clean} 202-555-0143", f"{clean} [PHONE]"),
+        *[(None, "4111 1111 1111 1111", "[CARD]")] * 2,
+        *((3, text, text) for text in (clean, "", None)),
+    ]
+    documents = with_clashing_columns(frame(spark, [(doc_id, text) for doc_id, text, _ in cases], TEXTS))
+    expected = with_clashing_columns(frame(spark, [(doc_id, text) for doc_id, _, text in cases], TEXTS))
+    assert rows_of(mask_personal_data(documents, tagger)) == rows_of(expected)
+    assert mask_personal_data(documents.limit(0), tagger).isEmpty()
+
+
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
     weights = lstm_crf.initial_weights(rng.normal(size=(2, 4)), 3, 3, rng)
