@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shoptrail.llm.kernels.arrays import expand_ranges, opens_run
+from shoptrail.llm.kernels.arrays import bounds_of, expand_ranges, opens_run
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -49,17 +49,42 @@ def _first_at_least(symbols: np.ndarray, order: np.ndarray, low: np.ndarray, hig
     return low
 
 
+def _openings(symbols: np.ndarray, width: int, bits: int) -> np.ndarray:
+    """The first `width` symbols of every suffix as one number, which sorts as they do."""
+    padded = np.append(np.maximum(symbols, -1) + 1, np.zeros(width, np.int64))
+    packed = np.zeros(len(symbols), np.int64)
+    for step in range(width):
+        packed <<= bits
+        packed |= padded[step : step + len(symbols)]
+    return packed
+
+
 class _Search:
     """Test suffixes that each narrow a range of the suffix array, one symbol at a time."""
 
-    def __init__(self, corpus: np.ndarray, tests: np.ndarray, starts: np.ndarray, stops: np.ndarray, items: np.ndarray):
+    def __init__(self, corpus: np.ndarray, tests: np.ndarray):
         self.corpus, self.tests, self.order = corpus, tests, suffix_array(corpus)
-        self.suffixes = np.stack([starts, stops, items, np.zeros_like(starts), np.full_like(starts, len(corpus))])
-        self.depth = 0
+        self.suffixes, self.depth = np.empty((5, 0), np.int64), 0
 
     def __bool__(self) -> bool:
         return bool(self.suffixes.size)
 
+    def may_match(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Which test suffixes can match for so many symbols, by one binary search for the opening of each.
+
+        An opening is as many symbols as fit into one number. A match needs every opening inside it, and
+        that ends the search for nearly all suffixes of a large benchmark.
+        """
+        bits = (int(max(self.corpus.max(initial=0), self.tests.max(initial=0))) + 1).bit_length()
+        width = min(63 // bits, int(lengths.max(initial=1)))
+        held, asked = _openings(self.corpus, width, bits)[self.order], _openings(self.tests, width, bits)
+        missing_before = bounds_of(np.append(held, -1)[np.searchsorted(held, asked)] != asked)
+        return missing_before[starts + np.maximum(lengths - width + 1, 0)] == missing_before[starts]
+
+    def begin(self, starts: np.ndarray, stops: np.ndarray, items: np.ndarray) -> None:
+        """Give these test suffixes the whole array as their range."""
+        self.suffixes = np.stack([starts, stops, items, np.zeros_like(starts), np.full_like(starts, len(self.corpus))])
+
     def advance(self) -> tuple[np.ndarray, np.ndarray]:
         """Match one more symbol. Returns the items and the distinct ranges left, as `item * len(corpus) + rank`."""
         starts, stops, items, low, high = self.suffixes
@@ -83,7 +108,9 @@ def longest_matches(corpus: np.ndarray, tests: np.ndarray, item_bounds: np.ndarr
     needed = np.minimum(sizes, window)
     suffix_counts = np.where(sizes > 0, sizes - needed + 1, 0)
     items = np.repeat(np.arange(len(sizes)), suffix_counts)
-    search = _Search(corpus, tests, expand_ranges(item_bounds[:-1], suffix_counts), item_bounds[items + 1], items)
+    search, starts = _Search(corpus, tests), expand_ranges(item_bounds[:-1], suffix_counts)
+    hopeful = search.may_match(starts, needed[items])
+    search.begin(starts[hopeful], item_bounds[items[hopeful] + 1], items[hopeful])
 
     occurrences = [np.empty(0, np.int64)]
     while search and search.depth < window:

@@ -60,6 +60,14 @@ def test_suffix_order_and_longest_matches_equal_brute_force(symbols, items, wind
     assert sorted(zip(*longest_matches(np.array(corpus), tests, bounds_of([*map(len, items)]), window))) == expected
 
 
+def test_a_large_vocabulary_loses_no_match_that_is_just_long_enough():
+    corpus = np.random.default_rng(0).permutation(100_000)
+    broken = np.concatenate([corpus[200:205], corpus[206:215]])
+    items = [corpus[:10], corpus[50:51], corpus[60:62], corpus[70:73], broken, np.append(-1, corpus[-11:-1])]
+    found = longest_matches(corpus, np.concatenate(items), bounds_of([*map(len, items)]), 10)
+    assert list(zip(*found)) == [(0, 0, 10), (1, 50, 1), (2, 60, 2), (3, 70, 3), (5, 99_989, 10)]
+
+
 def test_matches_have_their_places_in_any_blocks_and_shards_and_never_span_documents(spark):
     rng = random.Random(0)
     first, second = prose(rng, 30).split(), prose(rng, 12, "vl").split()
