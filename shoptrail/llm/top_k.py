@@ -33,6 +33,7 @@ _SLACK = 1e-9
 # The leading components are those that hold this share of all squared lengths.
 _LEADING_ENERGY = 0.8
 _WAVE_GROWTH = 8
+_QUERIES_AT_ONCE = 2_048
 _CANDIDATES_AT_ONCE = 512
 _COMPONENTS_AT_ONCE = 1 << 18
 
@@ -132,13 +133,14 @@ def top_inner_products(
     k: int = 20,
     scale: float = 64,
     block_rows: int = 16_384,
-    query_rows: int = 2_048,
+    query_rows: int = 16_384,
 ) -> DataFrame:
     """(`query_id`, `rank`, `vec_id`, `score`): for each row that `is_query`, the `k` other rows of highest score.
 
     `embeddings` has `vec_id` and `embedding`. A component x counts as the integer floor(`scale` * x), and
-    the score is the exact inner product. Ties go to the smaller id, null last. A task meets `block_rows`
-    candidates with about `query_rows` queries; neither changes the result.
+    the score is the exact inner product. Ties go to the smaller id, null last. A task meets up to
+    `block_rows` candidates with about `query_rows` queries, or fewer where cores would stay idle. Larger
+    blocks shuffle fewer copies of each vector, and no size changes the result.
 
     Vectors that are null, hold null or non-finite components, or are too long for 64-bit scores take
     no part. Shorter vectors are padded with zeros. Repeated rows are queries and candidates each by
@@ -154,9 +156,11 @@ def top_inner_products(
         rotation = spark.sparkContext.broadcast(_rotation(rows, max(1, width)))
 
     def search(queries: pa.Table, block: pa.Table) -> pa.Table:
-        return search_block(queries, block, *rotation.value, k)
+        runs = (queries.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(queries) or 1, _QUERIES_AT_ONCE))
+        return pa.concat_tables(search_block(run, block, *rotation.value, k) for run in runs)
 
     vector_columns = ["place", "vec_id", "vector", "length"]
+    block_rows = max(1, min(block_rows, ceil(row_count / _WAVE_GROWTH)))
     first_block, block_count = 0, ceil(row_count / block_rows)
     while first_block < block_count:
         next_block = min(block_count, max(1, first_block * _WAVE_GROWTH))
@@ -167,10 +171,12 @@ def top_inner_products(
         floor = F.coalesce(F.col("score").cast("double"), F.lit(-np.inf))
         queries = queries.select(*vector_columns, floor.alias("floor"))
         queries = materialize(queries.where(F.col("length") * longest * (1 + _SLACK) >= F.col("floor")))
-        groups = ceil(queries.count() / query_rows)
-        if not groups:
+        asking = queries.count()
+        if not asking:
             break
 
+        cores_per_block = ceil(spark.sparkContext.defaultParallelism / (next_block - first_block))
+        groups = max(ceil(asking / query_rows), min(asking, cores_per_block))
         queries = queries.withColumn("group", F.pmod(F.xxhash64("place"), F.lit(groups)).cast("int"))
         queries = queries.withColumn("block", F.explode(F.sequence(F.lit(first_block), F.lit(next_block - 1))))
         wave = wave.select(*vector_columns, F.floor(F.col("place") / block_rows).cast("int").alias("block"))
