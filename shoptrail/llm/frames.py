@@ -34,11 +34,15 @@ def map_texts(
     return F.arrow_udf(on_pieces, result_type).asNondeterministic()(whole_text(column))
 
 
-def shard_count(documents: DataFrame, shard_bytes: int) -> int:
-    """How many shards of about `shard_bytes` the documents fill; one at least."""
+def shard_count(documents: DataFrame, shard_bytes: int, *, fill_cores: bool = False) -> int:
+    """How many shards of about `shard_bytes` the documents fill; one at least.
+
+    With `fill_cores`, shards shrink as far as `PIECE_BYTES` where cores would otherwise stay idle.
+    """
     row_overhead = 16
-    total = documents.agg(F.sum(F.octet_length(whole_text()) + row_overhead)).first()[0]
-    return max(1, ceil((total or 0) / shard_bytes))
+    total = documents.agg(F.sum(F.octet_length(whole_text()) + row_overhead)).first()[0] or 0
+    cores = documents.sparkSession.sparkContext.defaultParallelism if fill_cores else 1
+    return max(1, ceil(total / shard_bytes), min(cores, ceil(total / PIECE_BYTES)))
 
 
 def _merge_equal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -190,7 +190,7 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    shards = shard_count(documents, shard_bytes)
+    shards = shard_count(documents, shard_bytes, fill_cores=True)
     texts, repeats = in_shards(documents, shards), None
     for length in level_lengths(window, shortest_level):
         repeats = _repeats(_candidates(texts, repeats, length, length == window, shards), length == window)

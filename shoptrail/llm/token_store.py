@@ -225,7 +225,7 @@ def write_tokens(
     """Encode every whole `text`, add `end_id`, and write the store into `folder`, which must be new or empty.
 
     `tokenizer_file` is a `tokenizers` JSON file on the machine that submits the job. A shard holds
-    about `shard_bytes` of text, and an index part about `index_keys` keys.
+    about `shard_bytes` of text, or less where cores would stay idle, and an index part about `index_keys` keys.
 
     A null or empty text is the end id alone. Null ids come last. Rows that share an id are all
     written, ordered by a hash of their text, as copies 0, 1 and so on. Other columns are ignored, and
@@ -240,7 +240,7 @@ def write_tokens(
     files = _Folder(folder)
     width = 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else 4
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    written = _write_shards(texts, files, definition, end_id, width, shard_count(texts, shard_bytes))
+    written = _write_shards(texts, files, definition, end_id, width, shard_count(texts, shard_bytes, fill_cores=True))
 
     sizes = written.groupBy("shard").agg(F.sum("length").alias("ids"), F.count("*").alias("rows"))
     sizes = sizes.toArrow().sort_by("shard")

@@ -3,8 +3,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shoptrail.llm.frames import in_shards, numbered, whole_text
-from shoptrail.llm.kernels.words import pieces, split_words
+from shoptrail.llm.frames import in_shards, numbered, shard_count, whole_text
+from shoptrail.llm.kernels.words import PIECE_BYTES, pieces, split_words
 from tests.llm.corpora import lower, words
 
 
@@ -35,3 +35,10 @@ def test_places_follow_the_order_and_a_large_tie_is_spread(spark, configure):
 def test_equal_rows_shrink_before_they_meet_in_a_shard(spark):
     copies = spark.range(0, 9_000, 1, 3).select(F.lit(7).alias("doc_id"), F.lit("same").alias("text"))
     assert [row.rows for row in in_shards(copies, 5).collect()] == [3_000] * 3
+
+
+def test_shards_shrink_to_fill_the_cores_but_not_below_a_piece(spark):
+    texts = spark.range(5).select(F.repeat(F.lit("a"), PIECE_BYTES // 2).alias("text"))
+    assert shard_count(texts, 100 * PIECE_BYTES) == 1
+    assert shard_count(texts, 100 * PIECE_BYTES, fill_cores=True) == min(3, spark.sparkContext.defaultParallelism)
+    assert shard_count(texts.limit(0), PIECE_BYTES, fill_cores=True) == 1
