@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from math import ceil
 
@@ -16,19 +18,40 @@ from shoptrail.sources.folders import materialize
 # `monotonically_increasing_id` keeps the row number in this many low bits, and the partition above them.
 _ROW_BITS = 33
 
+BatchMapper = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def whole_text(column: str = "text") -> Column:
     """A text as the operators read it: null is empty, and bytes that aren't UTF-8 become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle Python workers, and they count against the executor."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
+def releasing_memory(mapper: BatchMapper) -> BatchMapper:
+    """The same function for `mapInArrow`, leaving its worker small when the task ends."""
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from mapper(batches)
+        _release_memory()
+
+    return mapped
+
+
 def map_texts(
     kernel: Callable[[pa.Array], pa.Array], result_type: str, column: str = "text", piece_bytes: int = PIECE_BYTES
 ) -> Column:
     """One result per text, computed by `kernel` on runs of whole texts of about `piece_bytes`."""
 
     def on_pieces(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[piece]) for piece in pieces(texts, piece_bytes)])
+        results = pa.concat_arrays([kernel(texts[piece]) for piece in pieces(texts, piece_bytes)])
+        _release_memory()
+        return results
 
     # Otherwise the optimiser may copy the call into a filter on its result, and run it twice.
     return F.arrow_udf(on_pieces, result_type).asNondeterministic()(whole_text(column))

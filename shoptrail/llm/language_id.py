@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.frames import map_texts, whole_text
+from shoptrail.llm.frames import map_texts, releasing_memory, whole_text
 from shoptrail.llm.kernels.arrays import bounds_of, lists_by_owner, structs
 from shoptrail.llm.kernels.mixtures import certainty, select_mixtures
 from shoptrail.llm.kernels.words import NOT_ALPHABETIC, PIECE_BYTES, pieces, raw_bytes, split_words
@@ -85,7 +85,7 @@ def learn_languages(labelled: DataFrame) -> LanguageProfiles:
     rows = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
     if rows.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    counts = rows.mapInArrow(_count_ngrams, "lang string, feature long, uses double")
+    counts = rows.mapInArrow(releasing_memory(_count_ngrams), "lang string, feature long, uses double")
     counts = counts.groupBy("lang", "feature").agg(F.sum("uses").alias("uses")).toArrow()
 
     languages = sorted(pc.unique(counts["lang"]).to_pylist())

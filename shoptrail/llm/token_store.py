@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoptrail.llm.frames import shard_count, whole_text
+from shoptrail.llm.frames import releasing_memory, shard_count, whole_text
 from shoptrail.llm.kernels import perfect_hash
 from shoptrail.llm.kernels.arrays import bounds_of, opens_run
 from shoptrail.llm.kernels.tokenizing import Encoder
@@ -147,6 +147,7 @@ class TokenStore:
             found = {name: asked[name].take(stored) for name in ("doc_id", "copy")}
             return pa.table(found | {name: entries[name].astype(np.int64) for name in _LOCATION})
 
+        @releasing_memory
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 _, offsets, shards, lengths = (batch[name].to_numpy() for name in _LOCATION)
@@ -170,6 +171,7 @@ def _write_shards(texts: DataFrame, files: _Folder, definition: str, end_id: int
     """Write one range of ids per task, and return each document's `shard`, `offset`, `length` and `number` in it."""
     shared = texts.sparkSession.sparkContext.broadcast(definition)
 
+    @releasing_memory
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (batch[piece] for batch in batches for piece in pieces(batch["text"]))
         first = next(runs, None)
