@@ -65,6 +65,10 @@ def _mask(bits) -> Column:
     return F.lit(np.uint64(sum(1 << int(bit) for bit in bits)).astype(np.int64).item()).cast("long")
 
 
+def _segments(max_distance: int) -> list[np.ndarray]:
+    return np.array_split(np.arange(_BITS), max_distance // 2 + 1)
+
+
 def _signatures(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Each fingerprint under its signatures, with the bits that lie `outside` the segment.
 
@@ -74,7 +78,7 @@ def _signatures(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     value, segment, wildcard = F.col("fingerprint"), F.col("segment"), F.col("wildcard")
     variants = [
         F.struct(_mask(bits).alias("segment"), _mask(hidden).alias("wildcard"), F.lit(side).alias("side"))
-        for bits in np.array_split(np.arange(_BITS), max_distance // 2 + 1)
+        for bits in _segments(max_distance)
         for hidden, side in [([], False), ([], True), *(([bit], False) for bit in bits)]
     ]
     return fingerprints.select(value, F.inline(F.array(*variants))).select(
@@ -85,6 +89,18 @@ def _signatures(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def _possibly_crowded(fingerprints: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
+    """Signatures among which are all that more than `bucket_rows` entries share.
+
+    A signature covers two values of a segment at most, so one of them must fill over half a bucket.
+    Counting those takes one row per segment, and not one per bit.
+    """
+    segments = F.array(*map(_mask, _segments(max_distance)))
+    values = fingerprints.select("fingerprint", F.explode(segments).alias("segment"))
+    counts = values.groupBy("segment", F.col("fingerprint").bitwiseAND(F.col("segment")).alias("fingerprint")).count()
+    return _signatures(counts.where(2 * F.col("count") > bucket_rows), max_distance).select("signature").distinct()
+
+
 def _lengthened(entries: DataFrame, max_distance: int) -> DataFrame:
     """Deal the bits outside a signature into k + 1 parts and add each in turn: a close pair agrees in one."""
     bits = F.filter(F.array(*(_mask([bit]) for bit in range(_BITS))), lambda bit: bit.bitwiseAND(F.col("outside")) != 0)
@@ -118,14 +134,16 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = 2, bucket_ro
     if not 0 <= max_distance < _BITS // 2:
         raise ValueError("max_distance must be from 0 to 31")
     entries, links = _signatures(fingerprints, max_distance), []
+    counted = entries.join(materialize(_possibly_crowded(fingerprints, max_distance, bucket_rows)), "signature", "semi")
     while True:
-        divisible = entries.where(F.bit_count("outside") > max_distance).groupBy("signature")
+        divisible = counted.where(F.bit_count("outside") > max_distance).groupBy("signature")
         sizes = divisible.agg(F.count("*").alias("rows"), (F.min("side") != F.max("side")).alias("two_sided"))
         crowded = materialize(sizes.where(F.col("rows") > bucket_rows))
         links.append(_verified(entries.join(crowded, "signature", "left_anti"), max_distance))
         if crowded.where("two_sided").isEmpty():
             return reduce(DataFrame.unionByName, links).distinct()
-        entries = materialize(_lengthened(entries.join(crowded.where("two_sided"), "signature", "semi"), max_distance))
+        in_crowds = entries.join(crowded.where("two_sided"), "signature", "semi")
+        counted = entries = materialize(_lengthened(in_crowds, max_distance))
 
 
 def _row_key() -> Column:
