@@ -72,14 +72,22 @@ def hop_counts(edges: DataFrame, sources: DataFrame) -> DataFrame:
             return reached
 
 
-def _run_cycle(terms: DataFrame, values: DataFrame, names: list[str]) -> DataFrame:
-    """Each node's values before and after each pass of a cycle, as the columns `<name>_<pass>`."""
-    history = values.select("node", *(F.col(name).alias(f"{name}_0") for name in names))
+def _pass_aggregates(names: list[str]) -> list[list[Column]]:
+    """For each pass of a cycle: a node's values so far and its next ones, as the columns `<name>_<pass>`."""
+    carried, passes = [], []
     for done in range(_PASSES_PER_CYCLE):
         # A node's constant is the term without a weight, which comes from the node itself and carries its history.
-        carried = [F.max(F.when(F.col("weight").isNull(), F.col(c))).alias(c) for c in history.columns[1:]]
+        carried += [F.max(F.when(F.col("weight").isNull(), F.col(f"{n}_{done}"))).alias(f"{n}_{done}") for n in names]
         added = [F.sum(F.coalesce(n, F.col("weight") * F.col(f"{n}_{done}"))).alias(f"{n}_{done + 1}") for n in names]
-        history = terms.join(history.withColumnRenamed("node", "other"), "other").groupBy("node").agg(*carried, *added)
+        passes.append([*carried, *added])
+    return passes
+
+
+def _run_cycle(terms: DataFrame, values: DataFrame, names: list[str], passes: list[list[Column]]) -> DataFrame:
+    """Each node's values before and after each pass of a cycle."""
+    history = values.select("node", *(F.col(name).alias(f"{name}_0") for name in names))
+    for aggregates in passes:
+        history = terms.join(history.withColumnRenamed("node", "other"), "other").groupBy("node").agg(*aggregates)
     return materialize(history)
 
 
@@ -118,9 +126,9 @@ def solve_fixed_point(
         products = [F.sum(a * b) for place, a in enumerate(changes[name]) for b in changes[name][place:]]
         return F.struct(F.count_if(F.abs(changes[name][-1]) > tolerance * last[name]), F.array(*products))
 
-    summaries = list(map(summary, names))
+    summaries, aggregates = list(map(summary, names)), _pass_aggregates(names)
     for passes in range(_PASSES_PER_CYCLE, max_passes + 1, _PASSES_PER_CYCLE):
-        history = _run_cycle(terms, values, names)
+        history = _run_cycle(terms, values, names, aggregates)
         found = dict(zip(names, history.agg(*summaries).first()))
         unsettled = {name: products for name, (moving, products) in found.items() if moving}
         best = dict(last)
