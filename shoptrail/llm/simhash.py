@@ -121,7 +121,9 @@ def _lengthened(entries: DataFrame, max_distance: int) -> DataFrame:
 def _verified(entries: DataFrame, max_distance: int) -> DataFrame:
     left = entries.where(~F.col("side")).select("signature", F.col("fingerprint").alias("a"))
     right = entries.where("side").select("signature", F.col("fingerprint").alias("b"))
-    close = left.join(right, "signature").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, max_distance))
+    # The planner takes the entries to be as few as their fingerprints, and would gather one side on the driver.
+    pairs = left.join(right.hint("merge"), "signature")
+    close = pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, max_distance))
     return close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
@@ -192,4 +194,4 @@ def drop_near_duplicates(documents: DataFrame, *, shingle_words: int = 3, max_di
     rows = documents.select(_row_key().alias("key"), F.struct("*").alias("row")).select("key.*", "row")
     turn = F.row_number().over(Window.partitionBy(*staying.columns).orderBy(F.xxhash64(F.col("row").cast("string"))))
     distinct = rows.withColumn("turn", turn).where(F.col("turn") == 1)
-    return distinct.join(staying, staying.columns).select("row.*")
+    return distinct.join(staying.hint("merge"), staying.columns).select("row.*")

@@ -1,12 +1,14 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
 
-from shoptrail.llm import queries
+from shoptrail.llm import queries, simhash
 from shoptrail.llm.simhash import close_fingerprints, drop_near_duplicates
+from shoptrail.sources.folders import materialize
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import TEXTS, lower, prose, stored_rows, with_clashing_columns, words, write_tables
 from tests.shops import frame
@@ -69,3 +71,24 @@ def test_dropping_rows_shuffles_the_texts_once(spark, configure):
     kept = drop_near_duplicates(frame(spark, [(1, "a"), (2, "b")], TEXTS))
     exchanges_of_texts_and_of_keys = kept._jdf.queryExecution().executedPlan().toString().count("Exchange")
     assert exchanges_of_texts_and_of_keys == 2
+
+
+def inner_joins(rows):
+    return re.findall(r"(\w+Join) \[.*\], Inner", rows._jdf.queryExecution().executedPlan().toString())
+
+
+def test_signatures_are_never_gathered_on_the_driver(spark, monkeypatch):
+    joins = []
+
+    def recording(rows):
+        joins.extend(inner_joins(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(simhash, "materialize", recording)
+    links = close_fingerprints(materialize(frame(spark, [(0,), (3,), (-1,)], "fingerprint long")))
+    assert {*joins, *inner_joins(links)} == {"SortMergeJoin"}
+    assert_rows(links, [(0, 3)])
+
+
+def test_the_rows_that_stay_are_never_listed_on_the_driver(spark):
+    assert inner_joins(drop_near_duplicates(frame(spark, [(1, "a"), (2, "b")], TEXTS))) == ["SortMergeJoin"]
