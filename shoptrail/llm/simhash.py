@@ -141,7 +141,8 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = 2, bucket_ro
         divisible = counted.where(F.bit_count("outside") > max_distance).groupBy("signature")
         sizes = divisible.agg(F.count("*").alias("rows"), (F.min("side") != F.max("side")).alias("two_sided"))
         crowded = materialize(sizes.where(F.col("rows") > bucket_rows))
-        links.append(_verified(entries.join(crowded, "signature", "left_anti"), max_distance))
+        # Stored at once, so that the driver holds the plan and the broadcasts of one length at a time.
+        links.append(materialize(_verified(entries.join(crowded, "signature", "left_anti"), max_distance)))
         if crowded.where("two_sided").isEmpty():
             return reduce(DataFrame.unionByName, links).distinct()
         in_crowds = entries.join(crowded.where("two_sided"), "signature", "semi")
@@ -179,7 +180,7 @@ def near_duplicate_groups(documents: DataFrame, *, shingle_words: int = 3, max_d
     def id_of(key: str) -> Column:
         return F.when(~F.col(f"{key}.no_id"), F.col(f"{key}.doc_id"))
 
-    grouped = rows.join(leaders, "fingerprint")
+    grouped = rows.join(leaders.hint("merge"), "fingerprint")
     return grouped.select(id_of("key").alias("doc_id"), "fingerprint", id_of("leader").alias("component_id"))
 
 

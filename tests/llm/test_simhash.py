@@ -92,3 +92,9 @@ def test_signatures_are_never_gathered_on_the_driver(spark, monkeypatch):
 
 def test_the_rows_that_stay_are_never_listed_on_the_driver(spark):
     assert inner_joins(drop_near_duplicates(frame(spark, [(1, "a"), (2, "b")], TEXTS))) == ["SortMergeJoin"]
+
+
+def test_documents_get_their_group_without_a_copy_on_the_driver(spark):
+    groups = simhash.near_duplicate_groups(frame(spark, [(1, "a"), (2, "b"), (3, "a")], TEXTS))
+    assert inner_joins(groups) == ["SortMergeJoin"]
+    assert_rows(groups.select("doc_id", "component_id"), [(1, 1), (2, 2), (3, 1)])
