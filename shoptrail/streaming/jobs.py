@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import datetime
 from functools import partial
 
@@ -38,7 +39,14 @@ from shoptrail.sources.csv_lines import QUARANTINE_SCHEMA
 from shoptrail.sources.event_log import EventLog
 from shoptrail.sources.folders import short_lived_scratch
 from shoptrail.sources.tables import BATCH, Store
-from shoptrail.streaming.state import KeyedBatch, RunningTotals, batch_number, keyed_batches, with_key_arrivals
+from shoptrail.streaming.state import (
+    KeyedBatch,
+    RunningTotals,
+    batch_number,
+    keyed_batches,
+    state_on_disk,
+    with_key_arrivals,
+)
 
 
 class StreamJob(ABC):
@@ -79,6 +87,8 @@ class KeyedJob(StreamJob):
     """A job that merges each batch into its tables, knowing when each `key` of the batch arrived last."""
 
     key: Sequence[str]
+    # Whether the number of keys grows with the traffic.
+    many_keys = True
 
     def _step(self) -> Column:
         """Parts a micro-batch's events into batches that are applied one after the other."""
@@ -105,6 +115,10 @@ class KeyedJob(StreamJob):
         tracked = with_key_arrivals(self._needed(events), self._keys(events), self.key)
         return self._for_each_batch(tracked, apply_steps).outputMode("update")
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        with state_on_disk(stream.sparkSession) if self.many_keys else nullcontext():
+            return super().start(stream, every)
+
 
 class WideEvents(StreamJob):
     """Extend events with their type, page, user and campaign as they arrive. It needs no state."""
@@ -163,10 +177,15 @@ class CsvIngest(StreamJob):
 
 
 class DistinctEvents(KeyedJob):
-    """Store each event once, however much later it is sent again. Events without a time are quarantined."""
+    """Store each event once, however much later it is sent again. Events without a time are quarantined.
+
+    The stored log itself is the memory of what was seen. Copies share their hour, so Spark's state
+    holds one row per hour, which says in which batches to look for them.
+    """
 
     name = "distinct_events"
-    key = EVENT_COLUMNS
+    key = ("hour_start",)
+    many_keys = False
 
     def __init__(self, store: Store):
         super().__init__(store)
@@ -174,14 +193,14 @@ class DistinctEvents(KeyedJob):
         self.quarantine = self.store.log("quarantine")
 
     def _keys(self, events: DataFrame) -> DataFrame:
-        return events.where(not_null("event_time"))
-
-    def _needed(self, events: DataFrame) -> DataFrame:
-        return events.where(F.col("event_time").isNull())
+        return events.where(not_null("event_time")).withColumn("hour_start", hour_start("event_time"))
 
     def apply(self, batch: KeyedBatch) -> None:
-        load = partial(self.log.append, batch.number, batch.new_keys())
-        run_together(self.store.spark, [load, partial(self.quarantine.append, batch.number, batch.events)])
+        places = batch.arrivals.select(BATCH, F.to_date("hour_start")).distinct().collect()
+        timed = not_null("event_time")
+        load = partial(self.log.append_unseen, batch.number, batch.events.where(timed), places)
+        set_aside = partial(self.quarantine.append, batch.number, batch.events.where(~timed))
+        run_together(self.store.spark, [load, set_aside])
 
     def result(self) -> DataFrame:
         return self.log.read().select(*EVENT_COLUMNS)

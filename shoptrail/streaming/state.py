@@ -9,6 +9,8 @@ folders hold the latest state of its keys, and no other folder is read or listed
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +19,28 @@ from pyspark.sql.types import StructType
 
 from shoptrail.functions.events import sums
 from shoptrail.operators.relational import filter_by_keys
+from shoptrail.session import STATE_SETTINGS
 from shoptrail.sources.folders import materialize
 from shoptrail.sources.tables import BATCH, BatchLog, Store
 
 # A micro-batch may be applied in several steps, numbered from 0 to below this.
 MAX_STEPS = 100_000
 _ARRIVALS = "arrived_in"
+_starting = Lock()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream started inside keeps its keys on disk and not on the heap, unless the session says otherwise."""
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def batch_number(step: Column) -> Column:
@@ -40,11 +58,15 @@ def with_key_arrivals(events: DataFrame, keys: DataFrame, key: Sequence[str]) ->
 
 
 class KeyedBatch(NamedTuple):
-    """A batch's events, and its distinct keys with the `batch_id` in which each arrived last, or null."""
+    """A batch's events, and its distinct keys with the `batch_id` in which each arrived last, or null.
+
+    `arrivals` has each of those keys once for every earlier `batch_id` in which it arrived.
+    """
 
     number: int
     events: DataFrame
     keys: DataFrame
+    arrivals: DataFrame
 
     def new_keys(self) -> DataFrame:
         """The keys that arrive for the first time."""
@@ -71,9 +93,11 @@ def keyed_batches(spark: SparkSession, micro_batch: DataFrame, key: Sequence[str
     if len({number // MAX_STEPS for number in numbers}) > 1:
         raise RuntimeError("the clock was set back: this batch started before one that is stored already")
     for number in numbers:
-        last_arrival = F.array_max(F.filter(_ARRIVALS, lambda arrival: arrival < number)).alias(BATCH)
+        earlier = F.filter(_ARRIVALS, lambda arrival: arrival < number)
         events = rows.where(F.col(_ARRIVALS).isNull() & (F.col(BATCH) == number)).drop(_ARRIVALS, BATCH)
-        yield KeyedBatch(number, events, rows.where(F.array_contains(_ARRIVALS, number)).select(*key, last_arrival))
+        own = rows.where(F.array_contains(_ARRIVALS, number))
+        keys, arrivals = (own.select(*key, pick(earlier).alias(BATCH)) for pick in (F.array_max, F.explode))
+        yield KeyedBatch(number, events, keys, arrivals)
 
 
 class RunningTotals:

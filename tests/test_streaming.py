@@ -11,6 +11,8 @@ import pytest
 from shoptrail import open_clickstream
 from shoptrail.catalog import QUERIES
 from shoptrail.definitions import definition
+from shoptrail.operators.spreading import TASK_ROWS_SETTING
+from shoptrail.session import STATE_SETTINGS
 from shoptrail.sources import folders
 from shoptrail.sources.tables import BatchLog
 from shoptrail.streaming import arrivals, jobs, queries
@@ -217,3 +219,31 @@ def test_a_log_of_one_file_is_replayed_in_several_batches_with_untimed_rows_set_
     quarantine = jobs.DistinctEvents(store).quarantine
     assert len(quarantine.batches()) == arrivals.REPLAY_BATCHES
     assert_matches_sql(quarantine.read().drop("batch_id"), "FROM site_events WHERE event_time IS NULL", awkward_dir)
+
+
+@pytest.mark.parametrize("task_rows", [20, 1_000])
+def test_repeats_of_any_earlier_batch_are_found_with_one_state_row_per_hour(
+    spark, store, tmp_path, configure, task_rows
+):
+    configure({TASK_ROWS_SETTING: task_rows})
+    events = [(f"v{n}" if n else None, None, 1, VIEW, at(10 + n % 2, n), at(12, 0)) for n in range(60)]
+    (tmp_path / "landing").mkdir()
+    for number, batch in enumerate([events[:25] * 2, events[25:50], events]):
+        shops.write_table(tmp_path / "landing" / f"{number}.parquet", "events", batch)
+        os.utime(tmp_path / "landing" / f"{number}.parquet", (1e9, 1e9 + number))
+    job = jobs.DistinctEvents(store)
+    query = job.start(arrivals.event_stream(spark, str(tmp_path / "landing"), files_per_batch=1))
+    query.awaitTermination()
+    assert_rows(job.result(), [event[:5] for event in events])
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
+def test_visit_keys_lie_on_disk_in_a_session_that_names_no_state_store(spark, store, shop, small_dir, configure):
+    configure(STATE_SETTINGS)
+    for name in STATE_SETTINGS:
+        spark.conf.unset(name)
+    job = jobs.HourlyTraffic(store, shop)
+    query = job.start(arrivals.replay_events(shops.table_path(small_dir, "events"), job.store, batches=1))
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
