@@ -30,6 +30,7 @@ from shoptrail.operators.ordering import with_neighbours
 from shoptrail.operators.quantiles import exact_quantiles
 from shoptrail.operators.relational import top_places
 from shoptrail.operators.skew import split_heavy_keys
+from shoptrail.operators.spreading import spread, tasks_for
 
 _PATH_SEPARATOR = " > "
 _ORDINALS = ("first", "second", "third", "fourth", "fifth", "sixth")
@@ -86,7 +87,7 @@ def drop_off_points(shop: Clickstream) -> DataFrame:
     """Per known page: its views, and how many were the last view of a visit that never purchased."""
     light, heavy = split_heavy_keys(views_and_purchases(shop, known_pages_only=True), ["visit_id"], "event_time")
     # Ordinary visits take one shuffle. Heavy ones first shrink to their pages, in many tasks.
-    seen = _pages_seen(light.repartition("visit_id"))
+    seen = _pages_seen(spread(light, tasks_for(shop.events), "visit_id"))
     if heavy is not None:
         seen = seen.unionByName(_pages_seen(heavy))
     pages = seen.groupBy("page_id").agg(*sums("views"), F.count_if("is_lost").alias("drop_offs"))
