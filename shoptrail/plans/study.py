@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.analytics import campaigns, cleaning, facts, journeys, traffic, users, visits
 from shoptrail.model import EVENT_COLUMNS, Clickstream, stored_name
 from shoptrail.operators.relational import stack
+from shoptrail.operators.spreading import spread_in_time, tasks_for
 from shoptrail.plans.preparing import store_sifted
 from shoptrail.plans.report import control_totals, figures
 from shoptrail.session import run_together
@@ -25,6 +26,7 @@ def _clean_log(shop: Clickstream) -> cleaning.Sifted:
     logged = cleaning.handle_missing_values(shop.events)
     imported = cleaning.clean_events(shop.table("staged_events"), shop.event_types, known_types_only=True)
     both = imported.kept.unionByName(logged.kept.withColumn("copies", F.lit(1)), allowMissingColumns=True)
+    both = spread_in_time(both, tasks_for(shop.events, shop.table("staged_events")))
     left_out = {
         stored_name(source): rows.select("reason", F.to_json(F.struct(*rows.drop("reason").columns)).alias("row"))
         for source, rows in (("events", logged.left_out), ("staged_events", imported.left_out))

@@ -8,8 +8,9 @@ from shoptrail import open_clickstream
 from shoptrail.catalog import QUERIES
 from shoptrail.definitions import definition
 from shoptrail.operators.spreading import TASK_ROWS_SETTING
+from shoptrail.plans import study
 from tests import shops
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, rows_of
 from tests.shops import ADD, BUY, VIEW
 
 TASKS = 12
@@ -48,3 +49,12 @@ def checked(spark, name, data_dir):
 def test_drop_offs_are_found_in_tasks_of_bounded_size(spark, busy_dir):
     assert open_clickstream(spark, busy_dir).events.count() >= 30 * TASKS
     assert min(tasks_by(checked(spark, "drop_off_points", busy_dir), "visit_id")) >= TASKS
+
+
+def test_the_clean_log_is_deduplicated_in_tasks_of_bounded_size(spark, awkward_dir, configure):
+    shop = open_clickstream(spark, awkward_dir)
+    configure({TASK_ROWS_SETTING: 10**9})
+    expected = rows_of(study._clean_log(shop).kept)
+    configure({TASK_ROWS_SETTING: shop.events.count() // TASKS})
+    log = study._clean_log(shop).kept
+    assert rows_of(log) == expected and log.rdd.getNumPartitions() >= TASKS
