@@ -58,3 +58,9 @@ def test_the_clean_log_is_deduplicated_in_tasks_of_bounded_size(spark, awkward_d
     configure({TASK_ROWS_SETTING: shop.events.count() // TASKS})
     log = study._clean_log(shop).kept
     assert rows_of(log) == expected and log.rdd.getNumPartitions() >= TASKS
+
+
+@pytest.mark.parametrize("threshold", [-1, "10m"])
+def test_the_rollup_counts_visits_in_tasks_of_bounded_size(spark, busy_dir, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    assert min(tasks_by(checked(spark, "monthly_funnel_rollup", busy_dir), "visit_id")) >= TASKS
