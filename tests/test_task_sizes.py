@@ -7,6 +7,7 @@ import pytest
 from shoptrail import open_clickstream
 from shoptrail.catalog import QUERIES
 from shoptrail.definitions import definition
+from shoptrail.learning import propensity
 from shoptrail.operators.spreading import TASK_ROWS_SETTING
 from shoptrail.plans import study
 from tests import shops
@@ -64,3 +65,11 @@ def test_the_clean_log_is_deduplicated_in_tasks_of_bounded_size(spark, awkward_d
 def test_the_rollup_counts_visits_in_tasks_of_bounded_size(spark, busy_dir, configure, threshold):
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
     assert min(tasks_by(checked(spark, "monthly_funnel_rollup", busy_dir), "visit_id")) >= TASKS
+
+
+def test_first_adds_are_found_in_tasks_of_bounded_size(spark, busy_dir, configure):
+    shop = open_clickstream(spark, busy_dir)
+    first_adds = propensity._visits_at_first_add(shop)
+    assert min(tasks_by(first_adds, "visit_id")) >= TASKS
+    configure({TASK_ROWS_SETTING: 10**9})
+    assert rows_of(first_adds) == rows_of(propensity._visits_at_first_add(shop))
