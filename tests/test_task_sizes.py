@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shoptrail import open_clickstream
+from shoptrail.analytics import users
 from shoptrail.catalog import QUERIES
 from shoptrail.definitions import definition
 from shoptrail.learning import propensity
@@ -73,3 +74,8 @@ def test_first_adds_are_found_in_tasks_of_bounded_size(spark, busy_dir, configur
     assert min(tasks_by(first_adds, "visit_id")) >= TASKS
     configure({TASK_ROWS_SETTING: 10**9})
     assert rows_of(first_adds) == rows_of(propensity._visits_at_first_add(shop))
+
+
+def test_the_pace_of_cookies_is_counted_in_tasks_of_bounded_size(spark, busy_dir, monkeypatch):
+    monkeypatch.setattr(users, "materialize", lambda rows: rows)
+    assert min(tasks_by(users.robot_cookies(open_clickstream(spark, busy_dir)), "cookie_id")) >= TASKS
