@@ -79,3 +79,7 @@ def test_first_adds_are_found_in_tasks_of_bounded_size(spark, busy_dir, configur
 def test_the_pace_of_cookies_is_counted_in_tasks_of_bounded_size(spark, busy_dir, monkeypatch):
     monkeypatch.setattr(users, "materialize", lambda rows: rows)
     assert min(tasks_by(users.robot_cookies(open_clickstream(spark, busy_dir)), "cookie_id")) >= TASKS
+
+
+def test_a_users_events_are_deduplicated_in_tasks_of_bounded_size(spark, busy_dir):
+    assert min(tasks_by(checked(spark, "user_engagement_profile", busy_dir), "cookie_id")) >= TASKS
