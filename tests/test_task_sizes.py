@@ -5,7 +5,7 @@ import re
 import pytest
 
 from shoptrail import open_clickstream
-from shoptrail.analytics import users
+from shoptrail.analytics import users, visits
 from shoptrail.catalog import QUERIES
 from shoptrail.definitions import definition
 from shoptrail.learning import propensity
@@ -83,3 +83,11 @@ def test_the_pace_of_cookies_is_counted_in_tasks_of_bounded_size(spark, busy_dir
 
 def test_a_users_events_are_deduplicated_in_tasks_of_bounded_size(spark, busy_dir):
     assert min(tasks_by(checked(spark, "user_engagement_profile", busy_dir), "cookie_id")) >= TASKS
+
+
+def test_events_meet_many_users_without_being_sorted(spark, awkward_dir, configure):
+    configure({visits.LOOKUP_ROWS_SETTING: 1})
+    wide = visits.wide_events(open_clickstream(spark, awkward_dir))
+    assert_matches_sql(wide, definition("final_raw_data"), awkward_dir)
+    assert "ShuffledHashJoin [cookie_id" in plan_of(wide) and "Sort" not in plan_of(wide)
+    checked(spark, "stream_final_raw_data", awkward_dir)
