@@ -9,6 +9,7 @@ from shoptrail.analytics import users, visits
 from shoptrail.catalog import QUERIES
 from shoptrail.definitions import definition
 from shoptrail.learning import propensity
+from shoptrail.operators.skew import HEAVY_ROWS_SETTING
 from shoptrail.operators.spreading import TASK_ROWS_SETTING
 from shoptrail.plans import study
 from tests import shops
@@ -91,3 +92,19 @@ def test_events_meet_many_users_without_being_sorted(spark, awkward_dir, configu
     assert_matches_sql(wide, definition("final_raw_data"), awkward_dir)
     assert "ShuffledHashJoin [cookie_id" in plan_of(wide) and "Sort" not in plan_of(wide)
     checked(spark, "stream_final_raw_data", awkward_dir)
+
+
+@pytest.mark.parametrize("heavy_rows", [3, 50_000])
+def test_visit_parts_reach_many_users_without_a_shuffle_of_their_own(spark, awkward_dir, configure, heavy_rows):
+    configure({visits.LOOKUP_ROWS_SETTING: 1, HEAVY_ROWS_SETTING: heavy_rows})
+    shop = open_clickstream(spark, awkward_dir)
+    assert "Exchange hashpartitioning" not in plan_of(visits.visit_parts(shop))
+    scattered = shop.replace(events=shop.events.repartition(3))
+    assert_matches_sql(visits.visit_summary(scattered), definition("visit_summary"), awkward_dir)
+
+
+def test_editions_for_many_users_are_whole_and_stored_compactly(spark, busy_dir, store, configure):
+    configure({visits.LOOKUP_ROWS_SETTING: 1})
+    name = "republish_derived_tables"
+    assert_matches_sql(QUERIES[name](spark, busy_dir, store.folder), definition(name), busy_dir)
+    assert all(".zstd." in path for path in store.table("final_raw_data").read().inputFiles())
