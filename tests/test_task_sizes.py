@@ -108,3 +108,17 @@ def test_editions_for_many_users_are_whole_and_stored_compactly(spark, busy_dir,
     name = "republish_derived_tables"
     assert_matches_sql(QUERIES[name](spark, busy_dir, store.folder), definition(name), busy_dir)
     assert all(".zstd." in path for path in store.table("final_raw_data").read().inputFiles())
+
+
+def test_a_refresh_for_many_users_tallies_both_visit_tables_in_place(spark, awkward_dir, configure, monkeypatch):
+    configure({visits.LOOKUP_ROWS_SETTING: 1})
+    plans, visit_parts = [], visits.visit_parts
+
+    def recording(shop, **options):
+        parts = visit_parts(shop, **options)
+        plans.append(plan_of(parts))
+        return parts
+
+    monkeypatch.setattr(visits, "visit_parts", recording)
+    checked(spark, "delivery_refresh", awkward_dir)
+    assert ["Exchange hashpartitioning" in plan for plan in plans] == [False, False]
