@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import SLICE, split_distinct, split_heavy_keys
+from shoptrail.operators.spreading import spread, tasks_for
 
 
 def with_neighbours(
@@ -27,6 +28,7 @@ def with_neighbours(
 
     whole_key = Window.partitionBy(key).orderBy(*order)
     light, heavy = split_heavy_keys(rows, [key], order[0])
+    light = spread(light, tasks_for(rows), key)
     first_copies = light.withColumn("first", F.row_number().over(whole_key) == F.rank().over(whole_key)).where("first")
     result = first_copies.drop("first").withColumns(look_around(whole_key))
     if heavy is None:

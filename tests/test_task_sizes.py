@@ -122,3 +122,8 @@ def test_a_refresh_for_many_users_tallies_both_visit_tables_in_place(spark, awkw
     monkeypatch.setattr(visits, "visit_parts", recording)
     checked(spark, "delivery_refresh", awkward_dir)
     assert ["Exchange hashpartitioning" in plan for plan in plans] == [False, False]
+
+
+@pytest.mark.parametrize("name", ["event_sequences", "section_flow"])
+def test_visits_are_ordered_in_tasks_of_bounded_size(spark, busy_dir, name):
+    assert min(tasks_by(checked(spark, name, busy_dir), "visit_id")) >= TASKS
