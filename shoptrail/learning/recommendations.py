@@ -98,4 +98,5 @@ def product_recommendations(shop: Clickstream, store: Store, cutoff: date, k: in
     baseline = _best_unadded(shoppers.withColumn("taste", F.lit(1)), bestsellers, added, k)
     quality = _hits(interactions, shoppers, {"model_hits": lists, "baseline_hits": baseline})
     store.table("product_recommendations_quality").replace(quality)
-    return lists
+    # A copy, so that the lists can still be compared with those of a later run that replaces the table.
+    return materialize(lists)
