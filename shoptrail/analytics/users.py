@@ -137,14 +137,16 @@ def rolling_active_users(shop: Clickstream, spans: Sequence[int] = (1, 7, 28)) -
 
 def robot_cookies(shop: Clickstream, min_peak: int = 30, window_seconds: int = MINUTE) -> DataFrame:
     """Cookies with `min_peak` or more page views within one window, and their share of all page views."""
+
+    def peaks(paced: DataFrame) -> DataFrame:
+        peak = F.min(F.struct((-F.col("pace")).alias("rank"), "event_time"))
+        return paced.groupBy("cookie_id").agg(
+            F.max("pace").alias("peak_views"), peak["event_time"].alias("peak_time"), F.count("*").alias("views")
+        )
+
     columns = ("cookie_id", "page_id", "event_time")
     views = named_events(shop, PAGE_VIEW).where(not_null(*columns)).select(*columns)
-    paced = with_trailing_count(views, "cookie_id", "event_time", window_seconds, "pace")
-    paces = paced.groupBy("cookie_id", "pace").agg(F.min("event_time").alias("first_time"), F.count("*").alias("views"))
-    cookies = paces.groupBy("cookie_id").agg(
-        F.max("pace").alias("peak_views"), F.max_by("first_time", "pace").alias("peak_time"), *sums("views")
-    )
-    cookies = materialize(cookies)
+    cookies = materialize(with_trailing_count(views, "cookie_id", "event_time", window_seconds, "pace", per_key=peaks))
     all_views = cookies.agg(F.sum("views")).scalar()
     return cookies.where(F.col("peak_views") >= min_peak).withColumn("view_share", F.col("views") / all_views)
 

@@ -6,7 +6,7 @@ stretches of time, and one row per stretch carries over what the next ones need
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import duration, time_slot
 from shoptrail.operators.skew import SLICE, Slicing, split_distinct
+from shoptrail.operators.spreading import spread, tasks_for_rows
 
 SLOT = "slot"
 
@@ -77,11 +78,20 @@ def with_session_start(spans: DataFrame, key: str, gap_seconds: int) -> DataFram
     return spans.join(begins.select(key, SLOT, session_start.alias("session_start")), [key, SLOT])
 
 
-def with_trailing_count(rows: DataFrame, key: str, time: str, seconds: int, name: str) -> DataFrame:
+def with_trailing_count(
+    rows: DataFrame,
+    key: str,
+    time: str,
+    seconds: int,
+    name: str,
+    *,
+    per_key: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """The distinct rows, each with the number of its key's rows in the `seconds` that end with it.
 
     The period includes its end but not its start. Counts come from running totals, which unlike a
-    sliding frame cost the same however many rows the period holds.
+    sliding frame cost the same however many rows the period holds. An aggregate by key that is given
+    as `per_key` is applied to the counted rows, for ordinary keys in the tasks that count them.
     """
 
     def rows_until(bound: str) -> Column:
@@ -91,7 +101,7 @@ def with_trailing_count(rows: DataFrame, key: str, time: str, seconds: int, name
     slicing = Slicing(rows, [key], time)
     light, heavy = slicing.split_distinct(rows)
     expired = rows_until(f"INTERVAL {int(seconds)} SECONDS PRECEDING")
-    result = light.withColumn(name, rows_until("CURRENT ROW") - expired)
+    result = per_key(light.withColumn(name, rows_until("CURRENT ROW") - expired))
     if heavy is None:
         return result
 
@@ -101,6 +111,9 @@ def with_trailing_count(rows: DataFrame, key: str, time: str, seconds: int, name
     steps = slicing.split(steps.withColumn(time, moment)).heavy
     slices = steps.groupBy(key, SLICE).agg(F.sum("step").alias("net"))
     opening = F.sum("net").over(Window.partitionBy(key).orderBy(SLICE)) - F.col("net")
-    count = F.col("opening") + F.sum("step").over(Window.partitionBy(key, SLICE).orderBy(time))
-    counted = steps.join(slices.withColumn("opening", opening), [key, SLICE]).withColumn(name, count)
-    return result.unionByName(counted.where(F.col("step") == 1).select(*result.columns))
+    # A slice's opening count has no time, and so sorts before its steps.
+    steps = steps.unionByName(slices.select(key, SLICE, opening.alias("opening")), allowMissingColumns=True)
+    steps = spread(steps, tasks_for_rows(rows.sparkSession, 2 * slicing.heavy_rows), key, SLICE)
+    count = F.sum(F.coalesce("step", "opening")).over(Window.partitionBy(key, SLICE).orderBy(time))
+    counted = steps.withColumn(name, count).where(F.col("step") == 1)
+    return result.unionByName(per_key(counted.select(*rows.columns, name)))

@@ -9,7 +9,7 @@ from shoptrail.analytics import users, visits
 from shoptrail.catalog import QUERIES
 from shoptrail.definitions import definition
 from shoptrail.learning import propensity
-from shoptrail.operators.skew import HEAVY_ROWS_SETTING
+from shoptrail.operators.skew import HEAVY_ROWS_SETTING, SLICE
 from shoptrail.operators.spreading import TASK_ROWS_SETTING
 from shoptrail.plans import study
 from tests import shops
@@ -43,6 +43,12 @@ def tasks_by(rows, key):
     return [int(tasks) for tasks in re.findall(rf"Exchange hashpartitioning\({key}#\d+, (\d+)\)", plan_of(rows))]
 
 
+def tasks_with(rows, key):
+    """The number of partitions of each shuffle that has this among its keys."""
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\)", plan_of(rows))
+    return [int(tasks) for keys, tasks in shuffles if f"{key}#" in keys]
+
+
 def checked(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, definition(name), data_dir)
@@ -127,3 +133,14 @@ def test_a_refresh_for_many_users_tallies_both_visit_tables_in_place(spark, awkw
 @pytest.mark.parametrize("name", ["event_sequences", "section_flow"])
 def test_visits_are_ordered_in_tasks_of_bounded_size(spark, busy_dir, name):
     assert min(tasks_by(checked(spark, name, busy_dir), "visit_id")) >= TASKS
+
+
+def test_the_pace_of_heavy_cookies_is_counted_in_tasks_of_bounded_size(spark, busy_dir, configure, monkeypatch):
+    monkeypatch.setattr(users, "materialize", lambda rows: rows)
+    configure({HEAVY_ROWS_SETTING: 3})
+    shop = open_clickstream(spark, busy_dir)
+    cookies = users.robot_cookies(shop.replace(events=shop.events.union(shop.events)), min_peak=1)
+    assert min(tasks_with(cookies, "event_time")) >= TASKS and not tasks_with(cookies, "pace")
+    by_slice = re.findall(rf"Exchange hashpartitioning\(cookie_id#\d+, {SLICE}#\d+L, (\d+)\)", plan_of(cookies))
+    assert int(by_slice[0]) >= TASKS
+    assert_matches_sql(cookies, definition("robot_cookies").replace(">= 30", ">= 1"), busy_dir)
