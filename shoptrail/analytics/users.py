@@ -19,6 +19,7 @@ from shoptrail.model import ADD_TO_CART, EVENT_COLUMNS, PAGE_VIEW, PURCHASE, Cli
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.intervals import every_date
 from shoptrail.operators.skew import distinct_by_key
+from shoptrail.operators.spreading import spread, tasks_for
 from shoptrail.operators.temporal import with_trailing_count
 from shoptrail.sources.folders import materialize
 
@@ -56,35 +57,54 @@ def segment_engagement(
 
 def user_engagement_profile(shop: Clickstream) -> DataFrame:
     """One row per user, active or not: first and last event, days, visits, purchases, adds, favourite category."""
-    events = shop.events.where(not_null("cookie_id", "event_time")).select(*EVENT_COLUMNS)
-    events = with_event_name(distinct_by_key(events, "cookie_id", "event_time"), shop)
-    events = events.join(shop.pages, "page_id", "left").withColumns(
-        {"day": F.to_date("event_time"), "category": F.when(is_named(PAGE_VIEW), F.col("product_category"))}
-    )
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     facets = ("day", "visit_id", "category")
 
-    # One row per cookie and day, visit or viewed category; the other two facets are null in it.
-    tallies = events.groupingSets([("cookie_id", facet) for facet in facets], "cookie_id", *facets).agg(
-        F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("last_seen"),
-        F.count("*").alias("events"),
-        *counts_named(adds=ADD_TO_CART, purchases=PURCHASE),
-    )
-    tallies = for_each_user(tallies, shop).groupBy("user_id", *facets).agg(*seen, *sums("events", "adds", "purchases"))
-    everyone = shop.users.where(not_null("user_id")).select("user_id")
+    def tally(events: DataFrame) -> DataFrame:
+        events = with_event_name(events, shop).join(shop.pages, "page_id", "left")
+        events = events.withColumns(
+            {"day": F.to_date("event_time"), "category": F.when(is_named(PAGE_VIEW), F.col("product_category"))}
+        )
+        # One row per cookie and day, visit or viewed category; the other two facets are null in it.
+        # Unlike grouping sets, exploding keeps the rows partitioned by cookie, for the join with the users too.
+        alone = [F.struct(*(F.when(F.lit(f == kept), F.col(f)).alias(f) for f in facets)) for kept in facets]
+        events = events.select("cookie_id", "event_time", "event_name", F.inline(F.array(*alone)))
+        cookies = events.groupBy("cookie_id", *facets).agg(
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+            F.count("*").alias("events"),
+            *counts_named(adds=ADD_TO_CART, purchases=PURCHASE),
+        )
+        return for_each_user(cookies, shop).drop("cookie_id")
+
+    timed = shop.events.where(not_null("cookie_id", "event_time")).select(*EVENT_COLUMNS)
+    tallies, tasks = distinct_by_key(timed, "cookie_id", "event_time", per_key=tally), tasks_for(shop.events)
+
+    # A user's facets are counted in shares, so that one with very many visits fills no single task.
+    tallies = tallies.withColumn("share", F.pmod(F.xxhash64(*facets), F.lit(tasks or 1)))
+    tallies = spread(tallies, tasks, "user_id", "share").groupBy("user_id", "share", *facets)
     preference = F.when(not_null("category"), F.struct((-F.col("events")).alias("rank"), "category"))
-    return (
-        tallies.unionByName(everyone, allowMissingColumns=True)
+    shares = (
+        tallies.agg(*seen, *sums("events", "adds", "purchases"))
         .withColumn("cart_adds", F.when(not_null("day"), F.col("adds")))
-        .groupBy("user_id")
+        .groupBy("user_id", "share")
         .agg(
             *seen,
             F.count("day").alias("active_days"),
             F.count("visit_id").alias("visits"),
             F.count_if(not_null("visit_id") & (F.col("purchases") > 0)).alias("purchasing_visits"),
             *sums("cart_adds"),
-            F.min(preference)["category"].alias("favourite_category"),
+            F.min(preference).alias("preference"),
+        )
+    )
+    everyone = shop.users.where(not_null("user_id")).select("user_id").distinct()
+    return (
+        spread(shares.unionByName(everyone, allowMissingColumns=True), tasks, "user_id")
+        .groupBy("user_id")
+        .agg(
+            *seen,
+            *sums("active_days", "visits", "purchasing_visits", "cart_adds"),
+            F.min("preference")["category"].alias("favourite_category"),
         )
     )
 

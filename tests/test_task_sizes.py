@@ -144,3 +144,17 @@ def test_the_pace_of_heavy_cookies_is_counted_in_tasks_of_bounded_size(spark, bu
     by_slice = re.findall(rf"Exchange hashpartitioning\(cookie_id#\d+, {SLICE}#\d+L, (\d+)\)", plan_of(cookies))
     assert int(by_slice[0]) >= TASKS
     assert_matches_sql(cookies, definition("robot_cookies").replace(">= 30", ">= 1"), busy_dir)
+
+
+def test_a_users_tallies_are_merged_in_tasks_of_bounded_size(spark, busy_dir):
+    profiles = checked(spark, "user_engagement_profile", busy_dir)
+    assert not tasks_with(profiles, "visit_id") and min(tasks_with(profiles, "share")) >= TASKS
+    assert profiles.rdd.getNumPartitions() >= TASKS
+
+
+def test_profiles_are_whole_with_heavy_cookies_and_users_too_many_to_broadcast(spark, awkward_dir, configure):
+    configure({HEAVY_ROWS_SETTING: 30, "spark.sql.autoBroadcastJoinThreshold": -1})
+    shop = open_clickstream(spark, awkward_dir)
+    configure({TASK_ROWS_SETTING: shop.events.count() // TASKS})
+    shop = shop.replace(pages=shop.pages.hint("broadcast"), event_types=shop.event_types.hint("broadcast"))
+    assert_matches_sql(users.user_engagement_profile(shop), definition("user_engagement_profile"), awkward_dir)
